@@ -1,0 +1,61 @@
+"""Where every stored table lives under one root folder.
+
+    bronze/<source>/<table>/league=…/season=…   conformed feeds, as each provider delivered them
+    raw/<table>/league=…/season=…               what has been loaded for the models
+    <layer>/<model>/season=…                    staging, intermediate and marts, rebuilt in full
+    serving/<mart>/season=…                     keyed copies of the marts that only ever gain or change rows
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matchloom.models.lineage import MODELS
+from matchloom.scope import SLICE
+from matchloom.sources import filesystem
+from matchloom.sources.schemas import MART_KEYS, MODEL_SCHEMAS, RAW_SCHEMAS
+from matchloom.sources.tables import KeyedTable, PartitionedTable
+
+# The provider that normally delivers each conformed table.
+DEFAULT_SOURCES = {"matches": "xg", "player_stats": "xg", "lineups": "lineup", "events": "event"}
+
+_BY_SEASON = ("season",)
+
+
+@dataclass(frozen=True)
+class Lake:
+    """The bronze, raw, model and serving tables under `root`."""
+
+    spark: SparkSession
+    root: str
+
+    def bronze(self, table: str, source: str | None = None) -> PartitionedTable:
+        """A provider's conformed table; by default that of the table's usual provider."""
+        path = f"{self.root}/bronze/{source or DEFAULT_SOURCES[table]}/{table}"
+        return PartitionedTable(self.spark, path, RAW_SCHEMAS[table], SLICE)
+
+    def bronze_datasets(self) -> list[tuple[str, str]]:
+        """The source and table of everything that bronze holds."""
+        return sorted(filesystem.data_folders(self.spark, f"{self.root}/bronze", depth=2))
+
+    def raw(self, table: str) -> PartitionedTable:
+        """A raw table."""
+        return PartitionedTable(self.spark, f"{self.root}/raw/{table}", RAW_SCHEMAS[table], SLICE)
+
+    def model(self, name: str) -> PartitionedTable:
+        """The stored table of one of the twelve models."""
+        path = f"{self.root}/{MODELS[name].layer}/{name}"
+        return PartitionedTable(self.spark, path, MODEL_SCHEMAS[name], _BY_SEASON)
+
+    def serving(self, mart: str) -> KeyedTable:
+        """The serving table of one of the six marts."""
+        path = f"{self.root}/serving/{mart}"
+        return KeyedTable(self.spark, path, MODEL_SCHEMAS[mart], _BY_SEASON, MART_KEYS[mart])
+
+    def rejected(self, mart: str) -> PartitionedTable:
+        """The rows of a mart that could not be served because their key is incomplete."""
+        return PartitionedTable(self.spark, f"{self.root}/rejected/{mart}", MODEL_SCHEMAS[mart], _BY_SEASON)
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of a built model."""
+        return self.model(name).read()

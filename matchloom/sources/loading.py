@@ -1,0 +1,176 @@
+"""Putting slices into bronze and raw tables, singly or in batches, and listing what is stored."""
+
+import logging
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchloom.operators.ranking import top_k
+from matchloom.operators.reshape import union_all
+from matchloom.scope import SLICE, Slice, in_partitions, partitions_in
+from matchloom.session import small_table
+from matchloom.sources.lake import Lake
+from matchloom.sources.schemas import RAW_SCHEMAS
+from matchloom.sources.tables import PartitionedTable
+
+logger = logging.getLogger(__name__)
+
+LOAD_MODES = ("append", "replace_slices", "replace_table")
+
+# What can go wrong with one item of a batch: a refused request, the storage, or the Spark job.
+_ITEM_FAILURES = (ValueError, OSError, PySparkException, Py4JJavaError)
+
+_WRITE_REPORT = (
+    "item int, table_name string, status string, "
+    "slices_written bigint, slices_skipped bigint, table_rows bigint, error string"
+)
+_LOAD_REPORT = (
+    "item int, table_name string, status string, "
+    "rows_loaded bigint, table_rows bigint, table_slices bigint, error string"
+)
+_INVENTORY = (
+    "source string, table_name string, league string, season string, row_count bigint, file_count bigint"
+)
+
+
+@dataclass(frozen=True)
+class _BatchItem:
+    table: str
+
+    def __post_init__(self) -> None:
+        if self.table not in RAW_SCHEMAS:
+            raise ValueError(f"Unknown table {self.table!r}; choose from {', '.join(RAW_SCHEMAS)}")
+
+
+@dataclass(frozen=True)
+class BronzeWrite(_BatchItem):
+    """Conformed `rows` for a bronze `table`. Without `overwrite`, slices that are stored stay as they are."""
+
+    rows: DataFrame
+    overwrite: bool = True
+    source: str | None = None
+
+
+@dataclass(frozen=True)
+class RawLoad(_BatchItem):
+    """A load of a bronze `table`, or of some of its `slices`, into the raw table of the same name.
+
+    'append' adds only the slices that the raw table lacks, 'replace_slices' also swaps those it has, and
+    'replace_table' drops every other slice.
+    """
+
+    mode: str = "append"
+    source: str | None = None
+    slices: Collection[Slice] | None = None
+
+
+def add_new_slices(table: PartitionedTable, rows: DataFrame) -> None:
+    """Store the slices of `rows` that the table has no row for. A second call changes nothing."""
+    table.replace_partitions(rows.where(~in_partitions(table.partitions())))
+
+
+def write_bronze(lake: Lake, write: BronzeWrite) -> tuple[set[Slice], set[Slice]]:
+    """Write one table to bronze and return the slices written and skipped. Empty input is refused."""
+    table = lake.bronze(write.table, write.source)
+    offered = partitions_in(write.rows)
+    if not offered:
+        raise ValueError(f"There are no rows to write to {write.table}")
+    skipped = set() if write.overwrite else offered & table.partitions()
+    if written := offered - skipped:
+        table.replace_partitions(table.clustered(write.rows.where(in_partitions(written))))
+    return written, skipped
+
+
+def load_raw(lake: Lake, load: RawLoad) -> set[Slice]:
+    """Run one load from bronze to raw and return the slices that it wrote."""
+    if load.mode not in LOAD_MODES:
+        raise ValueError(f"Unknown load mode {load.mode!r}; choose from {', '.join(LOAD_MODES)}")
+    bronze, raw = lake.bronze(load.table, load.source), lake.raw(load.table)
+    slices = bronze.partitions() if load.slices is None else set(load.slices)
+    if not slices:
+        raise FileNotFoundError(f"There is nothing to load from {bronze.path}")
+    if load.mode == "append":
+        slices -= raw.partitions()
+    if slices:
+        # Bronze files are already split by slice, so the copy needs no shuffle.
+        rows = bronze.read_partitions(slices)
+        if load.mode == "replace_table":
+            # Emptied first and then filled by partition, so that a stop cannot leave half a slice.
+            raw.replace_all(rows.limit(0))
+        raw.replace_partitions(rows)
+    return slices
+
+
+def write_bronze_batch(lake: Lake, writes: Sequence[BronzeWrite]) -> DataFrame:
+    """Run the writes in order, carrying on past failures. One report row per item says how it went."""
+    report = []
+    for item, write in enumerate(writes, start=1):
+        written, skipped, error = set(), set(), None
+        try:
+            written, skipped = write_bronze(lake, write)
+        except _ITEM_FAILURES as failure:
+            error = _report_failure(item, write, failure)
+        table_rows = lake.bronze(write.table, write.source).read_or_empty().count()
+        status = "failed" if error else "ok"
+        report.append((item, write.table, status, len(written), len(skipped), table_rows, error))
+    return small_table(lake.spark, report, _WRITE_REPORT)
+
+
+def load_raw_batch(lake: Lake, loads: Sequence[RawLoad]) -> DataFrame:
+    """Run the loads in order, carrying on past failures. One report row per item says how it went."""
+    report = []
+    for item, load in enumerate(loads, start=1):
+        loaded, error = set(), None
+        try:
+            loaded = load_raw(lake, load)
+        except _ITEM_FAILURES as failure:
+            error = _report_failure(item, load, failure)
+        per_slice = lake.raw(load.table).read_or_empty().groupBy(*SLICE).count().collect()
+        stored = {(league, season): rows for league, season, rows in per_slice}
+        rows_loaded = sum(stored.get(loaded_slice, 0) for loaded_slice in loaded)
+        status = "failed" if error else "ok"
+        report.append((item, load.table, status, rows_loaded, sum(stored.values()), len(stored), error))
+    return small_table(lake.spark, report, _LOAD_REPORT)
+
+
+def _report_failure(number: int, item: _BatchItem, failure: Exception) -> str:
+    reason = f"{type(failure).__name__}: {failure}"
+    logger.error("Item %d (%s) failed. %s", number, item.table, reason)
+    return reason
+
+
+def bronze_inventory(
+    lake: Lake, league: str | None = None, source: str | None = None, season: str | None = None
+) -> DataFrame:
+    """The rows and files of every slice in bronze. Each filter works without the others."""
+    listings = [small_table(lake.spark, [], _INVENTORY)]
+    for stored_source, table in lake.bronze_datasets():
+        if source in (None, stored_source):
+            rows = lake.bronze(table, stored_source).read()
+            per_file = rows.groupBy(*SLICE, rows.metadataColumn("_metadata")["file_name"]).count()
+            per_slice = per_file.groupBy(*SLICE).agg(
+                F.sum("count").alias("row_count"), F.count("*").alias("file_count")
+            )
+            listings.append(per_slice.withColumns({"source": F.lit(stored_source), "table_name": F.lit(table)}))
+    inventory = union_all(listings)
+    for column, wanted in zip(SLICE, (league, season)):
+        if wanted is not None:
+            inventory = inventory.where(F.col(column) == wanted)
+    return inventory
+
+
+def row_counts(tables: Mapping[str, DataFrame], by: Sequence[str] = SLICE) -> DataFrame:
+    """The number of rows in each named table, per `by` group. No other column is read."""
+    return union_all(
+        rows.groupBy(*by).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in tables.items()
+    )
+
+
+def preview(rows: DataFrame, per_slice: int = 100) -> DataFrame:
+    """A sample of up to `per_slice` rows of every slice, picked by hash so that reruns show the same."""
+    return top_k(rows, [F.xxhash64(*rows.columns)], per_slice, by=SLICE).drop("place")

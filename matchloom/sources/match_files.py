@@ -1,0 +1,91 @@
+"""Reading landed JSON match files whose keys drift from file to file, and setting bad lines aside.
+
+Spark's JSON reader forgives too much here: it takes quoted numbers and text after the object, and it
+matches keys by exact case. Each line is therefore parsed as a variant, which is strict and keeps the JSON
+type of every value.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchloom.models.teams import canonical_teams
+from matchloom.operators.joins import slice_join
+from matchloom.scope import SLICE
+from matchloom.sources.schemas import RAW_SCHEMAS, nan_to_null
+from matchloom.sources.tables import PartitionedTable
+
+_SIDE_KEY_TYPES = {
+    "team": "string",
+    "goals": "bigint",
+    "xg": "double",
+    "ppda": "double",
+    "np_xg": "double",
+    "deep": "bigint",
+    "deep_completions": "bigint",
+}
+# The one schema for all files: each known key, in lower case, with its type.
+_KEY_TYPES = {"date": "string"} | {
+    f"{side}_{key}": data_type for side in ("home", "away") for key, data_type in _SIDE_KEY_TYPES.items()
+}
+# The JSON values that each type accepts, by the name of their variant type.
+_ACCEPTED = {"string": "^(VOID|STRING)", "bigint": "^(VOID|BIGINT)", "double": "^(VOID|BIGINT|DECIMAL|DOUBLE)"}
+
+_LINE_COLUMNS = ("line_id", "file_name", "body", *SLICE)
+
+
+def _strict_objects(lines: DataFrame) -> DataFrame:
+    """Add the lower-cased `keys` and the `entries` of each body; null unless it is one JSON object.
+
+    The parser stops after the first value. To notice anything behind it, the body is parsed inside an
+    array that ends with the body's own hash, which no body can imitate.
+    """
+    end_mark = F.xxhash64("body").cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), end_mark, F.lit("]")))
+    parsed = lines.withColumn("items", wrapped.try_cast("array<variant>"))
+    is_one_value = (F.size("items") == 2) & (F.get("items", 1).cast("string") == end_mark)
+    objects = parsed.withColumn("object", F.when(is_one_value, F.get("items", 0).try_cast("map<string,variant>")))
+    return objects.select(
+        *_LINE_COLUMNS,
+        F.transform(F.map_keys("object"), lambda key: F.lower(key)).alias("keys"),
+        F.map_values("object").alias("entries"),
+    )
+
+
+def _is_valid() -> Column:
+    """Whether the body was an object, every known key has its type and the date is a real day."""
+    day = F.substring(F.col("date").try_cast("string"), 1, 10)
+    is_real_day = day.rlike(r"^(?!0000)\d{4}-\d\d-\d\d") & day.try_cast("date").isNotNull()
+    valid = F.col("keys").isNotNull() & (day.isNull() | is_real_day)
+    for key, data_type in _KEY_TYPES.items():
+        valid &= F.coalesce(F.schema_of_variant(key).rlike(_ACCEPTED[data_type]), F.lit(True))
+    return valid
+
+
+def parse_match_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
+    """One row per line: `status` 'ok' with the raw match columns, or 'rejected' with its file and body."""
+    entries = [F.get("entries", F.array_position("keys", key).cast("int") - 1).alias(key) for key in _KEY_TYPES]
+    judged = _strict_objects(lines).select(*_LINE_COLUMNS, "keys", *entries).withColumn("valid", _is_valid())
+
+    def value(key: str) -> Column:
+        return F.when(F.col("valid"), F.col(key).cast(_KEY_TYPES[key]))
+
+    columns = {"date": F.substring(value("date"), 1, 10)}
+    for side in ("home", "away"):
+        columns |= {f"{side}_{key}": value(f"{side}_{key}") for key in ("team", "xg", "ppda", "np_xg")}
+        columns[f"{side}_score"] = value(f"{side}_goals")
+        columns[f"{side}_deep_completions"] = F.coalesce(value(f"{side}_deep"), value(f"{side}_deep_completions"))
+    columns["status"] = F.when(F.col("valid"), "ok").otherwise("rejected")
+    columns["body"] = F.when(~F.col("valid"), F.col("body"))
+    typed = judged.withColumns(columns).select("line_id", "status", *RAW_SCHEMAS["matches"].names, "file_name", "body")
+    return canonical_teams(nan_to_null(typed), aliases, "home_team", "away_team")
+
+
+def load_match_lines(lines: DataFrame, leagues: DataFrame, aliases: DataFrame, path: str) -> DataFrame:
+    """Parse the lines of supported leagues once, store them in the new folder `path` and return them.
+
+    `path/status=rejected` is the quarantine. Lines of other leagues are skipped.
+    """
+    supported = slice_join(lines, leagues, ["league"], "left_semi")
+    parsed = parse_match_lines(supported, aliases)
+    parsed.write.parquet(path, partitionBy="status")
+    return PartitionedTable(lines.sparkSession, path, parsed.schema, ["status"]).read()

@@ -1,0 +1,88 @@
+"""Handing marts to their readers: keyed serving tables and JSON exports."""
+
+import logging
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matchloom.models.lineage import ModelSource
+from matchloom.operators.reshape import union_all
+from matchloom.session import materialize, run_together, small_table
+from matchloom.sources.lake import Lake
+from matchloom.sources.loading import row_counts
+from matchloom.sources.schemas import MART_KEYS, MODEL_SCHEMAS, nan_to_null
+
+logger = logging.getLogger(__name__)
+
+_TALLY = "mart string, season string, inserted bigint, updated bigint, rejected bigint"
+
+
+def season_rows(models: ModelSource, mart: str, seasons: Collection[str]) -> DataFrame:
+    """Some seasons of a mart as its readers expect them: in fixed column order, with NaN as null."""
+    if mart not in MART_KEYS:
+        raise ValueError(f"Unknown mart {mart!r}; choose from {', '.join(MART_KEYS)}")
+    rows = models.read(mart).where(F.col("season").isin(*seasons))
+    return nan_to_null(rows.selectExpr(*MODEL_SCHEMAS[mart].names))
+
+
+def sync_seasons(lake: Lake, models: ModelSource, seasons: Collection[str]) -> DataFrame:
+    """Upsert the given seasons of all six marts into the serving tables. Nothing is ever deleted.
+
+    Returns how many rows were inserted, updated and rejected per mart and season. Rows with a null key
+    column are set aside in `Lake.rejected`. A mart that repeats a key is refused before it is written.
+    """
+    tallies = run_together(lake.spark, lambda mart: _sync_mart(lake, models, mart, seasons), MART_KEYS)
+    return small_table(lake.spark, [row for tally in tallies for row in tally], _TALLY)
+
+
+def _sync_mart(lake: Lake, models: ModelSource, mart: str, seasons: Collection[str]) -> list[tuple]:
+    table = lake.serving(mart)
+    table.recover()
+    rows = materialize(season_rows(models, mart, seasons))
+    has_key = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in table.key))
+
+    served = table.read_or_empty().where(F.col("season").isin(*seasons))
+    per_key = rows.groupBy(*table.key).count()
+    per_key = per_key.join(served.select(*table.key, F.lit(True).alias("is_served")), list(table.key), "left")
+    per_season = per_key.groupBy("season").agg(
+        F.count_if(has_key & F.col("is_served").isNull()).alias("inserted"),
+        F.count_if("is_served").alias("updated"),
+        F.sum(F.when(has_key, 0).otherwise(F.col("count"))).alias("rejected"),
+        F.count_if(has_key & (F.col("count") > 1)).alias("repeated"),
+    )
+    tally = per_season.collect()
+
+    if repeated := sum(season.repeated for season in tally):
+        raise ValueError(f"{mart} was not synced: {repeated} of its keys occur more than once")
+    if not tally:
+        logger.info("%s has no rows in %s and is skipped", mart, ", ".join(seasons))
+    if rejected := sum(season.rejected for season in tally):
+        logger.warning("%d rows of %s have a null key column and are set aside", rejected, mart)
+        lake.rejected(mart).replace_partitions(table.clustered(rows.where(~has_key)))
+    table.upsert(rows.where(has_key), [(row.season,) for row in tally if row.inserted or row.updated])
+    return [(mart, row.season, row.inserted, row.updated, row.rejected) for row in tally]
+
+
+def serving_report(lake: Lake, tally: DataFrame) -> DataFrame:
+    """The result of `sync_seasons` beside what the serving tables now hold, for all served seasons."""
+    served = row_counts({mart: lake.serving(mart).read_or_empty() for mart in MART_KEYS}, by=["season"])
+    counts = union_all([tally, served.toDF("mart", "season", "served_rows")]).fillna(0)
+    return counts.groupBy("mart", "season").agg(
+        *(F.sum(column).alias(column) for column in ("inserted", "updated", "rejected")),
+        F.sum(F.col("served_rows") - F.col("inserted") - F.col("updated")).alias("untouched"),
+        F.sum("served_rows").alias("served_rows"),
+    )
+
+
+def export_season(models: ModelSource, mart: str, season: str, path: str) -> None:
+    """Write one season of a mart to a new folder as strict JSON lines, with nulls spelled out."""
+    season_rows(models, mart, [season]).write.json(path, ignoreNullFields=False)
+
+
+def read_export(spark: SparkSession, mart: str, path: str) -> DataFrame:
+    """An export as a client sees it: the mart's columns parsed from each `record`, and its null count."""
+    fields = F.from_json("value", MODEL_SCHEMAS[mart], {"mode": "FAILFAST"})
+    parsed = spark.read.text(path).select(fields.alias("fields"), F.col("value").alias("record"))
+    null_fields = sum(F.col("fields")[name].isNull().cast("bigint") for name in MODEL_SCHEMAS[mart].names)
+    return parsed.select("fields.*", null_fields.alias("null_fields"), "record")

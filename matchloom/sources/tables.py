@@ -1,0 +1,118 @@
+"""Partitioned Parquet tables whose partitions are either stored whole or not at all.
+
+Spark's dynamic partition overwrite builds each partition in a hidden folder and then renames it into
+place, so an interrupted write leaves nothing that looks like data. This needs storage with atomic folder
+renames, such as HDFS, and one writer per table.
+"""
+
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from matchloom.scope import describe_slices, in_partitions
+from matchloom.session import small_table
+from matchloom.sources import filesystem
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A Parquet table with a declared schema, partitioned by text columns that have few values."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition_by: Sequence[str]
+
+    def partitions(self) -> set[tuple[str, ...]]:
+        """The stored partitions, from the folder listing alone. Only a missing table counts as empty."""
+        folders = filesystem.data_folders(self.spark, self.path, len(self.partition_by))
+        return {tuple(unquote(name.partition("=")[2]) for name in names) for names in folders}
+
+    def read(self) -> DataFrame:
+        """The whole table in declared column order. A table that was never written is an error."""
+        if not filesystem.exists(self.spark, self.path):
+            raise FileNotFoundError(f"No table is stored at {self.path}")
+        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
+
+    def read_or_empty(self) -> DataFrame:
+        """The whole table, or no rows if it was never written."""
+        if not filesystem.exists(self.spark, self.path):
+            return small_table(self.spark, [], self.schema)
+        return self.read()
+
+    def read_partitions(self, partitions: Collection[tuple[str, ...]]) -> DataFrame:
+        """The rows of the given partitions. Asking for one that is not stored is an error."""
+        if missing := set(partitions) - self.partitions():
+            raise FileNotFoundError(f"{self.path} does not hold {describe_slices(missing)}")
+        return self.read().where(in_partitions(partitions, self.partition_by))
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle `rows` for writing: small partitions share a task and a large one is split over many."""
+        return rows.hint("rebalance", *self.partition_by)
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Store `rows` in place of the partitions they fall into. Other partitions are not touched."""
+        self._overwrite(rows, "dynamic")
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Store `rows` in place of the whole table."""
+        self._overwrite(rows, "static")
+
+    def _overwrite(self, rows: DataFrame, extent: str) -> None:
+        writer = rows.selectExpr(*self.schema.names).write.option("partitionOverwriteMode", extent)
+        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
+
+
+@dataclass(frozen=True)
+class KeyedTable(PartitionedTable):
+    """A partitioned table with one row per key, changed by merging updates into it.
+
+    A merge rewrites only the partitions that the updates fall into. Their old rows exist nowhere else, so
+    the merged partitions are first saved to a journal beside the table. If the job dies while they are
+    swapped in, `recover` completes the swap from the journal.
+    """
+
+    key: Sequence[str]
+
+    def upsert(self, updates: DataFrame, partitions: Collection[tuple[str, ...]]) -> None:
+        """Insert or replace rows by key. `updates` has distinct, non-null keys and lies in `partitions`."""
+        self.merge(updates, partitions, self._prefer_updates)
+
+    def merge(
+        self,
+        updates: DataFrame,
+        partitions: Collection[tuple[str, ...]],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        """Replace `partitions`, where the updates lie, by `combine(their stored rows, updates)`."""
+        self.recover()
+        if not partitions:
+            return
+        if self.partitions().isdisjoint(partitions):
+            self.replace_partitions(self.clustered(updates))
+            return
+        stored = self.read().where(in_partitions(partitions, self.partition_by))
+        merged = combine(stored, updates).selectExpr(*self.schema.names)
+        self.clustered(merged).write.parquet(self._journal, mode="overwrite")
+        filesystem.set_flag(self.spark, self._journal_pending, True)
+        self.recover()
+
+    def recover(self) -> None:
+        """Publish a journal that was saved in full but is not yet known to be in the table."""
+        if filesystem.is_flag_set(self.spark, self._journal_pending):
+            self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._journal))
+            filesystem.set_flag(self.spark, self._journal_pending, False)
+
+    @property
+    def _journal(self) -> str:
+        return f"{self.path}.journal/rows"
+
+    @property
+    def _journal_pending(self) -> str:
+        return f"{self.path}.journal/pending"
+
+    def _prefer_updates(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        return stored.join(updates, list(self.key), "left_anti").unionByName(updates)
