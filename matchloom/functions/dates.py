@@ -19,6 +19,11 @@ def lineup_day() -> Column:
     return F.substring_index("game", " ", 1)
 
 
+def real_date(text: Column) -> Column:
+    """The date that the text spells as yyyy-MM-dd; null for other text and for days that do not exist."""
+    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
+
+
 def start_year() -> Column:
     """The first year of the event provider's `season_name`, which is '2019/2020' or '2019'."""
     return F.trim(F.substring_index("season_name", "/", 1))

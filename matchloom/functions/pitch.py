@@ -1,4 +1,4 @@
-"""What an on-pitch event means. The pitch is 120 by 80 and every team attacks towards x = 120."""
+"""What event and lineup rows mean. The pitch is 120 by 80 and every team attacks towards x = 120."""
 
 import math
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # The shortest carry that counts as progressive, in pitch coordinates.
 MIN_CARRY_DISTANCE = 9.11
+# The position that the lineup provider gives to everyone on the bench.
+BENCH_POSITION = "Substitute"
 
 EVENT_KINDS = ("pressures", "under_pressure_passes", "progressive_carries")
 
@@ -39,3 +41,8 @@ def event_kinds() -> dict[str, Column]:
         "under_pressure_passes": (event_type == "Pass") & F.col("under_pressure"),
         "progressive_carries": is_progressive_carry(),
     }
+
+
+def is_substitute() -> Column:
+    """Whether a lineup row is on the bench. A row without a position counts as a starter."""
+    return F.col("player_position").eqNullSafe(BENCH_POSITION)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from matchloom.functions.dates import kickoff_day
 from matchloom.functions.numbers import lenient_integer
 from matchloom.models.teams import canonical_teams
+from matchloom.scope import in_partitions, partitions_in
 from matchloom.sources.feeds import Landing
 from matchloom.sources.schemas import FEED_SCHEMAS, LINEUP_NUMBERS, RAW_SCHEMAS, align, nan_to_null
 
@@ -60,3 +61,10 @@ _CONFORMERS = {
 def conform_feed(landing: Landing, feed: str) -> DataFrame:
     """Read a landed match, player or lineup feed and conform it."""
     return _CONFORMERS[feed](landing.read(feed), landing.read("team_aliases"))
+
+
+def latest_matches(landing: Landing) -> DataFrame:
+    """Conformed matches in which every refetched slice stands in for its first fetch."""
+    first, refetched = landing.read("match_feed"), landing.read("match_refetch")
+    latest = first.where(~in_partitions(partitions_in(refetched))).unionByName(refetched)
+    return conform_matches(latest, landing.read("team_aliases"))

@@ -6,10 +6,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.models import player_marts, rivalries, staging, team_marts
 from matchloom.models.conform import RAW_TABLE_FEEDS, conform_feed
+from matchloom.session import materialize, run_together
 from matchloom.sources.feeds import Landing
 
 
@@ -61,8 +62,18 @@ class LiveModels:
             self._tables[name] = self._derive(name)
         return self._tables[name]
 
+    def materialized(self, *names: str) -> LiveModels:
+        """The same models with the named ones computed now, for jobs that read those several times."""
+        computed = run_together(self._landing.spark, materialize, [self.read(name) for name in names])
+        return LiveModels(self._landing, **(self._tables | dict(zip(names, computed))))
+
     def _derive(self, name: str) -> DataFrame:
         if name in RAW_TABLE_FEEDS:
             return conform_feed(self._landing, RAW_TABLE_FEEDS[name])
         model = MODELS[name]
         return model.build(self.read(model.source))
+
+
+def live_model(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
+    """One model, straight from the feeds in `feed_dir`."""
+    return LiveModels(Landing(spark, feed_dir)).read(name)

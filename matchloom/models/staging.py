@@ -7,6 +7,8 @@ from matchloom.operators.reshape import stack
 from matchloom.scope import SLICE
 from matchloom.sources.schemas import LINEUP_NUMBERS, MODEL_SCHEMAS
 
+MATCH_RESULTS = ("home_win", "draw", "away_win")
+
 # For each home_ and away_ pair of a match: its name for the side itself, and for the other side.
 _SIDE_COLUMNS = {
     "team": ("team", "opponent"),

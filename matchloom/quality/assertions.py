@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from matchloom.functions.numbers import finite
 from matchloom.models.lineage import ModelSource
+from matchloom.models.staging import MATCH_RESULTS
 from matchloom.operators.reshape import stack, union_all
 from matchloom.scope import PLAYER_SEASON, SLICE, TEAM_SEASON
 from matchloom.session import small_table
 
 logger = logging.getLogger(__name__)
 
-MATCH_RESULTS = ("home_win", "away_win", "draw")
-
 
 def not_null(*columns: str) -> dict[str, Column]:
     """One check per column that it always has a value. Empty text is a value."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchloom.functions.names import player_key
 from matchloom.functions.numbers import finite, lenient_integer, percent
+from matchloom.functions.pitch import is_substitute
 from matchloom.models.teams import canonical_teams
 from matchloom.operators.reshape import stack, union_all
 from matchloom.scope import SLICE
@@ -27,7 +28,6 @@ PRESSING_COLUMNS = (
     "pass_progressive_distance",
     "carry_progressive_distance",
 )
-BENCH_POSITION = "Substitute"
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 _SKETCH_PRECISION = 14
@@ -116,11 +116,6 @@ def volume_check(
     return volumes.withColumn("passed", F.col("row_count") >= F.col("min_rows"))
 
 
-def is_substitute() -> Column:
-    """Whether a lineup row is on the bench. A row without a position counts as a starter."""
-    return F.col("player_position").eqNullSafe(BENCH_POSITION)
-
-
 def starter_counts(lineup_feed: DataFrame) -> DataFrame:
     """Per slice, the starters, the substitutes, and the substitutes who came on."""
     return lineup_feed.groupBy(*SLICE).agg(

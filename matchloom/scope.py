@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 SLICE = ("league", "season")
 TEAM_SEASON = ("team", *SLICE)
 PLAYER_SEASON = ("player_name", *TEAM_SEASON)
+FIXTURE = (*SLICE, "match_date", "home_team", "away_team")
 
 Slice = tuple[str, str]
 

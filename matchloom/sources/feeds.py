@@ -63,6 +63,11 @@ class Landing:
         return align(reader.csv(path, header, enforceSchema=False, mode="FAILFAST", **_CSV_OPTIONS), schema)
 
 
+def read_feeds(spark: SparkSession, folder: str, *feeds: str) -> list[DataFrame]:
+    """Several feeds of one landing folder, in the order named."""
+    return [Landing(spark, folder).read(feed) for feed in feeds]
+
+
 def _parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Spark's JSON reader matches keys by exact case, so each line is read as a map and looked up."""
     record = F.from_json("value", "map<string,string>", {"mode": "FAILFAST"})

@@ -6,12 +6,15 @@
     serving/<mart>/season=…                     keyed copies of the marts that only ever gain or change rows
 """
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.models.lineage import MODELS
 from matchloom.scope import SLICE
+from matchloom.session import new_work_folder
 from matchloom.sources import filesystem
 from matchloom.sources.schemas import MART_KEYS, MODEL_SCHEMAS, RAW_SCHEMAS
 from matchloom.sources.tables import KeyedTable, PartitionedTable
@@ -29,6 +32,11 @@ class Lake:
     spark: SparkSession
     root: str
 
+    @classmethod
+    def in_work_folder(cls, spark: SparkSession) -> Lake:
+        """A new, empty lake in the cluster's shared folder."""
+        return cls(spark, new_work_folder(spark, "lake"))
+
     def bronze(self, table: str, source: str | None = None) -> PartitionedTable:
         """A provider's conformed table; by default that of the table's usual provider."""
         path = f"{self.root}/bronze/{source or DEFAULT_SOURCES[table]}/{table}"

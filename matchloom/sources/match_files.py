@@ -8,6 +8,7 @@ type of every value.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchloom.functions.dates import real_date
 from matchloom.models.teams import canonical_teams
 from matchloom.operators.joins import slice_join
 from matchloom.scope import SLICE
@@ -54,8 +55,7 @@ def _strict_objects(lines: DataFrame) -> DataFrame:
 def _is_valid() -> Column:
     """Whether the body was an object, every known key has its type and the date is a real day."""
     day = F.substring(F.col("date").try_cast("string"), 1, 10)
-    is_real_day = day.rlike(r"^(?!0000)\d{4}-\d\d-\d\d") & day.try_cast("date").isNotNull()
-    valid = F.col("keys").isNotNull() & (day.isNull() | is_real_day)
+    valid = F.col("keys").isNotNull() & (day.isNull() | real_date(day).isNotNull())
     for key, data_type in _KEY_TYPES.items():
         valid &= F.coalesce(F.schema_of_variant(key).rlike(_ACCEPTED[data_type]), F.lit(True))
     return valid

@@ -1,0 +1,73 @@
+"""Storage operations, each as a function of a session and a folder of landed feeds.
+
+Each call stores its tables in a new work folder and returns what it reads back from there.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matchloom.models.conform import RAW_TABLE_FEEDS, conform_feed
+from matchloom.models.lineage import LiveModels
+from matchloom.scope import CURRENT_SEASON, PLAYER_SEASON
+from matchloom.session import new_work_folder, run_together
+from matchloom.sources import loading, match_files, serving
+from matchloom.sources.feeds import Landing, read_feeds
+from matchloom.sources.lake import Lake
+from matchloom.sources.tables import PartitionedTable
+
+
+def conform_matches(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The match feed in the raw match schema, written to bronze and read back."""
+    bronze = Lake.in_work_folder(spark).bronze("matches")
+    bronze.replace_partitions(bronze.clustered(conform_feed(Landing(spark, feed_dir), "match_feed")))
+    return bronze.read_or_empty()
+
+
+def read_match_files(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Landed JSON match lines in the raw match schema. Bad lines are marked and kept in a quarantine."""
+    feeds = read_feeds(spark, feed_dir, "match_lines", "leagues", "team_aliases")
+    return match_files.load_match_lines(*feeds, new_work_folder(spark, "match-files")).drop("file_name", "body")
+
+
+def bronze_inventory(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The rows and files of every slice in bronze, after the three feeds have been written there."""
+    landing, lake = Landing(spark, feed_dir), Lake.in_work_folder(spark)
+
+    def write(table: str) -> None:
+        bronze = lake.bronze(table)
+        bronze.replace_partitions(bronze.clustered(conform_feed(landing, RAW_TABLE_FEEDS[table])))
+
+    run_together(spark, write, RAW_TABLE_FEEDS)
+    return loading.bronze_inventory(lake)
+
+
+def _stored_matches_and_refetch(spark: SparkSession, feed_dir: str) -> tuple[PartitionedTable, DataFrame]:
+    landing, table = Landing(spark, feed_dir), Lake.in_work_folder(spark).raw("matches")
+    table.replace_partitions(table.clustered(conform_feed(landing, "match_feed")))
+    return table, table.clustered(conform_feed(landing, "match_refetch"))
+
+
+def load_new_slices(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The raw matches after adding, from the refetch, only the league seasons that they lacked."""
+    table, refetched = _stored_matches_and_refetch(spark, feed_dir)
+    loading.add_new_slices(table, refetched)
+    return table.read_or_empty()
+
+
+def replace_slices(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The raw matches after reloading the refetched league seasons and leaving the others alone."""
+    table, refetched = _stored_matches_and_refetch(spark, feed_dir)
+    table.replace_partitions(refetched)
+    return table.read_or_empty()
+
+
+def slice_preview(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Up to a hundred conformed matches of each league season, for a person to look at."""
+    return loading.preview(conform_feed(Landing(spark, feed_dir), "match_feed"))
+
+
+def export_season_json(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The current season's player mart as JSON records, each with values parsed back from it."""
+    folder = new_work_folder(spark, "export")
+    serving.export_season(LiveModels(Landing(spark, feed_dir)), "player_performance", CURRENT_SEASON, folder)
+    records = serving.read_export(spark, "player_performance", folder)
+    return records.select(*PLAYER_SEASON, "match_appearances", "total_xg", "xg_per_90", "null_fields", "record")

@@ -222,6 +222,28 @@ MART_KEYS = {
     "head_to_head": ("team_a", "team_b", *SLICE),
 }
 
+_FIXTURE = ((_TEXT, *SLICE), (_DATE, "match_date"), (_TEXT, "home_team", "away_team"))
+
+# The tables that the streaming jobs keep.
+STREAM_SCHEMAS = {
+    "fixtures": _schema(
+        *_FIXTURE, (_LONG, "home_score", "away_score"), (_DOUBLE, "home_xg", "away_xg"), (_TIME, "fetched_at")
+    ),
+    "links": _schema(*_FIXTURE),
+    "standings": _schema(
+        (_TEXT, *TEAM_SEASON),
+        (_LONG, "matches_played", "wins", "draws", "losses", "points", "goals_for", "goals_against"),
+        (_DOUBLE, "total_xg_for", "win_rate"),
+    ),
+    "event_windows": _schema(
+        (_LONG, "match_id"),
+        (_TEXT, "team"),
+        (_INT, "match_period", "window_start"),
+        (_LONG, "event_count", "pressures", "under_pressure_passes", "progressive_carries"),
+        (_TEXT, "match_block"),
+    ),
+}
+
 
 def align(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Give `rows` exactly the columns of `schema`.

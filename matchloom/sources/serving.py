@@ -10,7 +10,7 @@ from matchloom.models.lineage import ModelSource
 from matchloom.operators.reshape import union_all
 from matchloom.session import materialize, run_together, small_table
 from matchloom.sources.lake import Lake
-from matchloom.sources.loading import row_counts
+from matchloom.sources.loading import add_new_slices, row_counts
 from matchloom.sources.schemas import MART_KEYS, MODEL_SCHEMAS, nan_to_null
 
 logger = logging.getLogger(__name__)
@@ -26,6 +26,17 @@ def season_rows(models: ModelSource, mart: str, seasons: Collection[str]) -> Dat
     return nan_to_null(rows.selectExpr(*MODEL_SCHEMAS[mart].names))
 
 
+def bootstrap_serving(lake: Lake, models: ModelSource, marts: Collection[str] = tuple(MART_KEYS)) -> None:
+    """Fill the serving tables in bulk with every season they lack, leaving out rows without a full key."""
+
+    def fill(mart: str) -> None:
+        table = lake.serving(mart)
+        table.recover()
+        add_new_slices(table, table.clustered(nan_to_null(models.read(mart)).dropna(subset=table.key)))
+
+    run_together(lake.spark, fill, marts)
+
+
 def sync_seasons(lake: Lake, models: ModelSource, seasons: Collection[str]) -> DataFrame:
     """Upsert the given seasons of all six marts into the serving tables. Nothing is ever deleted.
 
