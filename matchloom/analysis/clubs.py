@@ -43,7 +43,8 @@ def team_directory(standings: DataFrame) -> DataFrame:
     spans = standings.groupBy(*_CLUB).agg(
         F.count("*").alias("seasons"), F.min("season").alias("first_season"), F.max("season").alias("last_season")
     )
-    latest = standings.groupBy("league").agg(F.max("season").alias("league_latest_season"))
+    spans = materialize(spans)
+    latest = spans.groupBy("league").agg(F.max("last_season").alias("league_latest_season"))
     return slice_join(named_teams(spans), latest, ["league"]).select(*spans.columns, "league_latest_season")
 
 

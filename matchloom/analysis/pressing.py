@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchloom.functions.id_sets import count_ids, id_block, id_mask
 from matchloom.functions.numbers import finite
 from matchloom.functions.pitch import EVENT_KINDS, carry_length, event_kinds
 from matchloom.models.teams import canonical_teams
@@ -17,18 +18,18 @@ LENGTH_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def player_event_profile(events: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each player's pressing and carrying for a team over all history, with share and rank of pressures.
 
-    Copies of an event count once. Only ids, names and flags are shuffled to find them, and team names are
-    made canonical after the events have shrunk to one row per player and match.
+    Copies of an event count once. Team names are made canonical only after the events have shrunk to one
+    row per player and match.
     """
     kinds = event_kinds()
-    kinds = {"pressures": kinds["pressures"], "counterpresses": kinds["pressures"] & F.col("counterpress")} | kinds
-    flagged = events.dropna(subset=["team", "player"]).withColumns(kinds)
-    distinct_events = flagged.select("event_id", "match_id", "team", "player", *kinds).distinct()
-    per_match = distinct_events.groupBy("team", "player", "match_id").agg(
-        F.count("*").alias("event_count"), *(F.count_if(kind).alias(kind) for kind in kinds)
-    )
-    totals = [F.sum(column).alias(column) for column in ("event_count", *kinds)]
+    counterpress = kinds["pressures"] & F.col("counterpress")
+    counted = {"event_count": None, "pressures": kinds["pressures"], "counterpresses": counterpress} | kinds
+    in_match = ("team", "player", "match_id")
+    blocks = events.dropna(subset=["team", "player"]).groupBy(*in_match, id_block("event_id"))
+    masks = blocks.agg(*(id_mask("event_id", condition).alias(name) for name, condition in counted.items()))
+    per_match = masks.groupBy(*in_match).agg(*(count_ids(name).alias(name) for name in counted))
     per_player = canonical_teams(per_match, aliases, "team").groupBy("team", "player")
+    totals = [F.sum(name).alias(name) for name in counted]
     players = materialize(per_player.agg(F.count_distinct("match_id").alias("matches"), *totals))
 
     team_totals = players.groupBy("team").agg(F.sum("pressures").alias("team_pressures"))

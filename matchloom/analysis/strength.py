@@ -126,8 +126,7 @@ def opponent_adjusted_strength(sides: DataFrame, max_task_pairings: int = MAX_TA
         "sides",
         (F.col("xg") / F.col("mean_xg")).alias("created"),
     )
-    solved = solve_by_component(materialize(pairings), _solve_in_task, _solve_across_tasks, _VALUES, max_task_pairings)
-    solved = materialize(solved)
+    solved = materialize(solve_by_component(pairings, _solve_in_task, _solve_across_tasks, _VALUES, max_task_pairings))
     if unsettled := solved.where(F.col("error") > TOLERANCE).count():
         logger.warning("The strengths of %d teams have not converged after %d steps", unsettled, MAX_STEPS)
     key = F.from_json("node", "array<string>")

@@ -29,22 +29,26 @@ def _one_for_one_replacements() -> dict[str, str]:
 _ONE_FOR_ONE = _one_for_one_replacements()
 
 
+def _lowered_and_stripped(name: Column | str, beyond_ascii: Column) -> Column:
+    """Most names are plain ASCII, and these skip the costlier rules that `beyond_ascii` stands for."""
+    ascii_white_space = "".join(filter(str.isascii, _WHITE_SPACE))
+    quick_way = F.when(F.octet_length(name) == F.length(name), F.btrim(F.lower(name), F.lit(ascii_white_space)))
+    return quick_way.otherwise(F.btrim(beyond_ascii, F.lit(_WHITE_SPACE)))
+
+
 def fold_name(name: Column | str) -> Column:
     """A name in lower case, without accents, typographic punctuation or outer white space.
 
-    Prefixes, inner spaces and other scripts stay as they are. Names in plain ASCII, which most are, skip
-    the character replacements.
+    Prefixes, inner spaces and other scripts stay as they are.
     """
-    lowered = F.lower(name)
-    plain = F.translate(lowered, "".join(_ONE_FOR_ONE), "".join(_ONE_FOR_ONE.values()))
+    plain = F.translate(F.lower(name), "".join(_ONE_FOR_ONE), "".join(_ONE_FOR_ONE.values()))
     plain = F.regexp_replace(plain, r"\p{M}+", "")
     for letter, spelling in _SPECIAL_LETTERS.items():
         if letter not in _ONE_FOR_ONE:
             plain = F.replace(plain, F.lit(letter), F.lit(spelling))
-    is_ascii = F.octet_length(name) == F.length(name)
-    return F.btrim(F.when(is_ascii, lowered).otherwise(plain), F.lit(_WHITE_SPACE))
+    return _lowered_and_stripped(name, plain)
 
 
 def player_key(name: Column | str) -> Column:
     """A player's name in lower case and without outer white space. Accents still tell names apart."""
-    return F.btrim(F.lower(name), F.lit(_WHITE_SPACE))
+    return _lowered_and_stripped(name, F.lower(name))

@@ -1,12 +1,14 @@
 """One id per player across providers, spellings and transfers.
 
-A name alone identifies nobody, so records are joined only on further evidence:
+A record is one provider's spelling of a player at a team in a slice. A name alone identifies nobody, so
+records are joined only on further evidence:
 
-1. At one club, names that differ only in case, accents or spacing are one player.
-2. A shortened name ('B. Pelin') is the one full name at that club which it fits best.
-3. A name that stops at one club and soon starts at another has moved, unless a second player of that name
+1. A lineup team that no alias covers is the club whose players it lists in the same weeks.
+2. At one club, names that differ only in case, accents or spacing are one player.
+3. A shortened name ('B. Pelin') is the one full name at that club which it fits best.
+4. A name that stops at one club and soon starts at another has moved, unless a second player of that name
    leaves or arrives around the same time. Namesakes who play at the same time stay apart.
-4. A record without a club belongs to the only player of its slice who goes by that name.
+5. A record without a team belongs to the only player of its slice who goes by that name.
 
 No step compares all records of a name or club with each other, so common names cost no more than rare ones.
 """
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchloom.functions.dates import appearance_day, lineup_day, real_date
+from matchloom.functions.id_sets import id_mask
 from matchloom.functions.names import fold_name
 from matchloom.models.teams import canonical_teams
 from matchloom.operators.components import connected_components
@@ -24,94 +27,143 @@ from matchloom.operators.reshape import stack, union_all
 from matchloom.scope import SLICE
 from matchloom.session import materialize
 
-# The longest pause between two clubs that still reads as one player's move. It spans a summer break.
-MAX_MOVE_DAYS = 200
+# The longest pause between the busy parts of two stints that still reads as one player's move.
+MAX_MOVE_DAYS = 300
+# The fewest shared players that show two team names to be one club.
+MIN_SHARED_PLAYERS = 3
 
-_RECORD = ("source", *SLICE, "team", "player")
-_STINT = ("name", "team", "season")
+_SPELLING = (*SLICE, "team", "player")
+_STINT = ("name", "club", "season")
 
 
-def _is_short(name: str) -> Column:
-    return F.col(name).rlike(r"^\p{L}\. ")
+def _only(value: Column | str) -> Column:
+    """Aggregate: the value if the group has just one, otherwise null."""
+    return F.when(F.min(value) == F.max(value), F.min(value))
 
 
-def _all_days() -> Column:
-    """Aggregate: the sorted union of `days`. A name has few spellings, and the calendar bounds each list."""
-    return F.sort_array(F.array_distinct(F.flatten(F.collect_set("days")))).alias("days")
+def _is_short_name() -> Column:
+    return F.col("name").rlike(r"^\p{L}\. ")
+
+
+def _name_at(club: str) -> Column:
+    return F.md5(F.to_json(F.array("name", club)))
 
 
 def _records(
     player_feed: DataFrame, lineup_feed: DataFrame, event_feed: DataFrame, match_list: DataFrame, aliases: DataFrame
 ) -> DataFrame:
-    """Each provider's spelling of a player at a club in a slice, with its folded `name` and match `days`."""
-    spelling = _RECORD[1:]
-    logged = event_feed.groupBy(*spelling, "match_id").agg(F.count("*").alias("feed_rows"))
+    """Each record with its folded `name` and when it plays.
+
+    `weeks` has a bit per calendar week. `busy` spans one standard deviation around the mean day, which a
+    postponed match from before a move hardly stretches.
+    """
+    logged = event_feed.groupBy(*_SPELLING, "match_id").count()
     logged = logged.join(match_list.select("match_id", "match_date"), "match_id", "left")
     mentions = union_all(
-        rows.select(F.lit(source).alias("source"), *spelling, day.alias("day"), feed_rows.alias("feed_rows"))
-        for source, rows, day, feed_rows in (
+        rows.select(F.lit(source).alias("source"), *_SPELLING, real_date(day).alias("day"), times.alias("times"))
+        for source, rows, day, times in (
             ("player_feed", player_feed, appearance_day(), F.lit(1)),
             ("lineup_feed", lineup_feed, lineup_day(), F.lit(1)),
-            ("event_feed", logged, F.col("match_date"), F.col("feed_rows")),
+            ("event_feed", logged, F.col("match_date"), F.col("count")),
         )
     )
-    per_record = canonical_teams(mentions.dropna(subset="player"), aliases, "team").groupBy(*_RECORD)
-    records = per_record.agg(F.sum("feed_rows").alias("feed_rows"), F.collect_set(real_date(F.col("day"))).alias("days"))
-    return records.withColumn("name", F.regexp_replace(fold_name("player"), r"\s+", " "))
+    day = F.unix_date("day")
+    middle, spread = F.avg(day), F.stddev_pop(day)
+    per_record = canonical_teams(mentions.dropna(subset="player"), aliases, "team").groupBy("source", *_SPELLING)
+    return per_record.agg(
+        F.regexp_replace(fold_name("player"), r"\s+", " ").alias("name"),
+        F.sum("times").alias("feed_rows"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.zeroifnull(id_mask(F.floor(day / 7))).alias("weeks"),
+        F.struct(F.round(middle - spread, 3).alias("start"), F.round(middle + spread, 3).alias("end")).alias("busy"),
+    )
+
+
+def _with_clubs(records: DataFrame) -> DataFrame:
+    """Add `club`: the team, or the one that the other providers give to most players of a lineup team."""
+    from_lineup = F.col("source") == "lineup_feed"
+
+    def by_provider(column: str) -> tuple[Column, Column]:
+        return F.when(from_lineup, F.col(column)), F.when(~from_lineup, F.col(column))
+
+    lineup_team, other_team = map(_only, by_provider("team"))
+    lineup_weeks, other_weeks = map(F.bit_or, by_provider("weeks"))
+    witnesses = records.groupBy(*SLICE, "name").agg(
+        lineup_team.alias("team"), F.when(lineup_weeks.bitwiseAND(other_weeks) != 0, other_team).alias("club")
+    )
+    votes = witnesses.dropna().groupBy("team", "club").count()
+    is_decided = (F.max("count") >= MIN_SHARED_PLAYERS) & (2 * F.max("count") > F.sum("count"))
+    clubs = votes.groupBy("team").agg(F.when(is_decided, F.max_by("club", "count")).alias("club"))
+    return lookup_join(records, clubs, ["team"]).withColumn("club", F.coalesce("club", "team"))
 
 
-def _full_names(records: DataFrame) -> DataFrame:
-    """The `full_name` behind each shortened name at a club in a season, where one fits better than the rest.
+def _with_full_names(records: DataFrame) -> DataFrame:
+    """Write out each shortened `name` for which one full name at the club fits better than the rest.
 
-    A name that the same provider also writes in full is most likely a team-mate. After that, more shared
-    match days and then a shared season decide.
+    A name that the same provider also writes in full that season is most likely a team-mate. After that,
+    more shared weeks and then a shared season decide.
     """
-    stints = records.dropna(subset="team").groupBy(*_STINT).agg(_all_days(), F.collect_set("source").alias("sources"))
-    full = stints.where(~_is_short("name")).select(
-        "team",
+    placed = records.dropna(subset="club")
+    shortened = placed.where(_is_short_name()).groupBy(*_STINT, "source").agg(F.bit_or("weeks").alias("weeks"))
+    in_full = placed.where(~_is_short_name()).select(
+        "club",
         F.regexp_replace("name", r"^(\p{L})\S* ", "$1. ").alias("name"),
-        F.struct("name", "season", "days", "sources").alias("full"),
+        F.struct("name", "season", "source", "weeks").alias("full"),
     )
     same_season = F.col("season") == F.col("full.season")
-    pairs = lookup_join(full, stints.where(_is_short("name")), ["team", "name"], "inner")
-    fits = pairs.groupBy(*_STINT, F.col("full.name").alias("full_name")).agg(
-        F.struct(
-            ~F.bool_or(same_season & F.arrays_overlap("sources", "full.sources")),
-            F.sum(F.size(F.array_intersect("days", "full.days"))),
-            F.bool_or(same_season),
-        ).alias("fit")
+    shared_weeks = F.when(same_season, F.col("weeks").bitwiseAND(F.col("full.weeks"))).otherwise(0)
+    fit = F.struct(
+        ~F.bool_or(same_season & (F.col("source") == F.col("full.source"))),
+        F.bit_count(F.bit_or(shared_weeks)),
+        F.bool_or(same_season),
     )
+    pairs = lookup_join(in_full, shortened, ["club", "name"], "inner")
+    fits = pairs.groupBy(*_STINT, F.col("full.name").alias("full_name")).agg(fit.alias("fit"))
     best_two = top_k(fits, [F.desc("fit"), "full_name"], 2, by=_STINT).groupBy(*_STINT)
     is_clear = (F.count("*") == 1) | (F.min("fit") < F.max("fit"))
-    return best_two.agg(F.when(is_clear, F.min_by("full_name", "place")).alias("full_name"))
-
-
-def _at_club(team: Column | str) -> Column:
-    return F.to_json(F.array("name", team))
+    full_names = best_two.agg(F.when(is_clear, F.min_by("full_name", "place")).alias("full_name"))
+    return lookup_join(records, full_names, _STINT).withColumns(
+        {
+            "spelled": F.col("name"),
+            "name": F.coalesce("full_name", "name"),
+            "matched_by": F.when(F.isnull("full_name"), "name").otherwise("short_name"),
+        }
+    )
 
 
 def _moves(records: DataFrame) -> DataFrame:
-    """Links `a` to `b` between a name at the club it left and at the club it joined.
+    """Links from `a`, a name at the club it left, to `b`, that name at the club it joined.
 
     A name's arrivals and departures are counted per day and then swept in order, so the calendar bounds
-    the window. A stint ignores its last tenth of days, because a postponed match may be played after a move.
+    the window. The sweep runs across all leagues and again inside each, where namesakes elsewhere cannot
+    blur it. Event logs cover few matches, so they date a stint only if no other provider does.
     """
-    stints = records.where(~_is_short("name")).dropna(subset="team").groupBy(*_STINT).agg(_all_days())
-    last_regular_day = F.get("days", F.floor(0.9 * (F.size("days") - 1)).cast("int"))
-    ends = stack("leaves", ["day"], {False: [F.get("days", 0)], True: [last_regular_day]})
-    per_day = stints.select("name", "team", ends).dropna().groupBy("name", "day", "leaves")
-    changes = per_day.agg(F.when(F.count("*") == 1, F.min("team")).alias("only_team"))
+    dated = records.where(~_is_short_name()).dropna(subset=["club", "first_day"])
+    dated = dated.withColumn("within", F.explode(F.array("league", F.lit(None))))
+    best_record = F.max(F.struct(F.col("source") != "event_feed", "feed_rows", "busy"))
+    stints = dated.groupBy(*_STINT, "within").agg(best_record["busy"].alias("busy"))
+    ends = stack("leaves", ["day"], {False: [F.floor("busy.start")], True: [F.floor("busy.end")]})
+    per_day = stints.select("name", "within", "club", ends).groupBy("name", "within", "day", "leaves")
+    changes = per_day.agg(_only("club").alias("club"))
 
-    timeline = Window.partitionBy("name").orderBy("day", "leaves")
+    timeline = Window.partitionBy("name", "within").orderBy("day", "leaves")
 
     def is_near(offset: int, leaves: bool) -> Column:
-        gap = F.abs(F.datediff("day", F.lead("day", offset).over(timeline)))
+        gap = F.abs(F.col("day") - F.lead("day", offset).over(timeline))
         return ((F.lead("leaves", offset).over(timeline) == leaves) & (gap <= MAX_MOVE_DAYS)).eqNullSafe(True)
 
-    is_move = F.col("leaves") & is_near(1, False) & ~is_near(-1, True) & ~is_near(2, False)
-    swept = changes.withColumns({"is_move": is_move, "next_team": F.lead("only_team").over(timeline)})
-    moves = swept.where(F.col("is_move") & (F.col("only_team") != F.col("next_team")))
-    return moves.select(_at_club("only_team").alias("a"), _at_club("next_team").alias("b"))
+    is_move = F.col("leaves") & is_near(1, leaves=False) & ~is_near(-1, leaves=True) & ~is_near(2, leaves=False)
+    swept = changes.withColumns({"is_move": is_move, "next_club": F.lead("club").over(timeline)})
+    moves = swept.where(F.col("is_move") & (F.col("club") != F.col("next_club")))
+    return moves.select(_name_at("club").alias("a"), _name_at("next_club").alias("b"))
+
+
+def _with_persons(records: DataFrame) -> DataFrame:
+    """Add `person`, which is equal for all records of one player, and `node`, the name at its club."""
+    moved = connected_components(materialize(_moves(records)))
+    records = lookup_join(records.withColumn("node", _name_at("club")), moved, ["node"])
+    return records.withColumn("person", F.coalesce("component", "node"))
 
 
 def resolve_players(
@@ -120,39 +172,26 @@ def resolve_players(
     """A crosswalk from each source, slice, canonical team and raw `player` to a `player_id`.
 
     Join a feed to it on those columns to work per person. The id is a hash of the player's name and
-    earliest club, so it does not change when later seasons are added. `matched_by` names the rule that
-    placed the record, and `feed_rows` counts the feed's rows behind it.
+    earliest club, so later seasons and moves do not change it. `matched_by` says what placed the record:
+    its 'name', a 'short_name' written out, or the 'slice'. `feed_rows` counts the feed's rows behind it.
     """
     records = materialize(_records(player_feed, lineup_feed, event_feed, match_list, aliases))
-    matched_by = F.when(F.col("full_name").isNull(), "name").otherwise("short_name")
-    expanded = lookup_join(records, _full_names(records), _STINT).withColumns(
-        {"spelled": F.col("name"), "name": F.coalesce("full_name", "name"), "matched_by": matched_by}
+    for step in (_with_clubs, _with_full_names, _with_persons):
+        records = materialize(step(records))
+
+    placed = records.dropna(subset="team")
+    sole_bearers = placed.groupBy(*SLICE, "spelled").agg(_only("person").alias("bearer"))
+    teamless = lookup_join(records.where(F.isnull("team")), sole_bearers, [*SLICE, "spelled"]).withColumns(
+        {
+            "person": F.coalesce("bearer", "person"),
+            "matched_by": F.when(F.isnull("bearer"), "name").otherwise("slice"),
+        }
     )
-    records = materialize(expanded.withColumn("node", _at_club("team")))
-
-    moved = connected_components(materialize(_moves(records)))
-    records = lookup_join(records, moved, ["node"]).withColumn("person", F.coalesce("component", "node"))
-
-    known_as = records.dropna(subset="team").groupBy(*SLICE, "spelled")
-    sole_bearers = known_as.agg(F.when(F.min("person") == F.max("person"), F.min("person")).alias("sole_bearer"))
-    adopted = F.col("team").isNull() & F.col("sole_bearer").isNotNull()
-    records = lookup_join(records, sole_bearers, [*SLICE, "spelled"]).select(
-        *_RECORD,
-        "name",
-        "node",
-        "feed_rows",
-        F.array_min("days").alias("first_day"),
-        F.array_max("days").alias("last_day"),
-        F.when(adopted, F.col("sole_bearer")).otherwise(F.col("person")).alias("person"),
-        F.when(adopted, "slice").otherwise(F.col("matched_by")).alias("matched_by"),
-    )
-    records = materialize(records)
-
-    earliest = F.struct(F.isnull("team"), "season", F.isnull("first_day"), "first_day", "node")
-    best_spelling = F.struct(F.col("matched_by") != "name", F.col("source") == "lineup_feed", -F.col("feed_rows"), "player")
-    people = records.groupBy("person").agg(
-        F.md5(F.min(earliest)["node"]).alias("player_id"), F.trim(F.min(best_spelling)["player"]).alias("player_name")
+    earliest = F.min(F.struct("season", F.isnull("first_day"), "first_day", "node"))
+    usual_spelling = F.min(F.struct(F.col("source") == "lineup_feed", -F.col("feed_rows"), "player"))
+    persons = records.groupBy("person").agg(
+        earliest["node"].alias("player_id"), F.trim(usual_spelling["player"]).alias("player_name")
     )
-    return lookup_join(records, people, ["person"]).select(
-        *_RECORD, "player_id", "player_name", "matched_by", "first_day", "last_day", "feed_rows"
+    return lookup_join(union_all([placed, teamless]), persons, ["person"]).select(
+        "source", *_SPELLING, "player_id", "player_name", "matched_by", "first_day", "last_day", "feed_rows"
     )

@@ -1,6 +1,6 @@
 """Connected components, and solving a problem on a graph one component at a time."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import count
 
 import numpy as np
@@ -13,39 +13,61 @@ import matchloom
 from matchloom.operators.joins import lookup_join
 from matchloom.session import materialize
 
-# The most links of one component that a single task takes on. They need about 300 MB as Arrow data.
+# The most links that a single task takes on. They need about 300 MB as Arrow data.
 MAX_TASK_LINKS = 2_000_000
 
-# Takes the links' columns, with `a` and `b` as node numbers, and the node count. Returns a value per node.
+# Takes the links' columns, with `a` and `b` as node numbers, and the node count. Returns values per node.
 TaskSolver = Callable[[Mapping[str, np.ndarray], int], Mapping[str, np.ndarray]]
 
 # Solvers travel with their tasks, so executors need numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(matchloom)
 
 
+def _number_nodes(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct nodes of some links, and both ends of each link as positions among them."""
+    ends = pa.concat_arrays([*links["a"].chunks, *links["b"].chunks]).dictionary_encode()
+    return ends.dictionary, *np.split(ends.indices.to_numpy(), 2)
+
+
+def _components_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find on arrays: hook the greater root of every link under the lesser, then shorten all paths."""
+    nodes, a, b = _number_nodes(pa.Table.from_batches(batches))
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+
+
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     followed = lookup_join(rows, leaders.toDF(column, "leader"), [column])
-    return followed.withColumn(column, F.coalesce("leader", column)).drop("leader")
+    return followed.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
     """Each `node` of the links between columns `a` and `b`, with one node of its `component`.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In every pass each node merges into
     the neighbour with the lowest hash, so the graph shrinks by a constant factor and even long chains need
     only a logarithmic number of passes. A hub's links are combined in each task before they are shuffled.
+    Once at most `max_task_links` links are left, one task joins up the rest.
     """
     links, labels = links.select("a", "b"), None
     for seed in map(F.lit, count()):
         first_end = F.when(F.xxhash64(seed, "a") <= F.xxhash64(seed, "b"), F.col("a")).otherwise(F.col("b"))
         offers = links.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
-        leaders = offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(seed, "offer")).alias("component"))
-        leaders = materialize(leaders)
+        best_offer = F.min_by("offer", F.xxhash64(seed, "offer"))
+        leaders = materialize(offers.groupBy("node").agg(best_offer.alias("component")))
         labels = leaders if labels is None else materialize(_relabel(labels, "component", leaders))
-        contracted = _relabel(_relabel(links, "a", leaders), "b", leaders)
+        contracted = _relabel(_relabel(links, "a", leaders).distinct(), "b", leaders)
         links = materialize(contracted.where(F.col("a") != F.col("b")).distinct())
-        if links.isEmpty():
-            return labels.select("node", "component")
+        remaining = links.count()
+        if not remaining:
+            return labels
+        if remaining <= max_task_links:
+            roots = links.coalesce(1).mapInArrow(_components_in_task, leaders.schema)
+            return materialize(_relabel(labels, "component", roots))
 
 
 def solve_by_component(
@@ -57,32 +79,32 @@ def solve_by_component(
 ) -> DataFrame:
     """Compute `values` for every `node` of a graph whose components do not affect each other.
 
-    `links` joins the text ids `a` and `b`, is otherwise numeric, and should be materialized. Components of
+    `links` joins the text ids `a` and `b`, is otherwise numeric, and is read several times. Components of
     up to `max_task_links` links are packed into bundles of about that size, and `in_task` solves each
     bundle with numpy. The links of larger components go, with a `component` column, to `across_tasks`,
     which must reach the same answer with Spark joins.
     """
     # Should two ids share a hash, their components are merely solved together.
     ends = links.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
-    labelled = lookup_join(links.withColumn("node", F.xxhash64("a")), connected_components(ends), ["node"])
-    labelled = materialize(labelled.select(*links.columns, "component"))
+    components = connected_components(ends, max_task_links)
+    degrees = ends.groupBy(F.col("a").alias("node")).count()
+    sizes = degrees.join(components, "node").groupBy("component").agg(F.sum("count").alias("size"))
+    total_links, most_links = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
 
-    sizes = labelled.groupBy("component").count()
-    total_links, most_links = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
     bundles = max(links.sparkSession.sparkContext.defaultParallelism, total_links // max_task_links)
+    labelled = lookup_join(links.withColumn("node", F.xxhash64("a")), components, ["node"]).drop("node")
     if most_links <= max_task_links:
         return _solve_in_bundles(labelled, in_task, values, bundles)
-    too_large = sizes.where(F.col("count") > max_task_links)
+    too_large = materialize(sizes.where(F.col("size") > max_task_links))
     small, large = (lookup_join(labelled, too_large, ["component"], how) for how in ("left_anti", "left_semi"))
     return _solve_in_bundles(small, in_task, values, bundles).unionByName(across_tasks(materialize(large)))
 
 
 def _solve_in_bundles(links: DataFrame, solve: TaskSolver, values: str, bundles: int) -> DataFrame:
     def solve_bundle(bundle: pa.Table) -> pa.Table:
-        ends = pa.concat_arrays([*bundle["a"].chunks, *bundle["b"].chunks]).dictionary_encode()
+        nodes, a, b = _number_nodes(bundle)
         columns = {name: bundle[name].to_numpy() for name in bundle.column_names if name not in ("a", "b")}
-        columns["a"], columns["b"] = np.split(ends.indices.to_numpy(), 2)
-        return pa.table({"node": ends.dictionary, **solve(columns, len(ends.dictionary))})
+        return pa.table({"node": nodes, **solve({"a": a, "b": b, **columns}, len(nodes))})
 
     bundled = links.withColumn("bundle", F.pmod("component", F.lit(bundles)))
     return bundled.groupBy("bundle").applyInArrow(solve_bundle, f"node string, {values}")

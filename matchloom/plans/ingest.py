@@ -12,6 +12,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchloom.functions.id_sets import count_ids, id_block, id_mask
 from matchloom.models.conform import RAW_TABLE_FEEDS, conform_feed, latest_matches
 from matchloom.operators.joins import slice_join
 from matchloom.operators.reshape import stack, union_all
@@ -102,7 +103,7 @@ def _load_table(lake: Lake, table: str, conformed: DataFrame | None, slices: set
     wanted = slices - lake.raw(table).partitions()
     not_in_bronze = wanted - bronze.partitions()
     if not_in_bronze and conformed is not None:
-        bronze.replace_partitions(bronze.clustered(conformed.where(in_partitions(not_in_bronze))))
+        bronze.replace_partitions(conformed.where(in_partitions(not_in_bronze)))
     available = wanted & bronze.partitions()
     if absent := wanted - available:
         logger.warning("There are no %s for %s", table, describe_slices(absent))
@@ -133,7 +134,7 @@ def ingest_events(landing: Landing, lake: Lake) -> set[Slice]:
     events, bronze = landing.read("event_feed"), lake.bronze("events")
     covered, landed = partitions_in(landing.read("event_coverage")), partitions_in(events)
     if new := (landed & covered) - bronze.partitions():
-        bronze.replace_partitions(bronze.clustered(events.where(in_partitions(new))))
+        bronze.replace_partitions(events.where(in_partitions(new)))
     if uncovered := landed - covered:
         logger.warning("Events were skipped for lack of coverage in %s", describe_slices(uncovered))
     return uncovered
@@ -148,8 +149,9 @@ def event_report(lake: Lake, coverage: DataFrame) -> DataFrame:
     }
     events = lake.bronze("events").read_or_empty().withColumns(per_row)
     sums = [F.sum(column).alias(column) for column in per_row]
-    # Copies of an event share their match, so one shuffle of the events serves both distinct counts.
-    per_match = events.groupBy(*SLICE, "match_id").agg(*sums, F.count_distinct("event_id").alias("events"))
-    counts = per_match.groupBy(*SLICE).agg(*sums, F.sum("events").alias("distinct_events"), F.count("*").alias("matches"))
+    blocks = events.groupBy(*SLICE, "match_id", id_block("event_id")).agg(*sums, id_mask("event_id").alias("ids"))
+    counts = blocks.groupBy(*SLICE).agg(
+        *sums, count_ids("ids").alias("distinct_events"), F.count_distinct("match_id").alias("matches")
+    )
     columns = ("event_rows", "distinct_events", "matches", "located_rows", "tactics_chars")
     return slice_join(coverage, counts, SLICE).select(*coverage.columns, *columns).fillna(0)

@@ -23,9 +23,8 @@ logger = logging.getLogger(__name__)
 def bootstrap_raw(landing: Landing, lake: Lake) -> None:
     """Fill the raw tables straight from the feeds, with every landed league and season they lack."""
 
-    def load(name: str) -> None:
-        table = lake.raw(name)
-        add_new_slices(table, table.clustered(conform_feed(landing, RAW_TABLE_FEEDS[name])))
+    def load(table: str) -> None:
+        add_new_slices(lake.raw(table), conform_feed(landing, RAW_TABLE_FEEDS[table]))
 
     run_together(lake.spark, load, RAW_TABLE_FEEDS)
 

@@ -81,7 +81,7 @@ def write_bronze(lake: Lake, write: BronzeWrite) -> tuple[set[Slice], set[Slice]
         raise ValueError(f"There are no rows to write to {write.table}")
     skipped = set() if write.overwrite else offered & table.partitions()
     if written := offered - skipped:
-        table.replace_partitions(table.clustered(write.rows.where(in_partitions(written))))
+        table.replace_partitions(write.rows.where(in_partitions(written)))
     return written, skipped
 
 
@@ -96,7 +96,6 @@ def load_raw(lake: Lake, load: RawLoad) -> set[Slice]:
     if load.mode == "append":
         slices -= raw.partitions()
     if slices:
-        # Bronze files are already split by slice, so the copy needs no shuffle.
         rows = bronze.read_partitions(slices)
         if load.mode == "replace_table":
             # Emptied first and then filled by partition, so that a stop cannot leave half a slice.

@@ -18,7 +18,7 @@ from matchloom.sources.tables import PartitionedTable
 def conform_matches(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The match feed in the raw match schema, written to bronze and read back."""
     bronze = Lake.in_work_folder(spark).bronze("matches")
-    bronze.replace_partitions(bronze.clustered(conform_feed(Landing(spark, feed_dir), "match_feed")))
+    bronze.replace_partitions(conform_feed(Landing(spark, feed_dir), "match_feed"))
     return bronze.read_or_empty()
 
 
@@ -33,8 +33,7 @@ def bronze_inventory(spark: SparkSession, feed_dir: str) -> DataFrame:
     landing, lake = Landing(spark, feed_dir), Lake.in_work_folder(spark)
 
     def write(table: str) -> None:
-        bronze = lake.bronze(table)
-        bronze.replace_partitions(bronze.clustered(conform_feed(landing, RAW_TABLE_FEEDS[table])))
+        lake.bronze(table).replace_partitions(conform_feed(landing, RAW_TABLE_FEEDS[table]))
 
     run_together(spark, write, RAW_TABLE_FEEDS)
     return loading.bronze_inventory(lake)
@@ -42,8 +41,8 @@ def bronze_inventory(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def _stored_matches_and_refetch(spark: SparkSession, feed_dir: str) -> tuple[PartitionedTable, DataFrame]:
     landing, table = Landing(spark, feed_dir), Lake.in_work_folder(spark).raw("matches")
-    table.replace_partitions(table.clustered(conform_feed(landing, "match_feed")))
-    return table, table.clustered(conform_feed(landing, "match_refetch"))
+    table.replace_partitions(conform_feed(landing, "match_feed"))
+    return table, conform_feed(landing, "match_refetch")
 
 
 def load_new_slices(spark: SparkSession, feed_dir: str) -> DataFrame:

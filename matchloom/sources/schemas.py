@@ -223,6 +223,13 @@ MART_KEYS = {
 }
 
 _FIXTURE = ((_TEXT, *SLICE), (_DATE, "match_date"), (_TEXT, "home_team", "away_team"))
+_EVENT_WINDOW = (
+    (_TEXT, "match_run"),
+    (_LONG, "match_id"),
+    (_TEXT, "team"),
+    (_INT, "match_period", "window_start"),
+    (_LONG, "event_count", "pressures", "under_pressure_passes", "progressive_carries"),
+)
 
 # The tables that the streaming jobs keep.
 STREAM_SCHEMAS = {
@@ -235,13 +242,8 @@ STREAM_SCHEMAS = {
         (_LONG, "matches_played", "wins", "draws", "losses", "points", "goals_for", "goals_against"),
         (_DOUBLE, "total_xg_for", "win_rate"),
     ),
-    "event_windows": _schema(
-        (_LONG, "match_id"),
-        (_TEXT, "team"),
-        (_INT, "match_period", "window_start"),
-        (_LONG, "event_count", "pressures", "under_pressure_passes", "progressive_carries"),
-        (_TEXT, "match_block"),
-    ),
+    "event_windows": _schema(*_EVENT_WINDOW),
+    "event_ledger": _schema(*_EVENT_WINDOW, (_LONG, "id_block")),
 }
 
 

@@ -50,7 +50,11 @@ class PartitionedTable:
         return self.read().where(in_partitions(partitions, self.partition_by))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle `rows` for writing: small partitions share a task and a large one is split over many."""
+        """Gather `rows` for writing: small partitions share a task and a large one is split over many.
+
+        This is for rows that a join or aggregate has scattered over all tasks. Feeds are fetched slice by
+        slice, so copying them gives large files without a shuffle.
+        """
         return rows.hint("rebalance", *self.partition_by)
 
     def replace_partitions(self, rows: DataFrame) -> None:

@@ -4,41 +4,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from matchloom.functions.id_sets import count_ids, id_block, id_mask
 from matchloom.functions.pitch import EVENT_KINDS, event_kinds
 from matchloom.models.teams import canonical_teams
+from matchloom.operators.reshape import union_all
+from matchloom.scope import partitions_in
 from matchloom.sources.schemas import STREAM_SCHEMAS
-from matchloom.sources.tables import KeyedTable
-from matchloom.streaming.job import StreamJob, upsert_changes
+from matchloom.sources.tables import KeyedTable, PartitionedTable
+from matchloom.streaming.job import StreamJob, cached
 
 WINDOW_MINUTES = 15
 
-_WINDOW = ("match_id", "team", "match_period", "window_start")
+_WINDOW = ("match_run", "match_id", "team", "match_period", "window_start")
+_COUNTS = ("event_count", *EVENT_KINDS)
 # Matches under way have neighbouring ids. Runs of ids share a partition, so a batch rewrites few of them.
-_IDS_PER_RUN = 1024
+_MATCHES_PER_RUN = 1024
 _PARTITIONS = 256
 
 
+def _merge_masks(*tables: DataFrame) -> DataFrame:
+    blocks = union_all(tables).groupBy(*_WINDOW, "id_block")
+    return blocks.agg(*(F.bit_or(column).alias(column) for column in _COUNTS))
+
+
 class EventWindows(StreamJob):
     """Counts each team's events per period and quarter hour of the match clock.
 
-    The windows follow the match clock and not arrival time, so a late event still finds its window. A
-    repeated event counts once, however long after the first copy it arrives.
+    The windows follow the match clock and not arrival time, so a late event still finds its window. A copy
+    may arrive any time after its original, so every id must be remembered. Streaming state would need an
+    entry per event for that. Instead a ledger table keeps each window's ids as bit masks, one per count,
+    and the counts are read off it. Setting a bit twice changes nothing, so replayed batches are harmless.
     """
 
     @property
-    def _table(self) -> KeyedTable:
-        schema = STREAM_SCHEMAS["event_windows"]
-        return KeyedTable(self.landing.spark, self._table_path, schema, ["match_block"], _WINDOW)
+    def _ledger(self) -> KeyedTable:
+        path, schema = f"{self.folder}/ledger", STREAM_SCHEMAS["event_ledger"]
+        return KeyedTable(self.landing.spark, path, schema, ["match_run"], (*_WINDOW, "id_block"))
+
+    @property
+    def _table(self) -> PartitionedTable:
+        return PartitionedTable(self.landing.spark, self._table_path, STREAM_SCHEMAS["event_windows"], ["match_run"])
 
     def writer(self) -> DataStreamWriter:
         timed = self._arrivals("event_feed").dropna(subset=["team", "match_period", "match_minute"])
-        window_start = F.col("match_minute") - F.pmod("match_minute", F.lit(WINDOW_MINUTES))
-        flagged = timed.withColumns({"window_start": window_start, **event_kinds()})
-        events = flagged.select("event_id", *_WINDOW, *EVENT_KINDS).dropDuplicates(["event_id"])
-        windows = canonical_teams(events, self._aliases, "team").groupBy(*_WINDOW)
-        counts = windows.agg(F.count("*").alias("event_count"), *(F.count_if(kind).alias(kind) for kind in EVENT_KINDS))
-        match_block = F.pmod(F.floor(F.col("match_id") / _IDS_PER_RUN), F.lit(_PARTITIONS))
-        return upsert_changes(counts.withColumn("match_block", match_block.cast("string")), self._table)
+        derived = {
+            "match_run": F.pmod(F.floor(F.col("match_id") / _MATCHES_PER_RUN), F.lit(_PARTITIONS)).cast("string"),
+            "window_start": F.col("match_minute") - F.pmod("match_minute", F.lit(WINDOW_MINUTES)),
+            **event_kinds(),
+        }
+        events = timed.withColumns(derived).select("event_id", *_WINDOW, *EVENT_KINDS)
+        return events.writeStream.foreachBatch(self._store)
+
+    def _store(self, batch: DataFrame, _batch_id: int) -> None:
+        per_spelling = batch.groupBy(*_WINDOW, id_block("event_id").alias("id_block")).agg(
+            id_mask("event_id").alias("event_count"),
+            *(id_mask("event_id", F.col(kind)).alias(kind) for kind in EVENT_KINDS),
+        )
+        with cached(_merge_masks(canonical_teams(per_spelling, self._aliases, "team"))) as arrived:
+            runs = partitions_in(arrived, ["match_run"])
+            self._ledger.merge(arrived, runs, _merge_masks)
+        if runs:
+            windows = self._ledger.read_partitions(runs).groupBy(*_WINDOW)
+            counts = windows.agg(*(count_ids(column).alias(column) for column in _COUNTS))
+            self._table.replace_partitions(self._table.clustered(counts))
 
     def read(self) -> DataFrame:
-        return self._table.read_or_empty().drop("match_block")
+        return self._table.read_or_empty().drop("match_run")

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,6 +20,7 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -44,6 +46,20 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def first_sightings(keys: DataFrame) -> DataFrame:
+    """Each complete row of a stream once, when it first arrives.
+
+    Spark shuffles every row of a stream to deduplicate it, which would send all copies of a hot row to one
+    task. Dropping repeats inside each Arrow batch first does what a partial aggregate does in a batch job.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return keys.dropna().mapInArrow(thin_out, keys.schema).distinct()
+
+
 def upsert_changes(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """A sink that stores the rows of a streaming aggregate that each batch changes.
 

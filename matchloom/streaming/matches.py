@@ -13,7 +13,7 @@ from matchloom.operators.reshape import union_all
 from matchloom.scope import FIXTURE, SLICE, TEAM_SEASON, partitions_in
 from matchloom.sources.schemas import STREAM_SCHEMAS, nan_to_null
 from matchloom.sources.tables import KeyedTable, PartitionedTable
-from matchloom.streaming.job import StreamJob, cached, upsert_changes
+from matchloom.streaming.job import StreamJob, cached, first_sightings, upsert_changes
 
 # What decides between two versions of a fixture, in order. The greatest wins and null is lowest.
 _VERSION = ("fetched_at", "home_score", "away_score", "home_xg", "away_xg")
@@ -84,9 +84,9 @@ class MatchLinks(StreamJob):
     """
 
     def writer(self) -> DataStreamWriter:
-        fixtures = _with_fixture_key(self._arrivals("match_feed"), self._aliases).select(*FIXTURE).dropna().distinct()
+        fixtures = first_sightings(_with_fixture_key(self._arrivals("match_feed"), self._aliases).select(*FIXTURE))
         listed = self._arrivals("lineup_feed").select(*SLICE, real_date(lineup_day()).alias("match_date"), "team")
-        lineups = canonical_teams(listed, self._aliases, "team").dropna().distinct()
+        lineups = first_sightings(canonical_teams(listed, self._aliases, "team"))
         for side in ("home_team", "away_team"):
             fixtures = fixtures.join(lineups.withColumnRenamed("team", side), [*SLICE, "match_date", side])
         return fixtures.select(*FIXTURE).writeStream.format("parquet").option("path", self._table_path)
