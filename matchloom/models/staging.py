@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.operators.reshape import stack
-from matchloom.scope import SLICE
 from matchloom.sources.schemas import LINEUP_NUMBERS, MODEL_SCHEMAS
 
 MATCH_RESULTS = ("home_win", "draw", "away_win")
@@ -46,13 +44,12 @@ def team_matches(matches: DataFrame) -> DataFrame:
     """Two rows per match, called sides: the match as each of its teams saw it.
 
     Points come from the score and not from the label, so a match without a score is a draw worth nothing.
+    Choosing each column by `is_home` reads the matches once and lets Spark skip the columns nobody uses.
     """
-
-    def seen_from(own: str, other: str) -> list[str]:
-        return [f"{venue}_{measure}" for measure in _SIDE_COLUMNS for venue in (own, other)]
-
-    names = [name for pair in _SIDE_COLUMNS.values() for name in pair]
-    both_sides = stack("is_home", names, {True: seen_from("home", "away"), False: seen_from("away", "home")})
+    views = {}
+    for measure, (own, other) in _SIDE_COLUMNS.items():
+        views[own] = F.expr(f"IF(is_home, home_{measure}, away_{measure})")
+        views[other] = F.expr(f"IF(is_home, away_{measure}, home_{measure})")
     margin = F.col("goals_scored") - F.col("goals_conceded")
     derived = {
         "match_result": F.when(margin > 0, "win").when(margin < 0, "loss").otherwise("draw"),
@@ -60,7 +57,7 @@ def team_matches(matches: DataFrame) -> DataFrame:
         "xg_diff": F.col("xg_for") - F.col("xg_against"),
         "score_diff": margin,
     }
-    sides = matches.select("match_date", *SLICE, both_sides).withColumns(derived)
+    sides = matches.withColumn("is_home", F.explode(F.lit([True, False]))).withColumns(views).withColumns(derived)
     return sides.selectExpr(*MODEL_SCHEMAS["team_matches"].names)
 
 

@@ -70,6 +70,11 @@ def league(name: str, load_order: int = 1, **more) -> dict:
     return {"league": name, "load_order": load_order, **usual, **more}
 
 
+def stored_files(folder: str) -> set[Path]:
+    """The data files under a folder. Spark gives every file a new name, so a rewrite shows."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def _sort_key(row: Sequence) -> list:
     exact = [(value is None, repr(value)) for value in row if not isinstance(value, float)]
     return [exact, [round(value, 6) for value in row if isinstance(value, float)]]
