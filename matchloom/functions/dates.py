@@ -3,7 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matchloom.functions.reuse import reusable
 
+
+@reusable
 def kickoff_day() -> Column:
     """The calendar day of `kickoff` as yyyy-MM-dd, without any time zone conversion."""
     return F.col("kickoff").cast("date").cast("string")

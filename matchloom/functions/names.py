@@ -6,6 +6,8 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matchloom.functions.reuse import reusable
+
 # Latin letters that Unicode does not split into a base letter and an accent, with their plain spellings.
 _SPECIAL_LETTERS = {"ß": "ss", "æ": "ae", "œ": "oe", "ø": "o", "đ": "d", "ł": "l", "þ": "th", "ı": "i"}
 # The en dash, curly quotes and no-break spaces, with their keyboard forms.
@@ -29,14 +31,15 @@ def _one_for_one_replacements() -> dict[str, str]:
 _ONE_FOR_ONE = _one_for_one_replacements()
 
 
-def _lowered_and_stripped(name: Column | str, beyond_ascii: Column) -> Column:
+def _lowered_and_stripped(name: str, beyond_ascii: Column) -> Column:
     """Most names are plain ASCII, and these skip the costlier rules that `beyond_ascii` stands for."""
     ascii_white_space = "".join(filter(str.isascii, _WHITE_SPACE))
     quick_way = F.when(F.octet_length(name) == F.length(name), F.btrim(F.lower(name), F.lit(ascii_white_space)))
     return quick_way.otherwise(F.btrim(beyond_ascii, F.lit(_WHITE_SPACE)))
 
 
-def fold_name(name: Column | str) -> Column:
+@reusable
+def fold_name(name: str) -> Column:
     """A name in lower case, without accents, typographic punctuation or outer white space.
 
     Prefixes, inner spaces and other scripts stay as they are.
@@ -49,6 +52,7 @@ def fold_name(name: Column | str) -> Column:
     return _lowered_and_stripped(name, plain)
 
 
-def player_key(name: Column | str) -> Column:
+@reusable
+def player_key(name: str) -> Column:
     """A player's name in lower case and without outer white space. Accents still tell names apart."""
     return _lowered_and_stripped(name, F.lower(name))

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matchloom.functions.reuse import reusable
+
 # Digits beyond this are floating-point noise, which must not decide which way an exact half rounds.
 _TRUSTED_DECIMALS = 10
 # Marts keep at most three decimals, so every mart value is a whole number of thousandths.
@@ -14,11 +16,13 @@ _PLAIN_NUMBER = r"\A *[+-]?\d+(?:\.\d*)? *\z"
 _ANY_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 
+@reusable
 def finite(column: str) -> Column:
     """The column with NaN and infinite values turned into null."""
     return F.when(F.abs(column) < math.inf, F.col(column))
 
 
+@reusable
 def lenient_integer(column: str) -> Column:
     """Text read as a decimal number and cut towards zero; null for other text or beyond 64 bits.
 
@@ -41,11 +45,13 @@ def round_half_even(value: Column | str, decimals: int) -> Column:
     return F.bround(F.round(value, _TRUSTED_DECIMALS), decimals)
 
 
+@reusable
 def percent(part: str, whole: str) -> Column:
     """`part` as a percentage of `whole`, and 0 when there is no whole."""
     return F.coalesce(F.try_divide(F.col(part) * 100, whole), F.lit(0.0))
 
 
+@reusable
 def _sum_of_units(column: str) -> Column:
     return F.sum(F.rint(F.col(column) * _MART_UNITS))
 
@@ -55,6 +61,7 @@ def exact_sum(column: str) -> Column:
     return _sum_of_units(column) / _MART_UNITS
 
 
+@reusable
 def exact_mean(column: str) -> Column:
     """Aggregate: the mean of a rounded mart column, taken as exact decimals.
 
@@ -64,6 +71,7 @@ def exact_mean(column: str) -> Column:
     return F.try_divide(_sum_of_units(column), F.count(column) * _MART_UNITS)
 
 
+@reusable
 def exact_mean_difference(first: str, second: str) -> Column:
     """Aggregate: the mean of one mart column minus that of another, with a single division."""
     first_count, second_count = F.count(first).cast("double"), F.count(second).cast("double")
@@ -71,6 +79,7 @@ def exact_mean_difference(first: str, second: str) -> Column:
     return F.try_divide(spread, first_count * second_count * _MART_UNITS)
 
 
+@reusable
 def rounded_mean(column: str, decimals: int) -> Column:
     """Aggregate: `exact_mean`, rounded with halves away from zero."""
     return round_half_up(exact_mean(column), decimals)

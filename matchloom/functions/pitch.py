@@ -1,10 +1,13 @@
 """What event and lineup rows mean. The pitch is 120 by 80 and every team attacks towards x = 120."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matchloom.functions.reuse import reusable
+
 # The shortest carry that counts as progressive, in pitch coordinates.
 MIN_CARRY_DISTANCE = 9.11
 # The position that the lineup provider gives to everyone on the bench.
@@ -17,6 +20,7 @@ def _carry_step(axis: int) -> Column:
     return F.get("carry_end_location", axis) - F.get("start_location", axis)
 
 
+@reusable
 def carry_length() -> Column:
     """The straight-line length of a carry; null unless all four coordinates are finite."""
     forward, sideways = _carry_step(0), _carry_step(1)
@@ -24,6 +28,7 @@ def carry_length() -> Column:
     return F.when(length < math.inf, length)
 
 
+@reusable
 def is_progressive_carry(min_distance: float = MIN_CARRY_DISTANCE) -> Column:
     """Whether the event is a carry that ends further forward and is at least `min_distance` long.
 
@@ -33,7 +38,8 @@ def is_progressive_carry(min_distance: float = MIN_CARRY_DISTANCE) -> Column:
     return F.coalesce(progressive, F.lit(False))
 
 
-def event_kinds() -> dict[str, Column]:
+@reusable
+def event_kinds() -> Mapping[str, Column]:
     """The condition for each of `EVENT_KINDS`, the events that show how a team presses and carries."""
     event_type = F.col("event_type")
     return {

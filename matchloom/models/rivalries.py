@@ -1,9 +1,12 @@
 """Records between two teams that have met. `team_a` is always the lower name."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.functions.numbers import round_half_up
+from matchloom.functions.reuse import reusable
 from matchloom.scope import SLICE
 from matchloom.sources.schemas import MODEL_SCHEMAS
 
@@ -14,7 +17,8 @@ def _meetings(sides: DataFrame) -> DataFrame:
     return meetings.withColumnsRenamed({"team": "team_a", "opponent": "team_b"})
 
 
-def _record(times_counted: int) -> list[Column]:
+@reusable
+def _record(times_counted: int) -> Sequence[Column]:
     result = F.col("match_result")
     totals = {
         "matches_played": F.count("*"),

@@ -1,14 +1,17 @@
 """Typed matches, appearances and lineups, and the two sides of every match."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchloom.functions.reuse import reusable
 from matchloom.sources.schemas import LINEUP_NUMBERS, MODEL_SCHEMAS
 
 MATCH_RESULTS = ("home_win", "draw", "away_win")
 
 # For each home_ and away_ pair of a match: its name for the side itself, and for the other side.
-_SIDE_COLUMNS = {
+_SIDE_NAMES = {
     "team": ("team", "opponent"),
     "score": ("goals_scored", "goals_conceded"),
     "xg": ("xg_for", "xg_against"),
@@ -18,16 +21,35 @@ _SIDE_COLUMNS = {
 }
 
 
-def stage_matches(raw_matches: DataFrame) -> DataFrame:
-    """Add each match's result and home-minus-away differences. A missing score reads as a draw."""
+@reusable
+def _match_columns() -> Mapping[str, Column]:
     home, away = F.col("home_score"), F.col("away_score")
-    derived = {
+    return {
         "match_date": F.col("date").cast("date"),
         "result": F.when(home > away, "home_win").when(home < away, "away_win").otherwise("draw"),
         "xg_diff": F.col("home_xg") - F.col("away_xg"),
         "score_diff": home - away,
     }
-    return raw_matches.withColumns(derived).selectExpr(*MODEL_SCHEMAS["stage_matches"].names)
+
+
+@reusable
+def _side_columns() -> Mapping[str, Column]:
+    is_home, side = F.col("is_home"), {}
+    for measure, (own, other) in _SIDE_NAMES.items():
+        home, away = F.col(f"home_{measure}"), F.col(f"away_{measure}")
+        side[own], side[other] = F.when(is_home, home).otherwise(away), F.when(is_home, away).otherwise(home)
+    margin = side["goals_scored"] - side["goals_conceded"]
+    return side | {
+        "match_result": F.when(margin > 0, "win").when(margin < 0, "loss").otherwise("draw"),
+        "points": F.when(margin > 0, 3).when(margin == 0, 1).otherwise(0).cast("bigint"),
+        "xg_diff": side["xg_for"] - side["xg_against"],
+        "score_diff": margin,
+    }
+
+
+def stage_matches(raw_matches: DataFrame) -> DataFrame:
+    """Add each match's result and home-minus-away differences. A missing score reads as a draw."""
+    return raw_matches.withColumns(_match_columns()).selectExpr(*MODEL_SCHEMAS["stage_matches"].names)
 
 
 def stage_player_stats(raw_player_stats: DataFrame) -> DataFrame:
@@ -46,18 +68,7 @@ def team_matches(matches: DataFrame) -> DataFrame:
     Points come from the score and not from the label, so a match without a score is a draw worth nothing.
     Choosing each column by `is_home` reads the matches once and lets Spark skip the columns nobody uses.
     """
-    views = {}
-    for measure, (own, other) in _SIDE_COLUMNS.items():
-        views[own] = F.expr(f"IF(is_home, home_{measure}, away_{measure})")
-        views[other] = F.expr(f"IF(is_home, away_{measure}, home_{measure})")
-    margin = F.col("goals_scored") - F.col("goals_conceded")
-    derived = {
-        "match_result": F.when(margin > 0, "win").when(margin < 0, "loss").otherwise("draw"),
-        "points": F.when(margin > 0, 3).when(margin == 0, 1).otherwise(0).cast("bigint"),
-        "xg_diff": F.col("xg_for") - F.col("xg_against"),
-        "score_diff": margin,
-    }
-    sides = matches.withColumn("is_home", F.explode(F.lit([True, False]))).withColumns(views).withColumns(derived)
+    sides = matches.withColumn("is_home", F.explode(F.lit([True, False]))).withColumns(_side_columns())
     return sides.selectExpr(*MODEL_SCHEMAS["team_matches"].names)
 
 

@@ -1,9 +1,12 @@
 """The marts that summarise sides: per team and season, and per result."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.functions.numbers import exact_mean, round_half_up
+from matchloom.functions.reuse import reusable
 from matchloom.operators.joins import slice_join
 from matchloom.scope import SLICE, TEAM_SEASON
 from matchloom.session import materialize
@@ -17,19 +20,23 @@ _Z_SCORES = {
 }
 
 
-def _averages(decimals: int, *columns: str) -> list[Column]:
+@reusable
+def _averages(decimals: int, *columns: str) -> Sequence[Column]:
     return [round_half_up(F.avg(column), decimals).alias(f"avg_{column}") for column in columns]
 
 
+@reusable
 def _results(label: str) -> Column:
     return F.count_if(F.col("match_result") == label)
 
 
+@reusable
 def _win_rate() -> Column:
     return round_half_up(_results("win") / F.count("*"), 3).alias("win_rate")
 
 
-def _standings_measures() -> list[Column]:
+@reusable
+def _standings_measures() -> Sequence[Column]:
     goals_for, goals_against = F.sum("goals_scored"), F.sum("goals_conceded")
     xg_for, xg_against = F.sum("xg_for"), F.sum("xg_against")
     return [
