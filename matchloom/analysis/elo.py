@@ -9,20 +9,24 @@ from collections.abc import Mapping
 from typing import TypeVar
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchloom.operators.components import MAX_TASK_LINKS, solve_by_component
 from matchloom.operators.joins import lookup_join
 from matchloom.operators.reshape import stack
 from matchloom.scope import partitions_in
-from matchloom.session import materialize, new_work_folder
+from matchloom.session import materialize, new_work_folder, small_table
+from matchloom.sources import filesystem
 
 START_RATING = 1500.0
 # The most that one match can move a rating, and the rating gap at which the odds are ten to one.
 K_FACTOR = 20
 RATING_SCALE = 400
 
+# The day number under which ratings are filed after a club's last match.
+_NEVER = 2**31 - 1
+
 Numbers = TypeVar("Numbers", np.ndarray, Column)
 
 
@@ -43,23 +47,44 @@ def _replay_in_task(fixtures: Mapping[str, np.ndarray], clubs: int) -> dict[str,
     return {"rating": rating}
 
 
+def _with_next_days(fixtures: DataFrame) -> DataFrame:
+    """Add `a_due` and `b_due`: the day on which each club plays next."""
+    club_days = fixtures.select(F.explode(F.array("a", "b")).alias("node"), "day").distinct()
+    next_day = F.lead("day", default=_NEVER).over(Window.partitionBy("node").orderBy("day"))
+    next_days = materialize(club_days.withColumn("due", next_day))
+    for end in ("a", "b"):
+        fixtures = lookup_join(fixtures, next_days.toDF(end, "day", f"{end}_due"), [end, "day"])
+    return fixtures
+
+
 def _replay_day_by_day(fixtures: DataFrame) -> DataFrame:
+    """One Spark job per match day, which touches only the clubs that play on it.
+
+    A new rating is filed under the day on which its club plays next, so all days together read and write
+    each fixture and each rating once.
+    """
     spark = fixtures.sparkSession
-    folder = new_work_folder(spark, "fixtures")
-    fixtures.hint("rebalance", "day").write.parquet(folder, partitionBy="day")
-    by_day = spark.read.schema(fixtures.schema).parquet(folder)
+    schedule, filed = new_work_folder(spark, "schedule"), new_work_folder(spark, "ratings")
+    planned = _with_next_days(fixtures)
+    planned.hint("rebalance", "day").write.parquet(schedule, partitionBy="day")
+
+    def ratings_due(day: int) -> DataFrame:
+        path, schema = f"{filed}/due={day}", "node string, rating double"
+        if not filesystem.exists(spark, path):
+            return small_table(spark, [], schema)
+        return spark.read.schema(schema).parquet(path)
 
     gain = _home_gain(*map(F.col, ("a_rating", "b_rating", "games", "home_score")))
-    both_changes = stack("is_home", ["node", "rating"], {True: ["a", gain], False: ["b", -gain]})
-    clubs = fixtures.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ratings = materialize(clubs.withColumn("rating", F.lit(START_RATING)))
-    for (day,) in sorted(partitions_in(by_day, ["day"])):
-        today = by_day.where(F.col("day") == day)
+    sides = {True: ["a", "a_due", "a_rating", gain], False: ["b", "b_due", "b_rating", -gain]}
+    changes = stack("is_home", ["node", "due", "rating", "change"], sides)
+    new_rating = (F.max("rating") + F.sum("change")).alias("rating")
+    for (day,) in sorted(partitions_in(fixtures, ["day"])):
+        today = spark.read.schema(planned.schema).parquet(f"{schedule}/day={day}")
+        ratings = ratings_due(day)
         for end in ("a", "b"):
-            today = lookup_join(today, ratings.toDF(end, f"{end}_rating"), [end])
-        changes = today.select(both_changes).drop("is_home")
-        ratings = materialize(ratings.unionByName(changes).groupBy("node").agg(F.sum("rating").alias("rating")))
-    return ratings
+            today = today.join(ratings.toDF(end, f"{end}_rating"), end, "left").fillna(START_RATING, f"{end}_rating")
+        today.select(changes).groupBy("node", "due").agg(new_rating).write.parquet(filed, "append", partitionBy="due")
+    return ratings_due(_NEVER)
 
 
 def rating_replay(matches: DataFrame, max_task_fixtures: int = MAX_TASK_LINKS) -> DataFrame:

@@ -129,5 +129,5 @@ def opponent_adjusted_strength(sides: DataFrame, max_task_pairings: int = MAX_TA
     solved = materialize(solve_by_component(pairings, _solve_in_task, _solve_across_tasks, _VALUES, max_task_pairings))
     if unsettled := solved.where(F.col("error") > TOLERANCE).count():
         logger.warning("The strengths of %d teams have not converged after %d steps", unsettled, MAX_STEPS)
-    key = F.from_json("node", "array<string>")
-    return solved.select(*(key[index].alias(name) for index, name in enumerate(TEAM_SEASON)), "sides", "attack", "defence")
+    key = [F.from_json("node", "array<string>")[index].alias(name) for index, name in enumerate(TEAM_SEASON)]
+    return solved.select(*key, "sides", "attack", "defence")

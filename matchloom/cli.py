@@ -7,16 +7,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchloom.catalog import all_queries
 from matchloom.plans import ingest, reports, warehouse
 from matchloom.quality import assertions, health
 from matchloom.quality.linkage import FeedLinks
+from matchloom.registry import all_queries
 from matchloom.scope import CURRENT_SEASON, LAST_COMPLETE_SEASON, Scope, league_names
 from matchloom.session import build_session
-from matchloom.sources import loading, serving
 from matchloom.sources.feeds import Landing, read_feeds
-from matchloom.sources.lake import Lake
 from matchloom.sources.schemas import MART_KEYS
+from matchloom.storage import loading, serving
+from matchloom.storage.lake import Lake
 from matchloom.streaming.events import EventWindows
 from matchloom.streaming.matches import LiveStandings, MatchLinks, MatchUpsert
 
@@ -71,6 +71,12 @@ def _check(spark: SparkSession, args: Namespace) -> bool:
     return passed
 
 
+def _show_mart(spark: SparkSession, args: Namespace) -> None:
+    """Print the top of a mart for one league and season."""
+    rows = Lake(spark, args.lake).read(args.mart).where(Scope.single([args.league], args.season).condition)
+    _show(serving.in_reading_order(rows, args.mart))
+
+
 def _sync(spark: SparkSession, args: Namespace) -> None:
     """Upsert seasons of the six marts into the serving tables."""
     lake = Lake(spark, args.lake)
@@ -158,6 +164,11 @@ def _parser() -> argparse.ArgumentParser:
     command("sync", _sync, "lake").add_argument("--seasons", nargs="+", default=[CURRENT_SEASON])
     command("refresh", _refresh, "feeds", "lake")
 
+    options = command("show", _show_mart, "lake")
+    options.add_argument("mart", choices=MART_KEYS)
+    options.add_argument("--league", required=True)
+    options.add_argument("--season", default=CURRENT_SEASON)
+
     options = command("export", _export, "lake", "out")
     options.add_argument("mart", choices=MART_KEYS)
     options.add_argument("--season", default=CURRENT_SEASON)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchloom.functions.reuse import reusable
 
-# Digits beyond this are floating-point noise, which must not decide which way an exact half rounds.
+# Digits beyond this are floating-point noise, which must not decide which way an exact half goes.
 _TRUSTED_DECIMALS = 10
 # Marts keep at most three decimals, so every mart value is a whole number of thousandths.
 _MART_UNITS = 1000

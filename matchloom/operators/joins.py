@@ -12,10 +12,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Spark broadcasts the lookup if it measures small, and otherwise splits hot partitions of `rows` over
     many tasks. It can only split a join whose sides both come straight out of a shuffle, which is not
     so when the lookup was just grouped by the same keys. Joining on a digest of the keys as well gives
-    the lookup that shuffle. The keys must have the same types on both sides; nulls match nothing.
+    the lookup that shuffle, and makes the sort compare numbers instead of text. The keys must have the
+    same types on both sides; nulls match nothing.
     """
     digest = F.xxhash64(*keys).alias("_key_digest")
-    joined = rows.select("*", digest).join(lookup.select("*", digest), [*keys, "_key_digest"], how)
+    joined = rows.select("*", digest).join(lookup.select("*", digest), ["_key_digest", *keys], how)
     return joined.drop("_key_digest")
 
 

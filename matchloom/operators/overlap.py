@@ -17,9 +17,9 @@ def set_overlap(left: DataFrame, right: DataFrame, value: str, by: Sequence[str]
     the left side. `on_both_sides` says whether both have rows in the group, even if only with nulls. With
     `examples`, `first_missing` lists that many of the lowest values that only the left side has.
     """
-    has_value = F.col(value).isNotNull()
-    sides = [left.select(*by, value, has_value.alias("in_left")), right.select(*by, value, has_value.alias("in_right"))]
-    members = union_all(sides).groupBy(*by, value).agg(F.max("in_left").alias("in_left"), F.max("in_right").alias("in_right"))
+    sides = {"in_left": left, "in_right": right}
+    flagged = union_all(rows.select(*by, value, F.isnotnull(value).alias(side)) for side, rows in sides.items())
+    members = flagged.groupBy(*by, value).agg(*(F.max(side).alias(side) for side in sides))
     in_left, in_right = F.col("in_left"), F.col("in_right")
     measures = [
         F.count_if(in_left).alias("left_values"),

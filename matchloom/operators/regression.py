@@ -56,7 +56,7 @@ def sigmoid(margin: Column) -> Column:
 
 @dataclass
 class _NewtonSearch:
-    """The search for one model's weights. `step` is the last move, which `advance` judges and follows."""
+    """The search for one model's weights. `step` is the last move, which `advance` halves or follows."""
 
     weights: np.ndarray
     step: np.ndarray

@@ -28,8 +28,8 @@ from matchloom.scope import (
 )
 from matchloom.session import run_together, small_table
 from matchloom.sources.feeds import Landing
-from matchloom.sources.lake import Lake
-from matchloom.sources.loading import RawLoad, load_raw
+from matchloom.storage.lake import Lake
+from matchloom.storage.loading import RawLoad, load_raw
 
 logger = logging.getLogger(__name__)
 
@@ -89,7 +89,8 @@ def ingest(
         return _load_table(lake, table, feeds.get(table), runnable)
 
     loaded = set().union(*run_together(lake.spark, load, RAW_TABLE_FEEDS))
-    statuses = dict.fromkeys(requested, "not_run") | dict.fromkeys(runnable, "skipped") | dict.fromkeys(loaded, "loaded")
+    statuses = dict.fromkeys(requested, "not_run")
+    statuses |= {reached: "loaded" if reached in loaded else "skipped" for reached in runnable}
     if len(runnable) < len(requested):
         failed = requested[len(runnable)]
         statuses[failed] = "failed"

@@ -13,9 +13,9 @@ from matchloom.plans import ingest, reports, warehouse
 from matchloom.quality.linkage import FeedLinks
 from matchloom.scope import ALL_SEASONS, CURRENT_SEASON, Scope, league_names
 from matchloom.session import new_work_folder
-from matchloom.sources import serving
 from matchloom.sources.feeds import Landing
-from matchloom.sources.lake import Lake
+from matchloom.storage import serving
+from matchloom.storage.lake import Lake
 
 
 def ingest_backfill(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ SELECT league, season, matches, linked_matches, 100 * linked_matches / matches A
     coalesce(overlap_pct, 0) AS name_overlap_pct,
     match_rate >= 95 AND player_rate >= 90 AS passed
 FROM (
-    SELECT league, season, count(*) AS matches, count(*) FILTER (WHERE linked) AS linked_matches FROM match_links GROUP BY ALL
+    SELECT league, season, count(*) AS matches, count(*) FILTER (WHERE linked) AS linked_matches
+    FROM match_links
+    GROUP BY ALL
 )
 LEFT JOIN (
     SELECT league, season, count(*) AS played, count(*) FILTER (WHERE linked) AS played_linked

@@ -12,7 +12,8 @@ mart_keys AS (
     FROM sides
     UNION SELECT 'winning_profiles', synced, season, [league, match_result, is_home::VARCHAR] FROM sides
     UNION SELECT 'head_to_head', synced, season, [league, team, opponent] FROM sides WHERE team < opponent
-    UNION SELECT 'player_performance', unnest([false, true]), season, [league, team, player_name] FROM player_performance
+    UNION SELECT 'player_performance', unnest([false, true]), season, [league, team, player_name]
+    FROM player_performance
 ),
 fates AS (
     SELECT mart, season, list_count(parts) = len(parts) AS complete,

@@ -13,9 +13,9 @@ from matchloom.quality.assertions import run_checks
 from matchloom.scope import SLICE
 from matchloom.session import run_together
 from matchloom.sources.feeds import Landing
-from matchloom.sources.lake import Lake
-from matchloom.sources.loading import BronzeWrite, RawLoad, add_new_slices, load_raw, write_bronze
-from matchloom.sources.serving import sync_seasons
+from matchloom.storage.lake import Lake
+from matchloom.storage.loading import BronzeWrite, RawLoad, add_new_slices, load_raw, write_bronze
+from matchloom.storage.serving import sync_seasons
 
 logger = logging.getLogger(__name__)
 

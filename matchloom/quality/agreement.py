@@ -1,15 +1,13 @@
-"""How far the match and lineup providers agree on days and team names, and which aliases are missing."""
+"""How far the match and lineup providers agree on days and team names."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.functions.dates import kickoff_day, lineup_day
 from matchloom.models.teams import canonical_teams
-from matchloom.operators.joins import lookup_join
 from matchloom.operators.overlap import set_overlap
 from matchloom.operators.reshape import stack
-from matchloom.scope import SLICE, TEAM_SEASON
-from matchloom.session import materialize
+from matchloom.scope import SLICE
 
 # The percentages of match days from which joining on the day is viable, or works in part.
 VIABLE_DATE_OVERLAP = 90
@@ -17,8 +15,6 @@ PARTIAL_DATE_OVERLAP = 70
 # The percentage of team names from which two providers count as spelling alike.
 CONSISTENT_NAME_OVERLAP = 80
 
-_GAME = (*SLICE, "game")
-
 
 def date_overlap(match_feed: DataFrame, lineup_feed: DataFrame) -> DataFrame:
     """Per slice in both feeds, the days that both cover and those that only one does, with a verdict."""
@@ -67,32 +63,3 @@ def team_name_overlap(
         consistent.alias("consistent"),
         F.when(consistent, F.array()).otherwise(F.col("first_missing")).alias("missing_names"),
     )
-
-
-def alias_suggestions(match_feed: DataFrame, lineup_feed: DataFrame, aliases: DataFrame) -> DataFrame:
-    """For each lineup team that the match feed does not know, the club that it most likely is.
-
-    If the other team of a game played some club that day, the game is a vote for that club. Both feeds
-    shrink to distinct teams per game first, and only games that list an unknown name are paired up.
-    """
-    matches = match_feed.select(*SLICE, kickoff_day().alias("match_day"), "home_team", "away_team")
-    both_ways = {True: ["home_team", "away_team"], False: ["away_team", "home_team"]}
-    sides = canonical_teams(matches, aliases, "home_team", "away_team").select(
-        *SLICE, "match_day", stack("is_home", ["team", "candidate"], both_ways)
-    )
-    meetings = materialize(sides.drop("is_home").distinct())
-    spelled = lineup_feed.select(*_GAME, "team").dropna().distinct()
-    listed = canonical_teams(spelled, aliases, "team").distinct()
-    known_teams = meetings.select(*TEAM_SEASON).distinct().withColumn("known", F.lit(True))
-    listed = materialize(lookup_join(listed, known_teams, TEAM_SEASON))
-
-    unknown = listed.where(F.col("known").isNull()).select(*_GAME, F.col("team").alias("unknown_name"))
-    witnesses = listed.where("known").join(unknown, list(_GAME), "left_semi").withColumn("match_day", lineup_day())
-    opponents = witnesses.join(meetings.dropna(), [*TEAM_SEASON, "match_day"])
-    support = lookup_join(unknown, opponents.select(*_GAME, "candidate").distinct(), _GAME, "inner")
-    votes = support.groupBy("league", "unknown_name", "candidate").count()
-    return votes.groupBy("league", "unknown_name").agg(
-        F.min(F.struct(-F.col("count"), "candidate"))["candidate"].alias("suggested_name"),
-        F.max("count").alias("votes"),
-        F.count("*").alias("candidates"),
-    )

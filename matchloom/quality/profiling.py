@@ -67,7 +67,8 @@ def column_audit(rows: DataFrame, wanted: Sequence[str] = PRESSING_COLUMNS) -> D
             return [F.lit(False), F.lit(None).cast("double")]
         return [F.lit(True), 100 * _missing_count(*landed[column.lower()]) / F.count("*")]
 
-    return rows.groupBy(*SLICE).agg(stack("column_name", ["present", "null_pct"], {name: audit(name) for name in wanted}))
+    audits = {column: audit(column) for column in wanted}
+    return rows.groupBy(*SLICE).agg(stack("column_name", ["present", "null_pct"], audits))
 
 
 def range_checks(match_feed: DataFrame, player_feed: DataFrame) -> DataFrame:

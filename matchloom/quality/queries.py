@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.models.lineage import LiveModels, live_model
-from matchloom.quality import agreement, assertions, catalogue, health, profiling
+from matchloom.quality import agreement, assertions, catalogue, health, missing_aliases, profiling
 from matchloom.quality.linkage import FeedLinks
 from matchloom.sources.feeds import Landing, read_feeds
 
@@ -102,4 +102,5 @@ def team_name_overlap(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def alias_suggestions(spark: SparkSession, feed_dir: str) -> DataFrame:
     """New aliases for lineup team names that the match feed does not know."""
-    return agreement.alias_suggestions(*read_feeds(spark, feed_dir, "match_feed", "lineup_feed", "team_aliases"))
+    feeds = read_feeds(spark, feed_dir, "match_feed", "lineup_feed", "team_aliases")
+    return missing_aliases.alias_suggestions(*feeds)

@@ -8,7 +8,8 @@ FROM (
             unnest([home_xg, away_xg, home_xg]) AS cell
         FROM match_feed
         UNION ALL
-        SELECT league, season, unnest(['xg_negative', 'minutes_negative']), unnest([xg, minutes_played]) FROM player_feed
+        SELECT league, season, unnest(['xg_negative', 'minutes_negative']), unnest([xg, minutes_played])
+        FROM player_feed
     )
 )
 GROUP BY rule, league, season

@@ -9,7 +9,7 @@ from matchloom.analysis import queries as analysis
 from matchloom.models import queries as models
 from matchloom.plans import queries as plans
 from matchloom.quality import queries as quality
-from matchloom.sources import queries as sources
+from matchloom.storage import queries as sources
 from matchloom.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]

@@ -1 +1 @@
-"""Reading landed feeds, and reading and writing stored tables."""
+"""Declared schemas, and reading landed feeds under them."""

@@ -17,7 +17,7 @@ from matchloom.scope import SLICE
 from matchloom.session import new_work_folder
 from matchloom.sources import filesystem
 from matchloom.sources.schemas import MART_KEYS, MODEL_SCHEMAS, RAW_SCHEMAS
-from matchloom.sources.tables import KeyedTable, PartitionedTable
+from matchloom.storage.tables import KeyedTable, PartitionedTable
 
 # The provider that normally delivers each conformed table.
 DEFAULT_SOURCES = {"matches": "xg", "player_stats": "xg", "lineups": "lineup", "events": "event"}

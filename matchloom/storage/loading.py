@@ -9,13 +9,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchloom.models.match_lines import parse_match_lines
+from matchloom.operators.joins import slice_join
 from matchloom.operators.ranking import top_k
 from matchloom.operators.reshape import union_all
 from matchloom.scope import SLICE, Slice, in_partitions, partitions_in
 from matchloom.session import small_table
-from matchloom.sources.lake import Lake
 from matchloom.sources.schemas import RAW_SCHEMAS
-from matchloom.sources.tables import PartitionedTable
+from matchloom.storage.lake import Lake
+from matchloom.storage.tables import PartitionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -142,6 +144,16 @@ def _report_failure(number: int, item: _BatchItem, failure: Exception) -> str:
     return reason
 
 
+def load_match_lines(lines: DataFrame, leagues: DataFrame, aliases: DataFrame, path: str) -> DataFrame:
+    """Parse the match file lines of supported leagues once, store them in the new folder `path` and return them.
+
+    `path/status=rejected` is the quarantine. Lines of other leagues are skipped.
+    """
+    parsed = parse_match_lines(slice_join(lines, leagues, ["league"], "left_semi"), aliases)
+    parsed.write.parquet(path, partitionBy="status")
+    return PartitionedTable(lines.sparkSession, path, parsed.schema, ["status"]).read()
+
+
 def bronze_inventory(
     lake: Lake, league: str | None = None, source: str | None = None, season: str | None = None
 ) -> DataFrame:

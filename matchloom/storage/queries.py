@@ -9,10 +9,10 @@ from matchloom.models.conform import RAW_TABLE_FEEDS, conform_feed
 from matchloom.models.lineage import LiveModels
 from matchloom.scope import CURRENT_SEASON, PLAYER_SEASON
 from matchloom.session import new_work_folder, run_together
-from matchloom.sources import loading, match_files, serving
 from matchloom.sources.feeds import Landing, read_feeds
-from matchloom.sources.lake import Lake
-from matchloom.sources.tables import PartitionedTable
+from matchloom.storage import loading, serving
+from matchloom.storage.lake import Lake
+from matchloom.storage.tables import PartitionedTable
 
 
 def conform_matches(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def conform_matches(spark: SparkSession, feed_dir: str) -> DataFrame:
 def read_match_files(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Landed JSON match lines in the raw match schema. Bad lines are marked and kept in a quarantine."""
     feeds = read_feeds(spark, feed_dir, "match_lines", "leagues", "team_aliases")
-    return match_files.load_match_lines(*feeds, new_work_folder(spark, "match-files")).drop("file_name", "body")
+    return loading.load_match_lines(*feeds, new_work_folder(spark, "match-files")).drop("file_name", "body")
 
 
 def bronze_inventory(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -8,14 +8,30 @@ from pyspark.sql import functions as F
 
 from matchloom.models.lineage import ModelSource
 from matchloom.operators.reshape import union_all
+from matchloom.scope import SLICE
 from matchloom.session import materialize, run_together, small_table
-from matchloom.sources.lake import Lake
-from matchloom.sources.loading import add_new_slices, row_counts
 from matchloom.sources.schemas import MART_KEYS, MODEL_SCHEMAS, nan_to_null
+from matchloom.storage.lake import Lake
+from matchloom.storage.loading import add_new_slices, row_counts
 
 logger = logging.getLogger(__name__)
 
 _TALLY = "mart string, season string, inserted bigint, updated bigint, rejected bigint"
+# The order in which people read each mart within a slice: its columns, and whether each one ascends.
+_READING_ORDERS = {
+    "league_standings": {"points": False, "goal_difference": False},
+    "winning_profiles": {},
+    "player_performance": {"total_xg": False},
+    "tactical_analysis": {"avg_ppda": True},
+    "team_comparison": {"points": False},
+    "head_to_head": {"matches_played": False},
+}
+
+
+def in_reading_order(rows: DataFrame, mart: str) -> DataFrame:
+    """Rows of a mart sorted for display. Marts are stored unsorted, which saves every build a shuffle."""
+    order = dict.fromkeys(SLICE, True) | _READING_ORDERS[mart] | dict.fromkeys(MART_KEYS[mart], True)
+    return rows.orderBy(*order, ascending=list(order.values()))
 
 
 def season_rows(models: ModelSource, mart: str, seasons: Collection[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from matchloom.models.teams import canonical_teams
 from matchloom.operators.reshape import union_all
 from matchloom.scope import partitions_in
 from matchloom.sources.schemas import STREAM_SCHEMAS
-from matchloom.sources.tables import KeyedTable, PartitionedTable
+from matchloom.storage.tables import KeyedTable, PartitionedTable
 from matchloom.streaming.job import StreamJob, cached
 
 WINDOW_MINUTES = 15

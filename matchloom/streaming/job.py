@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchloom.scope import partitions_in
+from matchloom.session import is_single_machine
 from matchloom.sources.feeds import Landing
-from matchloom.sources.tables import KeyedTable
+from matchloom.storage.tables import KeyedTable
 
 # Rows may arrive any amount late, so no job has a watermark and state never expires. It therefore lives in
 # RocksDB, on disk, and each batch uploads only its changes.
@@ -27,9 +28,13 @@ STATE_DEFAULTS = {
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults that the session does not set itself. A query copies its settings as it starts."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(STATE_DEFAULTS)
+    if is_single_machine(spark):
+        # Streams cannot merge small partitions, and each of Spark's default 200 would open its own stores.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

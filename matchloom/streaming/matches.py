@@ -12,7 +12,7 @@ from matchloom.models.teams import canonical_teams
 from matchloom.operators.reshape import union_all
 from matchloom.scope import FIXTURE, SLICE, TEAM_SEASON, partitions_in
 from matchloom.sources.schemas import STREAM_SCHEMAS, nan_to_null
-from matchloom.sources.tables import KeyedTable, PartitionedTable
+from matchloom.storage.tables import KeyedTable, PartitionedTable
 from matchloom.streaming.job import StreamJob, cached, first_sightings, upsert_changes
 
 # What decides between two versions of a fixture, in order. The greatest wins and null is lowest.

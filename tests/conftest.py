@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.session import build_session
-from matchloom.sources.lake import Lake
+from matchloom.storage.lake import Lake
 from tests.support import data_folder, table
 
 

@@ -7,11 +7,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from matchloom.models.match_lines import parse_match_lines
 from matchloom.models.teams import canonical_teams
 from matchloom.session import small_table
 from matchloom.sources.feeds import Landing
-from matchloom.sources.match_files import load_match_lines, parse_match_lines
 from matchloom.sources.schemas import FEED_SCHEMAS, RAW_SCHEMAS
+from matchloom.storage.loading import load_match_lines
 from tests.support import league, rows_of, table
 
 

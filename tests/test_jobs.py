@@ -1,13 +1,15 @@
 """The batch jobs and the command line, from feed to serving."""
 
+import re
+
 import pytest
 
 from matchloom import cli
 from matchloom.models.lineage import LiveModels
 from matchloom.plans import ingest, reports, warehouse
-from matchloom.sources import serving
 from matchloom.sources.feeds import Landing
 from matchloom.sources.schemas import MART_KEYS
+from matchloom.storage import serving
 from tests.support import land, landing_with, league, match, rows_of, stored_files, table
 
 LEAGUES = [league("north", load_order=2), league("south", load_order=1)]
@@ -120,8 +122,10 @@ def test_the_command_line_runs_from_feed_to_report(spark, landing, lake, tmp_pat
     assert cli.main(["dashboard", "--range", "2022", "2023", *feeds, *stored, *out("dashboard")]) == 0
     assert cli.main(["audit", *feeds, *out("audit")]) == 1
     assert cli.main(["query", "team_directory", *feeds]) == 0
-
     assert "league_latest_season" in capsys.readouterr().out
+    assert cli.main(["show", "league_standings", "--league", "north", "--season", "2023", *stored]) == 0
+    assert re.findall("ash|birch", capsys.readouterr().out) == ["ash", "birch"]
+
     assert rows_of(lake.serving("league_standings").read(), "team", "points") == [("ash", 3), ("birch", 0)]
     assert spark.read.json(str(tmp_path / "export")).first().team_a_win_rate == 1.0
     assert rows_of(spark.read.parquet(str(tmp_path / "findings" / "headline")), "season", "teams") == [("2023", 2)]

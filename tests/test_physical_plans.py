@@ -6,12 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from matchloom.catalog import all_queries
 from matchloom.models.lineage import live_model
+from matchloom.models.match_lines import parse_match_lines
 from matchloom.models.teams import canonical_teams
 from matchloom.operators.joins import lookup_join
+from matchloom.registry import all_queries
 from matchloom.scope import Scope
 from matchloom.session import CHECKPOINT_SETTING, shared_folder
+from matchloom.sources.feeds import read_feeds
 from tests.support import table
 
 # Small enough for a third of a small table to count as a hot partition.
@@ -25,6 +27,10 @@ SKEW_SETTINGS = {
 MAX_COMPILED_METHOD_BYTES = 8000
 
 
+def longest_method(generated_code: str) -> int:
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated_code)))
+
+
 @pytest.fixture
 def executed_plan(capsys):
     """Runs a table and returns the plan that Spark finally used."""
@@ -75,8 +81,14 @@ def test_queries_scan_once_and_stay_in_compiled_code(spark, tiny_feeds, configur
     plan = executed_plan(result)
     assert plan.count(f"/{feed}.parquet") == 1
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", plan)
-    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", executed_plan(result, "codegen"))
-    assert max(map(int, method_sizes)) < MAX_COMPILED_METHOD_BYTES
+    assert longest_method(executed_plan(result, "codegen")) < MAX_COMPILED_METHOD_BYTES
+
+
+def test_match_lines_are_parsed_once_in_compiled_code(spark, tiny_feeds, configure, executed_plan):
+    configure({"spark.sql.debug.maxToStringFields": "1000"})
+    parsed = parse_match_lines(*read_feeds(spark, tiny_feeds, "match_lines", "team_aliases"))
+    assert executed_plan(parsed).count("parseJson") == 1
+    assert longest_method(executed_plan(parsed, "codegen")) < MAX_COMPILED_METHOD_BYTES
 
 
 def test_a_scope_reaches_the_scan_and_unused_columns_are_not_read(spark, tiny_feeds, capsys):
@@ -100,7 +112,8 @@ def test_top_k_limits_each_task_before_the_shuffle(spark, tiny_feeds, executed_p
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({CHECKPOINT_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -1,6 +1,7 @@
 """Checks and audits: each must find a planted fault and pass clean data."""
 
 import json
+import random
 from datetime import date
 
 import pyarrow as pa
@@ -9,10 +10,12 @@ import pytest
 
 from matchloom.models.lineage import LiveModels
 from matchloom.plans import reports
-from matchloom.quality import agreement, assertions, catalogue, health, profiling
+from matchloom.quality import assertions, catalogue, health, profiling
 from matchloom.quality.linkage import FeedLinks
+from matchloom.quality.missing_aliases import alias_suggestions
 from matchloom.sources.feeds import Landing
-from tests.support import land, landing_with, league, match, rows_of, table
+from matchloom.sql_specs import sql_spec
+from tests.support import assert_matches_sql, land, landing_with, league, match, rows_of, table
 
 
 def test_clean_models_pass_all_checks(spark, tmp_path):
@@ -68,10 +71,11 @@ def test_a_catalogue_without_our_competitions_is_reported(spark, caplog):
 @pytest.mark.parametrize(("away_spelling", "passed"), [("FC Birch", True), ("Birch Town", False)])
 def test_link_audit_passes_on_links_alone(spark, aliases, away_spelling, passed):
     game = "2023-08-12 Ash-Birch"
+    lineups = [{"game": game, "team": team, "player": "A. Oak"} for team in ("Ash", away_spelling)]
     links = FeedLinks(
         table(spark, "match_feed", [match("2023-08-12", "Ash", "Birch")]),
         table(spark, "player_feed", [{"game": game, "team": "Ash", "player": "Al Oak"}]),
-        table(spark, "lineup_feed", [{"game": game, "team": team, "player": "A. Oak"} for team in ("Ash", away_spelling)]),
+        table(spark, "lineup_feed", lineups),
         aliases,
     )
     report, verdict = reports.link_audit(links)
@@ -85,7 +89,22 @@ def test_an_unknown_name_is_matched_by_whom_it_played(spark, aliases):
     matches = [match(day, *teams) for day, teams in fixtures.items()]
     lineups = [{"game": f"{day} x", "team": team} for day, (home, _) in fixtures.items() for team in (home, "Cedrus")]
     feeds = table(spark, "match_feed", matches * 2), table(spark, "lineup_feed", lineups * 3)
-    assert rows_of(agreement.alias_suggestions(*feeds, aliases)) == [("north", "cedrus", "cedar", 2, 2)]
+    assert rows_of(alias_suggestions(*feeds, aliases)) == [("north", "cedrus", "cedar", 2, 2)]
+
+
+@pytest.mark.parametrize("max_names_per_game", [0, 3, 1000])
+def test_crowded_games_give_the_same_suggestions(spark, tmp_path, max_names_per_game):
+    dice, days = random.Random(8), [f"2023-08-{day}" for day in range(10, 14)]
+    clubs, strangers = [f"club {number}" for number in range(30)], [f"stranger {number}" for number in range(25)]
+    matches = [match(dice.choice(days), *dice.choices([*clubs, None], k=2)) for _ in range(70)]
+    labels = ["shared", "shared", "also shared", *map(str, range(12))]
+    lineups = [
+        {"game": f"{dice.choice(days)} {dice.choice(labels)}", "team": dice.choice(clubs + strangers)}
+        for _ in range(300)
+    ]
+    landing = landing_with(spark, tmp_path, match_feed=matches, lineup_feed=lineups)
+    feeds = map(landing.read, ("match_feed", "lineup_feed", "team_aliases"))
+    assert_matches_sql(alias_suggestions(*feeds, max_names_per_game), tmp_path, sql_spec("alias_suggestions"))
 
 
 def test_distinct_player_estimates(spark):

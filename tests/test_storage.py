@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchloom.models.lineage import LiveModels
-from matchloom.sources import loading, queries, serving
 from matchloom.sources.feeds import Landing
-from matchloom.sources.loading import BronzeWrite, RawLoad
 from matchloom.sources.schemas import MART_KEYS, MODEL_SCHEMAS
-from matchloom.sources.tables import PartitionedTable
 from matchloom.sql_specs import sql_spec
+from matchloom.storage import loading, queries, serving
+from matchloom.storage.loading import BronzeWrite, RawLoad
+from matchloom.storage.tables import PartitionedTable
 from tests.support import assert_same_rows, rows_of, run_sql, stored_files, table
 
 
@@ -152,8 +152,8 @@ def test_preview_shows_stored_rows_and_no_more_than_asked(spark):
 
 def marts_with(spark, *standings) -> LiveModels:
     """Six marts that are empty but for the given standings."""
-    marts = {mart: table(spark, mart) for mart in MART_KEYS}
-    return LiveModels(Landing(spark, "unused"), **marts | {"league_standings": table(spark, "league_standings", standings)})
+    marts = {mart: table(spark, mart, standings if mart == "league_standings" else ()) for mart in MART_KEYS}
+    return LiveModels(Landing(spark, "unused"), **marts)
 
 
 def served(lake) -> list[tuple]:

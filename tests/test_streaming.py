@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from matchloom.sources.tables import KeyedTable
 from matchloom.sql_specs import sql_spec
+from matchloom.storage.tables import KeyedTable
 from matchloom.streaming.events import EventWindows
 from matchloom.streaming.job import STATE_DEFAULTS
 from matchloom.streaming.matches import LiveStandings, MatchLinks, MatchUpsert
@@ -72,7 +72,8 @@ def test_a_fixture_is_announced_once_when_its_last_part_arrives(spark, tmp_path)
         return {"game": "2023-08-12 Ash-Birch", "team": team}
 
     feeds, result = tmp_path / "feeds", match("2023-08-12", "Ash", "Birch")
-    job = MatchLinks(landing_with(spark, feeds, match_feed=[result], lineup_feed=[lineup("ASH")]), str(tmp_path / "job"))
+    landing = landing_with(spark, feeds, match_feed=[result], lineup_feed=[lineup("ASH")])
+    job = MatchLinks(landing, str(tmp_path / "job"))
     assert job.catch_up().isEmpty()
     for _ in range(2):
         land(feeds, "lineup_feed", [lineup("Birch"), lineup("Ash")])

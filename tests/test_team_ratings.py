@@ -97,8 +97,8 @@ def test_strengths_over_all_sample_seasons(spark, sample_feeds):
 
 
 def test_strengths_converge_when_one_match_has_thousands_of_copies(spark, odd_matches):
-    copies = table(spark, "matches", [{"home_team": "ash", "away_team": "birch", "home_xg": 3.0, "away_xg": 0.1}] * 3000)
-    sides = team_matches(odd_matches.unionByName(stage_matches(copies)))
+    copies = [{"home_team": "ash", "away_team": "birch", "home_xg": 3.0, "away_xg": 0.1}] * 3000
+    sides = team_matches(odd_matches.unionByName(stage_matches(table(spark, "matches", copies))))
     expected = strengths_by_hand(sides, sweeps=10_000)
     assert_same_rows(strength.opponent_adjusted_strength(sides).collect(), expected, tolerance=5e-4)
 
