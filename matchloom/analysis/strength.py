@@ -1,116 +1,36 @@
 """Attack and defence ratings from xG that allow for the opponents a team has met.
 
 A side is expected to create its attack times the opponent's defence, in units of the slice's mean xG. Every
-team also gets a few imaginary average matches, which pull short records towards 1 and make the solution
-unique. The ratings solve, for all teams at once:
+team also gets a few imaginary average matches, which pull short records towards 1. The ratings solve, for
+all teams at once:
 
     attack  = (PRIOR_MATCHES + xG created)  / (PRIOR_MATCHES + sum of the opponents' defence)
     defence = (PRIOR_MATCHES + xG conceded) / (PRIOR_MATCHES + sum of the opponents' attack)
 
-Teams that never meet, even through others, are solved apart. A division fits in a task, where Newton's
-method settles it in a few steps. A larger circuit is solved by alternating the two equations as joins.
+Teams that never meet, even through others, are solved apart: a division inside one task, and a circuit too
+large for that with joins across the cluster.
 """
 
 import logging
-from collections.abc import Callable, Mapping
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchloom.operators.balancing import FACTOR_COLUMNS, Balancer
 from matchloom.operators.components import MAX_TASK_LINKS, solve_by_component
-from matchloom.operators.joins import lookup_join, slice_join
+from matchloom.operators.joins import slice_join
 from matchloom.scope import SLICE, TEAM_SEASON
 from matchloom.session import materialize
 
 logger = logging.getLogger(__name__)
 
 PRIOR_MATCHES = 5
-# The relative error to reach. It is bounded by an equation's residual over the weight of the prior in it.
-TOLERANCE = 2e-4
-MAX_STEPS = 200
+DEFAULT_SOLVER = Balancer(prior=PRIOR_MATCHES, tolerance=2e-4)
 
-_VALUES = "sides bigint, attack double, defence double, error double"
 
-
-def _conjugate_gradient(
-    multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
-) -> np.ndarray:
-    """Solve a positive definite system, preconditioned by its diagonal."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    size = first_size = residual @ direction
-    for _ in range(10 * MAX_STEPS):
-        if size <= 1e-12 * first_size:
-            break
-        response = multiply(direction)
-        length = size / (direction @ response)
-        solution, residual = solution + length * direction, residual - length * response
-        last_size, size = size, residual @ (residual / diagonal)
-        direction = residual / diagonal + size / last_size * direction
-    return solution
-
-
-def _solve_in_task(pairings: Mapping[str, np.ndarray], teams: int) -> dict[str, np.ndarray]:
-    """Newton's method on the logarithms of all attacks followed by all defences."""
-    attacker, defender = pairings["a"], pairings["b"] + teams
-
-    def per_rating(for_attack: np.ndarray, for_defence: np.ndarray) -> np.ndarray:
-        return np.bincount(attacker, for_attack, 2 * teams) + np.bincount(defender, for_defence, 2 * teams)
-
-    def times_hessian(move: np.ndarray) -> np.ndarray:
-        return fitted * move + per_rating(expected * move[defender], expected * move[attacker])
-
-    observed = PRIOR_MATCHES + per_rating(pairings["created"], pairings["created"])
-    ratings = np.ones(2 * teams)
-    for _ in range(MAX_STEPS):
-        expected = pairings["sides"] * ratings[attacker] * ratings[defender]
-        fitted = PRIOR_MATCHES * ratings + per_rating(expected, expected)
-        error = np.abs(observed - fitted) / (PRIOR_MATCHES * ratings)
-        if error.max() <= TOLERANCE:
-            break
-        step = _conjugate_gradient(times_hessian, fitted, observed - fitted)
-        ratings = ratings * np.exp(step / max(1.0, np.abs(step).max()))
-    return {
-        "sides": np.bincount(attacker, pairings["sides"], teams).astype(np.int64),
-        "attack": ratings[:teams],
-        "defence": ratings[teams:],
-        "error": np.maximum(error[:teams], error[teams:]),
-    }
-
-
-def _solve_across_tasks(pairings: DataFrame) -> DataFrame:
-    """Alternate the two equations, rescaling each circuit in between.
-
-    Raising every attack and lowering every defence hardly changes the fit, so plain alternation creeps
-    along that direction. At the solution a circuit's attacks and defences have equal sums, and restoring
-    that after every sweep removes the creep.
-    """
-
-    def refit(own_end: str, other_end: str, opposing: DataFrame) -> DataFrame:
-        faced = lookup_join(pairings, opposing.toDF(other_end, "opposing"), [other_end])
-        weight = PRIOR_MATCHES + F.sum(F.col("sides") * F.col("opposing"))
-        return faced.groupBy("component", F.col(own_end).alias("node")).agg(
-            ((PRIOR_MATCHES + F.sum("created")) / weight).alias("rating"),
-            weight.alias("weight"),
-            F.sum("sides").alias("sides"),
-        )
-
-    assumed = pairings.select(F.col("a").alias("node"), F.lit(1.0).alias("assumed")).distinct()
-    for _ in range(MAX_STEPS):
-        attacks = materialize(refit("a", "b", assumed).select("node", F.col("rating").alias("attack")))
-        teams = refit("b", "a", attacks).withColumnRenamed("rating", "defence").join(attacks, "node")
-        error = F.abs(F.col("assumed") / F.col("defence") - 1) * F.col("weight") / PRIOR_MATCHES
-        teams = materialize(teams.join(assumed, "node").withColumn("error", error))
-        if teams.where(F.col("error") > TOLERANCE).isEmpty():
-            break
-        balance = teams.groupBy("component").agg(F.sqrt(F.sum("attack") / F.sum("defence")).alias("balance"))
-        rescaled = (F.col("defence") * F.col("balance")).alias("assumed")
-        assumed = materialize(lookup_join(teams, balance, ["component"]).select("node", rescaled))
-    return teams.select("node", "sides", "attack", "defence", "error")
-
-
-def opponent_adjusted_strength(sides: DataFrame, max_task_pairings: int = MAX_TASK_LINKS) -> DataFrame:
+def opponent_adjusted_strength(
+    sides: DataFrame, max_task_pairings: int = MAX_TASK_LINKS, solver: Balancer = DEFAULT_SOLVER
+) -> DataFrame:
     """Each team's `attack` and `defence` in each slice: 1 is average, and a lower defence is better.
 
     Sides without two different teams or without usable xG on both ends are left out. A warning is logged
@@ -118,16 +38,21 @@ def opponent_adjusted_strength(sides: DataFrame, max_task_pairings: int = MAX_TA
     """
     usable = (F.col("team") != F.col("opponent")) & (F.col("xg_for") >= 0) & (F.col("xg_against") >= 0)
     per_pairing = sides.where(usable).groupBy(*TEAM_SEASON, "opponent")
-    totals = materialize(per_pairing.agg(F.count("*").alias("sides"), F.sum("xg_for").alias("xg")))
-    means = totals.groupBy(*SLICE).agg((F.sum("xg") / F.sum("sides")).alias("mean_xg"))
-    pairings = slice_join(totals, means.where(F.col("mean_xg") > 0), SLICE, "inner").select(
+    totals = materialize(per_pairing.agg(F.count("*").alias("weight"), F.sum("xg_for").alias("xg")))
+    means = totals.groupBy(*SLICE).agg((F.sum("xg") / F.sum("weight")).alias("mean_xg"))
+    pairings = slice_join(totals, materialize(means.where(F.col("mean_xg") > 0)), SLICE, "inner").select(
         F.to_json(F.array("team", *SLICE)).alias("a"),
         F.to_json(F.array("opponent", *SLICE)).alias("b"),
-        "sides",
-        (F.col("xg") / F.col("mean_xg")).alias("created"),
+        "weight",
+        (F.col("xg") / F.col("mean_xg")).alias("observed"),
+    )
+    solved = solve_by_component(pairings, solver.in_task, solver.across_tasks, FACTOR_COLUMNS, max_task_pairings)
+    solved = materialize(solved)
+    if unsettled := solved.where(F.col("error") > solver.tolerance).count():
+        logger.warning("The strengths of %d teams have not converged after %d steps", unsettled, solver.max_steps)
+    return solved.select(
+        *(F.from_json("node", "array<string>")[index].alias(name) for index, name in enumerate(TEAM_SEASON)),
+        F.col("weight").cast("bigint").alias("sides"),
+        F.col("outgoing").alias("attack"),
+        F.col("incoming").alias("defence"),
     )
-    solved = materialize(solve_by_component(pairings, _solve_in_task, _solve_across_tasks, _VALUES, max_task_pairings))
-    if unsettled := solved.where(F.col("error") > TOLERANCE).count():
-        logger.warning("The strengths of %d teams have not converged after %d steps", unsettled, MAX_STEPS)
-    key = [F.from_json("node", "array<string>")[index].alias(name) for index, name in enumerate(TEAM_SEASON)]
-    return solved.select(*key, "sides", "attack", "defence")

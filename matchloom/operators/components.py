@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import matchloom
 from matchloom.operators.joins import lookup_join
-from matchloom.session import materialize
+from matchloom.session import carry_over, materialize
 
 # The most links that a single task takes on. They need about 300 MB as Arrow data.
 MAX_TASK_LINKS = 2_000_000
@@ -68,6 +68,7 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
         if remaining <= max_task_links:
             roots = links.coalesce(1).mapInArrow(_components_in_task, leaders.schema)
             return materialize(_relabel(labels, "component", roots))
+        links = carry_over(links)
 
 
 def solve_by_component(

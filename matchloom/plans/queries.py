@@ -5,6 +5,7 @@ call the jobs themselves or use the command line.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchloom.analysis import styles
 from matchloom.models.conform import latest_matches
@@ -53,7 +54,9 @@ def sync_season_to_serving(spark: SparkSession, feed_dir: str) -> DataFrame:
     landing, lake = Landing(spark, feed_dir), Lake.in_work_folder(spark)
     models = LiveModels(landing).materialized("team_matches", "player_performance")
     serving.bootstrap_serving(lake, models)
-    rebuilt = LiveModels(landing, matches=latest_matches(landing), player_performance=models.read("player_performance"))
+    current = latest_matches(landing).where(F.col("season") == CURRENT_SEASON)
+    players = models.read("player_performance")
+    rebuilt = LiveModels(landing, matches=current, player_performance=players).materialized("team_matches")
     return serving.serving_report(lake, serving.sync_seasons(lake, rebuilt, [CURRENT_SEASON]))
 
 

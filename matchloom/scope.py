@@ -7,9 +7,11 @@ with one row per slice, but never the rows inside a slice.
 
 from __future__ import annotations
 
+import operator
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,36 +66,40 @@ class Scope:
         """An inclusive range of seasons."""
         return cls("range", leagues, seasons_between(first, last))
 
-    @property
+    @cached_property
     def condition(self) -> Column:
         """True for rows inside the scope. Spark pushes it down to partitions and Parquet row groups."""
         return F.col("league").isin(*self.leagues) & F.col("season").isin(*self.seasons)
 
 
+def _any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def label_scopes(rows: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
     """Each row once for every scope that holds it, named in `scope`, so that one scan serves all scopes."""
     if not scopes or len({scope.name for scope in scopes}) < len(scopes):
         raise ValueError("Give at least one scope, and give each a name of its own")
-    in_any = F.lit(False)
-    for scope in scopes:
-        in_any |= scope.condition
+    in_any = _any_of(scope.condition for scope in scopes)
     names = F.array(*(F.when(scope.condition, scope.name) for scope in scopes))
     return rows.where(in_any).withColumn("scope", F.explode(names)).dropna(subset="scope")
 
 
 def in_partitions(partitions: Iterable[tuple], columns: Sequence[str] = SLICE) -> Column:
-    """True where `columns` hold one of the given value tuples, in a form that Spark can push down."""
-    *leading_columns, last_column = columns
-    last_values = defaultdict(list)
-    for *leading, last in sorted(partitions):
-        last_values[tuple(leading)].append(last)
-    in_any = F.lit(False)
-    for leading, values in last_values.items():
-        condition = F.col(last_column).isin(values)
-        for column, value in zip(leading_columns, leading, strict=True):
-            condition &= F.col(column) == value
-        in_any |= condition
-    return in_any
+    """True where `columns` hold one of the given value tuples, in a form that Spark can push down.
+
+    Leagues with the same seasons share one term, which keeps the condition short.
+    """
+    if not columns:
+        return F.lit(True)
+    rests_by_value, values_by_rests = defaultdict(list), defaultdict(list)
+    for value, *rest in sorted(partitions):
+        rests_by_value[value].append(tuple(rest))
+    for value, rests in rests_by_value.items():
+        values_by_rests[tuple(rests)].append(value)
+    return _any_of(
+        F.col(columns[0]).isin(values) & in_partitions(rests, columns[1:]) for rests, values in values_by_rests.items()
+    )
 
 
 def partitions_in(rows: DataFrame, columns: Sequence[str] = SLICE) -> set[tuple]:

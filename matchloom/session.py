@@ -70,6 +70,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def carry_over(rows: DataFrame) -> DataFrame:
+    """Hand `rows` to the next pass of a loop by way of a table in the shared folder.
+
+    A checkpoint would not do. It keeps Spark's size estimate, which every join multiplies, so after a dozen
+    passes the number has millions of digits and planning stalls. A written table has its true size.
+    """
+    folder = new_work_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of a few rows known to the job, such as statuses or model weights.
 

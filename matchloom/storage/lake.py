@@ -65,5 +65,8 @@ class Lake:
         return PartitionedTable(self.spark, f"{self.root}/rejected/{mart}", MODEL_SCHEMAS[mart], _BY_SEASON)
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a built model."""
-        return self.model(name).read()
+        """The rows of a built model. One that is missing or half built is an error, not an empty table."""
+        table = self.model(name)
+        if not table.is_complete():
+            raise FileNotFoundError(f"The model {name} has not been built in {self.root}")
+        return table.read()

@@ -14,7 +14,7 @@ from matchloom.operators.joins import slice_join
 from matchloom.operators.ranking import top_k
 from matchloom.operators.reshape import union_all
 from matchloom.scope import SLICE, Slice, in_partitions, partitions_in
-from matchloom.session import small_table
+from matchloom.session import materialize, small_table
 from matchloom.sources.schemas import RAW_SCHEMAS
 from matchloom.storage.lake import Lake
 from matchloom.storage.tables import PartitionedTable
@@ -100,7 +100,9 @@ def load_raw(lake: Lake, load: RawLoad) -> set[Slice]:
     if slices:
         rows = bronze.read_partitions(slices)
         if load.mode == "replace_table":
-            # Emptied first and then filled by partition, so that a stop cannot leave half a slice.
+            # Bronze is read in full before anything is dropped. The table is then emptied and filled by
+            # partition, so that a stop cannot leave half a slice.
+            rows = materialize(rows)
             raw.replace_all(rows.limit(0))
         raw.replace_partitions(rows)
     return slices

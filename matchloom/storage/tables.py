@@ -62,11 +62,16 @@ class PartitionedTable:
         self._overwrite(rows, "dynamic")
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Store `rows` in place of the whole table."""
+        """Store `rows` in place of the whole table. `is_complete` says afterwards whether this finished."""
         self._overwrite(rows, "static")
 
+    def is_complete(self) -> bool:
+        """Whether the last `replace_all` ran to its end."""
+        return filesystem.exists(self.spark, f"{self.path}/_SUCCESS")
+
     def _overwrite(self, rows: DataFrame, extent: str) -> None:
-        writer = rows.selectExpr(*self.schema.names).write.option("partitionOverwriteMode", extent)
+        options = {"partitionOverwriteMode": extent, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        writer = rows.selectExpr(*self.schema.names).write.options(**options)
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
 
 

@@ -125,6 +125,26 @@ def test_a_load_batch_carries_on_past_failed_items(spark, lake):
     assert held(lake.raw("matches")) == [("2023", "elm")]
 
 
+def test_unreadable_bronze_files_cannot_replace_a_table(spark, lake):
+    lake.raw("matches").replace_partitions(matches(spark, ("2022", "ash")))
+    lake.bronze("matches").replace_partitions(matches(spark, ("2023", "birch")))
+    # A deliberately corrupted file, made up for the test.
+    (Path(lake.bronze("matches").path) / "league=north" / "season=2023" / "part-x.parquet").write_text("not Parquet")
+    assert loading.load_raw_batch(lake, [RawLoad("matches", "replace_table")]).first().status == "failed"
+    assert held(lake.raw("matches")) == [("2022", "ash")]
+
+
+def test_a_half_built_model_cannot_be_read(spark, lake):
+    standings = table(spark, "league_standings", [{"team": "ash"}])
+    lake.model("league_standings").replace_all(standings)
+    assert lake.read("league_standings").count() == 1
+    failing = standings.repartition(2).withColumn("team", F.raise_error("executor lost").cast("string"))
+    with pytest.raises(Exception, match="executor lost"):
+        lake.model("league_standings").replace_all(failing)
+    with pytest.raises(FileNotFoundError, match="has not been built"):
+        lake.read("league_standings")
+
+
 def test_inventory_filters_work_independently(spark, lake):
     assert loading.bronze_inventory(lake).isEmpty()
     lake.bronze("matches").replace_partitions(matches(spark, ("2022", "ash"), ("2023", "ash")))

@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -83,12 +84,9 @@ def strengths_by_hand(sides, sweeps: int = 300) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("max_task_pairings", [3, 1000])
-def test_opponent_adjusted_strength(odd_matches, max_task_pairings, caplog):
+def test_opponent_adjusted_strength(odd_matches):
     sides = team_matches(odd_matches)
-    solved = strength.opponent_adjusted_strength(sides, max_task_pairings)
-    assert_same_rows(solved.collect(), strengths_by_hand(sides), tolerance=5e-4)
-    assert "not converged" not in caplog.text
+    assert_same_rows(strength.opponent_adjusted_strength(sides).collect(), strengths_by_hand(sides), tolerance=5e-4)
 
 
 def test_strengths_over_all_sample_seasons(spark, sample_feeds):
@@ -96,14 +94,15 @@ def test_strengths_over_all_sample_seasons(spark, sample_feeds):
     assert_same_rows(strength.opponent_adjusted_strength(sides).collect(), strengths_by_hand(sides), tolerance=5e-4)
 
 
-def test_strengths_converge_when_one_match_has_thousands_of_copies(spark, odd_matches):
+@pytest.mark.parametrize("max_task_pairings", [3, 1000])
+def test_strengths_converge_when_one_match_has_thousands_of_copies(spark, odd_matches, max_task_pairings, caplog):
     copies = [{"home_team": "ash", "away_team": "birch", "home_xg": 3.0, "away_xg": 0.1}] * 3000
     sides = team_matches(odd_matches.unionByName(stage_matches(table(spark, "matches", copies))))
-    expected = strengths_by_hand(sides, sweeps=10_000)
-    assert_same_rows(strength.opponent_adjusted_strength(sides).collect(), expected, tolerance=5e-4)
+    solved = strength.opponent_adjusted_strength(sides, max_task_pairings)
+    assert_same_rows(solved.collect(), strengths_by_hand(sides, sweeps=10_000), tolerance=5e-4)
+    assert "not converged" not in caplog.text
 
 
-def test_strengths_that_have_not_converged_are_reported(odd_matches, monkeypatch, caplog):
-    monkeypatch.setattr(strength, "MAX_STEPS", 1)
-    strength.opponent_adjusted_strength(team_matches(odd_matches))
+def test_strengths_that_have_not_converged_are_reported(odd_matches, caplog):
+    strength.opponent_adjusted_strength(team_matches(odd_matches), solver=replace(strength.DEFAULT_SOLVER, max_steps=1))
     assert "not converged" in caplog.text
