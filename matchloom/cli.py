@@ -1,4 +1,4 @@
-"""The command line. Each command runs one job and exits with 1 if the job or its checks failed."""
+"""The command line. A command exits with 1 if its job or checks failed, and with 2 if it was refused."""
 
 import argparse
 import logging
@@ -20,6 +20,8 @@ from matchloom.storage.lake import Lake
 from matchloom.streaming.events import EventWindows
 from matchloom.streaming.matches import LiveStandings, MatchLinks, MatchUpsert
 
+logger = logging.getLogger(__name__)
+
 _STREAMS = {"fixtures": MatchUpsert, "standings": LiveStandings, "event-windows": EventWindows, "links": MatchLinks}
 _FOLDERS = {
     "feeds": "folder of landed feeds",
@@ -199,5 +201,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("matchloom").setLevel(logging.INFO)
-    succeeded = args.run(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        succeeded = args.run(SparkSession.getActiveSession() or build_session(), args)
+    except (ValueError, FileNotFoundError) as refusal:
+        logger.error("%s", refusal)
+        return 2
     return 1 if succeeded is False else 0

@@ -6,6 +6,7 @@ cells, and only the best start is refined on the points themselves.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from itertools import count
 
@@ -17,7 +18,8 @@ from matchloom.functions.numbers import exact_mean
 
 logger = logging.getLogger(__name__)
 
-MAX_GRID_CELLS = 5000
+MAX_GRID_CELLS = 1000
+_GRID_LEVELS = 16
 _RESTARTS = 30
 _MAX_PASSES = 30
 # Refining stops once a pass lowers the sum of squared distances by less than this share.
@@ -25,14 +27,17 @@ _MIN_GAIN = 1e-3
 
 
 def _grid_cells(points: DataFrame, coordinates: Sequence[str], resolution: float, max_cells: int) -> np.ndarray:
-    """The mean and, last, the size of each occupied cell, on the finest grid that has few enough."""
-    for coarseness in count():
-        width = resolution * 5**coarseness
-        cells = points.groupBy(*(F.rint(F.col(name) / width).alias(f"_{name}_cell") for name in coordinates))
-        summary = cells.agg(*(exact_mean(name).alias(name) for name in coordinates), F.count("*").alias("size"))
-        rows = summary.select(*coordinates, "size").take(max_cells + 1)
-        if len(rows) <= max_cells:
-            return np.array(sorted(rows), dtype=float).reshape(-1, len(coordinates) + 1)
+    """The mean and, last, the size of each occupied cell, on the finest grid with about `max_cells` or fewer."""
+
+    def cell(width: Column | float) -> Column:
+        return F.xxhash64(*(F.rint(F.col(name) / width).cast("bigint") for name in coordinates))
+
+    widths = [resolution * 2**doublings for doublings in range(_GRID_LEVELS)]
+    grids = points.withColumn("_width", F.explode(F.lit(widths))).groupBy("_width")
+    occupied = grids.agg(F.approx_count_distinct(cell(F.col("_width")))).collect()
+    finest = min((width for width, cells in occupied if cells <= max_cells), default=math.inf)
+    summary = points.groupBy(cell(finest).alias("_cell")).agg(*map(exact_mean, coordinates), F.count("*"))
+    return np.array(sorted(summary.drop("_cell").collect()), dtype=float).reshape(-1, len(coordinates) + 1)
 
 
 def _best_start(cells: np.ndarray, k: int) -> np.ndarray:

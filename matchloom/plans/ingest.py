@@ -83,7 +83,7 @@ def ingest(
     with_matches = lake.raw("matches").partitions() | lake.bronze("matches").partitions()
     if "matches" in feeds:
         with_matches |= partitions_in(feeds["matches"].where(in_partitions(set(requested) - with_matches)))
-    runnable = set(takewhile(with_matches.__contains__, requested))
+    runnable = set(takewhile(lambda wanted: wanted in with_matches, requested))
 
     def load(table: str) -> set[Slice]:
         return _load_table(lake, table, feeds.get(table), runnable)
@@ -113,11 +113,13 @@ def _load_table(lake: Lake, table: str, conformed: DataFrame | None, slices: set
 
 def ingest_report(lake: Lake, run: IngestRun) -> DataFrame:
     """Each slice of a run with its status and, counted from the raw tables, its rows, teams and goals."""
+    # A match gives two teams and two scores, and only its home side adds to the count of rows.
     both_sides = {1: ["home_team", "home_score"], 0: ["away_team", "away_score"]}
     stored = [lake.raw("matches").read_or_empty().select(*SLICE, stack("match_rows", ["team", "goals"], both_sides))]
     for table in ("player_stats", "lineups"):
         stored.append(lake.raw(table).read_or_empty().select(*SLICE, "team", F.lit(1).alias(_ROW_COUNTS[table])))
-    counts = union_all(stored).groupBy(*SLICE).agg(
+    per_slice = union_all(stored).groupBy(*SLICE)
+    counts = per_slice.agg(
         *(F.sum(column).alias(column) for column in _ROW_COUNTS.values()),
         F.count_distinct("team").alias("teams"),
         F.sum("goals").alias("goals"),

@@ -1,6 +1,8 @@
 """Profiles of the feeds as they landed: gaps, implausible values, volume and variety."""
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +14,25 @@ from matchloom.models.teams import canonical_teams
 from matchloom.operators.reshape import stack, union_all
 from matchloom.scope import SLICE
 
-# No side creates this much xG in one match.
-MAX_MATCH_XG = 10
+
+@dataclass(frozen=True)
+class Range:
+    """A rule that the values of a column are at least `low` and below `high`."""
+
+    column: str
+    low: float = -math.inf
+    high: float = math.inf
+
+
+# The plausible values in each feed, by rule name.
+RANGE_RULES = {
+    "match_feed": {
+        "home_xg_negative": Range("home_xg", low=0),
+        "away_xg_negative": Range("away_xg", low=0),
+        "home_xg_too_high": Range("home_xg", high=10),
+    },
+    "player_feed": {"xg_negative": Range("xg", low=0), "minutes_negative": Range("minutes_played", low=0)},
+}
 # The fewest rows that a complete slice has in each feed, and a usable rating history per club.
 MIN_ROWS = {"match_feed": 100, "player_feed": 3000, "lineup_feed": 5000, "club_ratings": 10}
 # Columns that most rows rightly leave empty, with the percentage of nulls to expect at least.
@@ -71,25 +90,19 @@ def column_audit(rows: DataFrame, wanted: Sequence[str] = PRESSING_COLUMNS) -> D
     return rows.groupBy(*SLICE).agg(stack("column_name", ["present", "null_pct"], audits))
 
 
-def range_checks(match_feed: DataFrame, player_feed: DataFrame) -> DataFrame:
-    """Per slice and rule, how many values are implausible and the worst of them. Gaps are not checked."""
-
-    def negative(value: Column) -> list[Column]:
-        return [F.count(value), F.count_if(value < 0), F.min(F.when(value < 0, value)).cast("double")]
+def range_checks(feeds: Mapping[str, DataFrame], rules: Mapping[str, Mapping[str, Range]] = RANGE_RULES) -> DataFrame:
+    """Per slice and rule of each named feed, how many values break it and the worst one. Gaps are not checked."""
 
-    def at_least(value: Column, limit: float) -> list[Column]:
-        return [F.count(value), F.count_if(value >= limit), F.max(F.when(value >= limit, value)).cast("double")]
+    def tally(rule: Range) -> list[Column]:
+        value = finite(rule.column).cast("double")
+        violation = F.when((value < rule.low) | (value >= rule.high), value)
+        excess = F.greatest(rule.low - violation, violation - rule.high)
+        return [F.count(value), F.count(violation), F.max_by(violation, excess)]
 
-    match_rules = {
-        "home_xg_negative": negative(finite("home_xg")),
-        "away_xg_negative": negative(finite("away_xg")),
-        "home_xg_too_high": at_least(finite("home_xg"), MAX_MATCH_XG),
-    }
-    player_rules = {"xg_negative": negative(finite("xg")), "minutes_negative": negative(F.col("minutes_played"))}
     measures = ["checked", "violations", "worst"]
     results = union_all(
-        rows.groupBy(*SLICE).agg(stack("rule", measures, rules))
-        for rows, rules in ((match_feed, match_rules), (player_feed, player_rules))
+        rows.groupBy(*SLICE).agg(stack("rule", measures, {name: tally(rule) for name, rule in rules[feed].items()}))
+        for feed, rows in feeds.items()
     )
     return results.select("rule", *SLICE, *measures, (F.col("violations") == 0).alias("passed"))
 

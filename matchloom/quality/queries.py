@@ -28,7 +28,8 @@ def duplicate_team_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def range_checks(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Implausible xG and minutes, counted per league season."""
-    return profiling.range_checks(*read_feeds(spark, feed_dir, "match_feed", "player_feed"))
+    landing = Landing(spark, feed_dir)
+    return profiling.range_checks({feed: landing.read(feed) for feed in profiling.RANGE_RULES})
 
 
 def null_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -56,8 +57,9 @@ def starter_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def distinct_player_estimates(spark: SparkSession, feed_dir: str) -> DataFrame:
     """About how many different player names each feed covers."""
-    feeds = ("player_feed", "lineup_feed", "event_feed")
-    return profiling.distinct_player_estimates(dict(zip(feeds, read_feeds(spark, feed_dir, *feeds))))
+    landing = Landing(spark, feed_dir)
+    feeds = {feed: landing.read(feed) for feed in ("player_feed", "lineup_feed", "event_feed")}
+    return profiling.distinct_player_estimates(feeds)
 
 
 def source_health(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ class Lake:
         return KeyedTable(self.spark, path, MODEL_SCHEMAS[mart], _BY_SEASON, MART_KEYS[mart])
 
     def rejected(self, mart: str) -> PartitionedTable:
-        """The rows of a mart that could not be served because their key is incomplete."""
+        """A mart's rows with an incomplete key, for each season from the last sync that had any."""
         return PartitionedTable(self.spark, f"{self.root}/rejected/{mart}", MODEL_SCHEMAS[mart], _BY_SEASON)
 
     def read(self, name: str) -> DataFrame:

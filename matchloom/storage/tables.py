@@ -16,10 +16,17 @@ from matchloom.scope import describe_slices, in_partitions
 from matchloom.session import small_table
 from matchloom.sources import filesystem
 
+# Spark files empty text under this folder name and reads it back as null.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_value(folder_name: str) -> str:
+    return unquote(folder_name.partition("=")[2].removeprefix(_EMPTY_VALUE))
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet table with a declared schema, partitioned by text columns that have few values."""
+    """A Parquet table with a declared schema, partitioned by non-null text columns that have few values."""
 
     spark: SparkSession
     path: str
@@ -29,13 +36,14 @@ class PartitionedTable:
     def partitions(self) -> set[tuple[str, ...]]:
         """The stored partitions, from the folder listing alone. Only a missing table counts as empty."""
         folders = filesystem.data_folders(self.spark, self.path, len(self.partition_by))
-        return {tuple(unquote(name.partition("=")[2]) for name in names) for names in folders}
+        return {tuple(map(_partition_value, names)) for names in folders}
 
     def read(self) -> DataFrame:
         """The whole table in declared column order. A table that was never written is an error."""
         if not filesystem.exists(self.spark, self.path):
             raise FileNotFoundError(f"No table is stored at {self.path}")
-        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
+        columns = [f"ifnull({name}, '') AS {name}" if name in self.partition_by else name for name in self.schema.names]
+        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*columns)
 
     def read_or_empty(self) -> DataFrame:
         """The whole table, or no rows if it was never written."""

@@ -113,6 +113,7 @@ def test_the_command_line_runs_from_feed_to_report(spark, landing, lake, tmp_pat
     def out(name: str) -> list[str]:
         return ["--out", str(tmp_path / name)]
 
+    assert cli.main(["ingest", *feeds, *stored, "--leagues", "cup"]) == 2
     assert cli.main(["ingest", *feeds, *stored, "--backfill"]) == 1
     assert cli.main(["ingest", *feeds, *stored, "--leagues", "north", "--seasons", "2022", "2023"]) == 0
     for command in (["inventory"], ["build"], ["check"], ["sync", "--seasons", "2022"]):

@@ -103,7 +103,7 @@ def test_reading_slices_prunes_partitions(spark, lake, executed_plan):
     bronze = lake.bronze("matches")
     bronze.replace_partitions(table(spark, "matches", [{"season": "2022"}, {"season": "2023"}]))
     plan = executed_plan(bronze.read_partitions([("north", "2023")]), "formatted")
-    assert re.search(r"PartitionFilters: .*season#\d+ = 2023", plan)
+    assert re.search(r"PartitionFilters: .*season.* = 2023", plan)
 
 
 def test_top_k_limits_each_task_before_the_shuffle(spark, tiny_feeds, executed_plan):

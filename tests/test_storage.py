@@ -27,11 +27,12 @@ def held(stored: PartitionedTable) -> list[tuple]:
     return rows_of(stored.read_or_empty(), "season", "home_team")
 
 
-def test_a_round_trip_keeps_values_types_and_order(spark, lake):
-    odd = table(spark, "matches", [{"league": "a/b=c 100%:é", "season": "007", "home_xg": 0.1}] * 2)
+@pytest.mark.parametrize("league", ["a/b=c 100%:é", ""])
+def test_a_round_trip_keeps_values_types_and_order(spark, lake, league):
+    odd = table(spark, "matches", [{"league": league, "season": "007", "home_xg": 0.1}] * 2)
     bronze = lake.bronze("matches")
     bronze.replace_partitions(odd)
-    assert bronze.partitions() == {("a/b=c 100%:é", "007")}
+    assert bronze.partitions() == {(league, "007")}
     read_back = bronze.read_partitions(bronze.partitions())
     assert (read_back.dtypes, read_back.collect()) == (odd.dtypes, odd.collect())
 
