@@ -18,6 +18,7 @@ from matchloom.sources.schemas import MART_KEYS
 from matchloom.storage import loading, serving
 from matchloom.storage.lake import Lake
 from matchloom.streaming.events import EventWindows
+from matchloom.streaming.job import FILES_PER_BATCH
 from matchloom.streaming.matches import LiveStandings, MatchLinks, MatchUpsert
 
 logger = logging.getLogger(__name__)
@@ -188,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("stream", _stream, "feeds", "out")
     options.add_argument("job", choices=_STREAMS)
     options.add_argument("--every", help="such as '1 minute'; default: catch up and stop")
-    options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     options = command("query", _query, "feeds")
     options.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")

@@ -14,7 +14,7 @@ a table of factors that is either arrays inside one task or a DataFrame across t
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from matchloom.operators.joins import lookup_join
 from matchloom.operators.reshape import stack
-from matchloom.session import carry_over
+from matchloom.session import materialize, relay
 
 # What a solver returns per node. `error` bounds the relative error of both factors.
 FACTOR_COLUMNS = "weight double, outgoing double, incoming double, error double"
@@ -65,6 +65,7 @@ class _ClusterFactors:
 
     rows: DataFrame
     links: DataFrame
+    carry_over: Callable[[DataFrame], DataFrame]
 
     def __getitem__(self, name: str) -> Column:
         return F.col(name)
@@ -76,7 +77,7 @@ class _ClusterFactors:
         offered = self.rows.select("node", ~F.col("is_outgoing"), values).toDF("opposite", "is_outgoing", "value")
         per_factor = lookup_join(self.links, offered, ["opposite", "is_outgoing"]).groupBy("node", "is_outgoing")
         faced = per_factor.agg(F.sum(F.col("weight") * F.col("value")).alias("faced"))
-        return replace(self, rows=carry_over(self.rows.drop("faced").join(faced, ["node", "is_outgoing"])))
+        return replace(self, rows=self.carry_over(self.rows.drop("faced").join(faced, ["node", "is_outgoing"])))
 
     def total(self, values: Column) -> float:
         return self.rows.agg(F.sum(values)).first()[0]
@@ -137,7 +138,7 @@ class Balancer:
         start = links.groupBy("node", "is_outgoing").agg(
             F.sum("weight").alias("weight"), F.sum("observed").alias("observed"), F.lit(1.0).alias("factor")
         )
-        solved = self._solve(_ClusterFactors(carry_over(start), links))
+        solved = self._solve(_ClusterFactors(materialize(start), links, relay(links.sparkSession)))
         return solved.rows.groupBy("node").agg(
             F.max_by("weight", "is_outgoing").cast("double").alias("weight"),
             F.max_by("factor", "is_outgoing").alias("outgoing"),

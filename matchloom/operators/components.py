@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import matchloom
 from matchloom.operators.joins import lookup_join
-from matchloom.session import carry_over, materialize
+from matchloom.session import materialize, relay
 
 # The most links that a single task takes on. They need about 300 MB as Arrow data.
 MAX_TASK_LINKS = 2_000_000
@@ -53,7 +53,7 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
     only a logarithmic number of passes. A hub's links are combined in each task before they are shuffled.
     Once at most `max_task_links` links are left, one task joins up the rest.
     """
-    links, labels = links.select("a", "b"), None
+    links, labels, carry_over = links.select("a", "b"), None, relay(links.sparkSession)
     for seed in map(F.lit, count()):
         first_end = F.when(F.xxhash64(seed, "a") <= F.xxhash64(seed, "b"), F.col("a")).otherwise(F.col("b"))
         offers = links.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))

@@ -102,16 +102,11 @@ def dashboard(models: ModelSource, scopes: Sequence[Scope]) -> Report:
 
 def link_audit(links: FeedLinks) -> tuple[Report, bool]:
     """The link rates per slice as `headline`, the rows that fail to link, and whether every slice passed."""
-    rates = materialize(links.report())
-    if failed := partitions_in(rates.where(~F.col("passed"))):
+    report = links.audit()
+    if failed := partitions_in(report["headline"].where(~F.col("passed"))):
         logger.warning("The feeds do not link well enough in %s", describe_slices(failed))
     else:
         logger.info("The feeds link well enough in every slice")
-    report = {
-        "headline": rates,
-        "unlinked_matches": links.unlinked_matches(),
-        "orphan_appearances": links.orphan_appearances(),
-    }
     return report, not failed
 
 

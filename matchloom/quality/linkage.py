@@ -30,6 +30,12 @@ ADVISED_NAME_OVERLAP = 50
 _DAY = (*SLICE, "match_day")
 
 
+def _orphans(appearances: DataFrame) -> DataFrame:
+    reason = F.when(F.isnull("linked"), "no_match").otherwise("match_unlinked").alias("reason")
+    orphans = appearances.where(~F.col("linked").eqNullSafe(True))
+    return orphans.select(*_DAY, "team", "canonical_team", "player", reason)
+
+
 @dataclass(frozen=True)
 class FeedLinks:
     """The links between three feeds. Steps that several audits share are computed once."""
@@ -89,9 +95,7 @@ class FeedLinks:
 
     def orphan_appearances(self) -> DataFrame:
         """The appearances that belong to no linked match, with the reason."""
-        reason = F.when(F.col("linked").isNull(), "no_match").otherwise("match_unlinked").alias("reason")
-        orphans = self._appearances.where(~F.col("linked").eqNullSafe(True))
-        return orphans.select(*_DAY, "team", "canonical_team", "player", reason)
+        return _orphans(self._appearances)
 
     def player_name_overlap(self, examples: int = 20) -> DataFrame:
         """Per slice with linked matches, how many lineup names on their days are in the player feed too."""
@@ -115,18 +119,24 @@ class FeedLinks:
         listed, linked_names = (names.withColumn("name", player_key("player")) for names in (listed, linked_names))
         return set_overlap(listed, linked_names, "name", SLICE, examples)
 
-    def report(self) -> DataFrame:
-        """Per slice of the match feed, the link rates and whether they pass. Name overlap only advises."""
-        matches = self._matches.groupBy(*SLICE).agg(
-            F.count("*").alias("matches"), F.count_if("linked").alias("linked_matches")
-        )
-        per_name = materialize(self._appearances.groupBy(*SLICE, "player", "linked").count())
-        appearances = per_name.groupBy(*SLICE).agg(
-            F.sum("count").alias("appearances"),
-            F.sum(F.when(F.col("linked"), F.col("count"))).alias("linked_appearances"),
-        )
-        names = self._name_overlap(per_name.where("linked"))
-        counts = slice_join(slice_join(matches, appearances, SLICE), names, SLICE).fillna(0)
+    def audit(self) -> dict[str, DataFrame]:
+        """The link rates of each slice of the match feed as `headline`, and the rows that fail to link.
+
+        A slice passes on its match and player rates; name overlap only advises.
+        """
+        appearances = materialize(self._appearances)
+        return {
+            "headline": materialize(self._rates(appearances)),
+            "unlinked_matches": self.unlinked_matches(),
+            "orphan_appearances": _orphans(appearances),
+        }
+
+    def _rates(self, appearances: DataFrame) -> DataFrame:
+        def tally(rows: DataFrame, name: str) -> DataFrame:
+            return rows.groupBy(*SLICE).agg(F.count("*").alias(name), F.count_if("linked").alias(f"linked_{name}"))
+
+        counts = slice_join(tally(self._matches, "matches"), tally(appearances, "appearances"), SLICE)
+        counts = slice_join(counts, self._name_overlap(appearances.where("linked")), SLICE).fillna(0)
         match_rate, player_rate = percent("linked_matches", "matches"), percent("linked_appearances", "appearances")
         return counts.select(
             *SLICE,

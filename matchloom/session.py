@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import cycle
 from typing import TypeVar
 
 import pyarrow as pa
@@ -70,15 +71,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def carry_over(rows: DataFrame) -> DataFrame:
-    """Hand `rows` to the next pass of a loop by way of a table in the shared folder.
+def relay(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A function that hands a table to the next pass of a loop, writing to two work folders in turn.
 
-    A checkpoint would not do. It keeps Spark's size estimate, which every join multiplies, so after a dozen
+    Checkpoints would not do. They keep Spark's size estimate, which every join multiplies, so after a dozen
     passes the number has millions of digits and planning stalls. A written table has its true size.
     """
-    folder = new_work_folder(rows.sparkSession, "pass")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folders = cycle([new_work_folder(spark, "relay"), new_work_folder(spark, "relay")])
+
+    def carry_over(rows: DataFrame) -> DataFrame:
+        folder = next(folders)
+        rows.write.parquet(folder, mode="overwrite")
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    return carry_over
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

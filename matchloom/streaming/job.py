@@ -14,6 +14,8 @@ from matchloom.session import is_single_machine
 from matchloom.sources.feeds import Landing
 from matchloom.storage.tables import KeyedTable
 
+# Spark cannot split a hot key inside a stateful batch, so a backlog is worked off in bounded batches.
+FILES_PER_BATCH = 500
 # Rows may arrive any amount late, so no job has a watermark and state never expires. It therefore lives in
 # RocksDB, on disk, and each batch uploads only its changes.
 STATE_DEFAULTS = {
@@ -51,18 +53,18 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def first_sightings(keys: DataFrame) -> DataFrame:
-    """Each complete row of a stream once, when it first arrives.
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the repeats inside each Arrow batch of a stream, without a shuffle.
 
     Spark shuffles every row of a stream to deduplicate it, which would send all copies of a hot row to one
-    task. Dropping repeats inside each Arrow batch first does what a partial aggregate does in a batch job.
+    task. Ahead of `distinct`, this does what the partial aggregate does in a batch job.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return keys.dropna().mapInArrow(thin_out, keys.schema).distinct()
+    return rows.mapInArrow(distinct_per_batch, rows.schema)
 
 
 def upsert_changes(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -84,7 +86,7 @@ class StreamJob(ABC):
 
     landing: Landing
     folder: str
-    files_per_batch: int | None = None
+    files_per_batch: int = FILES_PER_BATCH
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:

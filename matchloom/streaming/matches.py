@@ -1,6 +1,6 @@
 """Streams over the match feed: the latest version of each fixture, league tables, and links to lineups."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,17 +13,12 @@ from matchloom.operators.reshape import union_all
 from matchloom.scope import FIXTURE, SLICE, TEAM_SEASON, partitions_in
 from matchloom.sources.schemas import STREAM_SCHEMAS, nan_to_null
 from matchloom.storage.tables import KeyedTable, PartitionedTable
-from matchloom.streaming.job import StreamJob, cached, first_sightings, upsert_changes
+from matchloom.streaming.job import StreamJob, cached, thin_repeats, upsert_changes
 
 # What decides between two versions of a fixture, in order. The greatest wins and null is lowest.
 _VERSION = ("fetched_at", "home_score", "away_score", "home_xg", "away_xg")
 
 
-def _with_fixture_key(feed: DataFrame, aliases: DataFrame) -> DataFrame:
-    dated = feed.withColumn("match_date", F.col("kickoff").cast("date"))
-    return canonical_teams(dated, aliases, "home_team", "away_team")
-
-
 def _latest_versions(*tables: DataFrame) -> DataFrame:
     fixtures = union_all(tables).groupBy(*FIXTURE)
     return fixtures.agg(F.max(F.struct(*_VERSION)).alias("latest")).select(*FIXTURE, "latest.*")
@@ -41,9 +36,10 @@ class MatchUpsert(StreamJob):
         return KeyedTable(self.landing.spark, self._table_path, STREAM_SCHEMAS["fixtures"], SLICE, FIXTURE)
 
     def writer(self) -> DataStreamWriter:
-        fetched = _with_fixture_key(nan_to_null(self._arrivals("match_feed", "match_refetch")), self._aliases)
-        versions = fetched.withColumnsRenamed({"home_goals": "home_score", "away_goals": "away_score"})
-        return versions.writeStream.foreachBatch(self._store)
+        fetched = nan_to_null(self._arrivals("match_feed", "match_refetch"))
+        dated = fetched.withColumn("match_date", F.col("kickoff").cast("date"))
+        versions = dated.withColumnsRenamed({"home_goals": "home_score", "away_goals": "away_score"})
+        return canonical_teams(versions, self._aliases, "home_team", "away_team").writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as versions:
@@ -84,12 +80,16 @@ class MatchLinks(StreamJob):
     """
 
     def writer(self) -> DataStreamWriter:
-        fixtures = first_sightings(_with_fixture_key(self._arrivals("match_feed"), self._aliases).select(*FIXTURE))
-        listed = self._arrivals("lineup_feed").select(*SLICE, real_date(lineup_day()).alias("match_date"), "team")
-        lineups = first_sightings(canonical_teams(listed, self._aliases, "team"))
+        fixtures = self._first_sightings("match_feed", F.col("kickoff").cast("date"), "home_team", "away_team")
+        lineups = self._first_sightings("lineup_feed", real_date(lineup_day()), "team")
         for side in ("home_team", "away_team"):
             fixtures = fixtures.join(lineups.withColumnRenamed("team", side), [*SLICE, "match_date", side])
         return fixtures.select(*FIXTURE).writeStream.format("parquet").option("path", self._table_path)
 
+    def _first_sightings(self, feed: str, day: Column, *teams: str) -> DataFrame:
+        """Each complete slice, day and set of canonical `teams` of a feed once, when it first arrives."""
+        spelled = self._arrivals(feed).select(*SLICE, day.alias("match_date"), *teams)
+        return canonical_teams(thin_repeats(spelled).dropna(), self._aliases, *teams).distinct()
+
     def read(self) -> DataFrame:
         return PartitionedTable(self.landing.spark, self._table_path, STREAM_SCHEMAS["links"], ()).read_or_empty()
