@@ -33,7 +33,7 @@ _MIN_RADAR_AXES = 3
 
 
 def pressing_intensity(ppda: Column | str) -> Column:
-    """PPDA turned round so that more is harder pressing: defensive actions per ten passes allowed."""
+    """PPDA inverted so that more is harder pressing: defensive actions per ten passes allowed."""
     return F.try_divide(F.lit(10), ppda)
 
 

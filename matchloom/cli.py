@@ -27,6 +27,7 @@ _STREAMS = {"fixtures": MatchUpsert, "standings": LiveStandings, "event-windows"
 _FOLDERS = {
     "feeds": "folder of landed feeds",
     "lake": "root folder of the stored tables",
+    "model": "folder of the saved forecast model",
     "out": "folder to write to",
 }
 _SHOWN_ROWS = 100
@@ -117,6 +118,12 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     _show(reports.publish(reports.dashboard(Lake(spark, args.lake), [scope]), args.out)["headline"])
 
 
+def _forecast(spark: SparkSession, args: Namespace) -> None:
+    """Publish forecasts for recent fixtures, learning and saving a model if there is none."""
+    forecasts = reports.forecast_outcomes(Lake(spark, args.lake).read("stage_matches"), args.model)
+    _show(reports.publish(forecasts, args.out)["scorecard"])
+
+
 def _audit(spark: SparkSession, args: Namespace) -> bool:
     """Publish the health of every source and how well the feeds join."""
     landing = Landing(spark, args.feeds)
@@ -184,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     seasons.add_argument("--last-five", action="store_true")
     seasons.add_argument("--range", nargs=2, metavar=("FIRST", "LAST"))
 
+    command("forecast", _forecast, "lake", "model", "out")
     command("audit", _audit, "feeds", "out")
 
     options = command("stream", _stream, "feeds", "out")

@@ -14,6 +14,7 @@ from matchloom.operators.reshape import union_all
 from matchloom.quality.linkage import FeedLinks
 from matchloom.scope import LAST_COMPLETE_SEASON, Scope, describe_slices, label_scopes, league_names, partitions_in
 from matchloom.session import materialize, run_together
+from matchloom.sources import filesystem
 
 logger = logging.getLogger(__name__)
 
@@ -111,13 +112,17 @@ def link_audit(links: FeedLinks) -> tuple[Report, bool]:
 
 
 def forecast_outcomes(matches: DataFrame, model_path: str, first_season: str = LAST_COMPLETE_SEASON) -> Report:
-    """Learn from the seasons before `first_season`, save the model, and forecast all later matches.
+    """Forecast all matches from `first_season` on with the model at `model_path`.
 
-    Returns the `forecasts` and their `scorecard` on the held-out matches, which is also logged.
+    If there is none yet, it is learned from the earlier seasons and saved there. Returns the `forecasts`
+    and their `scorecard` on the held-out matches, which is also logged.
     """
-    features = match_features(matches)
-    model = OutcomeModel.fit(features.where(F.col("season") < first_season))
-    model.save(matches.sparkSession, model_path)
+    spark, features = matches.sparkSession, match_features(matches)
+    if filesystem.has_data(spark, model_path):
+        model = OutcomeModel.load(spark, model_path)
+    else:
+        model = OutcomeModel.fit(features.where(F.col("season") < first_season))
+        model.save(spark, model_path)
     held_out = features.where(F.col("season") >= first_season)
     scorecard = materialize(model.scorecard(held_out))
     logger.info("On %s held-out matches the log loss is %s; the baseline's is %s", *scorecard.first())

@@ -23,7 +23,7 @@ class Landing:
 
     def has(self, feed: str) -> bool:
         """Whether any file of the feed has landed."""
-        return any(filesystem.data_folders(self.spark, self._path(feed, suffix), depth=0) for suffix in FILE_FORMATS)
+        return any(filesystem.has_data(self.spark, self._path(feed, suffix)) for suffix in FILE_FORMATS)
 
     def read(self, feed: str) -> DataFrame:
         """The feed under its declared schema: names match ignoring case, and absent columns are null."""

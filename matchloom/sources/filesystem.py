@@ -56,3 +56,8 @@ def data_folders(spark: SparkSession, root: str, depth: int) -> list[tuple[str,
         return found
 
     return descend(location, ()) if storage.exists(location) else []
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a file, or a folder with more in it than markers and unfinished writes."""
+    return bool(data_folders(spark, path, depth=0))

@@ -108,14 +108,14 @@ class KeyedTable(PartitionedTable):
         self.recover()
         if not partitions:
             return
+        stored = self.read_or_empty().where(in_partitions(partitions, self.partition_by))
+        merged = self.clustered(combine(stored, updates))
         if self.partitions().isdisjoint(partitions):
-            self.replace_partitions(self.clustered(updates))
-            return
-        stored = self.read().where(in_partitions(partitions, self.partition_by))
-        merged = combine(stored, updates).selectExpr(*self.schema.names)
-        self.clustered(merged).write.parquet(self._journal, mode="overwrite")
-        filesystem.set_flag(self.spark, self._journal_pending, True)
-        self.recover()
+            self.replace_partitions(merged)
+        else:
+            merged.write.parquet(self._journal, mode="overwrite")
+            filesystem.set_flag(self.spark, self._journal_pending, True)
+            self.recover()
 
     def recover(self) -> None:
         """Publish a journal that was saved in full but is not yet known to be in the table."""

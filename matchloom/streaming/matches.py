@@ -46,7 +46,7 @@ class MatchUpsert(StreamJob):
             keyless = versions.where(F.isnull("match_date") | F.isnull("home_team") | F.isnull("away_team"))
             keyless.write.parquet(f"{self.folder}/quarantine/batch_id={batch_id}", mode="overwrite")
             keyed = versions.dropna(subset=FIXTURE)
-            self._table.merge(_latest_versions(keyed), partitions_in(keyed), _latest_versions)
+            self._table.merge(keyed, partitions_in(keyed), _latest_versions)
 
     def read(self) -> DataFrame:
         return self._table.read_or_empty()

@@ -123,6 +123,7 @@ def test_the_command_line_runs_from_feed_to_report(spark, landing, lake, tmp_pat
     assert cli.main(["dashboard", "--range", "2022", "2023", *feeds, *stored, *out("dashboard")]) == 0
     assert cli.main(["ingest-events", *feeds, *stored]) == 0
     assert cli.main(["stream", "standings", *feeds, *out("stream")]) == 0
+    assert cli.main(["forecast", *stored, "--model", str(tmp_path / "model"), *out("forecast")]) == 0
     assert cli.main(["audit", *feeds, *out("audit")]) == 1
     assert cli.main(["query", "team_directory", *feeds]) == 0
     assert "league_latest_season" in capsys.readouterr().out

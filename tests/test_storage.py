@@ -53,7 +53,7 @@ def test_an_interrupted_write_stores_nothing(spark, lake):
     failing = rows.withColumn("date", F.when(F.col("home_team") == "cedar", F.raise_error("executor lost")))
     with pytest.raises(Exception, match="executor lost"):
         raw.replace_partitions(failing.withColumn("date", F.col("date").cast("string")))
-    # What a job that was killed outright leaves behind.
+    # What a job that was killed outright leaves behind, made up for the test.
     for leftover in (".spark-staging-1/league=north/season=2023", "league=north/season=2024/_temporary"):
         (Path(raw.path) / leftover).mkdir(parents=True)
         (Path(raw.path) / leftover / "part-0.parquet").write_text("half a file")
@@ -64,6 +64,7 @@ def test_an_interrupted_write_stores_nothing(spark, lake):
 def test_broken_storage_is_not_taken_for_an_empty_table(spark, lake):
     raw = lake.raw("matches")
     Path(raw.path).parent.mkdir(parents=True)
+    # A stray file where the table should be, made up for the test.
     Path(raw.path).write_text("not a table")
     with pytest.raises(OSError):
         loading.add_new_slices(raw, matches(spark, ("2023", "ash")))
