@@ -27,7 +27,9 @@ def lenient_integer(column: str) -> Column:
     """Text read as a decimal number and cut towards zero; null for other text or beyond 64 bits.
 
     The patterns come first because a failing cast costs an exception per cell, and words such as 'start'
-    fill whole columns.
+    fill whole columns. A number with an exponent or without a whole part is read as a decimal with 19
+    digits on either side of the point. Keep this expression small: the lineups use it eleven times in one
+    generated method, which the JVM stops compiling at 8,000 bytes.
     """
     text = F.col(column)
     whole_part = F.substring_index(text, ".", 1).try_cast("bigint")
