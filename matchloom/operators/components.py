@@ -88,17 +88,19 @@ def solve_by_component(
     # Should two ids share a hash, their components are merely solved together.
     ends = links.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
     components = connected_components(ends, max_task_links)
-    degrees = ends.groupBy(F.col("a").alias("node")).count()
-    sizes = degrees.join(components, "node").groupBy("component").agg(F.sum("count").alias("size"))
-    total_links, most_links = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
-
-    bundles = max(links.sparkSession.sparkContext.defaultParallelism, total_links // max_task_links)
     labelled = lookup_join(links.withColumn("node", F.xxhash64("a")), components, ["node"]).drop("node")
-    if most_links <= max_task_links:
-        return _solve_in_bundles(labelled, in_task, values, bundles)
-    too_large = materialize(sizes.where(F.col("size") > max_task_links))
-    small, large = (lookup_join(labelled, too_large, ["component"], how) for how in ("left_anti", "left_semi"))
-    return _solve_in_bundles(small, in_task, values, bundles).unionByName(across_tasks(materialize(large)))
+    total_links = links.count()
+    bundles = max(links.sparkSession.sparkContext.defaultParallelism, total_links // max_task_links)
+
+    if total_links > max_task_links:
+        per_node = ends.groupBy(F.col("a").alias("node")).count().join(components, "node")
+        sizes = per_node.groupBy("component").agg(F.sum("count").alias("size"))
+        too_large = materialize(sizes.where(F.col("size") > max_task_links))
+        if not too_large.isEmpty():
+            small = lookup_join(labelled, too_large, ["component"], "left_anti")
+            large = materialize(lookup_join(labelled, too_large, ["component"], "left_semi"))
+            return _solve_in_bundles(small, in_task, values, bundles).unionByName(across_tasks(large))
+    return _solve_in_bundles(labelled, in_task, values, bundles)
 
 
 def _solve_in_bundles(links: DataFrame, solve: TaskSolver, values: str, bundles: int) -> DataFrame:

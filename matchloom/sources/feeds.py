@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from matchloom.operators.reshape import union_all
+from matchloom.scope import SLICE
 from matchloom.sources import filesystem
 from matchloom.sources.schemas import FEED_SCHEMAS, align
 
@@ -16,7 +18,10 @@ _CSV_OPTIONS = {"header": True, "escape": '"'}
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder with one file, or one folder of files, per feed, named `<feed>.<parquet|json|csv>`."""
+    """A folder with one file, or one folder of files, per feed, named `<feed>.<parquet|json|csv>`.
+
+    A feed's league and season are columns of its files, or folders `league=…/season=…` above them.
+    """
 
     spark: SparkSession
     folder: str
@@ -33,14 +38,24 @@ class Landing:
         """The feed with the columns that its files really have, for audits of those columns."""
         file_format = self._format_of(feed)
         options = _CSV_OPTIONS if file_format == "csv" else {}
-        return self.spark.read.load(self._path(feed, file_format), file_format, **options)
+        rows = self.spark.read.load(self._path(feed, file_format), file_format, **options)
+        return rows.withColumns({name: F.col(name).cast("string") for name in rows.columns if name.lower() in SLICE})
+
+    def stream(self, feed: str, *same_shape: str, files_per_batch: int) -> DataFrame:
+        """The arriving files of a feed as one stream with those of feeds that share its schema and format.
+
+        Those further feeds need not have landed yet.
+        """
+        file_format = self._format_of(feed)
+
+        def arrivals(name: str) -> DataFrame:
+            reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+            if filesystem.is_folder(self.spark, self._path(name, file_format)):
+                reader = reader.option("basePath", self._path(name, file_format))
+            # Unlike a plain path, a pattern may stand for a single file or for nothing yet.
+            return self._load(reader, feed, "{" + name + "}")
 
-    def stream(self, feed: str, *same_shape: str, files_per_batch: int | None = None) -> DataFrame:
-        """The arriving files of a feed, and of further feeds with its schema and format, as one stream."""
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._load(reader, feed, "{" + ",".join((feed, *same_shape)) + "}")
+        return union_all(map(arrivals, (feed, *same_shape)))
 
     def _path(self, name: str, file_format: str) -> str:
         return f"{self.folder}/{name}.{file_format}"
@@ -55,7 +70,7 @@ class Landing:
         schema, file_format = FEED_SCHEMAS[feed], self._format_of(feed)
         path = self._path(name_pattern, file_format)
         if file_format == "parquet":
-            return reader.schema(schema).parquet(path)
+            return align(reader.schema(schema).parquet(path), schema)
         if file_format == "json":
             return _parse_json_lines(reader.text(path), schema)
         # Spark applies a CSV schema by position, so columns are read under their header and then aligned.
@@ -70,14 +85,18 @@ def read_feeds(spark: SparkSession, folder: str, *feeds: str) -> list[DataFrame]
 
 def _parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Spark's JSON reader matches keys by exact case, so each line is read as a map and looked up."""
+    from_folders = [name for name in lines.columns if name in SLICE]
     record = F.from_json("value", "map<string,string>", {"mode": "FAILFAST"})
-    records = lines.where(F.trim("value") != "").select(record.alias("record"))
+    records = lines.where(F.trim("value") != "").select(*from_folders, record.alias("record"))
     entries = records.select(
+        *from_folders,
         F.transform(F.map_keys("record"), lambda key: F.lower(key)).alias("keys"),
         F.map_values("record").alias("texts"),
     )
 
     def typed(field: StructField) -> Column:
+        if field.name in from_folders:
+            return F.col(field.name).cast(field.dataType)
         text = F.get("texts", F.array_position("keys", field.name).cast("int") - 1)
         is_array = isinstance(field.dataType, ArrayType)
         return (F.from_json(text, field.dataType) if is_array else text.cast(field.dataType)).alias(field.name)

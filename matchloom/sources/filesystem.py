@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at `path`."""
+    storage, location = _locate(spark, path)
+    return storage.exists(location) and storage.getFileStatus(location).isDirectory()
+
+
 def set_flag(spark: SparkSession, path: str, value: bool) -> None:
     """Record a yes or no that outlives the job, as a file that holds one byte or none."""
     storage, location = _locate(spark, path)

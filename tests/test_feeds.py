@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from matchloom.models.match_lines import parse_match_lines
 from matchloom.models.teams import canonical_teams
+from matchloom.scope import SLICE
 from matchloom.session import small_table
 from matchloom.sources.feeds import Landing
 from matchloom.sources.schemas import FEED_SCHEMAS, RAW_SCHEMAS
 from matchloom.storage.loading import load_match_lines
-from tests.support import league, rows_of, table
+from matchloom.streaming.matches import LiveStandings
+from tests.support import land, league, match, rows_of, table
 
 
 @pytest.mark.parametrize(
@@ -54,6 +56,18 @@ def test_lineup_numbers_land_as_text_and_absent_columns_as_null(spark, tmp_path,
     assert rows_of(lineups, "sub_in", "season", "is_home") == [("67.0", "2023", None), ("start", "2023", None)]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
+def test_a_feed_may_land_in_a_folder_per_slice(spark, tmp_path, file_format):
+    played = table(spark, "match_feed", [match("2023-08-12", "Ash", "Birch", (1, 0))])
+    played.write.save(str(tmp_path / f"match_feed.{file_format}"), file_format, partitionBy=SLICE, header=True)
+    land(tmp_path, "team_aliases", [])
+    landing = Landing(spark, str(tmp_path))
+    assert landing.read("match_feed").collect() == played.collect()
+    assert rows_of(landing.read_as_landed("match_feed"), *SLICE) == [("north", "2023")]
+    standings = LiveStandings(landing, str(tmp_path / "job")).catch_up()
+    assert rows_of(standings, "team", *SLICE) == [("ash", "north", "2023"), ("birch", "north", "2023")]
+
+
 def test_a_feed_that_has_not_landed_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="match_feed"):
         Landing(spark, str(tmp_path)).read("match_feed")

@@ -2,11 +2,13 @@
 
 from collections import defaultdict
 from datetime import date, timedelta
+from statistics import mean
 
 import pytest
 
 from matchloom.models import queries
 from matchloom.models.identity import resolve_players
+from matchloom.sql_specs import sql_spec
 from tests.support import run_sql, table
 
 AUTUMN, SPRING, WHOLE_SEASON, NEXT_SEASON = range(18), range(20, 38), range(38), range(52, 90)
@@ -92,3 +94,26 @@ def test_the_crosswalk_covers_every_named_feed_row_once(spark, tiny_feeds):
     for feed in ("player_feed", "lineup_feed", "event_feed"):
         _, [(named_rows,)] = run_sql(tiny_feeds, f"SELECT count(player) FROM {feed}")
         assert sum(row.feed_rows for row in crosswalk if row.source == feed) == named_rows
+
+
+def test_ids_join_appearances_to_lineups_where_names_do_not(spark, sample_feeds):
+    """Whoever appears for a team is in its lineup that day, so nearly every such appearance must join."""
+    ids = {row[:5]: row.player_id for row in queries.player_identities(spark, sample_feeds).collect()}
+
+    def mentions(source: str, statement: str) -> list[tuple]:
+        columns = "league, season, canonical_team, player, match_day"
+        _, rows = run_sql(sample_feeds, f"SELECT {columns} FROM ({sql_spec(statement)})")
+        return [((*row[:3], row[4]), row[3], ids[(source, *row[:4])]) for row in rows if None not in row]
+
+    listed = defaultdict(set)
+    for side, name, player_id in mentions("lineup_feed", "lineup_rows"):
+        listed[side] |= {name, player_id}
+    appearances = [mention for mention in mentions("player_feed", "appearance_rows") if mention[0] in listed]
+    by_name = mean(name in listed[side] for side, name, _ in appearances)
+    by_id = mean(player_id in listed[side] for side, _, player_id in appearances)
+    assert by_name < 0.8 and by_id > 0.99
+
+    names_behind_id = defaultdict(set)
+    for side, name, player_id in appearances:
+        names_behind_id[side, player_id].add(name.strip())
+    assert max(map(len, names_behind_id.values())) == 1

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from matchloom.sources.feeds import Landing
 from matchloom.sql_specs import sql_spec
 from matchloom.storage.tables import KeyedTable
 from matchloom.streaming.events import EventWindows
@@ -67,6 +68,16 @@ def test_an_older_version_arriving_late_never_wins(spark, tmp_path):
     assert rows_of(job.quarantined(), "home_team", "match_date") == [("ash", None)]
 
 
+def test_the_refetch_may_start_landing_after_the_stream(spark, tmp_path):
+    feeds = tmp_path / "feeds"
+    land(feeds, "team_aliases", [])
+    land(feeds, "match_feed", [match("2023-08-12", "Ash", "Birch", (1, 0))])
+    job = MatchUpsert(Landing(spark, str(feeds)), str(tmp_path / "job"))
+    assert rows_of(job.catch_up(), "home_score") == [(1,)]
+    land(feeds, "match_refetch", [match("2023-08-12", "Ash", "Birch", (0, 0), fetched_at=datetime(2025, 1, 1))])
+    assert rows_of(job.catch_up(), "home_score") == [(0,)]
+
+
 def test_a_fixture_is_announced_once_when_its_last_part_arrives(spark, tmp_path):
     def lineup(team):
         return {"game": "2023-08-12 Ash-Birch", "team": team}
