@@ -5,11 +5,9 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import matchloom
 from matchloom.operators.joins import lookup_join
 from matchloom.session import materialize, relay
 
@@ -19,9 +17,6 @@ MAX_TASK_LINKS = 2_000_000
 # Takes the links' columns, with `a` and `b` as node numbers, and the node count. Returns values per node.
 TaskSolver = Callable[[Mapping[str, np.ndarray], int], Mapping[str, np.ndarray]]
 
-# Solvers travel with their tasks, so executors need numpy and pyarrow but not this package.
-cloudpickle.register_pickle_by_value(matchloom)
-
 
 def _number_nodes(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct nodes of some links, and both ends of each link as positions among them."""
@@ -29,15 +24,22 @@ def _number_nodes(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return ends.dictionary, *np.split(ends.indices.to_numpy(), 2)
 
 
-def _components_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find on arrays: hook the greater root of every link under the lesser, then shorten all paths."""
-    nodes, a, b = _number_nodes(pa.Table.from_batches(batches))
-    root = np.arange(len(nodes))
+def lowest_reachable(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+    """For each node number, the lowest one that the links between `a` and `b` connect it with.
+
+    This is union-find on arrays: hook the greater root of every link under the lesser, then shorten all paths.
+    """
+    root = np.arange(node_count)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+    return root
+
+
+def _components_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    nodes, a, b = _number_nodes(pa.Table.from_batches(batches))
+    yield pa.record_batch({"node": nodes, "component": nodes.take(lowest_reachable(a, b, len(nodes)))})
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -9,11 +9,16 @@ from typing import TypeVar
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import matchloom
+
+# Functions travel with their tasks, so executors need this package's dependencies but not the package.
+cloudpickle.register_pickle_by_value(matchloom)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
