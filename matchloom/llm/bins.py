@@ -1,6 +1,8 @@
 """Packing one shard of items into bins: best fit, improved by a local search that swaps items between bins."""
 
 import heapq
+import math
+import random
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import combinations
@@ -8,12 +10,14 @@ from itertools import combinations
 # Items of equal size are interchangeable, so a bin is a list of sizes and a bundle is up to two of them.
 Bin = list[int]
 Bundle = tuple[int, ...]
+# What a bin gives, the number of the donor, and what the bin takes from it.
+Exchange = tuple[Bundle, int, Bundle]
 
 
 def best_fit(sizes: list[int], capacity: int) -> list[Bin]:
-    """Put each item, largest first, into the fullest bin that has room for it."""
+    """Put each item in turn into the fullest bin that has room for it."""
     bins, by_room, rooms = [], defaultdict(list), 0  # bit n of `rooms` is set if some bin has n units free
-    for size in sorted(sizes, reverse=True):
+    for size in sizes:
         if fitting := rooms >> size:
             room = size + (fitting & -fitting).bit_length() - 1
             chosen = by_room[room].pop()
@@ -70,35 +74,41 @@ class _Donors:
                 self.remove(number)
                 yield number
 
-    def best_exchange(self, items: Bin, room: int) -> tuple[Bundle, int, Bundle] | None:
-        """What a bin should give, to which donor and for what, to fill as much of its `room` as possible."""
+    def best_exchange(self, items: Bin, room: int) -> Exchange | None:
+        """The exchange that fills as much of a bin's `room` as possible."""
         best, best_gain, within_room = None, 0, (1 << room) - 1
         for given in ((), *_bundles(items)):
             for length in (1, 2) if len(given) == 1 else (1,):
                 gain = (self._weights[length] >> (sum(given) + 1) & within_room).bit_length()
                 if gain > best_gain:
-                    best, best_gain = (given, *next(reversed(self._offers[length, sum(given) + gain].items()))), gain
+                    donor, taken = next(reversed(self._offers[length, sum(given) + gain].items()))
+                    best, best_gain = (given, donor, taken), gain
                     if gain == room:
                         return best
         return best
 
+    def trade(self, items: Bin, exchange: Exchange) -> None:
+        """Carry out an exchange between a bin and its donor."""
+        given, number, taken = exchange
+        donor = self._bins[number]
+        self.remove(number)
+        for bundle, source, target in ((given, items, donor), (taken, donor, items)):
+            for size in bundle:
+                source.remove(size)
+                target.append(size)
+        if donor:
+            self.add(number)
+
 
 def _sweep(bins: list[Bin], capacity: int) -> bool:
-    """Let each underfull bin, fullest first, fill up from the emptier ones. Says whether anything changed."""
+    """Let each underfull bin, fullest first, fill up from the emptier ones. Says whether any could."""
     donors, changed = _Donors(bins), False
     for number, items in enumerate(bins):
         if sum(items) < capacity:
             donors.add(number)
-    for receiver in donors.fullest_first():
-        while (room := capacity - sum(bins[receiver])) and (exchange := donors.best_exchange(bins[receiver], room)):
-            given, donor, taken = exchange
-            donors.remove(donor)
-            for bundle, source, target in ((given, receiver, donor), (taken, donor, receiver)):
-                for size in bundle:
-                    bins[source].remove(size)
-                    bins[target].append(size)
-            if bins[donor]:
-                donors.add(donor)
+    for items in (bins[number] for number in donors.fullest_first()):
+        while (room := capacity - sum(items)) and (exchange := donors.best_exchange(items, room)):
+            donors.trade(items, exchange)
             changed = True
     return changed
 
@@ -106,11 +116,25 @@ def _sweep(bins: list[Bin], capacity: int) -> bool:
 def improve(bins: list[Bin], capacity: int) -> list[Bin]:
     """Move items, or exchange them one for one or two for one, until bins run empty.
 
-    Every step shifts weight from a bin to one that is at least as full, so the sum of the squared fills rises
-    and the search ends: at a local optimum, or when the total weight allows no fewer bins.
+    Weight only ever shifts to a bin that is at least as full, so the sum of the squared fills rises with every
+    sweep and the search ends: at a local optimum, or when the total weight allows no fewer bins.
     """
     bins = [list(items) for items in bins]
-    fewest = -(-sum(map(sum, bins)) // capacity)
+    fewest = math.ceil(sum(map(sum, bins)) / capacity)
     while len(bins) > fewest and _sweep(bins, capacity):
         bins = [items for items in bins if items]
     return bins
+
+
+def fewest_bins(sizes: list[int], capacity: int) -> list[Bin]:
+    """The better of two searches: from best fit with the largest items first, and from best fit in random order.
+
+    The first start is nearly perfect where small items abound. Without them, the mixed bins of the second
+    leave the search more to exchange.
+    """
+    ordered = sorted(sizes, reverse=True)
+    bins = improve(best_fit(ordered, capacity), capacity)
+    if len(bins) == math.ceil(sum(sizes) / capacity):
+        return bins
+    random.Random(0).shuffle(ordered)
+    return min(bins, improve(best_fit(ordered, capacity), capacity), key=len)

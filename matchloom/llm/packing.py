@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchloom.llm.arrays import offsets_of
-from matchloom.llm.bins import best_fit, improve
-from matchloom.llm.documents import spare_name
+from matchloom.llm.bins import fewest_bins
 from matchloom.llm.steps import settle
 
 SHARD_PIECES = 10_000
@@ -22,32 +21,36 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = SHARD_PIEC
 
     Adds `sequence_id` and `offset`, the piece's place there, without gaps from 0. All other columns are carried
     along. Pieces are dealt at random into shards of about `shard_pieces`, so that each has the corpus's mix of
-    lengths, and the shards are packed in parallel by `bins.best_fit` and `bins.improve`. Sharding costs about one
-    partly filled sequence per shard.
+    lengths, and the shards are packed in parallel by `fewest_bins`. Sharding costs about one partly filled
+    sequence per shard.
 
     Repeated rows are pieces of their own. A length that is null or not from 1 to `capacity` is an error.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    shard = spare_name(pieces, "shard")
-    stored = settle(pieces.withColumn(shard, F.xxhash64(F.monotonically_increasing_id())))
+    piece = F.struct("*").alias("piece")
+    draw = F.xxhash64(F.monotonically_increasing_id()).alias("draw")
+    stored = settle(pieces.drop("sequence_id", "offset").select("length", piece, draw))
     total, fitting = stored.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces have no length from 1 to {capacity}")
 
     def pack_shard(rows: pa.Table) -> pa.Table:
         lengths = rows["length"].to_numpy()
-        bins = improve(best_fit(lengths.tolist(), capacity), capacity)
+        bins = fewest_bins(lengths.tolist(), capacity)
         slots, counts = np.fromiter(chain.from_iterable(bins), np.int64), np.fromiter(map(len, bins), np.int64)
         numbers, places = np.repeat(np.arange(len(bins)), counts), offsets_of(slots)[:-1]
         offsets = places - places[offsets_of(counts)[numbers]]
         by_length = np.argsort(slots, kind="stable")
-        placed = rows.drop_columns(shard).take(np.argsort(lengths, kind="stable"))
-        placed = placed.append_column("sequence_id", pa.array(rows[shard][0].as_py() << 32 | numbers[by_length]))
-        return placed.append_column("offset", pa.array(offsets[by_length]))
+        return pa.table(
+            {
+                "piece": rows["piece"].take(np.argsort(lengths, kind="stable")),
+                "sequence_id": rows["shard"][0].as_py() << 32 | numbers[by_length],
+                "offset": offsets[by_length],
+            }
+        )
 
-    dealt = stored.withColumn(shard, F.pmod(shard, F.lit(max(math.ceil(total / shard_pieces), 1))))
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    return dealt.groupBy(shard).applyInArrow(pack_shard, schema)
+    dealt = stored.withColumn("shard", F.pmod("draw", F.lit(max(math.ceil(total / shard_pieces), 1)))).drop("draw")
+    schema = StructType([stored.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
+    return dealt.groupBy("shard").applyInArrow(pack_shard, schema).select("piece.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
