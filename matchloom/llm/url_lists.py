@@ -8,7 +8,7 @@ force when it was fetched. A domain that changed hands is thus judged by what it
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchloom.llm.documents import spare_name
+from matchloom.llm.documents import let, spare_name
 from matchloom.llm.steps import settle
 from matchloom.operators.joins import lookup_join
 
@@ -18,12 +18,23 @@ _NUMERIC_HOST = r"^(\[.*|[0-9.]+)$"
 _VERDICT = ("listed_as", "list_action", "listed_since")
 
 
+def _follow(path: Column, segment: Column) -> Column:
+    parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+    return F.when(segment == "..", parent).when(segment == ".", path).otherwise(F.array_append(path, segment))
+
+
 def _address(url: str) -> Column:
     """A URL's host as `labels` from the top-level domain down, and its path as `segments`."""
     host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
     labels = F.when(host.rlike(_NUMERIC_HOST), F.array(host)).otherwise(F.reverse(F.split(host, r"\.")))
-    segments = F.split(F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path), "/")
-    return F.struct(F.array_remove(labels, "").alias("labels"), F.array_remove(segments, "").alias("segments"))
+    decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+
+    def resolved(segments: Column) -> Column:
+        followed = F.aggregate(segments, F.array().cast("array<string>"), _follow)
+        return F.when(F.arrays_overlap(segments, F.lit([".", ".."])), followed).otherwise(segments)
+
+    segments = let(F.array_remove(F.split(decoded, "/"), ""), resolved)
+    return F.struct(F.array_remove(labels, "").alias("labels"), segments.alias("segments"))
 
 
 def _cut(address: Column, labels: Column | int, segments: Column | int) -> Column:
@@ -86,9 +97,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
       with the longest host and then the longest path, so an entry can allow a part of a blocked site
     - `blocked`: whether that entry blocks
 
-    Hosts match ignoring case, on whole labels, and paths on whole segments after percent-decoding. Scheme, user,
-    port, query and fragment play no part. A capture without a host or a time matches nothing and is not blocked.
-    Every row is returned, repeated ones too.
+    Hosts match ignoring case, on whole labels, and paths on whole segments after percent-decoding and resolving
+    dots. Scheme, user, port, query and fragment play no part. A capture without a host or a time matches nothing
+    and is not blocked. Every row is returned, repeated ones too.
     """
     intervals = settle(validity_intervals(entries))
     labels, segments = (depth or 0 for depth in intervals.agg(F.max("labels"), F.max("segments")).first())
