@@ -37,8 +37,8 @@ FEATURES = {
     "digit_share": ("n_digits", "word_chars"),
 }
 
-# Thresholds are sought between bands about 6% wide, so a feature has a few hundred bands at most.
-_BANDS_PER_LOG_UNIT = 16
+# Thresholds are sought between bands about 2% wide, so a feature has some 1,500 bands at most.
+_BANDS_PER_LOG_UNIT = 48
 _SMALLEST_BAND = 1e-4
 _PRUNING_FOLDS = 3
 
