@@ -79,7 +79,7 @@ class PolynomialHashes:
     def __init__(self, units: np.ndarray, base: int = HASH_BASES[0]) -> None:
         self._sums = np.zeros(len(units) + 1, np.uint64)
         np.cumsum(units.astype(np.uint64) * np.cumprod(np.full(len(units), base, np.uint64)), out=self._sums[1:])
-        self._shifts = np.cumprod(np.full(len(units), pow(base, -1, 2**64), np.uint64)) * np.uint64(base)
+        self._shifts = np.cumprod(np.full(len(units), pow(base, -1, 2**64), np.uint64))
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The hash of each stretch `[start, end)`."""
