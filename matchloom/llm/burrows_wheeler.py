@@ -40,10 +40,11 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     row_before = np.empty(size, np.int32)
     row_before[np.argsort(transform, kind="stable")] = np.arange(size)
     symbol_ends = np.cumsum(np.bincount(transform))
+    edges = np.concatenate([np.arange(symbol_ends[0]), symbol_ends])  # each terminator is an interval of its own
     shared = np.full(size + 1, limit, np.min_scalar_type(limit))
-    shared[: symbol_ends[0]] = shared[symbol_ends] = 0
+    shared[edges] = 0
 
-    starts, ends = symbol_ends[:-1], symbol_ends[1:]
+    starts, ends = edges[:-1], edges[1:]
     for length in range(1, limit):
         if not len(starts):
             break
