@@ -27,7 +27,8 @@ def _address(url: str) -> Column:
     """A URL's host as `labels` from the top-level domain down, and its path as `segments`."""
     host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
     labels = F.when(host.rlike(_NUMERIC_HOST), F.array(host)).otherwise(F.reverse(F.split(host, r"\.")))
-    decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+    escaped = F.replace(F.regexp_replace(path, "%(?![0-9A-Fa-f]{2})", "%25"), F.lit("+"), F.lit("%2B"))
+    decoded = F.coalesce(F.try_url_decode(escaped), path)
 
     def resolved(segments: Column) -> Column:
         followed = F.aggregate(segments, F.array().cast("array<string>"), _follow)
