@@ -1,26 +1,26 @@
 """The landing folder, where the providers' files and the hand-kept lookup tables arrive."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from matchloom.operators.reshape import union_all
 from matchloom.scope import SLICE
-from matchloom.sources import filesystem
-from matchloom.sources.schemas import FEED_SCHEMAS, align
-
-FILE_FORMATS = ("parquet", "json", "csv")
-_CSV_OPTIONS = {"header": True, "escape": '"'}
+from matchloom.session import small_table
+from matchloom.sources import filesystem, formats
+from matchloom.sources.formats import FILE_FORMATS
+from matchloom.sources.schemas import FEED_SCHEMAS, align, converted
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder with one file, or one folder of files, per feed, named `<feed>.<parquet|json|csv>`.
+    """A folder in which each feed is a file, or a folder of files, named `<feed>.<parquet|json|csv>`.
 
-    A feed's league and season are columns of its files, or folders `league=…/season=…` above them.
+    A feed may land in several formats at once, and its files need not agree on their columns: all are read.
+    Its league and season are columns of its files, or folders `league=…/season=…` above them.
     """
 
     spark: SparkSession
@@ -32,73 +32,85 @@ class Landing:
 
     def read(self, feed: str) -> DataFrame:
         """The feed under its declared schema: names match ignoring case, and absent columns are null."""
-        return self._load(self.spark.read, feed, feed)
+        schema, parts = FEED_SCHEMAS[feed], []
+        for file_format, path in self._landed(feed).items():
+            if file_format == "parquet":
+                parts.append(self.spark.read.schema(schema).parquet(path))
+            elif file_format == "json":
+                parts.append(formats.parse_json_lines(self.spark.read.text(path), schema))
+            else:
+                parts.extend(self._csv_parts(path))
+        return union_all([align(part, schema) for part in parts] or [small_table(self.spark, [], schema)])
 
     def read_as_landed(self, feed: str) -> DataFrame:
-        """The feed with the columns that its files really have, for audits of those columns."""
-        file_format = self._format_of(feed)
-        options = _CSV_OPTIONS if file_format == "csv" else {}
-        rows = self.spark.read.load(self._path(feed, file_format), file_format, **options)
-        return rows.withColumns({name: F.col(name).cast("string") for name in rows.columns if name.lower() in SLICE})
+        """The feed with every column that any of its files has, in lower case, for audits of those columns.
+
+        Parquet columns keep their type. Where text is involved, a column gets its declared type, or stays text.
+        """
+        landed, parts = self._landed(feed), []
+        for file_format, path in landed.items():
+            if file_format == "csv":
+                parts.extend(self._csv_parts(path))
+            elif file_format == "json":
+                lines = self.spark.read.text(path)
+                keys = dict.fromkeys([*formats.json_keys(lines), *(name for name in SLICE if name in lines.columns)])
+                parts.append(formats.parse_json_lines(lines, StructType([StructField(k, StringType()) for k in keys])))
+            elif filesystem.has_data(self.spark, path):
+                parts.append(self.spark.read.parquet(path, mergeSchema=True))
+        declared = {field.name: field.dataType for field in FEED_SCHEMAS[feed]}
+
+        def comparable(field: StructField) -> Column:
+            name = field.name.lower()
+            keeps_type = list(landed) == ["parquet"] and name not in SLICE
+            data_type = field.dataType if keeps_type else declared.get(name, StringType())
+            return converted(field, data_type, strict=False).alias(name)
+
+        return union_all([part.select(*map(comparable, part.schema)) for part in parts] or [self.read(feed)])
 
     def stream(self, feed: str, *same_shape: str, files_per_batch: int) -> DataFrame:
-        """The arriving files of a feed as one stream with those of feeds that share its schema and format.
+        """The arriving files of a feed, in every format, as one stream with those of feeds that share its schema.
 
-        Those further feeds need not have landed yet.
+        Those further feeds need not have landed yet. A stream cannot group files as they come, so a feed's CSV
+        files must all have one header: that of the first, or else the declared columns. Any other fails it.
         """
-        file_format = self._format_of(feed)
-
-        def arrivals(name: str) -> DataFrame:
-            reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-            if filesystem.is_folder(self.spark, self._path(name, file_format)):
-                reader = reader.option("basePath", self._path(name, file_format))
+        self._landed(feed)
+        schema = FEED_SCHEMAS[feed]
+
+        def arrivals(name: str, file_format: str) -> DataFrame:
+            reader, path = self.spark.readStream, self._path(name, file_format)
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            if filesystem.is_folder(self.spark, path):
+                reader = reader.option("basePath", path)
             # Unlike a plain path, a pattern may stand for a single file or for nothing yet.
-            return self._load(reader, feed, "{" + name + "}")
+            pattern = self._path("{" + name + "}", file_format)
+            if file_format == "parquet":
+                return align(reader.schema(schema).parquet(pattern), schema)
+            if file_format == "json":
+                return formats.parse_json_lines(reader.text(pattern), schema)
+            has_files = filesystem.has_data(self.spark, path)
+            columns = self.spark.read.csv(path, header=True, escape='"').columns if has_files else schema.names
+            return align(formats.read_csv(reader, pattern, columns), schema)
 
-        return union_all(map(arrivals, (feed, *same_shape)))
+        return union_all(arrivals(name, file_format) for name in (feed, *same_shape) for file_format in FILE_FORMATS)
 
     def _path(self, name: str, file_format: str) -> str:
         return f"{self.folder}/{name}.{file_format}"
 
-    def _format_of(self, feed: str) -> str:
-        for file_format in FILE_FORMATS:
-            if filesystem.exists(self.spark, self._path(feed, file_format)):
-                return file_format
+    def _landed(self, feed: str) -> dict[str, str]:
+        paths = {file_format: self._path(feed, file_format) for file_format in FILE_FORMATS}
+        if landed := {file_format: path for file_format, path in paths.items() if filesystem.exists(self.spark, path)}:
+            return landed
         raise FileNotFoundError(f"Feed {feed} has not landed in {self.folder}")
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, feed: str, name_pattern: str) -> DataFrame:
-        schema, file_format = FEED_SCHEMAS[feed], self._format_of(feed)
-        path = self._path(name_pattern, file_format)
-        if file_format == "parquet":
-            return align(reader.schema(schema).parquet(path), schema)
-        if file_format == "json":
-            return _parse_json_lines(reader.text(path), schema)
-        # Spark applies a CSV schema by position, so columns are read under their header and then aligned.
-        header = self.read_as_landed(feed).schema
-        return align(reader.csv(path, header, enforceSchema=False, mode="FAILFAST", **_CSV_OPTIONS), schema)
+    def _csv_parts(self, path: str) -> Iterator[DataFrame]:
+        """One table for each header that the CSV files at `path` have."""
+        options = {"basePath": path} if filesystem.is_folder(self.spark, path) else {}
+        groups = formats.csv_headers(self.spark, path).groupBy("header").agg(F.collect_list("file")).collect()
+        for header, files in sorted(groups):
+            reader = self.spark.read.options(**options)
+            yield formats.read_csv(reader, formats.literal_paths(files), formats.header_columns(header))
 
 
 def read_feeds(spark: SparkSession, folder: str, *feeds: str) -> list[DataFrame]:
     """Several feeds of one landing folder, in the order named."""
     return [Landing(spark, folder).read(feed) for feed in feeds]
-
-
-def _parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Spark's JSON reader matches keys by exact case, so each line is read as a map and looked up."""
-    from_folders = [name for name in lines.columns if name in SLICE]
-    record = F.from_json("value", "map<string,string>", {"mode": "FAILFAST"})
-    records = lines.where(F.trim("value") != "").select(*from_folders, record.alias("record"))
-    entries = records.select(
-        *from_folders,
-        F.transform(F.map_keys("record"), lambda key: F.lower(key)).alias("keys"),
-        F.map_values("record").alias("texts"),
-    )
-
-    def typed(field: StructField) -> Column:
-        if field.name in from_folders:
-            return F.col(field.name).cast(field.dataType)
-        text = F.get("texts", F.array_position("keys", field.name).cast("int") - 1)
-        is_array = isinstance(field.dataType, ArrayType)
-        return (F.from_json(text, field.dataType) if is_array else text.cast(field.dataType)).alias(field.name)
-
-    return entries.select(*map(typed, schema))

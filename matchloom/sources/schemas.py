@@ -1,6 +1,6 @@
 """Declared schemas of the landed feeds and of every stored table, in column order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -234,13 +234,17 @@ _EVENT_WINDOW = (
 # The tables that the streaming jobs keep.
 STREAM_SCHEMAS = {
     "fixtures": _schema(
-        *_FIXTURE, (_LONG, "home_score", "away_score"), (_DOUBLE, "home_xg", "away_xg"), (_TIME, "fetched_at")
+        *_FIXTURE,
+        (_LONG, "home_score", "away_score"),
+        (_DOUBLE, "home_xg", "away_xg"),
+        (_TIME, "fetched_at"),
+        (_TEXT, "match_month"),
     ),
     "links": _schema(*_FIXTURE),
     "standings": _schema(
-        (_TEXT, *TEAM_SEASON),
+        (_TEXT, "spelling", *TEAM_SEASON),
         (_LONG, "matches_played", "wins", "draws", "losses", "points", "goals_for", "goals_against"),
-        (_DOUBLE, "total_xg_for", "win_rate"),
+        (_DOUBLE, "total_xg_for"),
     ),
     "event_windows": _schema(*_EVENT_WINDOW),
     "event_ledger": _schema(*_EVENT_WINDOW, (_LONG, "id_block")),
@@ -255,11 +259,24 @@ def align(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """
     if rows.schema == schema:
         return rows
-    landed = {name.lower(): name for name in rows.columns}
+    landed = {field.name.lower(): field for field in rows.schema}
     if missing := [name for name in SLICE if name in schema.names and name not in landed]:
         raise ValueError(f"Required columns are missing: {', '.join(missing)}")
-    values = [rows[landed[name]] if name in landed else F.lit(None) for name in schema.names]
-    return rows.select(*(value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)))
+
+    def value(name: str, data_type: T.DataType) -> Column:
+        return converted(landed[name], data_type) if name in landed else F.lit(None).cast(data_type)
+
+    return rows.select(*(value(field.name, field.dataType).alias(field.name) for field in schema))
+
+
+def converted(field: T.StructField, data_type: T.DataType, strict: bool = True) -> Column:
+    """A landed column as `data_type`; text holds arrays as JSON. Unless `strict`, what does not fit is null."""
+    column = F.col("`" + field.name.replace("`", "``") + "`")
+    if field.dataType == data_type:
+        return column
+    if isinstance(data_type, T.ArrayType) and field.dataType == _TEXT:
+        return F.from_json(column, data_type, {"mode": "FAILFAST" if strict else "PERMISSIVE"})
+    return column.cast(data_type) if strict else column.try_cast(data_type)
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
