@@ -3,7 +3,9 @@
 Only an absent path is answered with "nothing there". Every other storage error is raised.
 """
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,6 +28,24 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return storage.exists(location) and storage.getFileStatus(location).isDirectory()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not taken yet."""
+    storage, location = _locate(spark, source)
+    if exists(spark, target) or not storage.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder name under `parent`. Whatever is left under that name afterwards is removed."""
+    path = f"{parent}/staging-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        storage, location = _locate(spark, path)
+        storage.delete(location, True)
+
+
 def set_flag(spark: SparkSession, path: str, value: bool) -> None:
     """Record a yes or no that outlives the job, as a file that holds one byte or none."""
     storage, location = _locate(spark, path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matchloom.models.lineage import MODELS
 from matchloom.scope import SLICE
@@ -25,6 +26,12 @@ DEFAULT_SOURCES = {"matches": "xg", "player_stats": "xg", "lineups": "lineup", "
 _BY_SEASON = ("season",)
 
 
+def _raw_schema(table: str) -> StructType:
+    if table not in RAW_SCHEMAS:
+        raise ValueError(f"Unknown table {table!r}; choose from {', '.join(RAW_SCHEMAS)}")
+    return RAW_SCHEMAS[table]
+
+
 @dataclass(frozen=True)
 class Lake:
     """The bronze, raw, model and serving tables under `root`."""
@@ -39,8 +46,9 @@ class Lake:
 
     def bronze(self, table: str, source: str | None = None) -> PartitionedTable:
         """A provider's conformed table; by default that of the table's usual provider."""
+        schema = _raw_schema(table)
         path = f"{self.root}/bronze/{source or DEFAULT_SOURCES[table]}/{table}"
-        return PartitionedTable(self.spark, path, RAW_SCHEMAS[table], SLICE)
+        return PartitionedTable(self.spark, path, schema, SLICE)
 
     def bronze_datasets(self) -> list[tuple[str, str]]:
         """The source and table of everything that bronze holds."""
@@ -48,7 +56,7 @@ class Lake:
 
     def raw(self, table: str) -> PartitionedTable:
         """A raw table."""
-        return PartitionedTable(self.spark, f"{self.root}/raw/{table}", RAW_SCHEMAS[table], SLICE)
+        return PartitionedTable(self.spark, f"{self.root}/raw/{table}", _raw_schema(table), SLICE)
 
     def model(self, name: str) -> PartitionedTable:
         """The stored table of one of the twelve models."""

@@ -14,7 +14,7 @@ from matchloom.operators.joins import slice_join
 from matchloom.operators.ranking import top_k
 from matchloom.operators.reshape import union_all
 from matchloom.scope import SLICE, Slice, in_partitions, partitions_in
-from matchloom.session import materialize, small_table
+from matchloom.session import small_table
 from matchloom.sources.schemas import RAW_SCHEMAS
 from matchloom.storage.lake import Lake
 from matchloom.storage.tables import PartitionedTable
@@ -24,7 +24,7 @@ logger = logging.getLogger(__name__)
 LOAD_MODES = ("append", "replace_slices", "replace_table")
 
 # What can go wrong with one item of a batch: a refused request, the storage, or the Spark job.
-_ITEM_FAILURES = (ValueError, OSError, PySparkException, Py4JJavaError)
+ITEM_FAILURES = (ValueError, OSError, PySparkException, Py4JJavaError)
 
 _WRITE_REPORT = (
     "item int, table_name string, status string, "
@@ -40,31 +40,24 @@ _INVENTORY = (
 
 
 @dataclass(frozen=True)
-class _BatchItem:
-    table: str
-
-    def __post_init__(self) -> None:
-        if self.table not in RAW_SCHEMAS:
-            raise ValueError(f"Unknown table {self.table!r}; choose from {', '.join(RAW_SCHEMAS)}")
-
-
-@dataclass(frozen=True)
-class BronzeWrite(_BatchItem):
+class BronzeWrite:
     """Conformed `rows` for a bronze `table`. Without `overwrite`, slices that are stored stay as they are."""
 
+    table: str
     rows: DataFrame
     overwrite: bool = True
     source: str | None = None
 
 
 @dataclass(frozen=True)
-class RawLoad(_BatchItem):
+class RawLoad:
     """A load of a bronze `table`, or of some of its `slices`, into the raw table of the same name.
 
     'append' adds only the slices that the raw table lacks, 'replace_slices' also swaps those it has, and
     'replace_table' drops every other slice.
     """
 
+    table: str
     mode: str = "append"
     source: str | None = None
     slices: Collection[Slice] | None = None
@@ -99,12 +92,8 @@ def load_raw(lake: Lake, load: RawLoad) -> set[Slice]:
         slices -= raw.partitions()
     if slices:
         rows = bronze.read_partitions(slices)
-        if load.mode == "replace_table":
-            # Bronze is read in full before anything is dropped. The table is then emptied and filled by
-            # partition, so that a stop cannot leave half a slice.
-            rows = materialize(rows)
-            raw.replace_all(rows.limit(0))
-        raw.replace_partitions(rows)
+        store = raw.replace_all if load.mode == "replace_table" else raw.replace_partitions
+        store(rows)
     return slices
 
 
@@ -115,9 +104,10 @@ def write_bronze_batch(lake: Lake, writes: Sequence[BronzeWrite]) -> DataFrame:
         written, skipped, error = set(), set(), None
         try:
             written, skipped = write_bronze(lake, write)
-        except _ITEM_FAILURES as failure:
-            error = _report_failure(item, write, failure)
-        table_rows = lake.bronze(write.table, write.source).read_or_empty().count()
+        except ITEM_FAILURES as failure:
+            error = report_failure(item, write.table, failure)
+        is_known = write.table in RAW_SCHEMAS
+        table_rows = lake.bronze(write.table, write.source).read_or_empty().count() if is_known else 0
         status = "failed" if error else "ok"
         report.append((item, write.table, status, len(written), len(skipped), table_rows, error))
     return small_table(lake.spark, report, _WRITE_REPORT)
@@ -130,9 +120,10 @@ def load_raw_batch(lake: Lake, loads: Sequence[RawLoad]) -> DataFrame:
         loaded, error = set(), None
         try:
             loaded = load_raw(lake, load)
-        except _ITEM_FAILURES as failure:
-            error = _report_failure(item, load, failure)
-        per_slice = lake.raw(load.table).read_or_empty().groupBy(*SLICE).count().collect()
+        except ITEM_FAILURES as failure:
+            error = report_failure(item, load.table, failure)
+        is_known = load.table in RAW_SCHEMAS
+        per_slice = lake.raw(load.table).read_or_empty().groupBy(*SLICE).count().collect() if is_known else []
         stored = {(league, season): rows for league, season, rows in per_slice}
         rows_loaded = sum(stored.get(loaded_slice, 0) for loaded_slice in loaded)
         status = "failed" if error else "ok"
@@ -140,9 +131,10 @@ def load_raw_batch(lake: Lake, loads: Sequence[RawLoad]) -> DataFrame:
     return small_table(lake.spark, report, _LOAD_REPORT)
 
 
-def _report_failure(number: int, item: _BatchItem, failure: Exception) -> str:
+def report_failure(number: int, table: str, failure: Exception) -> str:
+    """Log why an item of a batch failed, and return the reason."""
     reason = f"{type(failure).__name__}: {failure}"
-    logger.error("Item %d (%s) failed. %s", number, item.table, reason)
+    logger.error("Item %d (%s) failed. %s", number, table, reason)
     return reason
 
 

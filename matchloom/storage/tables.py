@@ -1,10 +1,11 @@
 """Partitioned Parquet tables whose partitions are either stored whole or not at all.
 
 Spark's dynamic partition overwrite builds each partition in a hidden folder and then renames it into
-place, so an interrupted write leaves nothing that looks like data. This needs storage with atomic folder
-renames, such as HDFS, and one writer per table.
+place, so an interrupted write leaves nothing that looks like data. A whole table is replaced in the same way.
+This needs storage with atomic folder renames, such as HDFS, and one writer per table.
 """
 
+import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -35,19 +36,20 @@ class PartitionedTable:
 
     def partitions(self) -> set[tuple[str, ...]]:
         """The stored partitions, from the folder listing alone. Only a missing table counts as empty."""
-        folders = filesystem.data_folders(self.spark, self.path, len(self.partition_by))
+        folders = filesystem.data_folders(self.spark, self._location(), len(self.partition_by))
         return {tuple(map(_partition_value, names)) for names in folders}
 
     def read(self) -> DataFrame:
         """The whole table in declared column order. A table that was never written is an error."""
-        if not filesystem.exists(self.spark, self.path):
+        location = self._location()
+        if not filesystem.exists(self.spark, location):
             raise FileNotFoundError(f"No table is stored at {self.path}")
         columns = [f"ifnull({name}, '') AS {name}" if name in self.partition_by else name for name in self.schema.names]
-        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*columns)
+        return self.spark.read.schema(self.schema).parquet(location).selectExpr(*columns)
 
     def read_or_empty(self) -> DataFrame:
         """The whole table, or no rows if it was never written."""
-        if not filesystem.exists(self.spark, self.path):
+        if not filesystem.exists(self.spark, self._location()):
             return small_table(self.spark, [], self.schema)
         return self.read()
 
@@ -60,27 +62,50 @@ class PartitionedTable:
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather `rows` for writing: small partitions share a task and a large one is split over many.
 
-        This is for rows that a join or aggregate has scattered over all tasks. Feeds are fetched slice by
-        slice, so copying them gives large files without a shuffle.
+        This is for rows that a join or aggregate may have scattered over all tasks. Copying a stored table
+        gives large files without a shuffle.
         """
         return rows.hint("rebalance", *self.partition_by)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Store `rows` in place of the partitions they fall into. Other partitions are not touched."""
-        self._overwrite(rows, "dynamic")
+        self._finish_swap()
+        self._write(rows, self.path, "dynamic")
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Store `rows` in place of the whole table. `is_complete` says afterwards whether this finished."""
-        self._overwrite(rows, "static")
+        """Store `rows` in place of the whole table, or leave the table as it is if the write fails.
+
+        The rows are written beside the table and swapped in by renaming. The old rows stay under
+        `<table>.versions`, from where they can be restored; expire them by age.
+        """
+        self._finish_swap()
+        with filesystem.staging_folder(self.spark, f"{self.path}.versions") as staged:
+            self._write(rows, staged, "static")
+            filesystem.rename(self.spark, staged, self._next_version)
+        self._finish_swap()
 
     def is_complete(self) -> bool:
-        """Whether the last `replace_all` ran to its end."""
-        return filesystem.exists(self.spark, f"{self.path}/_SUCCESS")
+        """Whether a write of the table has run to its end."""
+        return filesystem.exists(self.spark, f"{self._location()}/_SUCCESS")
+
+    @property
+    def _next_version(self) -> str:
+        return f"{self.path}.versions/next"
+
+    def _location(self) -> str:
+        """Where the rows are. A complete new version counts even if the job stopped before swapping it in."""
+        return self._next_version if filesystem.exists(self.spark, self._next_version) else self.path
+
+    def _finish_swap(self) -> None:
+        if filesystem.exists(self.spark, self._next_version):
+            if filesystem.exists(self.spark, self.path):
+                filesystem.rename(self.spark, self.path, f"{self.path}.versions/until-{time.time_ns()}")
+            filesystem.rename(self.spark, self._next_version, self.path)
 
-    def _overwrite(self, rows: DataFrame, extent: str) -> None:
+    def _write(self, rows: DataFrame, path: str, extent: str) -> None:
         options = {"partitionOverwriteMode": extent, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
         writer = rows.selectExpr(*self.schema.names).write.options(**options)
-        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
+        writer.parquet(path, mode="overwrite", partitionBy=list(self.partition_by))
 
 
 @dataclass(frozen=True)

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchloom.models.lineage import LiveModels
+from matchloom.sources import filesystem
 from matchloom.sources.feeds import Landing
 from matchloom.sources.schemas import MART_KEYS, MODEL_SCHEMAS
 from matchloom.sql_specs import sql_spec
 from matchloom.storage import loading, queries, serving
 from matchloom.storage.loading import BronzeWrite, RawLoad
+from matchloom.storage.replacing import Replacement, rebuilt, replace_tables
 from matchloom.storage.tables import PartitionedTable
 from tests.support import assert_same_rows, rows_of, run_sql, stored_files, table
 
@@ -136,17 +138,70 @@ def test_unreadable_bronze_files_cannot_replace_a_table(spark, lake):
     assert held(lake.raw("matches")) == [("2022", "ash")]
 
 
-def test_a_half_built_model_cannot_be_read(spark, lake):
-    standings = table(spark, "league_standings", [{"team": "ash"}])
-    lake.model("league_standings").replace_all(standings)
-    assert lake.read("league_standings").count() == 1
-    failing = standings.repartition(2).withColumn("team", F.raise_error("executor lost").cast("string"))
+def failing(rows):
+    return rows.repartition(2).withColumn("league", F.raise_error("executor lost").cast("string"))
+
+
+def test_a_model_whose_first_build_failed_cannot_be_read(spark, lake):
     with pytest.raises(Exception, match="executor lost"):
-        lake.model("league_standings").replace_all(failing)
+        lake.model("league_standings").replace_all(failing(table(spark, "league_standings", [{"team": "ash"}])))
     with pytest.raises(FileNotFoundError, match="has not been built"):
         lake.read("league_standings")
 
 
+def test_failed_replacements_keep_the_old_rows_and_stop_nothing(spark, lake):
+    def standings(stored):
+        return rebuilt(stored, "league_standings")
+
+    new, seen = matches(spark, ("2023", "birch")), []
+    lake.raw("matches").replace_all(matches(spark, ("2022", "ash")))
+    lake.model("league_standings").replace_all(standings(lake))
+    replacements = [
+        Replacement("matches", lambda _: failing(new)),
+        Replacement("nowhere", lambda _: new),
+        Replacement("matches", lambda _: matches(spark)),
+        Replacement("matches", lambda _: new),
+        Replacement("league_standings", lambda stored: failing(standings(stored))),
+        Replacement("league_standings", standings),
+    ]
+
+    def look(_item):
+        seen.append((held(lake.raw("matches")), rows_of(lake.read("league_standings"), "team")[0]))
+
+    report = rows_of(replace_tables(lake, replacements, look), "item", "status", "error")
+    assert [status for _, status, _ in report] == ["failed", "failed", "failed", "ok", "failed", "ok"]
+    assert "executor lost" in report[0][2] and "Unknown table" in report[1][2] and "no rows" in report[2][2]
+    old, replaced = [("2022", "ash")], [("2023", "birch")]
+    assert seen == [(old, ("ash",))] * 3 + [(replaced, ("ash",))] * 2 + [(replaced, ("birch",))]
+    assert not list(Path(lake.root).rglob("staging-*"))
+
+
+@pytest.mark.parametrize("renames", [1, 2])
+def test_a_stop_between_the_renames_loses_nothing(spark, lake, monkeypatch, renames):
+    raw, rename, allowed = lake.raw("matches"), filesystem.rename, iter(range(renames))
+    raw.replace_all(matches(spark, ("2021", "ash")))
+
+    def rename_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("stopped")
+        rename(*arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(filesystem, "rename", rename_or_stop)
+        raw.replace_all(matches(spark, ("2022", "birch")))
+    assert held(raw) == [("2022", "birch")] and raw.is_complete()
+    loading.add_new_slices(raw, matches(spark, ("2023", "cedar")))
+    assert held(raw) == [("2022", "birch"), ("2023", "cedar")]
+
+
+def test_an_unknown_table_fails_only_its_own_item(spark, lake):
+    rows = matches(spark, ("2023", "ash"))
+    written = loading.write_bronze_batch(lake, [BronzeWrite("nowhere", rows), BronzeWrite("matches", rows)])
+    loaded = loading.load_raw_batch(lake, [RawLoad("nowhere"), RawLoad("matches")])
+    for report in (written, loaded):
+        assert rows_of(report, "item", "status", "table_rows") == [(1, "failed", 0), (2, "ok", 1)]
+
+
 def test_inventory_filters_work_independently(spark, lake):
     assert loading.bronze_inventory(lake).isEmpty()
     lake.bronze("matches").replace_partitions(matches(spark, ("2022", "ash"), ("2023", "ash")))
