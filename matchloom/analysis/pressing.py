@@ -55,17 +55,19 @@ def event_metrics_by_result(matches_with_metrics: DataFrame) -> DataFrame:
     )
 
 
-def length_quantiles(events: DataFrame, aliases: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def length_quantiles(events: DataFrame, aliases: DataFrame, sketch_size: int = 2048) -> DataFrame:
     """How far each team carries and passes the ball, as estimates of `LENGTH_QUANTILES`.
 
-    Each task summarises its own events in a mergeable sketch, so a team's lengths are never gathered.
+    Each task summarises its events in one KLL sketch per spelling of a team. Only the sketches meet the aliases
+    and are merged, so no event is shuffled. The default size keeps the error in rank near 0.15%.
     """
     event_type = F.col("event_type")
     kind = F.when(event_type == "Carry", "carry").otherwise("pass")
     length = F.when(event_type == "Carry", carry_length()).otherwise(finite("pass_length"))
     moves = events.where(event_type.isin("Carry", "Pass")).select("team", kind.alias("kind"), length.alias("length"))
-    estimates = F.percentile_approx("length", list(LENGTH_QUANTILES.values()), round(1 / rank_error))
-    per_team = canonical_teams(moves.dropna(), aliases, "team").groupBy("team", "kind")
-    return per_team.agg(
-        F.count("*").alias("n"), *(estimates[index].alias(name) for index, name in enumerate(LENGTH_QUANTILES))
+    per_spelling = moves.dropna().groupBy("team", "kind").agg(
+        F.count("*").alias("n"), F.kll_sketch_agg_double("length", sketch_size).alias("sketch")
     )
+    merged = F.kll_merge_agg_double("sketch", sketch_size)
+    estimates = (F.kll_sketch_get_quantile_double(merged, F.lit(q)).alias(name) for name, q in LENGTH_QUANTILES.items())
+    return canonical_teams(per_spelling, aliases, "team").groupBy("team", "kind").agg(F.sum("n").alias("n"), *estimates)

@@ -1,7 +1,7 @@
 """How winners differ from drawers and losers, read from the `winning_profiles` mart.
 
 The mart has one row per slice, result and venue. Means give each of those rows the same weight, so a small
-league counts as much as a large one. Where `weighted` is offered, it gives each match the same weight.
+league counts as much as a large one. Only `weighted_result_profile` gives each match the same weight.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -41,25 +41,22 @@ def _is_result(label: str) -> Column:
     return F.col("match_result") == label
 
 
-def _summary(profiles: DataFrame, by: Sequence[str], total: str, weighted: bool, **sources: str) -> DataFrame:
+def _summary(profiles: DataFrame, by: Sequence[str], total: str, **sources: str) -> DataFrame:
     """Per `by` group: its matches as `total`, then the mean of each source column under its keyword."""
 
     def mean(source: str) -> Column:
-        weight = F.when(F.col(source).isNotNull(), F.col("matches"))
-        value = F.try_divide(F.sum(weight * F.col(source)), F.sum(weight)) if weighted else exact_mean(source)
-        return round_half_up(value, 1 if source == "avg_deep_completions" else 3)
+        return rounded_mean(source, 1 if source == "avg_deep_completions" else 3)
 
     means = [mean(source).alias(name) for name, source in sources.items()]
     return profiles.groupBy(*by).agg(F.sum("matches").alias(total), *means)
 
 
-def result_profile(profiles: DataFrame, weighted: bool = False) -> DataFrame:
+def result_profile(profiles: DataFrame) -> DataFrame:
     """The average winning, drawing and losing side."""
     return _summary(
         profiles,
         ["match_result"],
         "total_matches",
-        weighted,
         xg_for="avg_xg_for",
         xg_against="avg_xg_against",
         xg_diff="avg_xg_diff",
@@ -71,13 +68,27 @@ def result_profile(profiles: DataFrame, weighted: bool = False) -> DataFrame:
     )
 
 
-def home_advantage(profiles: DataFrame, by: Sequence[str] = (), weighted: bool = False) -> DataFrame:
+def weighted_result_profile(sides: DataFrame) -> DataFrame:
+    """The measures of `result_profile` as means over all `sides` that have them, so that each match counts once."""
+
+    def mean(column: str, decimals: int = 3) -> Column:
+        return round_half_up(F.avg(column), decimals).alias(column)
+
+    return sides.groupBy("match_result").agg(
+        F.count("*").alias("total_matches"),
+        *map(mean, ("xg_for", "xg_against", "xg_diff", "np_xg_for", "ppda")),
+        mean("opponent_ppda").alias("opp_ppda"),
+        mean("deep_completions", 1),
+        mean("goals_scored"),
+    )
+
+
+def home_advantage(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Home sides beside away sides, for each result."""
     return _summary(
         profiles,
         [*by, "match_result", "is_home"],
         "total_matches",
-        weighted,
         xg_for="avg_xg_for",
         ppda="avg_ppda",
         deep_completions="avg_deep_completions",
@@ -85,13 +96,12 @@ def home_advantage(profiles: DataFrame, by: Sequence[str] = (), weighted: bool =
     )
 
 
-def league_variation(profiles: DataFrame, weighted: bool = False) -> DataFrame:
+def league_variation(profiles: DataFrame) -> DataFrame:
     """What a win looks like in each league."""
     return _summary(
         profiles.where(_is_result("win")),
         ["league"],
         "win_matches",
-        weighted,
         avg_xg_for="avg_xg_for",
         avg_ppda="avg_ppda",
         avg_xg_diff="avg_xg_diff",
@@ -100,13 +110,12 @@ def league_variation(profiles: DataFrame, weighted: bool = False) -> DataFrame:
     )
 
 
-def winning_trend(profiles: DataFrame, weighted: bool = False) -> DataFrame:
+def winning_trend(profiles: DataFrame) -> DataFrame:
     """What a win looks like in each season."""
     return _summary(
         profiles.where(_is_result("win")),
         ["season"],
         "win_matches",
-        weighted,
         avg_xg_for="avg_xg_for",
         avg_ppda="avg_ppda",
         avg_deep="avg_deep_completions",

@@ -5,7 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchloom.analysis import clubs, elo, players, pressing, profiles, ratings, strength, win_factors
+from matchloom.analysis import (
+    clubs,
+    elo,
+    expected_points,
+    impact,
+    players,
+    possession,
+    pressing,
+    profiles,
+    ratings,
+    strength,
+    win_factors,
+)
+from matchloom.models.lineage import sides_as_spelled
 from matchloom.models.queries import (
     league_standings,
     matches_with_event_metrics,
@@ -25,7 +38,7 @@ def result_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def weighted_result_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     """How winners, drawers and losers differ, each match counting the same."""
-    return profiles.result_profile(winning_profiles(spark, feed_dir), weighted=True)
+    return profiles.weighted_result_profile(sides_as_spelled(Landing(spark, feed_dir)))
 
 
 def home_advantage(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -206,3 +219,20 @@ def rating_replay(spark: SparkSession, feed_dir: str) -> DataFrame:
 def opponent_adjusted_strength(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each team's attack and defence from xG, allowing for the opponents it met."""
     return strength.opponent_adjusted_strength(team_matches(spark, feed_dir))
+
+
+def expected_points_table(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Which teams took more or fewer points than their chances deserved."""
+    landing = Landing(spark, feed_dir)
+    return expected_points.expected_points_table(sides_as_spelled(landing), landing.read("team_aliases"))
+
+
+def possession_sequences(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every spell of possession, with its passes, the ground gained, the pressing met and how it ended."""
+    return possession.possession_sequences(*read_feeds(spark, feed_dir, "event_feed", "team_aliases"))
+
+
+def starter_impact(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """What each starting player adds to the team's xG difference. The home advantage is logged."""
+    lineups_and_aliases = read_feeds(spark, feed_dir, "lineup_feed", "team_aliases")
+    return impact.starter_impacts(stage_matches(spark, feed_dir), *lineups_and_aliases).players

@@ -14,6 +14,9 @@ _MART_UNITS = 1000
 
 _PLAIN_NUMBER = r"\A *[+-]?\d+(?:\.\d*)? *\z"
 _ANY_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+# What a decimal cannot hold and the whole part does not depend on, to be replaced by a zero: a number that has
+# a hugely negative exponent or is zero, and each digit after the nineteenth significant one.
+_SURPLUS = r"\A.*[eE]-0*[1-9]\d{5}.*|\A *[+-]?[0.]++[eE].*|(\A *[+-]?[0.]*+(?:\d\.?){19}|\G(?!\A)\.?)\d"
 
 
 @reusable
@@ -23,18 +26,23 @@ def finite(column: str) -> Column:
 
 
 @reusable
-def lenient_integer(column: str) -> Column:
+def lenient_integer(column: str, one_of_many: bool = False) -> Column:
     """Text read as a decimal number and cut towards zero; null for other text or beyond 64 bits.
 
     The patterns come first because a failing cast costs an exception per cell, and words such as 'start'
     fill whole columns. A number with an exponent or without a whole part is read as a decimal with 19
-    digits on either side of the point. Keep this expression small: the lineups use it eleven times in one
-    generated method, which the JVM stops compiling at 8,000 bytes.
+    digits on either side of the point. Pass `one_of_many` if a projection has more than a few of these:
+    fused into one generated method they would pass 8,000 bytes, which the JVM does not compile. That rare
+    path then runs as a lambda, and Spark gives each column a method of its own.
     """
     text = F.col(column)
     whole_part = F.substring_index(text, ".", 1).try_cast("bigint")
-    by_way_of_decimal = text.try_cast("decimal(38,19)").try_cast("bigint")
-    return F.when(text.rlike(_PLAIN_NUMBER), whole_part).when(text.rlike(_ANY_NUMBER), by_way_of_decimal)
+
+    def by_way_of_decimal(number: Column) -> Column:
+        return F.regexp_replace(number, _SURPLUS, "$10").try_cast("decimal(38,19)").try_cast("bigint")
+
+    unusual = F.transform(F.array(text), by_way_of_decimal)[0] if one_of_many else by_way_of_decimal(text)
+    return F.when(text.rlike(_PLAIN_NUMBER), whole_part).when(text.rlike(_ANY_NUMBER), unusual)
 
 
 def round_half_up(value: Column | str, decimals: int) -> Column:

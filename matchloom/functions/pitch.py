@@ -10,6 +10,8 @@ from matchloom.functions.reuse import reusable
 
 # The shortest carry that counts as progressive, in pitch coordinates.
 MIN_CARRY_DISTANCE = 9.11
+# No team creates this much xG in one match.
+IMPLAUSIBLE_XG = 10
 # The position that the lineup provider gives to everyone on the bench.
 BENCH_POSITION = "Substitute"
 
@@ -49,6 +51,11 @@ def event_kinds() -> Mapping[str, Column]:
     }
 
 
+def is_plausible_xg(column: str) -> Column:
+    """Whether a team's xG in a match is at least 0 and below `IMPLAUSIBLE_XG`."""
+    return (F.col(column) >= 0) & (F.col(column) < IMPLAUSIBLE_XG)
+
+
 def is_substitute() -> Column:
     """Whether a lineup row is on the bench. A row without a position counts as a starter."""
     return F.col("player_position").eqNullSafe(BENCH_POSITION)

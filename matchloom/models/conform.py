@@ -27,30 +27,31 @@ _PLAYER_RENAMES = {
 }
 
 
-def conform_matches(feed: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Matches with canonical teams, the kickoff's day as text and NaN as null."""
+def conform_matches(feed: DataFrame, aliases: DataFrame | None) -> DataFrame:
+    """Matches with the kickoff's day as text, NaN as null and, unless `aliases` is None, canonical teams."""
     matches = nan_to_null(align(feed, FEED_SCHEMAS["match_feed"])).withColumn("date", kickoff_day())
     matches = matches.withColumnsRenamed(_MATCH_RENAMES).selectExpr(*RAW_SCHEMAS["matches"].names)
-    return canonical_teams(matches, aliases, "home_team", "away_team")
+    return matches if aliases is None else canonical_teams(matches, aliases, "home_team", "away_team")
 
 
-def conform_player_stats(feed: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Appearances with a canonical team and NaN as null. Identical rows are separate appearances."""
+def conform_player_stats(feed: DataFrame, aliases: DataFrame | None) -> DataFrame:
+    """Appearances with NaN as null and, unless `aliases` is None, a canonical team. Identical rows all stay."""
     appearances = nan_to_null(align(feed, FEED_SCHEMAS["player_feed"])).withColumnsRenamed(_PLAYER_RENAMES)
-    return canonical_teams(appearances.selectExpr(*RAW_SCHEMAS["player_stats"].names), aliases, "team")
+    appearances = appearances.selectExpr(*RAW_SCHEMAS["player_stats"].names)
+    return appearances if aliases is None else canonical_teams(appearances, aliases, "team")
 
 
 def conform_lineups(feed: DataFrame, aliases: DataFrame) -> DataFrame:
     """Lineup rows with a canonical team and their mixed text numbers as nullable integers."""
     lineups = align(feed, FEED_SCHEMAS["lineup_feed"]).withColumnsRenamed(_PLAYER_RENAMES)
-    lineups = lineups.withColumns({column: lenient_integer(column) for column in LINEUP_NUMBERS})
+    lineups = lineups.withColumns({column: lenient_integer(column, one_of_many=True) for column in LINEUP_NUMBERS})
     return canonical_teams(lineups.selectExpr(*RAW_SCHEMAS["lineups"].names), aliases, "team")
 
 
 # The feed behind each raw table.
 RAW_TABLE_FEEDS = {"matches": "match_feed", "player_stats": "player_feed", "lineups": "lineup_feed"}
 
-_CONFORMERS = {
+CONFORMERS = {
     "match_feed": conform_matches,
     "match_refetch": conform_matches,
     "player_feed": conform_player_stats,
@@ -60,7 +61,7 @@ _CONFORMERS = {
 
 def conform_feed(landing: Landing, feed: str) -> DataFrame:
     """Read a landed match, player or lineup feed and conform it."""
-    return _CONFORMERS[feed](landing.read(feed), landing.read("team_aliases"))
+    return CONFORMERS[feed](landing.read(feed), landing.read("team_aliases"))
 
 
 def latest_matches(landing: Landing) -> DataFrame:

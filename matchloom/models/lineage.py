@@ -9,18 +9,19 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.models import player_marts, rivalries, staging, team_marts
-from matchloom.models.conform import RAW_TABLE_FEEDS, conform_feed
+from matchloom.models.conform import RAW_TABLE_FEEDS, conform_feed, conform_matches, conform_player_stats
 from matchloom.session import materialize, run_together
 from matchloom.sources.feeds import Landing
 
 
 @dataclass(frozen=True)
 class Model:
-    """A table that is a function of one raw table or of one other model."""
+    """A table that is a function of one raw table or of one other model. If it `regroups`, its rows are shuffled."""
 
     layer: str
     source: str
     build: Callable[[DataFrame], DataFrame]
+    regroups: bool = False
 
 
 MODELS = {
@@ -29,16 +30,39 @@ MODELS = {
     "stage_lineups": Model("staging", "lineups", staging.stage_lineups),
     "team_matches": Model("intermediate", "stage_matches", staging.team_matches),
     "winning_matches": Model("intermediate", "team_matches", staging.winning_matches),
-    "head_to_head_pairs": Model("intermediate", "team_matches", rivalries.head_to_head_pairs),
-    "league_standings": Model("marts", "team_matches", team_marts.league_standings),
-    "winning_profiles": Model("marts", "team_matches", team_marts.winning_profiles),
-    "player_performance": Model("marts", "stage_player_stats", player_marts.player_performance),
-    "tactical_analysis": Model("marts", "team_matches", team_marts.tactical_analysis),
-    "team_comparison": Model("marts", "team_matches", team_marts.team_comparison),
+    "head_to_head_pairs": Model("intermediate", "team_matches", rivalries.head_to_head_pairs, regroups=True),
+    "league_standings": Model("marts", "team_matches", team_marts.league_standings, regroups=True),
+    "winning_profiles": Model("marts", "team_matches", team_marts.winning_profiles, regroups=True),
+    "player_performance": Model("marts", "stage_player_stats", player_marts.player_performance, regroups=True),
+    "tactical_analysis": Model("marts", "team_matches", team_marts.tactical_analysis, regroups=True),
+    "team_comparison": Model("marts", "team_matches", team_marts.team_comparison, regroups=True),
     "head_to_head": Model("marts", "head_to_head_pairs", rivalries.head_to_head),
 }
 
 
+def sides_as_spelled(landing: Landing) -> DataFrame:
+    """`team_matches` with the feed's own team names, which spares work that names no team two alias joins."""
+    return staging.team_matches(staging.stage_matches(conform_matches(landing.read("match_feed"), aliases=None)))
+
+
+def appearances_as_spelled(landing: Landing) -> DataFrame:
+    """`stage_player_stats` with the feed's own team names, for work that applies the aliases to its totals."""
+    return staging.stage_player_stats(conform_player_stats(landing.read("player_feed"), aliases=None))
+
+
+# Marts that are cheaper straight from a feed than by way of its canonical rows.
+_SHORTCUTS: dict[str, Callable[[Landing], DataFrame]] = {
+    "winning_profiles": lambda landing: team_marts.winning_profiles(sides_as_spelled(landing)),
+    "player_performance": lambda landing: player_marts.player_performance(
+        appearances_as_spelled(landing), landing.read("team_aliases")
+    ),
+}
+
+
+def _built_on(name: str) -> set[str]:
+    return {MODELS[name].source} | _built_on(MODELS[name].source) if name in MODELS else set()
+
+
 class ModelSource(Protocol):
     """Anything that has the models by name: a built `Lake`, or `LiveModels` over landed feeds."""
 
@@ -54,7 +78,8 @@ class LiveModels:
 
     def __init__(self, landing: Landing, **tables: DataFrame) -> None:
         self._landing = landing
-        self._tables = tables
+        self._given = tables
+        self._tables = dict(tables)
 
     def read(self, name: str) -> DataFrame:
         """The rows of one model or raw table."""
@@ -65,11 +90,13 @@ class LiveModels:
     def materialized(self, *names: str) -> LiveModels:
         """The same models with the named ones computed now, for jobs that read those several times."""
         computed = run_together(self._landing.spark, materialize, [self.read(name) for name in names])
-        return LiveModels(self._landing, **(self._tables | dict(zip(names, computed))))
+        return LiveModels(self._landing, **(self._given | dict(zip(names, computed))))
 
     def _derive(self, name: str) -> DataFrame:
         if name in RAW_TABLE_FEEDS:
             return conform_feed(self._landing, RAW_TABLE_FEEDS[name])
+        if name in _SHORTCUTS and _built_on(name).isdisjoint(self._given):
+            return _SHORTCUTS[name](self._landing)
         model = MODELS[name]
         return model.build(self.read(model.source))
 

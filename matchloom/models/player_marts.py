@@ -4,19 +4,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.functions.numbers import round_half_up
+from matchloom.models.teams import canonical_teams
 from matchloom.scope import PLAYER_SEASON
 from matchloom.sources.schemas import PLAYER_XG_MEASURES
 
 _COUNTS = ("minutes", "goals", "assists", "own_goals", "shots", "key_passes", "yellow_card", "red_card")
 
 
-def _totals_per_position(appearances: DataFrame, *columns: str) -> DataFrame:
+def _totals_per_position(appearances: DataFrame, aliases: DataFrame | None, *columns: str) -> DataFrame:
     """Count and sum per position first, which keeps the large scan in a plain hash aggregate.
 
     Spark's own `mode` holds an object per group and falls back to sorting every appearance.
     """
     sums = [F.sum(column).alias(column) for column in columns]
-    return appearances.groupBy(*PLAYER_SEASON, "position").agg(F.count("*").alias("appearances"), *sums)
+    totals = appearances.groupBy(*PLAYER_SEASON, "position").agg(F.count("*").alias("appearances"), *sums)
+    if aliases is None:
+        return totals
+    # One shuffle by player serves this aggregate and the caller's.
+    renamed = canonical_teams(totals, aliases, "team").repartition(*PLAYER_SEASON)
+    return renamed.groupBy(*PLAYER_SEASON, "position").agg(F.sum("appearances").alias("appearances"), *sums)
 
 
 def _primary_position() -> Column:
@@ -25,13 +31,16 @@ def _primary_position() -> Column:
     return F.min(candidate)["position"].alias("primary_position")
 
 
-def player_performance(appearances: DataFrame) -> DataFrame:
-    """Season totals, rates per 90 minutes and the usual position of each player at each club."""
+def player_performance(appearances: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
+    """Season totals, rates per 90 minutes and the usual position of each player at each club.
+
+    Pass `aliases` if the teams are not canonical yet. They are applied to the totals, not to every appearance.
+    """
 
     def per_90(column: str) -> Column:
         return round_half_up(F.try_divide(F.sum(column) * 90, F.sum("minutes")), 3)
 
-    per_position = _totals_per_position(appearances, *_COUNTS, *PLAYER_XG_MEASURES)
+    per_position = _totals_per_position(appearances, aliases, *_COUNTS, *PLAYER_XG_MEASURES)
     return per_position.groupBy(*PLAYER_SEASON).agg(
         F.sum("appearances").alias("match_appearances"),
         F.sum("minutes").alias("total_minutes"),
@@ -49,11 +58,12 @@ def player_performance(appearances: DataFrame) -> DataFrame:
     )
 
 
-def primary_positions(appearances: DataFrame) -> DataFrame:
+def primary_positions(appearances: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """Each player's most frequent position per club and season, and how many rows name a position.
 
     A player fills few positions, so exact counts are smaller than a frequency sketch and have no error.
+    `aliases` is as in `player_performance`.
     """
     positioned = F.when(F.col("position").isNotNull(), F.col("appearances")).otherwise(0)
-    per_player = _totals_per_position(appearances).groupBy(*PLAYER_SEASON)
+    per_player = _totals_per_position(appearances, aliases).groupBy(*PLAYER_SEASON)
     return per_player.agg(F.sum(positioned).alias("positioned_rows"), _primary_position())

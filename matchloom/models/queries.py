@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.models import events, identity, match_sheet, player_marts, rivalries, teams
 from matchloom.models.conform import conform_feed
-from matchloom.models.lineage import live_model
+from matchloom.models.lineage import appearances_as_spelled, live_model
 from matchloom.sources.feeds import Landing, read_feeds
 
 
@@ -92,7 +92,8 @@ def head_to_head_all_time(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def primary_positions(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each player's most frequent position per club and season."""
-    return player_marts.primary_positions(stage_player_stats(spark, feed_dir))
+    landing = Landing(spark, feed_dir)
+    return player_marts.primary_positions(appearances_as_spelled(landing), landing.read("team_aliases"))
 
 
 def player_match_sheet(spark: SparkSession, feed_dir: str) -> DataFrame:

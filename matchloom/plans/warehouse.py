@@ -24,7 +24,8 @@ def bootstrap_raw(landing: Landing, lake: Lake) -> None:
     """Fill the raw tables straight from the feeds, with every landed league and season they lack."""
 
     def load(table: str) -> None:
-        add_new_slices(lake.raw(table), conform_feed(landing, RAW_TABLE_FEEDS[table]))
+        raw = lake.raw(table)
+        add_new_slices(raw, raw.clustered(conform_feed(landing, RAW_TABLE_FEEDS[table])))
 
     run_together(lake.spark, load, RAW_TABLE_FEEDS)
 
@@ -33,9 +34,9 @@ def build_models(lake: Lake) -> None:
     """Replace each model in full. A model starts as soon as the table it reads has been stored."""
 
     def build(name: str) -> None:
-        source = MODELS[name].source
-        rows = lake.read(source) if source in MODELS else lake.raw(source).read_or_empty()
-        lake.model(name).replace_all(MODELS[name].build(rows))
+        table, source = lake.model(name), MODELS[name].source
+        rows = MODELS[name].build(lake.read(source) if source in MODELS else lake.raw(source).read_or_empty())
+        table.replace_all(table.clustered(rows) if MODELS[name].regroups else rows)
         logger.info("Built %s", name)
         run_together(lake.spark, build, [reader for reader, model in MODELS.items() if model.source == name])
 

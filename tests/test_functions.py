@@ -46,6 +46,8 @@ def test_lenient_integer(spark):
     expected = {"67": 67, " 67 ": 67, "67.0": 67, "2.5": 2, "-2.9": -2, "+3": 3, ".5": 0, "5.": 5, "007": 7}
     expected |= {"1e2": 100, " 1.55E+1 ": 15, "-25e-1": -2, "1e-400": 0, "0.99999999999999999999999": 0}
     expected |= {"9223372036854775807": 2**63 - 1, "-9223372036854775808.9": -(2**63), "9007199254740993e0": 2**53 + 1}
+    expected |= {"9.99999999999999999999e0": 9, ".99999999999999999999": 0, "0e99": 0, "-0.0E999999999999": 0}
+    expected |= {"-99999999999999999999999e-22": -9, "1e-999999999999": 0, "922337203685477580.79999e1": 2**63 - 1}
     not_numbers = ["start", "90+3", "NaN", "Infinity", "", " ", ".", "1d", "0x1F", "1 2", "7\n", "٣", None]
     expected |= dict.fromkeys([*not_numbers, "9223372036854775808", "1e19", "1e999999999999"])
     assert dict(zip(expected, evaluate(spark, "string", expected, numbers.lenient_integer("value")))) == expected
