@@ -1,111 +1,101 @@
 """k-means for points in a few dimensions, with the same result however the data is partitioned.
 
-One run of k-means can end in a poor local optimum, and restarts over a large table are expensive. So Spark
-first counts the points on a grid with a bounded number of occupied cells, the restarts are tried on those
-cells, and only the best start is refined on the points themselves.
+One run can end in a poor local optimum, so several run side by side, all on all points and sharing every Spark
+pass. Coordinates are added up as whole thousandths, which makes the sums independent of their order.
 """
 
 import logging
-import math
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.functions.numbers import exact_mean
-
 logger = logging.getLogger(__name__)
 
-MAX_GRID_CELLS = 1000
-_GRID_LEVELS = 16
-_RESTARTS = 30
-_MAX_PASSES = 30
-# Refining stops once a pass lowers the sum of squared distances by less than this share.
+_UNITS = 1000
+# A run has converged once a pass lowers its sum of squared distances by less than this share.
 _MIN_GAIN = 1e-3
 
 
-def _grid_cells(points: DataFrame, coordinates: Sequence[str], resolution: float, max_cells: int) -> np.ndarray:
-    """The mean and, last, the size of each occupied cell, on the finest grid with about `max_cells` or fewer."""
-
-    def cell(width: Column | float) -> Column:
-        return F.xxhash64(*(F.rint(F.col(name) / width).cast("bigint") for name in coordinates))
+def _assign(points: DataFrame, coordinates: Sequence[str], runs: Mapping[int, np.ndarray]) -> DataFrame:
+    """Each point once per `run`, with its nearest `cluster` and the `squared` distance to that one's centre."""
+    k, dimensions = next(iter(runs.values())).shape
+    listed = ", ".join(f"{run}, {_array_sql(centres)}" for run, centres in runs.items())
+    tried = points.select("*", F.explode(F.expr(f"map({listed})")).alias("run", "centres"))
+    distances = ", ".join(_squared_distance_sql(coordinates, str(cluster * dimensions)) for cluster in range(k))
+    measured = tried.withColumn("distances", F.expr(f"array({distances})"))
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
+    return measured.select(*points.columns, "run", nearest.alias("cluster"), F.array_min("distances").alias("squared"))
 
-    widths = [resolution * 2**doublings for doublings in range(_GRID_LEVELS)]
-    grids = points.withColumn("_width", F.explode(F.lit(widths))).groupBy("_width")
-    occupied = grids.agg(F.approx_count_distinct(cell(F.col("_width")))).collect()
-    finest = min((width for width, cells in occupied if cells <= max_cells), default=math.inf)
-    summary = points.groupBy(cell(finest).alias("_cell")).agg(*map(exact_mean, coordinates), F.count("*"))
-    return np.array(sorted(summary.drop("_cell").collect()), dtype=float).reshape(-1, len(coordinates) + 1)
 
+def _array_sql(centres: np.ndarray) -> str:
+    return f"array({', '.join(f'{value!r}D' for value in centres.ravel().tolist())})"
 
-def _best_start(cells: np.ndarray, k: int) -> np.ndarray:
-    """The centres of the best of several weighted k-means++ runs on the grid cells."""
-    means, sizes = cells[:, :-1], cells[:, -1]
-    if len(cells) <= k:
-        return means
-    random = np.random.default_rng(0)
 
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return sum((means[:, [axis]] - centres[:, axis]) ** 2 for axis in range(means.shape[1]))
+def _squared_distance_sql(coordinates: Sequence[str], start: str) -> str:
+    """From a point to the centre whose coordinates begin at `start` in the array `centres`."""
+    gaps = (f"({name} - centres[{start} + {axis}])" for axis, name in enumerate(coordinates))
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    def one_run() -> tuple[float, np.ndarray]:
-        centres, odds = means[:0], sizes
-        while len(centres) < k:
-            centres = np.vstack([centres, means[random.choice(len(means), p=odds / odds.sum())]])
-            odds = sizes * squared_distances(centres).min(axis=1)
-        last_cost = np.inf
-        while True:
-            distances = squared_distances(centres)
-            cost, nearest = sizes @ distances.min(axis=1), distances.argmin(axis=1)
-            if cost >= last_cost * (1 - _MIN_GAIN / 10):
-                return cost, centres
-            last_cost = cost
-            for cluster in np.unique(nearest):
-                centres[cluster] = np.average(means, axis=0, weights=sizes * (nearest == cluster))
 
-    _, centres = min((one_run() for _ in range(_RESTARTS)), key=lambda run: run[0])
-    return np.array(sorted(centres.tolist()))
+def _starts(points: DataFrame, coordinates: Sequence[str], k: int, restarts: int) -> dict[int, np.ndarray]:
+    """k-means++ for every run: each centre is a point drawn in proportion to its squared distance from the others.
 
+    A weighted draw is a race of exponential clocks, and so a minimum that Spark can take in one aggregate.
+    """
+    runs = {run: np.empty((0, len(coordinates))) for run in range(restarts)}
+    candidates = points.withColumns({"run": F.explode(F.lit(list(runs))), "squared": F.lit(1.0)})
+    for number in range(k):
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(number), "run", *coordinates), 11) + 1) / 2.0**53
+        winner = F.min(F.struct(-F.log(uniform) / F.col("squared"), *coordinates))
+        drawn = candidates.where(F.col("squared") > 0).groupBy("run").agg(winner).collect()
+        if not drawn:
+            break
+        runs = {run: np.vstack([runs[run], point]) for run, (_, *point) in sorted(drawn)}
+        candidates = _assign(points, coordinates, runs)
+    return {run: centres for run, centres in runs.items() if len(centres)}
 
-def _squared_distances(coordinates: Sequence[str], centres: np.ndarray) -> Column:
-    def to_centre(centre: list[float]) -> Column:
-        return sum((F.col(name) - value) * (F.col(name) - value) for name, value in zip(coordinates, centre))
 
-    return F.array(*map(to_centre, centres.tolist())).cast("array<double>")
+def _units(name: str) -> Column:
+    return F.rint(F.col(name) * _UNITS)
 
 
 def k_means(
-    points: DataFrame, coordinates: Sequence[str], k: int, resolution: float = 0.01, max_cells: int = MAX_GRID_CELLS
+    points: DataFrame, coordinates: Sequence[str], k: int, restarts: int = 30, max_passes: int = 100
 ) -> DataFrame:
     """Add each point's `cluster`, from 0, and its `distance` to the mean of that cluster.
 
-    The coordinates are non-null multiples of `resolution`, which is at least 0.001. `points` is read
-    several times and should be materialized. All `k` clusters are used if there are `k` different points.
+    The coordinates are non-null multiples of 0.001. `points` is read in every pass and should be materialized.
+    All `k` clusters are used if there are `k` different points. Runs that have not converged after `max_passes`
+    are reported in a warning.
     """
-    centres = _best_start(_grid_cells(points, coordinates, resolution, max_cells), k)
-    for passes in count(1):
-        distances = _squared_distances(coordinates, centres)
-        nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-        assigned = points.withColumns({"cluster": nearest, "distance": F.array_min(distances)})
-        summary = assigned.groupBy("cluster").agg(
-            F.count("*").alias("size"),
-            F.sum("distance").alias("cost"),
-            F.array(*map(exact_mean, coordinates)).alias("mean"),
-        )
-        clusters = sorted(summary.collect())
-        means = centres.copy()
-        for row in clusters:
-            means[row.cluster] = row.mean
-        cost = sum(row.cost for row in clusters)
-        gain = sum(row.size * np.sum((means - centres)[row.cluster] ** 2) for row in clusters)
-
-        if len(clusters) < k and cost > 0:
-            farthest = assigned.orderBy(F.desc("distance"), *coordinates).select(*coordinates).first()
-            centres = np.vstack([centres[[row.cluster for row in clusters]], farthest])
-        elif gain > _MIN_GAIN * cost and passes < _MAX_PASSES:
-            centres = means
-        else:
-            logger.info("k-means made %d passes over the points", passes)
-            return assigned.withColumn("distance", F.sqrt(F.get(_squared_distances(coordinates, means), "cluster")))
+    runs, outcomes = _starts(points, coordinates, k, restarts), {}
+    if not runs:
+        return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+    squares = F.sum(sum(_units(name) * _units(name) for name in coordinates))
+    totals = F.array(F.count("*"), squares, *(F.sum(_units(name)) for name in coordinates))
+
+    for _ in range(max_passes):
+        sums = {run: np.zeros((len(centres), 2 + len(coordinates))) for run, centres in runs.items()}
+        for run, cluster, values in _assign(points, coordinates, runs).groupBy("run", "cluster").agg(totals).collect():
+            sums[run][cluster] = values
+        for run, table in sums.items():
+            centres, sizes = runs.pop(run), table[:, 0]
+            # A run that loses a cluster ends with the outcome of its last pass.
+            if sizes.all():
+                means = table[:, 2:] / (sizes[:, None] * _UNITS)
+                cost = max(table[:, 1].sum() / _UNITS**2 - sizes @ (means**2).sum(axis=1), 0)
+                outcomes[run] = (cost, run, centres, means)
+                if sizes @ ((means - centres) ** 2).sum(axis=1) > _MIN_GAIN * cost:
+                    runs[run] = means
+        if not runs:
+            break
+    else:
+        logger.warning("%d of %d k-means runs have not converged in %d passes", len(runs), restarts, max_passes)
+
+    _, run, centres, means = min(outcomes.values())
+    assigned = _assign(points, coordinates, {run: centres}).withColumn("centres", F.expr(_array_sql(means)))
+    distance = F.sqrt(F.expr(_squared_distance_sql(coordinates, f"cluster * {len(coordinates)}")))
+    numbers = F.lit(np.argsort(np.lexsort(means.T[::-1])).tolist())
+    return assigned.select(*points.columns, numbers[F.col("cluster")].alias("cluster"), distance.alias("distance"))

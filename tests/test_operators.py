@@ -157,11 +157,14 @@ def test_k_means_finds_the_best_split(spark, seed):
     assert sum(row.distance**2 for row in clustered) == pytest.approx(least_squared_distances(points, 4))
 
 
-@pytest.mark.parametrize("max_cells", [3, 60])
-def test_k_means_from_a_coarse_grid_uses_all_clusters_and_measures_from_their_means(spark, max_cells):
-    points = np.random.default_rng(4).normal(size=(300, 2)).round(2)
+@pytest.mark.parametrize("max_passes", [1, 100])
+def test_k_means_measures_from_the_means_and_reports_an_early_stop(spark, caplog, max_passes):
+    points = np.random.default_rng(4).normal(size=(3000, 2)).round(2)
     rows = small_table(spark, points.tolist(), "x double, y double")
-    clustered = k_means(rows, ["x", "y"], 4, max_cells=max_cells).toPandas()
+    result = k_means(rows, ["x", "y"], 4, restarts=5, max_passes=max_passes)
+    assert rows_of(result) == rows_of(k_means(rows.coalesce(1), ["x", "y"], 4, restarts=5, max_passes=max_passes))
+    assert ("not converged" in caplog.text) == (max_passes == 1)
+    clustered = result.toPandas()
     offsets = clustered[["x", "y"]] - clustered.groupby("cluster")[["x", "y"]].transform("mean")
     assert set(clustered["cluster"]) == {0, 1, 2, 3}
     np.testing.assert_allclose(clustered["distance"], np.hypot(offsets["x"], offsets["y"]))
