@@ -3,6 +3,10 @@
 If another team listed in a lineup game played some club that day, the game is a vote that the unknown name
 means that club. Both feeds shrink to distinct teams per game or day first, and only games that list an
 unknown name are looked at.
+
+Two kinds of crowd would multiply the work, and both are counted once for all their members. Games that list the
+same known teams share a *panel*, so a club with many games and opponents on one day meets each opponent once. Names
+that are listed with the same crowded panels form a *cohort*, so many names never meet many candidates.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,16 +17,13 @@ from matchloom.models.teams import canonical_teams
 from matchloom.operators.joins import lookup_join
 from matchloom.operators.reshape import stack, union_all
 from matchloom.scope import SLICE, TEAM_SEASON
-from matchloom.session import materialize, small_table
+from matchloom.session import materialize
 
-# A real game lists two teams. One with more unknown names than this is a label that many games share.
-MAX_NAMES_PER_GAME = 20
-# The most crowded games to tally in bulk. Any beyond them are counted like ordinary games.
-_MAX_CROWDED_GAMES = 1000
+# A real game lists two teams, so a panel with more unknown names than this stands for many games.
+MAX_NAMES_PER_PANEL = 20
 
 _GAME = [*SLICE, "game"]
 _NAME = ["league", "unknown_name"]
-_COHORT = ["league", "crowded_games"]
 
 
 def _meetings(match_feed: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -43,51 +44,54 @@ def _winner() -> list[Column]:
     ]
 
 
-def _tally(ballots: DataFrame, voter: list[str]) -> DataFrame:
-    return ballots.groupBy(*voter, "candidate").agg(F.count("*").alias("votes"), F.lit(1).alias("candidates"))
+def _set_digest(*columns: str) -> Column:
+    """Aggregate: 128 bits that stand for a group's distinct rows, whatever their number and order."""
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), *columns)) for seed in range(2)))
 
 
-def _votes_with_crowded_games(unknown: DataFrame, support: DataFrame, crowded: DataFrame) -> DataFrame:
-    """The same winners and counts without pairing a crowded game's many names with its many candidates.
+def _tally(support: DataFrame, listings: DataFrame, voter: list[str]) -> DataFrame:
+    per_candidate = lookup_join(support, listings, ["panel"], "inner").groupBy(*voter, "candidate")
+    return per_candidate.agg(F.sum("games").alias("votes"), F.lit(1).alias("candidates"))
 
-    Names that are listed in the same crowded games form a cohort, whose votes are tallied once. A name's
-    winner is then either its cohort's winner or a candidate from one of its own ordinary games.
-    """
-    crowded = F.broadcast(crowded)
-    in_crowds = unknown.join(crowded, _GAME).groupBy(*_NAME)
-    cohorts = materialize(in_crowds.agg(F.sort_array(F.collect_list("game_no")).alias("crowded_games")))
-    cohort_games = cohorts.select(*_COHORT).distinct().withColumn("game_no", F.explode("crowded_games"))
-    cohort_ballots = lookup_join(support.join(crowded, _GAME), cohort_games, ["league", "game_no"], "inner")
-    cohort_votes = materialize(_tally(cohort_ballots, _COHORT))
-    cohort_winners = lookup_join(cohorts, cohort_votes.groupBy(*_COHORT).agg(*_winner()), _COHORT, "inner")
-
-    own_votes = _tally(lookup_join(support, unknown.join(crowded, _GAME, "left_anti"), _GAME, "inner"), _NAME)
-    shared = cohort_votes.select(*_COHORT, "candidate", F.col("votes").alias("shared"))
-    combined = lookup_join(lookup_join(own_votes, cohorts, _NAME), shared, [*_COHORT, "candidate"]).withColumns(
-        {"votes": F.col("votes") + F.zeroifnull("shared"), "candidates": F.isnull("shared").cast("int")}
-    )
-    return union_all([combined, cohort_winners])
+
+def _panels(listed: DataFrame, meetings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """In how many `games` each unknown name is listed with each `panel`, and each panel's candidates."""
+    unknown = listed.where(F.isnull("known")).select(*_GAME, F.col("team").alias("unknown_name"))
+    witnesses = lookup_join(listed.where("known"), unknown.select(*_GAME).distinct(), _GAME, "left_semi")
+    witnesses = materialize(witnesses.withColumn("match_day", lineup_day()))
+    games = witnesses.groupBy(*_GAME).agg(_set_digest(*TEAM_SEASON, "match_day").alias("panel"))
+
+    listings = lookup_join(unknown, games, _GAME, "inner").groupBy(*_NAME, "panel").agg(F.count("*").alias("games"))
+    members = lookup_join(witnesses, games, _GAME, "inner").select("panel", *TEAM_SEASON, "match_day").distinct()
+    opponents = lookup_join(meetings.dropna(), members, [*TEAM_SEASON, "match_day"], "inner")
+    return listings, opponents.select("panel", "candidate").distinct()
 
 
 def alias_suggestions(
-    match_feed: DataFrame, lineup_feed: DataFrame, aliases: DataFrame, max_names_per_game: int = MAX_NAMES_PER_GAME
+    match_feed: DataFrame, lineup_feed: DataFrame, aliases: DataFrame, max_names_per_panel: int = MAX_NAMES_PER_PANEL
 ) -> DataFrame:
-    """Per league and unknown name: the club with the most votes, its votes, and how many clubs got any."""
+    """Per league and unknown name: the club with the most votes, its votes, and how many clubs got any.
+
+    Panels with more than `max_names_per_panel` names count as crowded, which does not affect the result.
+    """
     meetings = materialize(_meetings(match_feed, aliases))
     listed = canonical_teams(lineup_feed.select(*_GAME, "team").dropna().distinct(), aliases, "team").distinct()
     known_teams = meetings.select(*TEAM_SEASON).distinct().withColumn("known", F.lit(True))
-    listed = materialize(lookup_join(listed, known_teams, TEAM_SEASON))
-
-    unknown = listed.where(F.isnull("known")).select(*_GAME, F.col("team").alias("unknown_name"))
-    names_per_game = unknown.groupBy(*_GAME).count()
-    witnesses = lookup_join(listed.where("known"), names_per_game, _GAME, "left_semi")
-    opponents = witnesses.withColumn("match_day", lineup_day()).join(meetings.dropna(), [*TEAM_SEASON, "match_day"])
-    support = opponents.select(*_GAME, "candidate").distinct()
-
-    crowded = names_per_game.where(F.col("count") > max_names_per_game).orderBy(F.desc("count"), *_GAME)
-    if games := [(*game, number) for number, game in enumerate(crowded.select(*_GAME).take(_MAX_CROWDED_GAMES))]:
-        numbered = small_table(listed.sparkSession, games, "league string, season string, game string, game_no int")
-        votes = _votes_with_crowded_games(unknown, materialize(support), numbered)
-    else:
-        votes = _tally(lookup_join(support, unknown, _GAME, "inner"), _NAME)
+    listings, support = _panels(materialize(lookup_join(listed, known_teams, TEAM_SEASON)), meetings)
+    crowding = listings.groupBy("panel").agg((F.count("*") > max_names_per_panel).alias("is_crowded"))
+    listings, support = materialize(lookup_join(listings, crowding, ["panel"])), materialize(support)
+
+    crowded = listings.where("is_crowded")
+    cohorts = crowded.groupBy(*_NAME).agg(_set_digest("panel", "games").alias("cohort"))
+    cohort_listings = lookup_join(crowded, cohorts, _NAME).select("cohort", "panel", "games").distinct()
+    cohort_votes = materialize(_tally(support, cohort_listings, ["cohort"]))
+    cohort_winners = lookup_join(cohorts, cohort_votes.groupBy("cohort").agg(*_winner()), ["cohort"], "inner")
+
+    # A name's winner is its cohort's, or else a candidate from one of its ordinary panels.
+    own_votes = lookup_join(_tally(support, listings.where(~F.col("is_crowded")), _NAME), cohorts, _NAME)
+    shared = cohort_votes.select("cohort", "candidate", F.col("votes").alias("shared"))
+    combined = lookup_join(own_votes, shared, ["cohort", "candidate"]).withColumns(
+        {"votes": F.col("votes") + F.zeroifnull("shared"), "candidates": F.isnull("shared").cast("int")}
+    )
+    votes = union_all([combined, cohort_winners])
     return votes.groupBy(*_NAME).agg(*_winner()).withColumnRenamed("candidate", "suggested_name")

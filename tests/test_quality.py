@@ -92,8 +92,8 @@ def test_an_unknown_name_is_matched_by_whom_it_played(spark, aliases):
     assert rows_of(alias_suggestions(*feeds, aliases)) == [("north", "cedrus", "cedar", 2, 2)]
 
 
-@pytest.mark.parametrize("max_names_per_game", [0, 3, 1000])
-def test_crowded_games_give_the_same_suggestions(spark, tmp_path, max_names_per_game):
+@pytest.mark.parametrize("max_names_per_panel", [0, 3, 1000])
+def test_crowded_games_give_the_same_suggestions(spark, tmp_path, max_names_per_panel):
     dice, days = random.Random(8), [f"2023-08-{day}" for day in range(10, 14)]
     clubs, strangers = [f"club {number}" for number in range(30)], [f"stranger {number}" for number in range(25)]
     matches = [match(dice.choice(days), *dice.choices([*clubs, None], k=2)) for _ in range(70)]
@@ -104,7 +104,19 @@ def test_crowded_games_give_the_same_suggestions(spark, tmp_path, max_names_per_
     ]
     landing = landing_with(spark, tmp_path, match_feed=matches, lineup_feed=lineups)
     feeds = map(landing.read, ("match_feed", "lineup_feed", "team_aliases"))
-    assert_matches_sql(alias_suggestions(*feeds, max_names_per_game), tmp_path, sql_spec("alias_suggestions"))
+    assert_matches_sql(alias_suggestions(*feeds, max_names_per_panel), tmp_path, sql_spec("alias_suggestions"))
+
+
+def test_thousands_of_crowded_games_and_a_club_with_thousands_of_opponents(spark, aliases):
+    crowds, opponents = range(1100), range(20_000)
+    matches = [match("2023-08-12", f"home {n}", f"away {n}") for n in crowds]
+    matches += [match("2023-08-19", "hot", f"opponent {n:05}") for n in opponents]
+    lineups = [(f"2023-08-12 {n}", team) for n in crowds for team in (f"home {n}", *(f"{n}-{m}" for m in range(21)))]
+    lineups += [(f"2023-08-19 {n}", team) for n in opponents for team in ("hot", f"stranger {n}")]
+    lineup_feed = table(spark, "lineup_feed", [{"game": game, "team": team} for game, team in lineups])
+    expected = [("north", f"{n}-{m}", f"away {n}", 1, 1) for n in crowds for m in range(21)]
+    expected += [("north", f"stranger {n}", "opponent 00000", 1, len(opponents)) for n in opponents]
+    assert rows_of(alias_suggestions(table(spark, "match_feed", matches), lineup_feed, aliases)) == sorted(expected)
 
 
 def test_distinct_player_estimates(spark):
