@@ -1,93 +1,57 @@
 """Elo ratings from replaying every result in date order, for clubs that the rating feed lacks.
 
 A day's ratings depend on the day before, so the parallelism has to come from the clubs: those that never
-meet, even through others, are replayed apart. Clubs of one division form such a circuit and fit in a task.
-A circuit too large for that is replayed by the whole cluster, one match day at a time.
+meet, even through others, form separate circuits and are replayed in parallel. Spark sorts a circuit's fixtures
+by day and streams them past its ratings, so a circuit of any size needs memory only for a number per club, and
+the number of jobs does not depend on the number of days.
 """
 
-from collections.abc import Mapping
-from typing import TypeVar
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.operators.components import MAX_TASK_LINKS, solve_by_component
-from matchloom.operators.joins import lookup_join
-from matchloom.operators.reshape import stack
-from matchloom.scope import partitions_in
-from matchloom.session import materialize, new_work_folder, small_table
-from matchloom.sources import filesystem
+from matchloom.operators.components import with_components
+from matchloom.session import materialize
 
 START_RATING = 1500.0
 # The most that one match can move a rating, and the rating gap at which the odds are ten to one.
 K_FACTOR = 20
 RATING_SCALE = 400
 
-# The day number under which ratings are filed after a club's last match.
-_NEVER = 2**31 - 1
 
-Numbers = TypeVar("Numbers", np.ndarray, Column)
-
-
-def _home_gain(home_rating: Numbers, away_rating: Numbers, games: Numbers, home_score: Numbers) -> Numbers:
-    expected = 1 / (1 + 10 ** ((away_rating - home_rating) / RATING_SCALE))
-    return K_FACTOR * (home_score - games * expected)
-
-
-def _replay_in_task(fixtures: Mapping[str, np.ndarray], clubs: int) -> dict[str, np.ndarray]:
-    rating = np.full(clubs, START_RATING)
-    in_order = np.argsort(fixtures["day"], kind="stable")
-    for today in np.split(in_order, np.flatnonzero(np.diff(fixtures["day"][in_order])) + 1):
-        home, away, games, home_score = (fixtures[name][today] for name in ("a", "b", "games", "home_score"))
-        with np.errstate(over="ignore"):
-            gain = _home_gain(rating[home], rating[away], games, home_score)
-        np.add.at(rating, home, gain)
-        np.subtract.at(rating, away, gain)
-    return {"rating": rating}
-
-
-def _with_next_days(fixtures: DataFrame) -> DataFrame:
-    """Add `a_due` and `b_due`: the day on which each club plays next."""
-    club_days = fixtures.select(F.explode(F.array("a", "b")).alias("node"), "day").distinct()
-    next_day = F.lead("day", default=_NEVER).over(Window.partitionBy("node").orderBy("day"))
-    next_days = materialize(club_days.withColumn("due", next_day))
-    for end in ("a", "b"):
-        fixtures = lookup_join(fixtures, next_days.toDF(end, "day", f"{end}_due"), [end, "day"])
-    return fixtures
-
-
-def _replay_day_by_day(fixtures: DataFrame) -> DataFrame:
-    """One Spark job per match day, which touches only the clubs that play on it.
-
-    A new rating is filed under the day on which its club plays next, so all days together read and write
-    each fixture and each rating once.
-    """
-    spark = fixtures.sparkSession
-    schedule, filed = new_work_folder(spark, "schedule"), new_work_folder(spark, "ratings")
-    planned = _with_next_days(fixtures)
-    planned.hint("rebalance", "day").write.parquet(schedule, partitionBy="day")
-
-    def ratings_due(day: int) -> DataFrame:
-        path, schema = f"{filed}/due={day}", "node string, rating double"
-        if not filesystem.exists(spark, path):
-            return small_table(spark, [], schema)
-        return spark.read.schema(schema).parquet(path)
-
-    gain = _home_gain(*map(F.col, ("a_rating", "b_rating", "games", "home_score")))
-    sides = {True: ["a", "a_due", "a_rating", gain], False: ["b", "b_due", "b_rating", -gain]}
-    changes = stack("is_home", ["node", "due", "rating", "change"], sides)
-    new_rating = (F.max("rating") + F.sum("change")).alias("rating")
-    for (day,) in sorted(partitions_in(fixtures, ["day"])):
-        today = spark.read.schema(planned.schema).parquet(f"{schedule}/day={day}")
-        ratings = ratings_due(day)
-        for end in ("a", "b"):
-            today = today.join(ratings.toDF(end, f"{end}_rating"), end, "left").fillna(START_RATING, f"{end}_rating")
-        today.select(changes).groupBy("node", "due").agg(new_rating).write.parquet(filed, "append", partitionBy="due")
-    return ratings_due(_NEVER)
-
-
-def rating_replay(matches: DataFrame, max_task_fixtures: int = MAX_TASK_LINKS) -> DataFrame:
+def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The final ratings from fixtures that arrive in order of their day. A day may span several batches."""
+    numbers: dict[str, int] = {}
+    # Per club: its rating at the dawn of the last day on which it played, that day, and what it gained on it.
+    clubs = np.zeros(0, [("rating", float), ("day", np.int64), ("gain", float)])
+
+    def numbered(names: pa.Array) -> np.ndarray:
+        encoded = names.dictionary_encode()
+        known = [numbers.setdefault(name, len(numbers)) for name in encoded.dictionary.to_pylist()]
+        return np.array(known)[encoded.indices.to_numpy()]
+
+    for batch in batches:
+        sides = np.stack([numbered(batch["a"]), numbered(batch["b"])])
+        if len(numbers) > len(clubs):
+            clubs = np.append(clubs, np.full(len(numbers), np.array((START_RATING, 0, 0), clubs.dtype)))
+        rating, last_day, gain = clubs["rating"], clubs["day"], clubs["gain"]
+        days, games, home_scores = (batch[name].to_numpy() for name in ("day", "games", "home_score"))
+        for today in np.split(np.arange(len(days)), np.flatnonzero(np.diff(days)) + 1):
+            home, away = playing = sides[:, today]
+            rested = playing[last_day[playing] != days[today[0]]]
+            rating[rested], last_day[rested], gain[rested] = rating[rested] + gain[rested], days[today[0]], 0
+            with np.errstate(over="ignore"):
+                expected = 1 / (1 + 10 ** ((rating[away] - rating[home]) / RATING_SCALE))
+            home_gain = K_FACTOR * (home_scores[today] - games[today] * expected)
+            np.add.at(gain, playing, [home_gain, -home_gain])
+    if numbers:
+        yield pa.record_batch({"node": list(numbers), "rating": (clubs["rating"] + clubs["gain"])[: len(numbers)]})
+
+
+def rating_replay(matches: DataFrame) -> DataFrame:
     """Each club's rating in each league after all its dated, finished matches against other clubs.
 
     All matches of a day use the ratings from the start of that day, so repeats of a fixture can be added
@@ -105,7 +69,8 @@ def rating_replay(matches: DataFrame, max_task_fixtures: int = MAX_TASK_LINKS) -
         "home_score",
     )
     fixtures = materialize(fixtures)
-    ratings = solve_by_component(fixtures, _replay_in_task, _replay_day_by_day, "rating double", max_task_fixtures)
+    circuits = with_components(fixtures).repartition("component").sortWithinPartitions("day", "a", "b")
+    ratings = circuits.mapInArrow(_replay, "node string, rating double")
 
     per_club = fixtures.withColumn("node", F.explode(F.array("a", "b"))).groupBy("node")
     records = per_club.agg(F.sum("games").alias("matches"), F.date_from_unix_date(F.max("day")).alias("last_match"))

@@ -14,7 +14,7 @@ a table of factors that is either arrays inside one task or a DataFrame across t
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -52,8 +52,8 @@ class _TaskFactors:
         """Set `faced` to the weighted sum of `values` at the opposite ends of each factor's links."""
         return self.assign(faced=np.bincount(self.own, self.weights * values[self.opposite], len(values)))
 
-    def total(self, values: np.ndarray) -> float:
-        return values.sum()
+    def totals(self, *values: np.ndarray) -> Sequence[float]:
+        return [each.sum() for each in values]
 
     def largest(self, name: str) -> float:
         return np.abs(self[name]).max()
@@ -79,8 +79,8 @@ class _ClusterFactors:
         faced = per_factor.agg(F.sum(F.col("weight") * F.col("value")).alias("faced"))
         return replace(self, rows=self.carry_over(self.rows.drop("faced").join(faced, ["node", "is_outgoing"])))
 
-    def total(self, values: Column) -> float:
-        return self.rows.agg(F.sum(values)).first()[0]
+    def totals(self, *values: Column) -> Sequence[float]:
+        return self.rows.agg(*map(F.sum, values)).first()
 
     def largest(self, name: str) -> float:
         return self.rows.agg(F.max(F.abs(name))).first()[0]
@@ -92,16 +92,20 @@ _Factors = _TaskFactors | _ClusterFactors
 def _with_newton_step(factors: _Factors) -> _Factors:
     """Set `step` to the change of the logarithms that removes `residual`, to first order."""
     factors = factors.assign(step=0 * factors["residual"], direction=factors["residual"] / factors["fitted"])
-    size = first_size = factors.total(factors["residual"] * factors["direction"])
+    size = first_size = factors.totals(factors["residual"] * factors["direction"])[0]
     for _ in range(_MAX_GRADIENT_STEPS):
         if size <= _STEP_ACCURACY * first_size:
             break
         factors = factors.facing(factors["factor"] * factors["direction"])
-        direction, fitted = factors["direction"], factors["fitted"]
+        direction, fitted, residual = factors["direction"], factors["fitted"], factors["residual"]
         response = fitted * direction + factors["factor"] * factors["faced"]
-        length = size / factors.total(direction * response)
-        residual = factors["residual"] - length * response
-        last_size, size = size, factors.total(residual * residual / fitted)
+        # The next residual's size is a quadratic in the step's length, so one aggregate gives both.
+        curvature, last_size, overlap, spread = factors.totals(
+            direction * response, residual**2 / fitted, residual * response / fitted, response**2 / fitted
+        )
+        length = last_size / curvature
+        size = max(last_size - 2 * length * overlap + length**2 * spread, 0.0)
+        residual = residual - length * response
         factors = factors.assign(
             step=factors["step"] + length * direction,
             residual=residual,

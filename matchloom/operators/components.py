@@ -73,6 +73,14 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
         links = carry_over(links)
 
 
+def with_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
+    """Add a `component` to the links between the ids `a` and `b`. Links with different ones share no node."""
+    # Should two ids share a hash, their components merely get the same number.
+    ends = links.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
+    components = connected_components(ends, max_task_links)
+    return lookup_join(links.withColumn("node", F.xxhash64("a")), components, ["node"]).drop("node")
+
+
 def solve_by_component(
     links: DataFrame,
     in_task: TaskSolver,
@@ -87,16 +95,12 @@ def solve_by_component(
     bundle with numpy. The links of larger components go, with a `component` column, to `across_tasks`,
     which must reach the same answer with Spark joins.
     """
-    # Should two ids share a hash, their components are merely solved together.
-    ends = links.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
-    components = connected_components(ends, max_task_links)
-    labelled = lookup_join(links.withColumn("node", F.xxhash64("a")), components, ["node"]).drop("node")
+    labelled = with_components(links, max_task_links)
     total_links = links.count()
     bundles = max(links.sparkSession.sparkContext.defaultParallelism, total_links // max_task_links)
 
     if total_links > max_task_links:
-        per_node = ends.groupBy(F.col("a").alias("node")).count().join(components, "node")
-        sizes = per_node.groupBy("component").agg(F.sum("count").alias("size"))
+        sizes = labelled.groupBy("component").agg(F.count("*").alias("size"))
         too_large = materialize(sizes.where(F.col("size") > max_task_links))
         if not too_large.isEmpty():
             small = lookup_join(labelled, too_large, ["component"], "left_anti")

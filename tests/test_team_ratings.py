@@ -4,7 +4,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -53,9 +53,35 @@ def replay_by_hand(matches) -> list[tuple]:
     return [(*club, counts[club], last_match[club], ratings[club]) for club in counts]
 
 
-@pytest.mark.parametrize("max_task_fixtures", [3, 1000])
-def test_rating_replay(odd_matches, max_task_fixtures):
-    assert_same_rows(elo.rating_replay(odd_matches, max_task_fixtures).collect(), replay_by_hand(odd_matches))
+def promoted_league(spark, days: int):
+    """Five divisions of four clubs, in which the clubs move up by one place every ten days."""
+    dice, rows = random.Random(days), []
+    for day, division in itertools.product(range(days), range(5)):
+        home, away = (f"club {(4 * division + place + day // 10) % 20}" for place in dice.sample(range(4), 2))
+        goals = {"home_score": dice.randrange(4), "away_score": dice.randrange(3)}
+        xg = {"home_xg": dice.uniform(0, 3), "away_xg": dice.uniform(0, 2)}
+        rows.append({"date": str(date(2020, 1, 1) + timedelta(day)), "home_team": home, "away_team": away} | goals | xg)
+    return stage_matches(table(spark, "matches", rows))
+
+
+@pytest.mark.parametrize("rows_per_batch", [2, 10_000])
+def test_rating_replay(odd_matches, configure, rows_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_per_batch)})
+    assert_same_rows(elo.rating_replay(odd_matches).collect(), replay_by_hand(odd_matches))
+
+
+def test_a_league_joined_by_promotion_takes_no_job_per_match_day(spark):
+    matches, context = promoted_league(spark, days=1000), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "replay")
+    ratings = elo.rating_replay(matches).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("replay")) < 40
+    assert_same_rows(ratings, replay_by_hand(matches))
+
+
+def test_strengths_across_tasks_in_a_league_joined_by_promotion(spark):
+    sides = team_matches(promoted_league(spark, days=40))
+    assert_same_rows(strength.opponent_adjusted_strength(sides, 60).collect(), strengths_by_hand(sides), tolerance=5e-4)
 
 
 def test_rating_replay_over_all_sample_seasons(spark, sample_feeds):
