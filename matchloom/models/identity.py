@@ -45,8 +45,8 @@ def _is_short_name() -> Column:
     return F.col("name").rlike(r"^\p{L}\. ")
 
 
-def _name_at(club: str) -> Column:
-    return F.md5(F.to_json(F.array("name", club)))
+def _name_at(*place: str) -> Column:
+    return F.md5(F.to_json(F.array("name", *place)))
 
 
 def _records(
@@ -162,7 +162,9 @@ def _moves(records: DataFrame) -> DataFrame:
 def _with_persons(records: DataFrame) -> DataFrame:
     """Add `person`, which is equal for all records of one player, and `node`, the name at its club."""
     moved = connected_components(materialize(_moves(records)))
-    records = lookup_join(records.withColumn("node", _name_at("club")), moved, ["node"])
+    # Without a club, nothing ties a name to its namesakes in other slices.
+    node = F.when(F.isnull("club"), _name_at(*SLICE)).otherwise(_name_at("club"))
+    records = lookup_join(records.withColumn("node", node), moved, ["node"])
     return records.withColumn("person", F.coalesce("component", "node"))
 
 

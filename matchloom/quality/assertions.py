@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Iterator, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +75,7 @@ def offending_rows(models: ModelSource) -> DataFrame:
     def offenders(model: str, rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
         verdicts = stack("check_name", ["offends"], {name: [offends] for name, offends in checks.items()})
         record = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
-        broken = rows.select("*", verdicts).where("offends")
+        broken = rows.where(reduce(or_, checks.values())).select("*", verdicts).where("offends")
         return broken.select(F.lit(model).alias("model"), "check_name", *SLICE, record.alias("record"))
 
     return union_all(offenders(*checked) for checked in _checks(models))
