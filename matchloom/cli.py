@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchloom.models.conform import RAW_TABLE_FEEDS
 from matchloom.plans import ingest, reports, warehouse
 from matchloom.quality import assertions, health
 from matchloom.quality.linkage import FeedLinks
@@ -26,6 +27,7 @@ logger = logging.getLogger(__name__)
 _STREAMS = {"fixtures": MatchUpsert, "standings": LiveStandings, "event-windows": EventWindows, "links": MatchLinks}
 _FOLDERS = {
     "feeds": "folder of landed feeds",
+    "fetches": "folder of fetched files",
     "lake": "root folder of the stored tables",
     "model": "folder of the saved forecast model",
     "out": "folder to write to",
@@ -45,6 +47,14 @@ def _ingest(spark: SparkSession, args: Namespace) -> bool:
     return run.succeeded
 
 
+def _ingest_fetches(spark: SparkSession, args: Namespace) -> bool:
+    """Load a folder of fetches that differ in format and columns into one raw table."""
+    aliases = Landing(spark, args.feeds).read("team_aliases")
+    files = ingest.ingest_fetches(Lake(spark, args.lake), args.fetches, args.table, aliases)
+    _show(files.drop("columns"), "file")
+    return files.dropna(subset="error").isEmpty()
+
+
 def _ingest_events(spark: SparkSession, args: Namespace) -> None:
     """Load the events of covered league seasons into bronze."""
     landing, lake = Landing(spark, args.feeds), Lake(spark, args.lake)
@@ -125,10 +135,11 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
 
 
 def _audit(spark: SparkSession, args: Namespace) -> bool:
-    """Publish the health of every source and how well the feeds join."""
+    """Publish the health of every source, the columns of every fetch and how well the feeds join."""
     landing = Landing(spark, args.feeds)
     links, passed = reports.link_audit(FeedLinks.from_landing(landing))
-    published = reports.publish({**links, "source_health": health.source_health(landing)}, args.out)
+    fetches = reports.fetch_audit(landing.read("match_lines")) if landing.has("match_lines") else {}
+    published = reports.publish({**links, **fetches, "source_health": health.source_health(landing)}, args.out)
     _show(published["source_health"], "league", "season")
     _show(published["headline"], "league", "season")
     return passed
@@ -164,6 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     seasons.add_argument("--seasons", nargs="+", help=f"default: {CURRENT_SEASON}")
     seasons.add_argument("--backfill", action="store_true", help="all complete seasons")
 
+    options = command("ingest-fetches", _ingest_fetches, "fetches", "feeds", "lake")
+    options.add_argument("table", choices=RAW_TABLE_FEEDS)
+
     command("ingest-events", _ingest_events, "feeds", "lake")
     options = command("inventory", _inventory, "lake")
     for column in ("league", "source", "season"):

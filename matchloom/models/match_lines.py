@@ -33,8 +33,8 @@ _ACCEPTED = {
 }
 
 
-def _with_known_values(lines: DataFrame) -> DataFrame:
-    """Add `known`, the value of each of `_KEY_TYPES`; null unless the body is exactly one JSON object.
+def with_json_object(lines: DataFrame) -> DataFrame:
+    """Add `object`, a map of variants, and its `keys` in lower case; null unless the body is exactly one JSON object.
 
     The parser stops after the first value. To notice anything behind it, the body is parsed inside an
     array that ends with the body's own hash, which no body can imitate.
@@ -42,18 +42,23 @@ def _with_known_values(lines: DataFrame) -> DataFrame:
     end_mark = F.xxhash64("body").cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), end_mark, F.lit("]")))
     is_one_value = (F.size("items") == 2) & (F.get("items", 1).cast("string") == end_mark)
-
-    def value_of(key: Column) -> Column:
-        return F.get(F.map_values("object"), F.array_position("keys", key).cast("int") - 1)
-
     return (
         lines.withColumn("items", wrapped.try_cast("array<variant>"))
         .withColumn("object", F.when(is_one_value, F.get("items", 0).try_cast("map<string,variant>")))
         .withColumn("keys", F.transform(F.map_keys("object"), lambda key: F.lower(key)))
-        .withColumn("known", F.when(F.isnotnull("keys"), F.transform(F.lit(list(_KEY_TYPES)), value_of)))
     )
 
 
+def _with_known_values(lines: DataFrame) -> DataFrame:
+    """Add `known`, the value of each of `_KEY_TYPES`; null unless the body is exactly one JSON object."""
+
+    def value_of(key: Column) -> Column:
+        return F.get(F.map_values("object"), F.array_position("keys", key).cast("int") - 1)
+
+    known = F.when(F.isnotnull("keys"), F.transform(F.lit(list(_KEY_TYPES)), value_of))
+    return with_json_object(lines).withColumn("known", known)
+
+
 def _known_value(key: str) -> Column:
     return F.get("known", list(_KEY_TYPES).index(key))
 

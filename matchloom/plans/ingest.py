@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.functions.id_sets import count_ids, id_block, id_mask
-from matchloom.models.conform import RAW_TABLE_FEEDS, conform_feed, latest_matches
+from matchloom.models.conform import CONFORMERS, RAW_TABLE_FEEDS, conform_feed, latest_matches
 from matchloom.operators.joins import slice_join
 from matchloom.operators.reshape import stack, union_all
 from matchloom.scope import (
@@ -28,6 +28,8 @@ from matchloom.scope import (
 )
 from matchloom.session import run_together, small_table
 from matchloom.sources.feeds import Landing
+from matchloom.sources.fetches import inspect_fetches, read_fetches
+from matchloom.sources.schemas import FEED_SCHEMAS
 from matchloom.storage.lake import Lake
 from matchloom.storage.loading import RawLoad, load_raw
 
@@ -104,7 +106,7 @@ def _load_table(lake: Lake, table: str, conformed: DataFrame | None, slices: set
     wanted = slices - lake.raw(table).partitions()
     not_in_bronze = wanted - bronze.partitions()
     if not_in_bronze and conformed is not None:
-        bronze.replace_partitions(conformed.where(in_partitions(not_in_bronze)))
+        bronze.replace_partitions(bronze.clustered(conformed.where(in_partitions(not_in_bronze))))
     available = wanted & bronze.partitions()
     if absent := wanted - available:
         logger.warning("There are no %s for %s", table, describe_slices(absent))
@@ -129,6 +131,24 @@ def ingest_report(lake: Lake, run: IngestRun) -> DataFrame:
     return slice_join(statuses, counts, SLICE).fillna(0)
 
 
+def ingest_fetches(lake: Lake, folder: str, table: str, aliases: DataFrame) -> DataFrame:
+    """Load a folder of fetches, in any mix of formats and columns, through bronze into one raw table.
+
+    Returns the report of `inspect_fetches`. A file that cannot be read has its reason there and is logged as an
+    error, while the others load. The folder's slices replace the stored ones, so a rerun changes nothing and
+    a repaired file is picked up.
+    """
+    feed, bronze = RAW_TABLE_FEEDS[table], lake.bronze(table)
+    files = inspect_fetches(lake.spark, folder, FEED_SCHEMAS[feed])
+    for file, error in files.select("file", "error").dropna().collect():
+        logger.error("%s was not loaded. %s", file, error)
+    conformed = CONFORMERS[feed](read_fetches(files, FEED_SCHEMAS[feed]), aliases)
+    if slices := partitions_in(conformed):
+        bronze.replace_partitions(bronze.clustered(conformed))
+        load_raw(lake, RawLoad(table, "replace_slices", slices=slices))
+    return files
+
+
 def ingest_events(landing: Landing, lake: Lake) -> set[Slice]:
     """Store the events of covered slices in bronze, unchanged. Returns the slices skipped as uncovered.
 

@@ -124,3 +124,9 @@ def team_style_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
 def team_style_centres(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each playing style's centre, size and mean win rate."""
     return styles.style_centres(styles.team_styles(live_model(spark, feed_dir, "team_comparison")))
+
+
+def fetch_schema_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each fetched match file's own columns and their gaps. A verdict per fetch is published beside them."""
+    audit = reports.fetch_audit(Landing(spark, feed_dir).read("match_lines"))
+    return reports.publish(audit, new_work_folder(spark, "fetch-audit"))["fetch_columns"]

@@ -11,6 +11,7 @@ from matchloom.analysis.forecast import OutcomeModel, match_features
 from matchloom.models.lineage import ModelSource
 from matchloom.operators.ranking import exact_median
 from matchloom.operators.reshape import union_all
+from matchloom.quality import drift
 from matchloom.quality.linkage import FeedLinks
 from matchloom.scope import LAST_COMPLETE_SEASON, Scope, describe_slices, label_scopes, league_names, partitions_in
 from matchloom.session import materialize, run_together
@@ -127,3 +128,12 @@ def forecast_outcomes(matches: DataFrame, model_path: str, first_season: str = L
     scorecard = materialize(model.scorecard(held_out))
     logger.info("On %s held-out matches the log loss is %s; the baseline's is %s", *scorecard.first())
     return {"forecasts": model.forecast(held_out), "scorecard": scorecard}
+
+
+def fetch_audit(match_lines: DataFrame) -> Report:
+    """The columns of every fetched match file, and a verdict on each file. Failed fetches are logged."""
+    columns = materialize(drift.fetch_schema_audit(match_lines))
+    verdicts = drift.fetch_verdicts(columns)
+    if failed := verdicts.where("NOT passed").count():
+        logger.warning("%d fetches lack a required column", failed)
+    return {"fetch_columns": columns, "fetch_verdicts": verdicts}

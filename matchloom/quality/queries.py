@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.models.lineage import LiveModels, live_model
-from matchloom.quality import agreement, assertions, catalogue, health, missing_aliases, profiling
+from matchloom.quality import agreement, assertions, catalogue, health, missing_aliases, profiling, reconciliation
 from matchloom.quality.linkage import FeedLinks
 from matchloom.sources.feeds import Landing, read_feeds
 
@@ -106,3 +106,14 @@ def alias_suggestions(spark: SparkSession, feed_dir: str) -> DataFrame:
     """New aliases for lineup team names that the match feed does not know."""
     feeds = read_feeds(spark, feed_dir, "match_feed", "lineup_feed", "team_aliases")
     return missing_aliases.alias_suggestions(*feeds)
+
+
+def match_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Whether the players' goals and xG add up to their team's, for every team and match day."""
+    players_and_aliases = read_feeds(spark, feed_dir, "player_feed", "team_aliases")
+    return reconciliation.match_reconciliation(live_model(spark, feed_dir, "team_matches"), *players_and_aliases)
+
+
+def refetch_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The fixtures that the refetch adds, revises or removes, and the league points that this moves."""
+    return reconciliation.refetch_changes(*read_feeds(spark, feed_dir, "match_feed", "match_refetch", "team_aliases"))

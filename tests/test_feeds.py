@@ -3,15 +3,22 @@
 import json
 import math
 from datetime import datetime
+from itertools import combinations_with_replacement
 
+import pyarrow as pa
+import pyarrow.csv as arrow_csv
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from matchloom.models.match_lines import parse_match_lines
 from matchloom.models.teams import canonical_teams
+from matchloom.plans.ingest import ingest_fetches
+from matchloom.quality.profiling import column_audit
 from matchloom.scope import SLICE
 from matchloom.session import small_table
 from matchloom.sources.feeds import Landing
+from matchloom.sources.formats import FILE_FORMATS
 from matchloom.sources.schemas import FEED_SCHEMAS, RAW_SCHEMAS
 from matchloom.storage.loading import load_match_lines
 from matchloom.streaming.matches import LiveStandings
@@ -68,6 +75,59 @@ def test_a_feed_may_land_in_a_folder_per_slice(spark, tmp_path, file_format):
     assert rows_of(standings, "team", *SLICE) == [("ash", "north", "2023"), ("birch", "north", "2023")]
 
 
+DRIFTING_FETCHES = [
+    {"player": "Al Oak", "team": "Ash", "league": "north", "season": "2022"},
+    {"SEASON": "2023", "League": "north", "Venue": "Park", "SAVES": "3", "TEAM": 'B, "c"', "Player": "Bo Elm"},
+]
+
+
+def write_fetch(path, row: dict) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    if path.suffix == ".json":
+        path.write_text(json.dumps(row))
+    else:
+        (pq.write_table if path.suffix == ".parquet" else arrow_csv.write_csv)(pa.Table.from_pylist([row]), path)
+
+
+@pytest.mark.parametrize("order", [1, -1])
+@pytest.mark.parametrize("file_formats", list(combinations_with_replacement(FILE_FORMATS, 2)), ids="+".join)
+def test_every_file_is_read_and_audited_whatever_its_columns(spark, tmp_path, file_formats, order):
+    for number, (file_format, row) in enumerate(zip(file_formats, DRIFTING_FETCHES[::order])):
+        write_fetch(tmp_path / f"lineup_feed.{file_format}" / f"fetch [{number}].{file_format}", row)
+    landing = Landing(spark, str(tmp_path))
+    expected = [("Al Oak", "Ash", None, "2022"), ("Bo Elm", 'B, "c"', "3", "2023")]
+    assert rows_of(landing.read("lineup_feed"), "player", "team", "saves", "season") == expected
+    landed = landing.read_as_landed("lineup_feed")
+    assert sorted(landed.columns) == ["league", "player", "saves", "season", "team", "venue"]
+    assert rows_of(column_audit(landed, ["saves", "offsides"]).drop("league")) == [
+        ("2022", "offsides", False, None),
+        ("2022", "saves", True, 100.0),
+        ("2023", "offsides", False, None),
+        ("2023", "saves", True, 0.0),
+    ]
+
+
+def test_a_folder_of_unknown_fetches_loads_and_reports_what_it_cannot_read(spark, lake, aliases, tmp_path, caplog):
+    folder = tmp_path / "fetches"
+    write_fetch(folder / "a.parquet", DRIFTING_FETCHES[0])
+    write_fetch(folder / "deeper" / "b.json", DRIFTING_FETCHES[1])
+    write_fetch(folder / "c.download", DRIFTING_FETCHES[1] | {"Player": " Cy\nFir "})
+    # Deliberately broken files, made up for the test.
+    broken = {"d.parquet": "PAR1 cut off", "e.json": '{"league": "no', "f.csv": "league,season\n1,2,3", "g.csv": "team"}
+    for name, content in broken.items():
+        (folder / name).write_text(content)
+
+    for _ in range(2):
+        files = ingest_fetches(lake, str(folder), "lineups", aliases)
+        stored = rows_of(lake.raw("lineups").read(), "player_name", "saves")
+        assert stored == [(" Cy\nFir ", 3), ("Al Oak", None), ("Bo Elm", 3)]
+    report = {row.file.rpartition("/")[2]: row for row in files.collect()}
+    assert {name for name, row in report.items() if row.error} == set(broken)
+    assert all(f"{name} was not loaded" in caplog.text for name in broken)
+    assert (report["c.download"].file_format, report["c.download"].unknown_columns) == ("csv", ["venue"])
+    assert "saves" in report["a.parquet"].absent_columns and "saves" not in report["b.json"].absent_columns
+
+
 def test_a_feed_that_has_not_landed_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="match_feed"):
         Landing(spark, str(tmp_path)).read("match_feed")
