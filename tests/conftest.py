@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.session import build_session
 from matchloom.storage.lake import Lake
-from tests.support import data_folder, table
+from tests.support import data_folder, landing_with, table
+
+ALIASES = [
+    {"alias_name": "ash united", "canonical_name": "ash"},
+    {"alias_name": "fc birch", "canonical_name": "birch"},
+    {"alias_name": "old ash", "canonical_name": "ash united"},
+]
 
 
 @pytest.fixture(scope="session")
@@ -57,5 +63,10 @@ def lake(spark: SparkSession, tmp_path) -> Lake:
 
 @pytest.fixture(scope="session")
 def aliases(spark: SparkSession) -> DataFrame:
-    pairs = {"ash united": "ash", "fc birch": "birch", "old ash": "ash united"}
-    return table(spark, "team_aliases", [{"alias_name": name, "canonical_name": club} for name, club in pairs.items()])
+    return table(spark, "team_aliases", ALIASES)
+
+
+@pytest.fixture
+def feeds_with(spark: SparkSession, tmp_path) -> Callable[..., str]:
+    """Lands the given rows of some feeds, along with `ALIASES`, and returns the folder."""
+    return lambda **feeds: landing_with(spark, tmp_path / "feeds", team_aliases=ALIASES, **feeds).folder

@@ -27,6 +27,8 @@ DEFAULTS = {
 
 def data_folder(name: str) -> str:
     """One of the folders of sample tables under TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample folders sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
