@@ -36,18 +36,25 @@ def _win_rate() -> Column:
 
 
 @reusable
-def _standings_measures() -> Sequence[Column]:
-    goals_for, goals_against = F.sum("goals_scored"), F.sum("goals_conceded")
-    xg_for, xg_against = F.sum("xg_for"), F.sum("xg_against")
+def standings_counts() -> Sequence[Column]:
+    """Aggregates over sides: the whole numbers of a league table, all of which add up."""
     return [
         F.count("*").alias("matches_played"),
         _results("win").alias("wins"),
         _results("draw").alias("draws"),
         _results("loss").alias("losses"),
         F.sum("points").alias("points"),
-        goals_for.alias("goals_for"),
-        goals_against.alias("goals_against"),
-        (goals_for - goals_against).alias("goal_difference"),
+        F.sum("goals_scored").alias("goals_for"),
+        F.sum("goals_conceded").alias("goals_against"),
+    ]
+
+
+@reusable
+def _standings_measures() -> Sequence[Column]:
+    xg_for, xg_against = F.sum("xg_for"), F.sum("xg_against")
+    return [
+        *standings_counts(),
+        (F.sum("goals_scored") - F.sum("goals_conceded")).alias("goal_difference"),
         round_half_up(xg_for, 2).alias("total_xg_for"),
         round_half_up(xg_against, 2).alias("total_xg_against"),
         round_half_up(xg_for - xg_against, 2).alias("total_xg_difference"),
@@ -58,7 +65,7 @@ def _standings_measures() -> Sequence[Column]:
 
 
 def league_standings(sides: DataFrame) -> DataFrame:
-    """The points table of every slice, with goals, xG, pressing and win rate. Also works on a stream."""
+    """The points table of every slice, with goals, xG, pressing and win rate."""
     return sides.groupBy(*TEAM_SEASON).agg(*_standings_measures())
 
 

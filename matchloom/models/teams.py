@@ -19,18 +19,22 @@ TEAM_COLUMNS = {
 }
 
 
-def canonical_teams(rows: DataFrame, aliases: DataFrame, *columns: str) -> DataFrame:
+def canonical_teams(rows: DataFrame, aliases: DataFrame, *columns: str, salts: int = 1) -> DataFrame:
     """Replace the team names in `columns`: fold the spelling, then apply at most one alias.
 
     The alias table grows with the number of clubs, so it is not hinted: Spark broadcasts it while its
-    files are small and otherwise shuffles, splitting the partitions of hot clubs.
+    files are small and otherwise shuffles, splitting the partitions of hot clubs. Where Spark cannot split,
+    `salts` deals the distinct rows of each club over so many shuffled copies of the aliases.
     """
-    rows = rows.withColumns({column: fold_name(column) for column in columns})
+    rows, same_salt = rows.withColumns({column: fold_name(column) for column in columns}), []
+    if salts > 1:
+        aliases = aliases.withColumn("alias_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).hint("merge")
+        same_salt = [F.pmod(F.hash(*rows.columns), F.lit(salts)) == F.col("alias_salt")]
     for column in columns:
         rows = (
-            rows.join(aliases, F.col(column) == F.col("alias_name"), "left")
+            rows.join(aliases, [F.col(column) == F.col("alias_name"), *same_salt], "left")
             .withColumn(column, F.coalesce("canonical_name", column))
-            .drop("alias_name", "canonical_name")
+            .drop("alias_name", "canonical_name", "alias_salt")
         )
     return rows
 

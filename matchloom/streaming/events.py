@@ -17,9 +17,9 @@ WINDOW_MINUTES = 15
 
 _WINDOW = ("match_run", "match_id", "team", "match_period", "window_start")
 _COUNTS = ("event_count", *EVENT_KINDS)
-# Matches under way have neighbouring ids. Runs of ids share a partition, so a batch rewrites few of them.
-_MATCHES_PER_RUN = 1024
-_PARTITIONS = 256
+# Matches under way have neighbouring ids. Each run of ids has a partition of its own, so a batch rewrites
+# few partitions, and history adds partitions instead of making them larger.
+MATCHES_PER_RUN = 1024
 
 
 def _merge_masks(*tables: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ class EventWindows(StreamJob):
     def writer(self) -> DataStreamWriter:
         timed = self._arrivals("event_feed").dropna(subset=["team", "match_period", "match_minute"])
         derived = {
-            "match_run": F.pmod(F.floor(F.col("match_id") / _MATCHES_PER_RUN), F.lit(_PARTITIONS)).cast("string"),
+            "match_run": F.floor(F.col("match_id") / MATCHES_PER_RUN).cast("string"),
             "window_start": F.col("match_minute") - F.pmod("match_minute", F.lit(WINDOW_MINUTES)),
             **event_kinds(),
         }

@@ -9,10 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from matchloom.scope import partitions_in
 from matchloom.session import is_single_machine
 from matchloom.sources.feeds import Landing
-from matchloom.storage.tables import KeyedTable
 
 # Spark cannot split a hot key inside a stateful batch, so a backlog is worked off in bounded batches.
 FILES_PER_BATCH = 500
@@ -67,19 +65,6 @@ def thin_repeats(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct_per_batch, rows.schema)
 
 
-def upsert_changes(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """A sink that stores the rows of a streaming aggregate that each batch changes.
-
-    The rows are whole totals and not increments, so a batch that is replayed after a stop counts once.
-    """
-
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as changed:
-            table.upsert(changed, partitions_in(changed, table.partition_by))
-
-    return totals.writeStream.outputMode("update").foreachBatch(store)
-
-
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A stream from a landing folder into a table. Started again on the same `folder`, it resumes."""

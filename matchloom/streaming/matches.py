@@ -3,37 +3,43 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType
 
 from matchloom.functions.dates import lineup_day, real_date
+from matchloom.functions.numbers import round_half_up
 from matchloom.models.conform import conform_matches
 from matchloom.models.staging import stage_matches, team_matches
-from matchloom.models.team_marts import league_standings
+from matchloom.models.team_marts import standings_counts
 from matchloom.models.teams import canonical_teams
 from matchloom.operators.reshape import union_all
-from matchloom.scope import FIXTURE, SLICE, TEAM_SEASON, partitions_in
+from matchloom.scope import FIXTURE, SLICE, TEAM_SEASON, in_partitions, partitions_in
 from matchloom.sources.schemas import STREAM_SCHEMAS, nan_to_null
 from matchloom.storage.tables import KeyedTable, PartitionedTable
-from matchloom.streaming.job import StreamJob, cached, thin_repeats, upsert_changes
+from matchloom.streaming.changes import ChangeLog
+from matchloom.streaming.job import StreamJob, cached, thin_repeats
 
 # What decides between two versions of a fixture, in order. The greatest wins and null is lowest.
 _VERSION = ("fetched_at", "home_score", "away_score", "home_xg", "away_xg")
+# Spark does not split hot keys in a stateful stream, so a club's rows are dealt over this many tasks.
+_SALTS = 32
 
 
 def _latest_versions(*tables: DataFrame) -> DataFrame:
-    fixtures = union_all(tables).groupBy(*FIXTURE)
-    return fixtures.agg(F.max(F.struct(*_VERSION)).alias("latest")).select(*FIXTURE, "latest.*")
+    fixtures = union_all(tables).groupBy(*FIXTURE).agg(F.max(F.struct(*_VERSION)).alias("latest"))
+    return fixtures.select(*FIXTURE, "latest.*", F.date_format("match_date", "yyyy-MM").alias("match_month"))
 
 
 class MatchUpsert(StreamJob):
     """Keeps each fixture at its most recently fetched version, so corrections need no season reload.
 
     A batch is merged by keeping the greater version, which gives the same table in any order and any
-    number of times. Rows without a full fixture key go to a quarantine.
+    number of times. Only the months in which a version wins are rewritten, so repeats and outdated rows cost
+    no write. Rows without a full fixture key go to a quarantine.
     """
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.landing.spark, self._table_path, STREAM_SCHEMAS["fixtures"], SLICE, FIXTURE)
+        return KeyedTable(self.landing.spark, self._table_path, STREAM_SCHEMAS["fixtures"], ["match_month"], FIXTURE)
 
     def writer(self) -> DataStreamWriter:
         fetched = nan_to_null(self._arrivals("match_feed", "match_refetch"))
@@ -45,11 +51,19 @@ class MatchUpsert(StreamJob):
         with cached(batch) as versions:
             keyless = versions.where(F.isnull("match_date") | F.isnull("home_team") | F.isnull("away_team"))
             keyless.write.parquet(f"{self.folder}/quarantine/batch_id={batch_id}", mode="overwrite")
-            keyed = versions.dropna(subset=FIXTURE)
-            self._table.merge(keyed, partitions_in(keyed), _latest_versions)
+            with cached(self._news(_latest_versions(versions.dropna(subset=FIXTURE)))) as news:
+                self._table.upsert(news, partitions_in(news, ["match_month"]))
+
+    def _news(self, arrived: DataFrame) -> DataFrame:
+        """The versions that are greater than the stored ones."""
+        self._table.recover()
+        in_months = in_partitions(partitions_in(arrived, ["match_month"]), ["match_month"])
+        stored = self._table.read_or_empty().where(in_months).select(*FIXTURE, F.struct(*_VERSION).alias("stored"))
+        is_greater = F.isnull("stored") | (F.struct(*_VERSION) > F.col("stored"))
+        return arrived.join(stored, list(FIXTURE), "left").where(is_greater).drop("stored")
 
     def read(self) -> DataFrame:
-        return self._table.read_or_empty()
+        return self._table.read_or_empty().drop("match_month")
 
     def quarantined(self) -> DataFrame:
         """The rows that were set aside, with the batch that brought them."""
@@ -57,19 +71,35 @@ class MatchUpsert(StreamJob):
 
 
 class LiveStandings(StreamJob):
-    """Keeps league tables current, with the same aggregate that builds the `league_standings` mart."""
+    """Keeps league tables current.
+
+    The stream totals each spelling of a team, so a hot club shrinks to one row per task before anything is
+    shuffled or joined. A batch stores only the totals that it changed, each under its canonical team. They are
+    whole totals and not increments, so a batch that is replayed after a stop counts once.
+    """
 
     @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.landing.spark, self._table_path, STREAM_SCHEMAS["standings"], ["season"], TEAM_SEASON)
+    def _table(self) -> ChangeLog:
+        return ChangeLog(self.landing.spark, self._table_path, STREAM_SCHEMAS["standings"], ["spelling", *SLICE])
 
     def writer(self) -> DataStreamWriter:
-        sides = team_matches(stage_matches(conform_matches(self._arrivals("match_feed"), self._aliases)))
-        standings = league_standings(sides.dropna(subset="team"))
-        return upsert_changes(standings.select(*self._table.schema.names), self._table)
+        sides = team_matches(stage_matches(conform_matches(self._arrivals("match_feed"), aliases=None)))
+        per_spelling = sides.dropna(subset="team").groupBy(*TEAM_SEASON)
+        totals = per_spelling.agg(*standings_counts(), F.sum("xg_for").alias("total_xg_for"))
+        return totals.writeStream.outputMode("update").foreachBatch(self._store)
+
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        named = canonical_teams(changed.withColumn("spelling", F.col("team")), self._aliases, "team")
+        self._table.append(named, batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read_or_empty()
+        counts = (F.sum(field.name).alias(field.name) for field in self._table.schema if field.dataType == LongType())
+        per_team = self._table.read().groupBy(*TEAM_SEASON)
+        return per_team.agg(
+            *counts,
+            round_half_up(F.sum("total_xg_for"), 2).alias("total_xg_for"),
+            round_half_up(F.sum("wins") / F.sum("matches_played"), 3).alias("win_rate"),
+        )
 
 
 class MatchLinks(StreamJob):
@@ -89,7 +119,7 @@ class MatchLinks(StreamJob):
     def _first_sightings(self, feed: str, day: Column, *teams: str) -> DataFrame:
         """Each complete slice, day and set of canonical `teams` of a feed once, when it first arrives."""
         spelled = self._arrivals(feed).select(*SLICE, day.alias("match_date"), *teams)
-        return canonical_teams(thin_repeats(spelled).dropna(), self._aliases, *teams).distinct()
+        return canonical_teams(thin_repeats(spelled).dropna(), self._aliases, *teams, salts=_SALTS).distinct()
 
     def read(self) -> DataFrame:
         return PartitionedTable(self.landing.spark, self._table_path, STREAM_SCHEMAS["links"], ()).read_or_empty()

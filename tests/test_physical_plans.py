@@ -84,6 +84,31 @@ def test_queries_scan_once_and_stay_in_compiled_code(spark, tiny_feeds, configur
     assert longest_method(executed_plan(result, "codegen")) < MAX_COMPILED_METHOD_BYTES
 
 
+def test_salting_splits_a_hot_club_without_adaptive_execution(configure, hot_rows, aliases):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"})
+    tasks = canonical_teams(hot_rows, aliases, "team", salts=32).select("team", F.spark_partition_id().alias("task"))
+    assert tasks.groupBy("task").count().agg(F.max("count")).first()[0] < hot_rows.count() / 10
+
+
+def test_profiles_need_no_aliases(spark, tiny_feeds, executed_plan):
+    assert "Join" not in executed_plan(all_queries()["winning_profiles"](spark, tiny_feeds))
+
+
+@pytest.mark.parametrize(
+    "name", ["player_performance", "primary_positions", "length_quantiles", "expected_points_table"]
+)
+def test_facts_are_reduced_before_they_meet_the_aliases(spark, tiny_feeds, configure, executed_plan, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = executed_plan(all_queries()[name](spark, tiny_feeds))
+    down_to_the_feed = plan.partition("SortMergeJoin")[2].partition("FileScan")[0]
+    assert "functions=[partial_" in down_to_the_feed.rpartition("Exchange")[2]
+
+
+def test_offenders_are_filtered_before_they_are_multiplied(spark, tiny_feeds, executed_plan):
+    below_generators = executed_plan(all_queries()["offending_rows"](spark, tiny_feeds)).split("Generate stack")[1:]
+    assert len(below_generators) == 4 and all("Filter" in part.partition("FileScan")[0] for part in below_generators)
+
+
 def test_match_lines_are_parsed_once_in_compiled_code(spark, tiny_feeds, configure, executed_plan):
     configure({"spark.sql.debug.maxToStringFields": "1000"})
     parsed = parse_match_lines(*read_feeds(spark, tiny_feeds, "match_lines", "team_aliases"))

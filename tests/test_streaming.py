@@ -7,13 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from matchloom.session import small_table
 from matchloom.sources.feeds import Landing
 from matchloom.sql_specs import sql_spec
-from matchloom.storage.tables import KeyedTable
-from matchloom.streaming.events import EventWindows
+from matchloom.storage.tables import PartitionedTable
+from matchloom.streaming.changes import ChangeLog
+from matchloom.streaming.events import MATCHES_PER_RUN, EventWindows
 from matchloom.streaming.job import STATE_DEFAULTS
 from matchloom.streaming.matches import LiveStandings, MatchLinks, MatchUpsert
-from tests.support import assert_matches_sql, land, landing_with, match, rows_of
+from tests.support import assert_matches_sql, land, landing_with, match, rows_of, stored_files
 
 STREAMED_FEEDS = ("match_feed", "match_refetch", "lineup_feed", "event_feed")
 JOBS = {
@@ -43,14 +45,14 @@ def test_a_stream_that_stops_and_resumes_gives_the_batch_answer(spark, tiny_feed
 
     deliver(tiny_feeds, feeds, 2)
     if name != "linked_fixtures":
-        merge = KeyedTable.merge
+        store = PartitionedTable.replace_partitions
 
-        def merge_and_die(*arguments):
-            merge(*arguments)
+        def store_and_die(*arguments):
+            store(*arguments)
             raise RuntimeError("stopped before the batch was committed")
 
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped before"):
-            patched.setattr(KeyedTable, "merge", merge_and_die)
+            patched.setattr(PartitionedTable, "replace_partitions", store_and_die)
             job.catch_up()
     deliver(tiny_feeds, feeds, 3)
     assert_matches_sql(job.catch_up(), feeds, sql_spec(name))
@@ -90,3 +92,65 @@ def test_a_fixture_is_announced_once_when_its_last_part_arrives(spark, tmp_path)
         land(feeds, "lineup_feed", [lineup("Birch"), lineup("Ash")])
         land(feeds, "match_feed", [result])
         assert rows_of(job.catch_up()) == [("north", "2023", date(2023, 8, 12), "ash", "birch")]
+
+
+def test_a_refetch_in_another_format_arrives_too(spark, tmp_path):
+    feeds = tmp_path / "feeds"
+    land(feeds, "team_aliases", [])
+    land(feeds, "match_feed", [match("2023-08-12", "Ash", "Birch", (1, 0))])
+    (feeds / "match_feed.csv").write_text("SEASON,league,away_team,home_team,kickoff\n2023,north,Elm,Fir,2023-08-13\n")
+    job = MatchUpsert(Landing(spark, str(feeds)), str(tmp_path / "job"))
+    assert rows_of(job.catch_up(), "home_team", "home_score") == [("ash", 1), ("fir", None)]
+    (feeds / "match_refetch.json").write_text(
+        '{"kickoff": "2023-08-12T18:00:00", "home_team": "Ash", "away_team": "Birch", "home_goals": 4, '
+        '"league": "north", "season": "2023", "fetched_at": "2025-01-01T00:00:00"}'
+    )
+    assert rows_of(job.catch_up(), "home_team", "home_score") == [("ash", 4), ("fir", None)]
+
+
+def result_of(era: int, number: int) -> dict:
+    return match(f"2023-{era + 1:02}-12", f"home {era} {number}", f"away {era} {number}", (1, 0))
+
+
+def event_of(era: int, number: int) -> dict:
+    match_id = era * MATCHES_PER_RUN + number
+    return {"event_id": match_id, "match_id": match_id, "team": "Ash", "match_period": 1, "match_minute": 3}
+
+
+@pytest.mark.parametrize(
+    ("name", "feed", "row_of"),
+    [
+        ("current_fixtures", "match_feed", result_of),
+        ("live_standings", "match_feed", result_of),
+        ("event_windows", "event_feed", event_of),
+    ],
+)
+def test_one_more_row_costs_the_same_after_ten_times_the_history(spark, tmp_path, name, feed, row_of):
+    feeds = tmp_path / "feeds"
+    job = JOBS[name](landing_with(spark, feeds), str(tmp_path / "job"))
+
+    def rows_written(rows: list[dict]) -> int:
+        land(feeds, feed, rows)
+        before = stored_files(job.folder)
+        job.catch_up()
+        return sum(pq.read_metadata(file).num_rows for file in stored_files(job.folder) - before)
+
+    rows_written([row_of(0, number) for number in range(20)])
+    early = rows_written([row_of(0, 20)])
+    rows_written([row_of(era, number) for era in range(1, 10) for number in range(20)])
+    assert 0 < rows_written([row_of(9, 20)]) == early
+    if name == "current_fixtures":
+        assert rows_written([row_of(9, 20)]) == 0
+
+
+def test_a_change_log_is_read_from_its_last_snapshot(spark, tmp_path):
+    batches = [[("a", 0), ("b", 0)], [("a", 1)], [], [("c", 3), ("a", None)], [("c", 4)]]
+    tables = [small_table(spark, rows, "team string, points bigint") for rows in batches]
+    log = ChangeLog(spark, str(tmp_path / "log"), tables[0].schema, ["team"], batches_per_snapshot=2)
+    assert log.read().isEmpty()
+    for batch_id in (0, 1, 1, 2, 3, 4, 4):
+        log.append(tables[batch_id], batch_id)
+    # Deliberately corrupted, to show that the changes before the snapshot are no longer read.
+    for file in (tmp_path / "log").glob("kind=changes/batch=[0-3]/*.parquet"):
+        file.write_text("expired")
+    assert rows_of(log.read()) == [("a", None), ("b", 0), ("c", 4)]
