@@ -8,6 +8,7 @@ Sources stay a table throughout and all running totals are range-partitioned, so
 sources, and one of them may hold most of the corpus.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -64,10 +65,10 @@ def fair_schedule(
     - `source_size` and `target`: the words that its source has and should give
     - `finish_time`, `position` (the words before it in the mix) and `selected`
 
-    Documents are taken whole, so a source falls short of its target by less than one document, and the others
-    share what it leaves. The same `seed` gives the same mix under any partitioning; ties go to the smaller id.
-    A null source is a source of its own. Repeated rows are documents of their own. Texts without words, and
-    sources without a positive weight, are never selected.
+    Documents are taken whole, however long, so each source misses its target by less than one of its documents.
+    The same `seed` gives the same mix under any partitioning; ties go to the smaller id. A null source is a source
+    of its own, and repeated rows are documents of their own. Texts without words, and sources without a positive
+    weight, are never selected. Other columns of `docs` are ignored, and an empty table gives no rows.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("The budget must not be negative, and there must be at least one epoch")
@@ -79,11 +80,13 @@ def fair_schedule(
     turns = lookup_join(sized, targets, ["queue"]).withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
     shuffled = turns.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", *KEY))
     queued = with_running_total(shuffled, "served", F.col("size"), ["epoch", "draw", *KEY, "row_id"], ["queue"])
-    finish_time = F.coalesce(F.try_divide("served", "target"), F.lit(float("inf")))
+    # A queue closes with the document that reaches its target, and those behind it never finish.
+    is_wanted = (F.col("size") > 0) & (F.col("served") - F.col("size") < F.col("target"))
+    finish_time = F.when(is_wanted, F.try_divide("served", "target")).otherwise(math.inf)
     timed = queued.withColumn("finish_time", finish_time).drop("queue", "draw", "served")
     mixed = with_running_total(timed, "end", F.col("size"), ["finish_time", *KEY, "epoch", "row_id"])
 
-    selected = (F.col("end") <= budget) & (F.col("size") > 0) & (F.col("target") > 0)
+    selected = (F.col("end") <= budget) & (F.col("finish_time") < math.inf)
     return mixed.withColumns({"position": F.col("end") - F.col("size"), "selected": selected}).drop("end")
 
 

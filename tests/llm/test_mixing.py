@@ -45,6 +45,12 @@ def test_excess_is_shared_again_until_no_target_is_too_high(spark):
     assert rows_of(taken) == [(10, 20.0, 20), (50, 100.0, 100), (200, 270.0, 270)]
 
 
+def test_a_very_long_document_does_not_push_other_sources_past_their_targets(spark):
+    rows = [(0, prose(1000, 0), "long"), *((n, "word", "short") for n in range(1, 1001))]
+    mixed = mix(documents(spark, rows, SCHEMA), weights(spark, {"long": 1, "short": 1}))
+    assert rows_of(mixed.groupBy("source").count()) == [("long", 1), ("short", 1500)]
+
+
 def test_every_prefix_of_the_mix_is_fair_under_any_partitioning(spark, configure):
     rows = [(n, prose(1 + n % 9, n), ("hot", "hot", "hot", "x", None)[n % 5]) for n in range(1500)]
     docs, shares = documents(spark, rows, SCHEMA), {"hot": 0.5, "x": 0.25, None: 0.25}
