@@ -27,6 +27,7 @@ from matchloom.llm.arrays import (
 )
 from matchloom.llm.documents import agreed_labels, whole_text
 from matchloom.llm.steps import bounded_sample, settle
+from matchloom.operators.joins import lookup_join
 
 _SLICE_BYTES = 1 << 20
 
@@ -171,7 +172,7 @@ def train(docs: DataFrame, labels: DataFrame, column: str, settings: Settings =
     of its texts. Without any example all classes stay equally likely.
     """
     usable = agreed_labels(labels, column).where(F.col("label").between(0, settings.classes - 1))
-    usable = settle(usable.join(docs.select("doc_id").distinct(), "doc_id"))
+    usable = settle(lookup_join(docs.select(F.col("doc_id").cast("long")), usable, ["doc_id"], "inner").distinct())
     sample = bounded_sample(usable, "doc_id", settings.max_examples, settings.seed)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
     examples = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
