@@ -5,6 +5,7 @@ A document is the mean of its rows, and a softmax layer turns that into class pr
 gradient descent in parallel shards whose parameters are averaged after each pass.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -41,7 +42,7 @@ class Settings:
     dimensions: int = 8
     character_ngrams: tuple[int, ...] = (3, 4)
     max_examples: int = 16_000
-    shards: int = 4
+    shard_examples: int = 4_000
     passes: int = 3
     steps_per_pass: int = 6_000
     learning_rate: float = 0.2
@@ -175,19 +176,21 @@ def train(docs: DataFrame, labels: DataFrame, column: str, settings: Settings =
     usable = settle(lookup_join(docs.select(F.col("doc_id").cast("long")), usable, ["doc_id"], "inner").distinct())
     sample = bounded_sample(usable, "doc_id", settings.max_examples, settings.seed)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
-    examples = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    examples = settle(examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(settings.shards))))
+    examples = settle(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
+    shards = max(math.ceil(examples.count() / settings.shard_examples), 1)
+    dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards))).repartitionById(shards, "shard")
 
     model = Model.untrained(settings)
     for number in range(settings.passes):
-        model = _train_pass(model, examples.repartitionById(settings.shards, "shard"), number)
+        model = _train_pass(model, dealt, number)
     return model
 
 
 def classify(docs: DataFrame, model: Model) -> DataFrame:
     """Add `probabilities`, one for each class, from each whole text and without a shuffle.
 
-    A text that is null or has no words gets the probabilities of the bias alone.
+    A text that is null or has no words gets the probabilities of the bias alone. Every row is scored on its own,
+    so repeated rows agree, other columns pass through and an empty table stays empty.
     """
     embeddings, output, bias = model.layers()
     settings, bias = model.settings, bias.astype(np.float64)

@@ -13,7 +13,7 @@ from matchloom.session import small_table
 from tests.llm.support import documents, odd_documents, prose, sample_rows, words
 from tests.support import rows_of
 
-SMALL = {"buckets": 1 << 14, "shards": 2, "passes": 2, "steps_per_pass": 600}
+SMALL = {"buckets": 1 << 14, "shard_examples": 50, "passes": 2, "steps_per_pass": 600}
 LABELS = "doc_id long, style int"
 
 
