@@ -149,7 +149,8 @@ def nearest_neighbours(
     Returns `query_id`, `rank` (from 1), `vec_id` and the exact `score`. Ties go to the smaller id, a query never
     finds its own id, and with fewer than `k` candidates all are returned. Enough lists are probed to hold the
     share `list_recall` of the true neighbours, and each test wrongly abandons one with a chance of at most
-    `significance`. With values of 1 and 0 the search is exact.
+    `significance`. With values of 1 and 0 the search is exact. Other columns are ignored, and without queries or
+    without candidates there are no rows.
     """
     order = [F.desc("score"), "vec_id"]
     routed = settle(_route(queries, index, k, list_recall))

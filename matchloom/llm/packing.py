@@ -24,7 +24,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = SHARD_PIEC
     lengths, and the shards are packed in parallel by `fewest_bins`. Sharding costs about one partly filled
     sequence per shard.
 
-    Repeated rows are pieces of their own. A length that is null or not from 1 to `capacity` is an error.
+    Repeated rows are pieces of their own, the added columns replace any of the same name, and an empty table stays
+    empty. A length that is null or not from 1 to `capacity`, which `token_pieces` never gives, is an error.
     """
     piece = F.struct("*").alias("piece")
     draw = F.xxhash64(F.monotonically_increasing_id()).alias("draw")

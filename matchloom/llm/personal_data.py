@@ -164,7 +164,8 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
     strict matches of a kind are leftmost and do not overlap, and one that fails its check is dropped whole;
     different kinds may overlap. A learned identifier is marked wherever it occurs outside strict matches.
 
-    Null and empty texts have no spans. Repeated rows get the same spans, and copies add no confidence.
+    Null and empty texts have no spans. Repeated rows get the same spans, and copies add no confidence. Texts of
+    any length are read whole, a column of the same name is replaced, and an empty table stays empty.
     """
     place = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     span = F.struct("kind", "start", "end", "learned", "confidence")

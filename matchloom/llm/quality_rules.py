@@ -167,7 +167,8 @@ def apply_rules(statistics: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     - `rejected_by`: the first fixed or learned rule that rejects it, in words, or null
     - `kept`: no rule rejects it
 
-    Null and empty texts fail for their length. Repeated rows get the same verdict.
+    Null and empty texts fail for their length. Repeated rows get the same verdict, the added columns replace any
+    of the same name, and an empty table stays empty.
     """
     too_short = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")

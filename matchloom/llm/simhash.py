@@ -149,7 +149,8 @@ def duplicate_groups(
 
     Each row of `docs` gives one row of `fingerprints`, with `component_id`, the smallest id of its group, and
     `is_first`, whether it has the group's smallest key. Texts without words form one group like any other.
-    Rows with a null id take part; `component_id` is null only if the whole group has no id.
+    Rows with a null id take part; `component_id` is null only if the whole group has no id. Repeated rows are all
+    returned, texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = settle(fingerprints(docs, shingle_words))
     distinct = settle(rows.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))

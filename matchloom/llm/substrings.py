@@ -49,7 +49,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, block_bytes: int
     does not grow with the corpus.
 
     A null text has no words, and a text shorter than the window loses none. Repeated rows are copies of each
-    other, and all of them are returned. Ids may be null or repeat.
+    other, and all of them are returned. Ids may be null or repeat. Texts of any length are read whole, the added
+    columns replace any of the same name, and an empty table stays empty.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")

@@ -133,7 +133,8 @@ def remove_repeated_bytes(
 
     A null text is empty. Null ids come last, and different texts under one id are ordered by their digests.
     Rows with the same id and text are one document, so each of them keeps what that document keeps.
-    `shard_bytes` and `block_bytes` size the units of work and do not affect the result.
+    Texts of any length are read whole, the added columns replace any of the same name, and an empty table stays
+    empty. `shard_bytes` and `block_bytes` size the units of work and do not affect the result.
     """
     if min_length < 1:
         raise ValueError("A repeated string needs at least one byte")

@@ -100,7 +100,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     Hosts match ignoring case, on whole labels, and paths on whole segments after percent-decoding and resolving
     dots. Scheme, user, port, query and fragment play no part. A capture without a host or a time matches nothing
-    and is not blocked. Every row is returned, repeated ones too.
+    and is not blocked. Every row is returned, repeated ones too, and the added columns replace any of the same
+    name. An empty list blocks nothing.
     """
     intervals = settle(validity_intervals(entries))
     labels, segments = (depth or 0 for depth in intervals.agg(F.max("labels"), F.max("segments")).first())
