@@ -5,13 +5,15 @@ the last return the `DOCUMENT_COLUMNS` and drop any others. Every stage accepts
 and an empty table; the operators' docstrings give the result for each case.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.llm import mixing, personal_data, quality_rules, simhash
 from matchloom.llm.queries import SOURCE_WEIGHTS, packing_plan, read_table
 from matchloom.llm.text_statistics import with_statistics
-from matchloom.session import new_work_folder
+from matchloom.session import build_session, new_work_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -58,11 +60,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the folder's documents. Each result is written to the shared folder and read back."""
-    docs, work_folder = read_table(spark, sf_dir, "documents"), new_work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the `STAGES` to the folder's documents and return the packing plan of the mixed ones.
+
+    Each stage's result is written to `<out>/<stage>` and read back. `out` must be new, and defaults to a place
+    in the cluster's shared folder.
+    """
+    docs, out = read_table(spark, sf_dir, "documents"), out or new_work_folder(spark, "corpus")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{work_folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{work_folder}/{name}")
+        result.write.parquet(f"{out}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{out}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact, mix and pack a corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.out)
