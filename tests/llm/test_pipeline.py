@@ -13,9 +13,8 @@ from tests.support import rows_of
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-def test_the_stages_hand_on_what_they_keep(spark, tiny_feeds, tmp_path, monkeypatch):
-    monkeypatch.setattr(corpus_pipeline, "new_work_folder", lambda *_: str(tmp_path))
-    packed = corpus_pipeline.run(spark, tiny_feeds)
+def test_the_stages_hand_on_what_they_keep(spark, tiny_feeds, tmp_path):
+    packed = corpus_pipeline.run(spark, tiny_feeds, str(tmp_path))
     good, distinct, redacted, mixed = (
         pq.read_table(tmp_path / name).sort_by("doc_id").to_pydict() for name, _ in corpus_pipeline.STAGES[:-1]
     )
