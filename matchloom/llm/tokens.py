@@ -1,12 +1,13 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,61 +19,78 @@ ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 256
 _ROWS_AT_ONCE = 128
-# A rare word that vocabularies hold as one token, put between words so that one call can encode many.
-_DIVIDER = "^"
-_PROBE = " It's  a\tprobe,\r\n\nof 1024\x0bnaïve\x0cwords. "
-
-
-def _load(definition: str) -> Tokenizer:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all `texts` in one array, and how many each has."""
-    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
-
-
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether the ids of a text are just the ids of its words, one word after the other."""
-    (whole, _), (by_word, _) = _encode_each(tokenizer, [_PROBE]), _encode_each(tokenizer, _PROBE.split())
-    return np.array_equal(whole, by_word) and len(_encode_each(tokenizer, [_DIVIDER])[0]) == 1
-
-
-def _encode_vocabulary(tokenizer: Tokenizer, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    divider = _encode_each(tokenizer, [_DIVIDER])[0]
-    parts = [_encode_each(tokenizer, [])]
-    for at in range(0, len(vocabulary), _WORDS_PER_CALL):
-        some_words = vocabulary[at : at + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        [encoding] = tokenizer.encode_batch_fast([f" {_DIVIDER} ".join([*some_words, ""])], add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE)
-        lengths = np.diff(np.flatnonzero(ids == divider), prepend=-1) - 1
-        is_clear = len(lengths) == len(some_words)
-        parts.append((ids[ids != divider], lengths) if is_clear else _encode_each(tokenizer, some_words))
+_PUNCTUATION = "!\"#$%&()*,.:;?]"
+_PROBE = " It's  a\tProbe,\r\n\nof 1024\x0bnaïve\x0cWORDS?! "
+
+# The ids of several texts in one array, and how many each text has.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+
+def _picked(encoded: Encoded, starts: np.ndarray, numbers: np.ndarray, offsets: np.ndarray) -> Encoded:
+    """Texts made of encoded parts: those with the `numbers` between two `offsets`, whose ids begin at `starts`."""
+    ids, lengths = encoded[0], encoded[1][numbers]
+    return ids[concatenated_ranges(starts[numbers], lengths)], np.diff(offsets_of(lengths)[offsets])
+
+
+def _joined(parts: Iterable[Encoded]) -> Encoded:
     ids, lengths = map(np.concatenate, zip(*parts))
     return ids, lengths
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Encode a few rows at a time. If the tokenizer allows it, each distinct word is encoded only once."""
-    groups = [slice(at, at + _ROWS_AT_ONCE) for at in range(0, len(texts), _ROWS_AT_ONCE)]
-    if not _ignores_white_space(tokenizer):
-        yield from ((rows, *_encode_each(tokenizer, texts[rows].to_pylist())) for rows in groups)
-        return
-    vocabulary, numbers, text_offsets = number_words(texts)
-    word_ids, word_lengths = _encode_vocabulary(tokenizer, vocabulary)
-    word_starts = offsets_of(word_lengths)
-    for rows in groups:
-        offsets = text_offsets[rows.start : rows.stop + 1]
-        used = numbers[offsets[0] : offsets[-1]]
-        lengths = word_lengths[used]
-        text_lengths = np.diff(offsets_of(lengths)[offsets - offsets[0]])
-        yield rows, word_ids[concatenated_ranges(word_starts[used], lengths)], text_lengths
+class _Encoder:
+    """A tokenizer that is asked about each distinct word only once, where that gives the same ids.
+
+    It does for vocabularies that mark word ends and ignore case and white space. Others see the whole texts.
+    """
+
+    def __init__(self, definition: str) -> None:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        [(by_word, _)] = self._by_word(pa.array([_PROBE]))
+        self._knows_words = bool(suffix) and np.array_equal(by_word, self._each([_PROBE])[0])
+
+    def encode(self, texts: pa.Array) -> Iterator[Encoded]:
+        """The ids of the texts, `_ROWS_AT_ONCE` at a time."""
+        if self._knows_words:
+            return self._by_word(texts)
+        return (self._each(texts[at : at + _ROWS_AT_ONCE].to_pylist()) for at in range(0, len(texts), _ROWS_AT_ONCE))
+
+    def _each(self, texts: list[str]) -> Encoded:
+        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
+
+    def _stems(self, stems: list[str]) -> Encoded:
+        """Runs of letters in a single call, told apart again by the marks on their last tokens."""
+        ids, _ = self._each([" ".join(stems)])
+        lengths = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+        return (ids, lengths) if len(lengths) == len(stems) and all(stems) else self._each(stems)
+
+    def _words(self, words: pa.Array) -> Encoded:
+        """Words by way of their stems, so that 'word', 'Word' and 'word,' share the work."""
+        trimmed = pc.ascii_rtrim(words, _PUNCTUATION)
+        is_plain = pc.utf8_is_alpha(trimmed)
+        stems = pc.if_else(is_plain, pc.ascii_lower(trimmed), "").dictionary_encode()
+        endings = pc.replace_substring_regex(words, "^[^[:punct:]]+", "")
+        rests = pc.if_else(is_plain, endings, words).dictionary_encode()
+        listed = stems.dictionary.to_numpy(zero_copy_only=False).tolist()
+        calls = (self._stems(listed[at : at + _WORDS_PER_CALL]) for at in range(0, len(listed), _WORDS_PER_CALL))
+        parts = _joined([*calls, self._each(rests.dictionary.to_pylist())])
+        numbers = np.column_stack([stems.indices.to_numpy(), rests.indices.to_numpy() + len(listed)]).ravel()
+        return _picked(parts, offsets_of(parts[1]), numbers, np.arange(0, len(numbers) + 1, 2))
+
+    def _by_word(self, texts: pa.Array) -> Iterator[Encoded]:
+        vocabulary, numbers, text_offsets = number_words(texts)
+        words = self._words(vocabulary)
+        starts = offsets_of(words[1])
+        for at in range(0, len(texts), _ROWS_AT_ONCE):
+            offsets = text_offsets[at : at + _ROWS_AT_ONCE + 1]
+            yield _picked(words, starts, numbers[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, max_length: int) -> pa.RecordBatch:
@@ -107,11 +125,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, e
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        encoder = None
         for batch in batches:
-            tokenizer = tokenizer or _load(definition.value)
-            for rows, ids, lengths in _encode(tokenizer, batch["text"]):
-                yield _cut(batch["doc_id"][rows], np.insert(ids, np.cumsum(lengths), end_id), lengths + 1, max_length)
+            encoder = encoder or _Encoder(definition.value)
+            for at, (ids, lengths) in zip(count(0, _ROWS_AT_ONCE), encoder.encode(batch["text"])):
+                yield _cut(batch["doc_id"][at:], np.insert(ids, np.cumsum(lengths), end_id), lengths + 1, max_length)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(encode, "doc_id long, piece int, start long, length long, token_ids binary")
