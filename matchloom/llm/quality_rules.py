@@ -2,15 +2,16 @@
 
 The list is learned by sequential covering, as in RIPPER (Cohen, 1995). A rule grows one threshold at a time by
 information gain on two thirds of the examples and is pruned back on the other third. The examples that it covers
-are then set aside, and the next rule is learned from the rest. Every step is one Spark aggregate over all
-examples, and the outcome is a single CASE expression that people can read and edit.
+are then set aside, and the next rule is learned from the rest; in the end redundant rules are dropped. Every step
+is one Spark aggregate over all examples, and the outcome is a single CASE expression that people can read and edit.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from bisect import bisect
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby, pairwise
+from itertools import accumulate, pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
@@ -24,13 +25,12 @@ from matchloom.operators.joins import lookup_join
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# What rules may test: one statistic per unit of another.
+# What rules may test: one statistic per unit of another, so that rules carry over to texts of any length.
 FEATURES = {
     "mean_word_length": ("word_chars", "n_words"),
     "symbols_per_word": ("n_symbols", "n_words"),
     "punctuation_per_word": ("n_punctuation", "n_words"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
     "repeated_line_share": ("n_dup_lines", "n_lines"),
     "words_per_line": ("n_words", "n_lines"),
     "capital_share": ("n_capitals", "word_chars"),
@@ -40,6 +40,8 @@ FEATURES = {
 # Thresholds are sought between bands about 2% wide, so a feature has some 1,500 bands at most.
 _BANDS_PER_LOG_UNIT = 48
 _SMALLEST_BAND = 1e-4
+_MARGIN_BANDS = 6
+_COST_OF_MISTAKES = 10
 _PRUNING_FOLDS = 3
 
 
@@ -47,7 +49,7 @@ def _feature(name: str) -> Column:
     return F.coalesce(F.try_divide(*FEATURES[name]), F.lit(0.0))
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Threshold:
     """A test of whether a feature is at least `value`, or below it."""
 
@@ -75,37 +77,53 @@ class Rule:
         """Whether the rule covers a row of statistics."""
         return reduce(and_, (threshold.condition for threshold in self.thresholds), F.lit(True))
 
+    def first(self, count: int) -> "Rule":
+        """The rule as it was after `count` thresholds, without those that a later one tightens."""
+        return Rule(tuple({(each.feature, each.at_least): each for each in self.thresholds[:count]}.values()))
+
     def __str__(self) -> str:
         return " and ".join(map(str, self.thresholds))
 
 
-def _scored_thresholds(feature: str, bands: list[Row]) -> Iterator[tuple[float, int, Threshold]]:
-    """Each threshold between two occupied bands, with its information gain and the width of the gap it lies in."""
-    bad, total = sum(band.bad for band in bands), sum(band.total for band in bands)
-    bad_below = total_below = 0
-    for lower, upper in pairwise(bands):
-        bad_below, total_below = bad_below + lower.bad, total_below + lower.total
-        gap = (math.exp(edge / _BANDS_PER_LOG_UNIT) - _SMALLEST_BAND for edge in (lower.band + 1, upper.band))
-        value = float(f"{sum(gap) / 2:.3g}")
-        sides = {False: (bad_below, total_below), True: (bad - bad_below, total - total_below)}
-        for at_least, (bad_covered, covered) in sides.items():
-            if bad_covered:
-                gain = bad_covered * math.log(bad_covered * total / (covered * bad))
-                yield gain, upper.band - lower.band, Threshold(feature, at_least, value)
+def _best_threshold(feature: str, histogram: list[Row], cautious: bool) -> tuple[float, Threshold | None]:
+    """The threshold with the highest information gain, in the middle of a gap between occupied bands.
+
+    If `cautious`, good examples weigh more, and those that it only just misses count against it as well.
+    """
+    margin, cost = (_MARGIN_BANDS, _COST_OF_MISTAKES) if cautious else (0, 1)
+    bands = [row.band for row in histogram]
+    bad_below, good_below = ([0, *accumulate(row[name] for row in histogram)] for name in ("bad", "good"))
+    bad, good, best = bad_below[-1], good_below[-1], (0.0, None)
+    for at, (lower, upper) in enumerate(pairwise(bands), start=1):
+        gap = (math.exp(edge / _BANDS_PER_LOG_UNIT) - _SMALLEST_BAND for edge in (lower + 1, upper))
+        value, middle = float(f"{sum(gap) / 2:.3g}"), (lower + upper) / 2
+        sides = {
+            False: (bad_below[at], good_below[bisect(bands, middle + margin)]),
+            True: (bad - bad_below[at], good - good_below[bisect(bands, middle - margin)]),
+        }
+        for at_least, (hits, mistakes) in sides.items():
+            gain = hits and hits * math.log(hits * (bad + good) / ((hits + cost * mistakes) * bad))
+            if gain > best[0]:
+                best = gain, Threshold(feature, at_least, value)
+    return best
 
 
 def _grow(examples: DataFrame, max_thresholds: int) -> Rule:
-    """Add the most informative threshold until the rule covers only bad examples or nothing helps."""
+    """Add the most informative threshold until the rule covers only bad examples or nothing helps.
+
+    Features compete cautiously: one that only just separates the examples would reject unseen good documents.
+    """
     names, rule = list(FEATURES), Rule(())
     bands = F.array(*(F.floor(F.log(_feature(name) + _SMALLEST_BAND) * _BANDS_PER_LOG_UNIT) for name in names))
-    counts = F.count_if("is_bad").alias("bad"), F.count("*").alias("total")
+    counts = F.count_if("is_bad").alias("bad"), F.count_if(~F.col("is_bad")).alias("good")
     while len(rule.thresholds) < max_thresholds:
         banded = examples.where(rule.condition).select("is_bad", F.posexplode(bands).alias("feature", "band"))
-        histogram = sorted(banded.groupBy("feature", "band").agg(*counts).collect())
-        by_feature = groupby(histogram, lambda band: names[band.feature])
-        choices = [choice for name, rows in by_feature for choice in _scored_thresholds(name, list(rows))]
-        gain, _, threshold = max(choices, default=(0, 0, None))
-        if gain <= 0:
+        counted = sorted(banded.groupBy("feature", "band").agg(*counts).collect())
+        histograms = {name: [row for row in counted if row.feature == number] for number, name in enumerate(names)}
+        best = {name: _best_threshold(name, histograms[name], cautious=False) for name in names}
+        safety = {name: _best_threshold(name, histograms[name], cautious=True)[0] for name in names}
+        _, threshold = best[max(names, key=lambda name: (safety[name], best[name][0]))]
+        if threshold is None:
             break
         rule = Rule((*rule.thresholds, threshold))
     return rule
@@ -113,7 +131,7 @@ def _grow(examples: DataFrame, max_thresholds: int) -> Rule:
 
 def _prune(grown: Rule, examples: DataFrame, min_precision: float, min_covered: float) -> Rule | None:
     """The beginning of a grown rule that does best on the pruning examples, among those worth keeping."""
-    rules = [Rule(grown.thresholds[:length]) for length in range(1, len(grown.thresholds) + 1)]
+    rules = [grown.first(count) for count in range(1, len(grown.thresholds) + 1)]
     if not rules:
         return None
     is_bad, is_pruning = F.col("is_bad"), F.col("is_pruning")
@@ -127,6 +145,16 @@ def _prune(grown: Rule, examples: DataFrame, min_precision: float, min_covered:
     return max(worth, key=worth.get, default=None)
 
 
+def _without_redundant(rules: list[Rule], examples: DataFrame, min_covered: float) -> list[Rule]:
+    """Drop, from the first on, each rule whose bad examples the fixed rules and the other learned ones reject too."""
+    needed = list(rules)
+    for rule in rules:
+        others = [other for other in needed if other != rule]
+        if apply_rules(examples, others).where(rule.condition).where("is_bad AND kept").count() < min_covered:
+            needed = others
+    return needed
+
+
 def learn_rules(
     statistics: DataFrame,
     labels: DataFrame,
@@ -149,15 +177,15 @@ def learn_rules(
     examples = settle(examples)
     min_covered = max(2, min_coverage * examples.count())
 
-    rules = []
+    rules, uncovered = [], examples
     while len(rules) < max_rules:
-        grown = _grow(examples.where(~F.col("is_pruning")), max_thresholds)
-        rule = _prune(grown, examples, min_precision, min_covered)
+        grown = _grow(uncovered.where(~F.col("is_pruning")), max_thresholds)
+        rule = _prune(grown, uncovered, min_precision, min_covered)
         if rule is None:
             break
         rules.append(rule)
-        examples = examples.where(~rule.condition)
-    return rules
+        uncovered = uncovered.where(~rule.condition)
+    return _without_redundant(rules, examples, min_covered)
 
 
 def apply_rules(statistics: DataFrame, rules: Sequence[Rule]) -> DataFrame:

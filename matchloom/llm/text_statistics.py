@@ -14,7 +14,6 @@ STATISTICS = (
     "n_dup_lines",
     "n_repeat_words",
     "n_lines",
-    "n_distinct_words",
     "n_capitals",
     "n_digits",
     "n_punctuation",
@@ -63,7 +62,7 @@ def _repeat_words(all_words: Column) -> Column:
 def with_statistics(docs: DataFrame) -> DataFrame:
     """Add the `STATISTICS` of each whole text, as longs. They are all 0 for a null or empty text.
 
-    - `n_words`, `n_distinct_words`, and `word_chars`, the code points in words
+    - `n_words`, and `word_chars`, the code points in words
     - `n_repeat_words`: words in windows of three that occur twice or more in the text, the first time included
     - `n_lines` that hold a word, and `n_dup_lines` of them that equal an earlier line
     - `n_symbols` (any of `#*$%&|<>`), `n_capitals` (A-Z), `n_digits` and `n_punctuation` (any of `.,;:!?`)
@@ -81,7 +80,6 @@ def with_statistics(docs: DataFrame) -> DataFrame:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(all_words),
             "n_lines": F.size(lines),
-            "n_distinct_words": F.size(F.array_distinct(all_words)),
             "n_capitals": characters("[A-Z]"),
             "n_digits": characters("[0-9]"),
             "n_punctuation": characters("[.,;:!?]"),

@@ -72,6 +72,8 @@ def test_a_planted_list_is_recovered_from_noisy_labels(spark):
     rules = learn_rules(statistics, small_table(spark, labels, LABELS))
     tested = [{threshold.feature for threshold in rule.thresholds} for rule in rules[:2]]
     assert any(features >= {"symbols_per_word", "digit_share"} for features in tested)
+    for rule in rules:
+        assert len({(each.feature, each.at_least) for each in rule.thresholds}) == len(rule.thresholds)
     kept = np.array([kept for _, kept in rows_of(apply_rules(statistics, rules), "doc_id", "kept")])
     assert np.mean(kept[4000:] != is_bad[4000:]) > 0.97
 
