@@ -23,11 +23,13 @@ from matchloom.llm.steps import settle
 from matchloom.operators.components import connected_components, lowest_reachable
 from matchloom.operators.joins import lookup_join
 
-CELL_SIZE = 256
+# From billions of documents on, every segment value is crowded. Larger cells then mean fewer pairs to shuffle.
+CELL_SIZE = 4096
 
 _BITS = 64
 _NO_WILDCARD = -1
 _SLICE_BYTES = 1 << 19
+_PAIRS_AT_ONCE = 1 << 16
 
 
 def _shingle_hashes(all_words: Column, shingle_words: int) -> Column:
@@ -118,19 +120,26 @@ def _spanning_forest(links: np.ndarray) -> np.ndarray:
     return np.stack([nodes, roots])[:, nodes != roots]
 
 
+def _links_between(left: np.ndarray, right: np.ndarray, max_distance: int) -> np.ndarray:
+    """A forest that spans the close pairs of two lists of fingerprints. Long lists are compared half by half."""
+    if len(left) * len(right) > _PAIRS_AT_ONCE:
+        shorter, longer = sorted((left, right), key=len)
+        links = np.hstack([_links_between(shorter, half, max_distance) for half in np.array_split(longer, 2)])
+    else:
+        a, b = np.nonzero(np.bitwise_count((left[:, None] ^ right).view(np.uint64)) <= max_distance)
+        links = np.stack([left[a], right[b]])
+    return links if links.shape[1] < len(left) + len(right) else _spanning_forest(links)
+
+
 def spanning_links(distinct: DataFrame, max_distance: int, cell_size: int = CELL_SIZE) -> DataFrame:
     """Links `a`, `b` with the same components as all pairs of `distinct` fingerprints within `max_distance` bits."""
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"The distance must be from 0 to {_BITS - 1} bits")
 
-    def links_between(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        a, b = np.nonzero(np.bitwise_count((left[:, None] ^ right).view(np.uint64)) <= max_distance)
-        links = np.stack([left[a], right[b]])
-        return links if len(a) < len(left) + len(right) else _spanning_forest(links)
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = [links_between(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(*batch.columns)]
+            pairs = ((a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(*batch.columns))
+            links = [_links_between(a, b, max_distance) for a, b in pairs]
             yield pa.record_batch(dict(zip("ab", _spanning_forest(np.hstack(links)))))
 
     segments = np.array_split(np.arange(_BITS), max_distance // 2 + 1)

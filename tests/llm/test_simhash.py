@@ -41,10 +41,10 @@ def brute_force(rows):
     return in_order((doc_id, f"{own:016x}", smallest[groups[own]]) for (doc_id, _), own in zip(rows, prints))
 
 
-@pytest.mark.parametrize("distance, cell_size", [(4, 256), (4, 3), (1, 256), (7, 5)])
+@pytest.mark.parametrize("distance, cell_size", [(4, 4096), (4, 20), (1, 4096), (7, 30)])
 def test_signatures_lose_no_link_and_invent_none(spark, distance, cell_size):
     dice, prints = random.Random(distance), set()
-    for crowd in [250, *[4] * 100]:
+    for crowd in [1500, *[4] * 100]:
         centre = dice.getrandbits(64)
         flips = (dice.sample(range(64), dice.randint(0, distance + 1)) for _ in range(crowd))
         prints |= {(centre ^ sum(1 << bit for bit in bits)) - 2**63 for bits in flips}
