@@ -5,6 +5,7 @@ place, so an interrupted write leaves nothing that looks like data. A whole tabl
 This needs storage with atomic folder renames, such as HDFS, and one writer per table.
 """
 
+import re
 import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,14 @@ from matchloom.sources import filesystem
 # Spark files empty text under this folder name and reads it back as null.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# The characters that Spark writes as %XX in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+
+def _folder_name(column: str, value: str) -> str:
+    escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value)
+    return f"{column}={escaped or _EMPTY_VALUE}"
+
 
 def _partition_value(folder_name: str) -> str:
     return unquote(folder_name.partition("=")[2].removeprefix(_EMPTY_VALUE))
@@ -44,8 +53,7 @@ class PartitionedTable:
         location = self._location()
         if not filesystem.exists(self.spark, location):
             raise FileNotFoundError(f"No table is stored at {self.path}")
-        columns = [f"ifnull({name}, '') AS {name}" if name in self.partition_by else name for name in self.schema.names]
-        return self.spark.read.schema(self.schema).parquet(location).selectExpr(*columns)
+        return self._scan(location, [location])
 
     def read_or_empty(self) -> DataFrame:
         """The whole table, or no rows if it was never written."""
@@ -59,6 +67,13 @@ class PartitionedTable:
             raise FileNotFoundError(f"{self.path} does not hold {describe_slices(missing)}")
         return self.read().where(in_partitions(partitions, self.partition_by))
 
+    def read_if_stored(self, partitions: Collection[tuple[str, ...]]) -> DataFrame | None:
+        """The rows of those `partitions` that are stored, if any is. No other partition is even listed."""
+        location = self._location()
+        folders = ["/".join([location, *map(_folder_name, self.partition_by, values)]) for values in sorted(partitions)]
+        stored = [folder for folder in folders if filesystem.has_data(self.spark, folder)]
+        return self._scan(location, stored) if stored else None
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather `rows` for writing: small partitions share a task and a large one is split over many.
 
@@ -96,6 +111,10 @@ class PartitionedTable:
         """Where the rows are. A complete new version counts even if the job stopped before swapping it in."""
         return self._next_version if filesystem.exists(self.spark, self._next_version) else self.path
 
+    def _scan(self, location: str, folders: Sequence[str]) -> DataFrame:
+        columns = [f"ifnull({name}, '') AS {name}" if name in self.partition_by else name for name in self.schema.names]
+        return self.spark.read.schema(self.schema).option("basePath", location).parquet(*folders).selectExpr(*columns)
+
     def _finish_swap(self) -> None:
         if filesystem.exists(self.spark, self._next_version):
             if filesystem.exists(self.spark, self.path):
@@ -129,16 +148,15 @@ class KeyedTable(PartitionedTable):
         partitions: Collection[tuple[str, ...]],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
-        """Replace `partitions`, where the updates lie, by `combine(their stored rows, updates)`."""
+        """Replace `partitions`, where the updates lie, by `combine(their stored rows, updates)`. Keys are distinct."""
         self.recover()
         if not partitions:
             return
-        stored = self.read_or_empty().where(in_partitions(partitions, self.partition_by))
-        merged = self.clustered(combine(stored, updates))
-        if self.partitions().isdisjoint(partitions):
-            self.replace_partitions(merged)
+        stored = self.read_if_stored(partitions)
+        if stored is None:
+            self.replace_partitions(self.clustered(updates))
         else:
-            merged.write.parquet(self._journal, mode="overwrite")
+            self.clustered(combine(stored, updates)).write.parquet(self._journal, mode="overwrite")
             filesystem.set_flag(self.spark, self._journal_pending, True)
             self.recover()
 

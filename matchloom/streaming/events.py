@@ -64,7 +64,7 @@ class EventWindows(StreamJob):
             runs = partitions_in(arrived, ["match_run"])
             self._ledger.merge(arrived, runs, _merge_masks)
         if runs:
-            windows = self._ledger.read_partitions(runs).groupBy(*_WINDOW)
+            windows = self._ledger.read_if_stored(runs).groupBy(*_WINDOW)
             counts = windows.agg(*(count_ids(column).alias(column) for column in _COUNTS))
             self._table.replace_partitions(self._table.clustered(counts))
 

@@ -12,7 +12,7 @@ from matchloom.models.staging import stage_matches, team_matches
 from matchloom.models.team_marts import standings_counts
 from matchloom.models.teams import canonical_teams
 from matchloom.operators.reshape import union_all
-from matchloom.scope import FIXTURE, SLICE, TEAM_SEASON, in_partitions, partitions_in
+from matchloom.scope import FIXTURE, SLICE, TEAM_SEASON, partitions_in
 from matchloom.sources.schemas import STREAM_SCHEMAS, nan_to_null
 from matchloom.storage.tables import KeyedTable, PartitionedTable
 from matchloom.streaming.changes import ChangeLog
@@ -57,8 +57,10 @@ class MatchUpsert(StreamJob):
     def _news(self, arrived: DataFrame) -> DataFrame:
         """The versions that are greater than the stored ones."""
         self._table.recover()
-        in_months = in_partitions(partitions_in(arrived, ["match_month"]), ["match_month"])
-        stored = self._table.read_or_empty().where(in_months).select(*FIXTURE, F.struct(*_VERSION).alias("stored"))
+        stored = self._table.read_if_stored(partitions_in(arrived, ["match_month"]))
+        if stored is None:
+            return arrived
+        stored = stored.select(*FIXTURE, F.struct(*_VERSION).alias("stored"))
         is_greater = F.isnull("stored") | (F.struct(*_VERSION) > F.col("stored"))
         return arrived.join(stored, list(FIXTURE), "left").where(is_greater).drop("stored")
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+import string
 from collections import Counter
 from pathlib import Path
 
@@ -29,7 +30,7 @@ def held(stored: PartitionedTable) -> list[tuple]:
     return rows_of(stored.read_or_empty(), "season", "home_team")
 
 
-@pytest.mark.parametrize("league", ["a/b=c 100%:é", ""])
+@pytest.mark.parametrize("league", ["a/b=c 100%:é", string.punctuation, ""])
 def test_a_round_trip_keeps_values_types_and_order(spark, lake, league):
     odd = table(spark, "matches", [{"league": league, "season": "007", "home_xg": 0.1}] * 2)
     bronze = lake.bronze("matches")
@@ -37,6 +38,7 @@ def test_a_round_trip_keeps_values_types_and_order(spark, lake, league):
     assert bronze.partitions() == {(league, "007")}
     read_back = bronze.read_partitions(bronze.partitions())
     assert (read_back.dtypes, read_back.collect()) == (odd.dtypes, odd.collect())
+    assert bronze.read_if_stored([(league, "007"), (league, "008")]).collect() == odd.collect()
 
 
 def test_a_missing_table_or_slice_is_an_error(spark, lake):
