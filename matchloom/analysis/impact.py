@@ -21,7 +21,7 @@ from matchloom.session import materialize
 
 logger = logging.getLogger(__name__)
 
-_SIDE = [*SLICE, "match_day", "team"]
+_LINEUP = [*SLICE, "match_day", "team"]
 
 
 @dataclass(frozen=True)
@@ -33,18 +33,16 @@ class StarterImpacts:
     converged: bool
 
 
-def _starts(matches: DataFrame, lineup_feed: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Each fixture's starters, with a `value` of 1 at home and -1 away. Repeats of a fixture add to its `weight`."""
+def _sides(matches: DataFrame, lineups: DataFrame) -> DataFrame:
+    """Both sides of each usable fixture, with a `value` of 1 at home and -1 away. Repeats add to its `weight`."""
     usable = is_plausible_xg("home_xg") & is_plausible_xg("away_xg") & (F.col("home_team") != F.col("away_team"))
-    per_fixture = matches.where(usable).groupBy(*FIXTURE)
+    per_fixture = matches.where(usable).groupBy(*FIXTURE, F.col("match_date").cast("string").alias("match_day"))
     fixtures = per_fixture.agg(F.count("*").alias("weight"), F.avg("xg_diff").alias("target"))
-    fixtures = materialize(fixtures.withColumn("row", F.monotonically_increasing_id()))
-    sides = fixtures.select("*", stack("value", ["team"], {1: ["home_team"], -1: ["away_team"]}))
-    sides = sides.withColumn("match_day", F.col("match_date").cast("string"))
-
-    listed = lineup_feed.where(~is_substitute()).select(*SLICE, lineup_day().alias("match_day"), "team", "player")
-    starters = canonical_teams(listed.dropna(), aliases, "team").distinct()
-    return lookup_join(starters, sides, _SIDE, "inner").select("row", "weight", "target", "value", "team", "player")
+    for side in ("home", "away"):
+        own = lineups.withColumnsRenamed({"team": f"{side}_team", "group": side})
+        fixtures = lookup_join(fixtures, own, [*SLICE, "match_day", f"{side}_team"], "inner")
+    both = stack("value", ["group"], {1: ["home"], -1: ["away"]})
+    return fixtures.select(F.struct("home", "away").alias("row"), "weight", "target", both)
 
 
 def starter_impacts(
@@ -59,15 +57,18 @@ def starter_impacts(
 
     The home advantage is logged, and so is a failure to come within `tolerance` of the optimum.
     """
-    starts = materialize(_starts(matches, lineup_feed, aliases))
-    per_match = starts.groupBy("row", "weight", "target").agg((F.min("value") < F.max("value")).alias("has_both"))
-    rows = per_match.where("has_both")
-    starts = lookup_join(starts, rows, ["row"], "left_semi")
-    players = starts.groupBy("team", "player").agg(F.sum("weight").alias("starts"))
+    listed = lineup_feed.where(~is_substitute()).select(*SLICE, lineup_day().alias("match_day"), "team", "player")
+    starters = materialize(canonical_teams(listed.dropna(), aliases, "team").distinct())
+    lineups = materialize(starters.select(*_LINEUP).distinct().withColumn("group", F.monotonically_increasing_id()))
+    sides = materialize(_sides(matches, lineups))
+
+    used = lineups.join(sides.groupBy("group").agg(F.sum("weight").alias("starts")), "group")
+    starters = lookup_join(starters, used, _LINEUP, "inner")
+    players = starters.groupBy("team", "player").agg(F.sum("starts").alias("starts"))
     players = materialize(players.withColumn("feature", F.monotonically_increasing_id()))
-    design = lookup_join(starts, players, ["team", "player"]).select("row", "feature", "value", "weight", "target")
+    members = materialize(lookup_join(starters, players, ["team", "player"]).select("group", "feature"))
 
-    fit = ridge(rows, materialize(design), penalty, tolerance, max_steps)
+    fit = ridge(sides, members, penalty, tolerance, max_steps)
     logger.info("Playing at home is worth %s xG", fit.intercept)
     converged = fit.error_bound <= tolerance
     if not converged:

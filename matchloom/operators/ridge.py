@@ -1,7 +1,8 @@
 """Ridge regression with any number of sparse features, by conjugate gradients over Spark joins.
 
-Neither the features nor their coefficients ever leave the cluster: a step multiplies by the design matrix and its
-transpose with one join each, and only a handful of sums is collected.
+Observations refer to *groups* of features, such as the players of a lineup. The two tables are never multiplied
+out, so a large group in many observations costs their sum and not their product. Neither the features nor their
+coefficients leave the cluster: a step takes three joins, and only a handful of sums is collected.
 """
 
 import math
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchloom.operators.joins import lookup_join
 from matchloom.operators.reshape import union_all
-from matchloom.session import relay
+from matchloom.session import materialize, relay
 
 _STATE = ("column_sum", "diagonal", "coefficient", "residual", "direction")
 
@@ -26,44 +27,52 @@ class RidgeFit:
     error_bound: float
 
 
-def _with_product(state: DataFrame, design: DataFrame) -> DataFrame:
-    """Add `product`: the weighted Gram matrix of the design times `direction`."""
-    terms = lookup_join(design, state.select("feature", "direction"), ["feature"], "inner")
-    per_row = terms.groupBy("row").agg(F.sum(F.col("weight") * F.col("value") * F.col("direction")).alias("fitted"))
-    shares = lookup_join(design, per_row, ["row"], "inner").selectExpr("feature", "value * fitted AS product")
-    per_feature = union_all([state, shares]).groupBy("feature")
+def _gram_matrix(design: DataFrame) -> DataFrame:
+    """The weighted sum of the products of values, as `entry`, for every `group` and `other` that share a row."""
+    others = design.selectExpr("row", "group AS other", "value AS other_value")
+    entry = F.sum(F.col("weight") * F.col("value") * F.col("other_value"))
+    return design.join(others, "row").groupBy("group", "other").agg(entry.alias("entry"))
+
+
+def _with_product(state: DataFrame, members: DataFrame, gram: DataFrame) -> DataFrame:
+    """Add `product`: the Gram matrix of the features times `direction`."""
+    per_group = lookup_join(members, state, ["feature"], "inner").groupBy(F.col("group").alias("other"))
+    faced = lookup_join(gram, per_group.agg(F.sum("direction").alias("direction")), ["other"], "inner")
+    products = faced.groupBy("group").agg(F.sum(F.col("entry") * F.col("direction")).alias("product"))
+    per_feature = union_all([state, lookup_join(members, products, ["group"], "inner")]).groupBy("feature")
     return per_feature.agg(*(F.sum(name).alias(name) for name in (*_STATE, "product")))
 
 
-def ridge(rows: DataFrame, design: DataFrame, penalty: float, tolerance: float, max_steps: int = 300) -> RidgeFit:
+def ridge(design: DataFrame, members: DataFrame, penalty: float, tolerance: float, max_steps: int = 300) -> RidgeFit:
     """Minimise the weighted squared residuals plus `penalty` times the squared coefficients, with a free intercept.
 
-    `rows` has each observation's `weight` and `target`. `design` repeats those for each non-zero `value`, beside
-    the observation's `row` and the `feature`; it is read in every step and should be materialized. The search
-    ends when every coefficient is certain to be within `tolerance` of its optimum, or after `max_steps`.
+    `design` gives an observation's `row`, `weight` and `target` once for each of its few groups, with the `value`
+    that all features of that `group` have in it. `members` lists each `feature` of each `group`. Both should be
+    materialized. The search ends when every coefficient is certain to be within `tolerance` of its optimum, or
+    after `max_steps`.
     """
     weight, value = F.col("weight"), F.col("value")
+    rows = design.select("row", "weight", "target").distinct()
     total, target_sum = rows.agg(F.sum(weight), F.sum(weight * F.col("target"))).first()
     mean_target = target_sum / total if total else 0.0
     column_sum, diagonal, coefficient, residual, direction = map(F.col, _STATE)
 
     # Centring the columns removes the intercept. It is done through `column_sum`, which keeps the design sparse.
-    start = design.groupBy("feature").agg(
-        F.sum(weight * value).cast("double").alias("column_sum"),
-        (F.sum(weight * value * value) + float(penalty)).alias("diagonal"),
-        F.lit(0.0).alias("coefficient"),
-        F.sum(weight * value * (F.col("target") - mean_target)).alias("residual"),
-    )
+    terms = {"column_sum": F.lit(1.0), "diagonal": value, "residual": F.col("target") - mean_target}
+    per_group = design.groupBy("group").agg(*(F.sum(weight * value * terms[name]).alias(name) for name in terms))
+    per_feature = lookup_join(members, per_group, ["group"], "inner").groupBy("feature")
+    start = per_feature.agg(*(F.sum(name).alias(name) for name in terms))
+    start = start.withColumns({"diagonal": diagonal + float(penalty), "coefficient": F.lit(0.0)})
     if not total:
         return RidgeFit(start.select("feature", "coefficient"), None, 0.0)
-    carry_over = relay(design.sparkSession)
+    gram, carry_over = materialize(_gram_matrix(design)), relay(design.sparkSession)
     state, mean_fitted = carry_over(start.withColumn("direction", residual / diagonal)), 0.0
     size, norm, shift = state.agg(*map(F.sum, (residual * direction, residual**2, column_sum * direction))).first()
 
     for _ in range(max_steps):
         if math.sqrt(norm) <= tolerance * penalty:
             break
-        state = carry_over(_with_product(state, design))
+        state = carry_over(_with_product(state, members, gram))
         response = F.col("product") - column_sum * (shift / total) + penalty * direction
         length = size / state.agg(F.sum(direction * response)).first()[0]
         remaining = residual - length * response
