@@ -1,11 +1,14 @@
 """Reconciling players with teams, refetches with first fetches, and fetches with the expected schema."""
 
+import json
+from collections import Counter, defaultdict
 from datetime import date, datetime
 
 from matchloom.models.conform import conform_matches
 from matchloom.models.staging import stage_matches, team_matches
 from matchloom.plans.reports import fetch_audit
 from matchloom.quality.reconciliation import match_reconciliation, refetch_changes
+from matchloom.sources.feeds import Landing
 from tests.support import match, rows_of, table
 
 
@@ -71,3 +74,23 @@ def test_each_fetch_is_audited_by_its_own_columns(spark):
         ("b", [], True),
         ("c", ["away_team", "home_team", "home_xg"], False),
     ]
+
+
+def test_the_sample_fetches_are_counted_as_a_strict_parser_counts_them(spark, sample_feeds):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    lines, counts = Landing(spark, sample_feeds).read("match_lines"), defaultdict(Counter)
+    for line in lines.collect():
+        counted = counts[line.league, line.season, line.file_name]
+        try:
+            record = json.loads(line.body, parse_constant=refuse).items()
+            counted.update(["records", *((key.lower(), value is not None) for key, value in record)])
+        except (ValueError, TypeError, AttributeError):
+            counted["bad"] += 1
+    audit = fetch_audit(lines)["fetch_columns"].collect()
+    assert {row[:3] for row in audit} == set(counts)
+    for row in audit:
+        counted = counts[row[:3]]
+        filled, null = counted[row.column_name, True], counted[row.column_name, False]
+        assert row[5:9] == (filled + null > 0, counted["records"], counted["bad"], counted["records"] - filled)
