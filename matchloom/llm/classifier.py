@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matchloom.llm.arrays import (
@@ -29,8 +29,12 @@ from matchloom.llm.arrays import (
 from matchloom.llm.documents import agreed_labels, whole_text
 from matchloom.llm.steps import bounded_sample, settle
 from matchloom.operators.joins import lookup_join
+from matchloom.session import small_table
 
 _SLICE_BYTES = 1 << 20
+# Between passes, the parameters are a table of so many rows.
+_CHUNKS = 64
+_PARAMETERS = "chunk long, values binary"
 
 
 @dataclass(frozen=True)
@@ -152,17 +156,32 @@ def _descend(model: Model, examples: pa.Table, number: int) -> np.ndarray:
     return trained.parameters
 
 
-def _train_pass(model: Model, examples: DataFrame, number: int) -> Model:
-    shared = examples.sparkSession.sparkContext.broadcast(model.parameters)
-    settings = model.settings
+def _assembled(chunks: pa.Table, settings: Settings) -> Model:
+    """The model whose parameters are in `chunks`; without any, the untrained one."""
+    if not len(chunks):
+        return Model.untrained(settings)
+    return Model(settings, np.frombuffer(b"".join(chunks.sort_by("chunk")["values"].to_pylist()), np.float32))
+
+
+def _train_pass(chunks: DataFrame, examples: DataFrame, shards: int, settings: Settings, number: int) -> DataFrame:
+    """Hand the parameters to every shard and average what the shards make of them, all within the cluster."""
+    schema = pa.schema({"chunk": pa.int64(), "values": pa.binary()})
+
+    def train_shard(shard: pa.Table, received: pa.Table) -> pa.Table:
+        parts = np.array_split(_descend(_assembled(received, settings), shard, number), _CHUNKS) if len(shard) else []
+        return pa.table({"chunk": range(len(parts)), "values": [part.tobytes() for part in parts]}, schema)
+
+    def average(copies: pa.Table) -> pa.Table:
+        mean = np.mean([np.frombuffer(values, np.float32) for values in sorted(copies["values"].to_pylist())], axis=0)
+        return pa.table({"chunk": copies["chunk"][:1], "values": [mean.tobytes()]}, schema)
 
-    def train_shard(shard: pa.Table) -> pa.Table:
-        return pa.table({"parameters": [_descend(Model(settings, shared.value), shard, number).tobytes()]})
+    def by_shard(rows: DataFrame, shard: Column) -> GroupedData:
+        return rows.withColumn("shard", shard).repartitionById(shards, "shard").groupBy("shard")
 
-    trained = examples.groupBy("shard").applyInArrow(train_shard, "parameters binary").collect()
-    shared.destroy()
-    shards = [np.frombuffer(row.parameters, np.float32) for row in trained]
-    return Model(settings, sum(shards) / len(shards)) if shards else model
+    dealt = by_shard(examples, F.pmod(F.hash("doc_id"), F.lit(shards)))
+    offered = by_shard(chunks, F.explode(F.lit(list(range(shards)))))
+    trained = dealt.cogroup(offered).applyInArrow(train_shard, _PARAMETERS)
+    return settle(trained.groupBy("chunk").applyInArrow(average, _PARAMETERS))
 
 
 def train(docs: DataFrame, labels: DataFrame, column: str, settings: Settings = Settings()) -> Model:
@@ -178,12 +197,11 @@ def train(docs: DataFrame, labels: DataFrame, column: str, settings: Settings =
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
     examples = settle(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
     shards = max(math.ceil(examples.count() / settings.shard_examples), 1)
-    dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards))).repartitionById(shards, "shard")
 
-    model = Model.untrained(settings)
+    chunks = small_table(docs.sparkSession, [], _PARAMETERS)
     for number in range(settings.passes):
-        model = _train_pass(model, dealt, number)
-    return model
+        chunks = _train_pass(chunks, examples, shards, settings, number)
+    return _assembled(chunks.toArrow(), settings)
 
 
 def classify(docs: DataFrame, model: Model) -> DataFrame:
