@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchloom.llm.arrays import as_lists, flatten, offsets_of, run_edges, slices
+from matchloom.llm.steps import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
 
@@ -138,7 +139,7 @@ def repeated_ranges(
     Fingerprints are counted in `spark.sql.shuffle.partitions` partitions.
     """
     keys = [name for name in sequences.columns if name != "units"]
-    buckets = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = shuffle_partitions(sequences)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block = TaskContext.get().partitionId() << _BLOCK_SHIFT

@@ -24,6 +24,11 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session of `rows` shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def bounded_sample(rows: DataFrame, unique_id: str, limit: int, seed: int) -> DataFrame:
     """All of `rows` if there are at most `limit`, and otherwise about that many and no more, chosen by hash."""
     draw = F.xxhash64(F.lit(seed), unique_id)

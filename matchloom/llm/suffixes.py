@@ -27,7 +27,7 @@ from matchloom.llm.arrays import PolynomialHashes, flatten, run_edges, slices
 from matchloom.llm.burrows_wheeler import first_occurrences
 from matchloom.llm.documents import KEY, attach, document_key, let, merged_spans, span, whole_text
 from matchloom.llm.repeats import BLOCK_BYTES, Fingerprints, repeated_ranges
-from matchloom.llm.steps import settle
+from matchloom.llm.steps import settle, shuffle_partitions
 from matchloom.operators.joins import lookup_join
 from matchloom.operators.reshape import union_all
 
@@ -84,7 +84,7 @@ def _sharded(passages: DataFrame, shard_bytes: int, split_crowded: bool) -> Data
     return lookup_join(passages, crowded, ["home"]).select(
         *_PLACE,
         "units",
-        F.pmod(F.xxhash64("home", part), F.lit(shards)).alias("shard"),
+        F.pmod(F.xxhash64("home", part), F.lit(shards)).cast("int").alias("shard"),
         F.col("parts").isNotNull().alias("is_split"),
     )
 
@@ -103,7 +103,9 @@ def _search_shards(sharded: DataFrame, length: int) -> DataFrame:
         keys = {name: found[name] for name in KEY}
         return pa.table({**keys, "origin": origins + starts, "units": units, "end": origins + ends})
 
-    return sharded.groupBy("shard").applyInArrow(search, f"{_STRETCHES}, end long")
+    # Dealt in turn, shards load the partitions more evenly than by their hashes.
+    dealt = sharded.repartitionById(shuffle_partitions(sharded), "shard")
+    return dealt.groupBy("shard").applyInArrow(search, f"{_STRETCHES}, end long")
 
 
 def _covered_bytes(edges: Column, length: int) -> Column:
