@@ -77,18 +77,21 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return spans.where((F.col("action") != "remove") & lasts).drop("entry")
 
 
-def _in_force(probes: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The as-of join: for each distinct `scope` and `day` of `probes`, the `entry` that holds then, if any.
+def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The as-of join: each probe with the interval of its `scope` that holds on its `day`, if there is one.
 
-    Both sides collapse to one row per scope and day first, so the calendar bounds the window of the busiest host.
+    Intervals are first dealt out to the months in which their scope is probed. A busy host thus spreads over
+    its months, and however often its listing changed, a probe meets no more intervals than a month has days.
     """
-    entry = F.struct("labels", "segments", "scope", "action", "valid_from", "valid_to")
-    starts = intervals.select("scope", F.col("valid_from").alias("day"), entry.alias("entry"))
-    timeline = probes.select("scope", "day").unionByName(starts, allowMissingColumns=True)
-    daily = timeline.groupBy("scope", "day").agg(F.max("entry").alias("entry"))
-    latest = F.last("entry", ignorenulls=True).over(Window.partitionBy("scope").orderBy("day"))
-    holds = F.col("entry").isNotNull() & F.coalesce(F.col("day") < F.col("entry.valid_to"), F.lit(True))
-    return daily.withColumn("entry", latest).where(holds)
+
+    def holds_between(first: Column, last: Column) -> Column:
+        return (F.col("valid_from") <= last) & F.coalesce(first < F.col("valid_to"), F.lit(True))
+
+    day, month = F.col("day"), F.col("month")
+    probes = probes.withColumn("month", F.trunc(day, "month"))
+    probed = lookup_join(probes.select("scope", "month").distinct(), intervals, ["scope"], "inner")
+    monthly = probed.where(holds_between(month, F.last_day(month)))
+    return lookup_join(probes, monthly, ["scope", "month"], "inner").where(holds_between(day, day))
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
@@ -113,8 +116,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     depths = F.sequence(F.lit(0), F.size(place["segments"]))
     scopes = F.transform(place["labels"], lambda _, at: F.transform(depths, lambda n: _scope(_cut(place, at + 1, n))))
     probes = visits.withColumn("scope", F.explode(F.flatten(scopes)))
-    matches = lookup_join(probes, _in_force(probes, intervals), ["scope", "day"], "inner")
-    deciding = matches.groupBy("place", "day").agg(F.max("entry").alias("entry"))
+    most_specific = F.max(F.struct("labels", "segments", "scope", "action", "valid_from"))
+    deciding = _as_of(probes, intervals).groupBy("place", "day").agg(most_specific.alias("entry"))
 
     keys = [spare_name(captures, "place"), spare_name(captures, "day")]
     verdicts = deciding.select("place", "day", "entry.scope", "entry.action", "entry.valid_from").toDF(*keys, *_VERDICT)
