@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from matchloom.session import materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PHASE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold copies of a batch, so the default of 64 MB costs hundreds per task.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -16,12 +20,14 @@ def settle(rows: DataFrame) -> DataFrame:
     A job of several such phases then needs the disk space of its largest phase, not of all together.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {key: settings.get(key) for key in _PHASE_SETTINGS}
     try:
+        for key, value in _PHASE_SETTINGS.items():
+            settings.set(key, value)
         return materialize(rows.select("*"))
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            settings.set(key, value)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

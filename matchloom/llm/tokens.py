@@ -17,6 +17,8 @@ from matchloom.llm.documents import whole_text
 
 ID_TYPE = np.dtype("<u4")
 
+# The more text is encoded together, the smaller is the share of distinct words in it.
+_BYTES_AT_ONCE = 32 << 20
 _WORDS_PER_CALL = 256
 _ROWS_AT_ONCE = 128
 _PUNCTUATION = "!\"#$%&()*,.:;?]"
@@ -93,6 +95,14 @@ class _Encoder:
             yield _picked(words, starts, numbers[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `_BYTES_AT_ONCE`."""
+    for batch in batches:
+        while batch.nbytes < _BYTES_AT_ONCE and (more := next(batches, None)) is not None:
+            batch = pa.concat_batches([batch, more])
+        yield batch
+
+
 def _cut(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, max_length: int) -> pa.RecordBatch:
     counts = -(-lengths // max_length)
     rows = np.repeat(np.arange(len(lengths)), counts)
@@ -126,10 +136,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, e
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for batch in _gathered(iter(batches)):
             encoder = encoder or _Encoder(definition.value)
             for at, (ids, lengths) in zip(count(0, _ROWS_AT_ONCE), encoder.encode(batch["text"])):
                 yield _cut(batch["doc_id"][at:], np.insert(ids, np.cumsum(lengths), end_id), lengths + 1, max_length)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(encode, "doc_id long, piece int, start long, length long, token_ids binary")
