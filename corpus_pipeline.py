@@ -12,16 +12,22 @@ from pyspark.sql import functions as F
 
 from matchloom.llm import mixing, personal_data, quality_rules, simhash
 from matchloom.llm.queries import SOURCE_WEIGHTS, packing_plan, read_table
+from matchloom.llm.steps import bounded_sample
 from matchloom.llm.text_statistics import with_statistics
 from matchloom.session import build_session, new_work_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included. They are learned from the folder's labels."""
+def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str, max_labels: int = 200_000) -> DataFrame:
+    """Drop what the quality rules reject, null and empty texts included.
+
+    The rules are learned from at most `max_labels` of the folder's labelled documents. That bound lets their ids
+    be broadcast, so no text is shuffled.
+    """
     labels = read_table(spark, sf_dir, "labels")
-    labelled = read_table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id", "left_semi")
+    ids = F.broadcast(bounded_sample(labels.select("doc_id").distinct(), "doc_id", max_labels, seed=0))
+    labelled = read_table(spark, sf_dir, "documents").select("doc_id", "text").join(ids, "doc_id", "left_semi")
     rules = quality_rules.learn_rules(with_statistics(labelled), labels)
     judged = quality_rules.apply_rules(with_statistics(docs.select(*DOCUMENT_COLUMNS)), rules)
     return judged.where("kept").select(*DOCUMENT_COLUMNS)
