@@ -73,10 +73,22 @@ class _Encoder:
         lengths = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
         return (ids, lengths) if len(lengths) == len(stems) and all(stems) else self._each(stems)
 
+    def _is_stem(self, words: pa.Array) -> pa.Array:
+        """Which words are runs of letters whose ids do not depend on the punctuation after them.
+
+        A few letters, such as the dotted capital I, are normalised to end in a mark that joins the punctuation.
+        """
+        last = pc.utf8_slice_codeunits(words, -1).dictionary_encode()
+        stays_apart = [
+            np.array_equal(self._each([letter + "."])[0], self._each([letter, "."])[0])
+            for letter in last.dictionary.to_pylist()
+        ]
+        return pc.and_(pc.utf8_is_alpha(words), pa.array(stays_apart, pa.bool_()).take(last.indices))
+
     def _words(self, words: pa.Array) -> Encoded:
         """Words by way of their stems, so that 'word', 'Word' and 'word,' share the work."""
         trimmed = pc.ascii_rtrim(words, _PUNCTUATION)
-        is_plain = pc.utf8_is_alpha(trimmed)
+        is_plain = self._is_stem(trimmed)
         stems = pc.if_else(is_plain, pc.ascii_lower(trimmed), "").dictionary_encode()
         endings = pc.replace_substring_regex(words, "^[^[:punct:]]+", "")
         rests = pc.if_else(is_plain, endings, words).dictionary_encode()

@@ -83,6 +83,18 @@ def test_odd_rows_get_the_ids_of_their_whole_texts(spark, name):
     assert rows_of(pieces) == in_order(expected_pieces(rows, 401, name))
 
 
+def test_every_character_gets_the_tokenizers_ids_beside_letters_and_punctuation(spark):
+    characters = [chr(point) for point in (*range(0x3400), *range(0xF900, 0x10000))]
+    phrases = [f"A{each}. {each}, {each}b" for each in characters]
+    rows = [(at, " ".join(phrases[at : at + 64])) for at in range(0, len(phrases), 64)]
+    assert rows_of(token_pieces(documents(spark, rows), tokenizer_file())) == in_order(expected_pieces(rows, 2048))
+
+
+@pytest.mark.parametrize("text", [None, "", " \n"])
+def test_a_table_without_any_word(spark, text):
+    assert rows_of(token_pieces(documents(spark, [(1, text)]), tokenizer_file())) == [(1, 0, 0, 1, bytes(4))]
+
+
 def test_sequences_give_back_every_piece(spark):
     rows = odd_documents(long_words=2000)
     pieces = token_pieces(documents(spark, rows), tokenizer_file(), max_length=64)
