@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain, count
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from matchloom.llm.arrays import concatenated_ranges, number_words, offsets_of
+from matchloom.llm.arrays import concatenated_ranges, number_words, offsets_of, slices
 from matchloom.llm.documents import whole_text
 
 ID_TYPE = np.dtype("<u4")
 
-# The more text is encoded together, the smaller is the share of distinct words in it.
-_BYTES_AT_ONCE = 32 << 20
+# Small slices keep the working arrays small. The more of them share a vocabulary, the fewer words are encoded.
+_SLICE_BYTES = 1 << 20
+_SLICES_AT_ONCE = 40
 _WORDS_PER_CALL = 256
-_ROWS_AT_ONCE = 128
 _PUNCTUATION = "!\"#$%&()*,.:;?]"
 _PROBE = " It's  a\tProbe,\r\n\nof 1024\x0bnaïve\x0cWORDS?! "
 
@@ -54,21 +54,20 @@ class _Encoder:
         suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        [(by_word, _)] = self._by_word(pa.array([_PROBE]))
+        [(by_word, _)] = self._by_word([pa.array([_PROBE])])
         self._knows_words = bool(suffix) and np.array_equal(by_word, self._each([_PROBE])[0])
 
-    def encode(self, texts: pa.Array) -> Iterator[Encoded]:
-        """The ids of the texts, `_ROWS_AT_ONCE` at a time."""
-        if self._knows_words:
-            return self._by_word(texts)
-        return (self._each(texts[at : at + _ROWS_AT_ONCE].to_pylist()) for at in range(0, len(texts), _ROWS_AT_ONCE))
+    def encode(self, columns: list[pa.Array]) -> Iterator[Encoded]:
+        """The ids of each column of texts."""
+        return self._by_word(columns) if self._knows_words else (self._each(texts.to_pylist()) for texts in columns)
 
     def _each(self, texts: list[str]) -> Encoded:
         ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
 
-    def _stems(self, stems: list[str]) -> Encoded:
+    def _stems(self, column: pa.Array) -> Encoded:
         """Runs of letters in a single call, told apart again by the marks on their last tokens."""
+        stems = column.to_numpy(zero_copy_only=False).tolist()
         ids, _ = self._each([" ".join(stems)])
         lengths = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
         return (ids, lengths) if len(lengths) == len(stems) and all(stems) else self._each(stems)
@@ -85,34 +84,26 @@ class _Encoder:
         ]
         return pc.and_(pc.utf8_is_alpha(words), pa.array(stays_apart, pa.bool_()).take(last.indices))
 
-    def _words(self, words: pa.Array) -> Encoded:
-        """Words by way of their stems, so that 'word', 'Word' and 'word,' share the work."""
+    def _parts(self, words: pa.Array) -> tuple[Encoded, np.ndarray]:
+        """The distinct stems and rests of words, and the two of each word. 'word', 'Word' and 'word,' share a stem."""
         trimmed = pc.ascii_rtrim(words, _PUNCTUATION)
         is_plain = self._is_stem(trimmed)
         stems = pc.if_else(is_plain, pc.ascii_lower(trimmed), "").dictionary_encode()
         endings = pc.replace_substring_regex(words, "^[^[:punct:]]+", "")
         rests = pc.if_else(is_plain, endings, words).dictionary_encode()
-        listed = stems.dictionary.to_numpy(zero_copy_only=False).tolist()
-        calls = (self._stems(listed[at : at + _WORDS_PER_CALL]) for at in range(0, len(listed), _WORDS_PER_CALL))
-        parts = _joined([*calls, self._each(rests.dictionary.to_pylist())])
-        numbers = np.column_stack([stems.indices.to_numpy(), rests.indices.to_numpy() + len(listed)]).ravel()
-        return _picked(parts, offsets_of(parts[1]), numbers, np.arange(0, len(numbers) + 1, 2))
+        stem_count = len(stems.dictionary)
+        calls = (stems.dictionary[at : at + _WORDS_PER_CALL] for at in range(0, stem_count, _WORDS_PER_CALL))
+        parts = _joined([*map(self._stems, calls), self._each(rests.dictionary.to_pylist())])
+        return parts, np.column_stack([stems.indices.to_numpy(), rests.indices.to_numpy() + stem_count])
 
-    def _by_word(self, texts: pa.Array) -> Iterator[Encoded]:
-        vocabulary, numbers, text_offsets = number_words(texts)
-        words = self._words(vocabulary)
-        starts = offsets_of(words[1])
-        for at in range(0, len(texts), _ROWS_AT_ONCE):
-            offsets = text_offsets[at : at + _ROWS_AT_ONCE + 1]
-            yield _picked(words, starts, numbers[offsets[0] : offsets[-1]], offsets - offsets[0])
-
-
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `_BYTES_AT_ONCE`."""
-    for batch in batches:
-        while batch.nbytes < _BYTES_AT_ONCE and (more := next(batches, None)) is not None:
-            batch = pa.concat_batches([batch, more])
-        yield batch
+    def _by_word(self, columns: list[pa.Array]) -> Iterator[Encoded]:
+        vocabularies, word_numbers, text_offsets = zip(*map(number_words, columns))
+        shared = pa.concat_arrays(vocabularies).dictionary_encode()
+        in_shared = np.split(shared.indices.to_numpy(), np.cumsum([len(words) for words in vocabularies]))
+        parts, parts_of_word = self._parts(shared.dictionary)
+        starts = offsets_of(parts[1])
+        for places, numbers, offsets in zip(in_shared, word_numbers, text_offsets):
+            yield _picked(parts, starts, parts_of_word.take(places[numbers], axis=0).ravel(), 2 * offsets)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, max_length: int) -> pa.RecordBatch:
@@ -147,11 +138,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, e
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in _gathered(iter(batches)):
+        encoder, pending = None, slices(batches, "text", _SLICE_BYTES)
+        while group := list(islice(pending, _SLICES_AT_ONCE)):
             encoder = encoder or _Encoder(definition.value)
-            for at, (ids, lengths) in zip(count(0, _ROWS_AT_ONCE), encoder.encode(batch["text"])):
-                yield _cut(batch["doc_id"][at:], np.insert(ids, np.cumsum(lengths), end_id), lengths + 1, max_length)
+            for rows, (ids, lengths) in zip(group, encoder.encode([rows["text"] for rows in group]), strict=True):
+                yield _cut(rows["doc_id"], np.insert(ids, np.cumsum(lengths), end_id), lengths + 1, max_length)
+            group.clear()
             pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
