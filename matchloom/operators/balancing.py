@@ -142,8 +142,9 @@ class Balancer:
         start = links.groupBy("node", "is_outgoing").agg(
             F.sum("weight").alias("weight"), F.sum("observed").alias("observed"), F.lit(1.0).alias("factor")
         )
-        solved = self._solve(_ClusterFactors(materialize(start), links, relay(links.sparkSession)))
-        return solved.rows.groupBy("node").agg(
+        with relay(links.sparkSession) as carry_over:
+            solved = materialize(self._solve(_ClusterFactors(materialize(start), links, carry_over)).rows)
+        return solved.groupBy("node").agg(
             F.max_by("weight", "is_outgoing").cast("double").alias("weight"),
             F.max_by("factor", "is_outgoing").alias("outgoing"),
             F.min_by("factor", "is_outgoing").alias("incoming"),

@@ -65,26 +65,28 @@ def ridge(design: DataFrame, members: DataFrame, penalty: float, tolerance: floa
     start = start.withColumns({"diagonal": diagonal + float(penalty), "coefficient": F.lit(0.0)})
     if not total:
         return RidgeFit(start.select("feature", "coefficient"), None, 0.0)
-    gram, carry_over = materialize(_gram_matrix(design)), relay(design.sparkSession)
-    state, mean_fitted = carry_over(start.withColumn("direction", residual / diagonal)), 0.0
-    size, norm, shift = state.agg(*map(F.sum, (residual * direction, residual**2, column_sum * direction))).first()
-
-    for _ in range(max_steps):
-        if math.sqrt(norm) <= tolerance * penalty:
-            break
-        state = carry_over(_with_product(state, members, gram))
-        response = F.col("product") - column_sum * (shift / total) + penalty * direction
-        length = size / state.agg(F.sum(direction * response)).first()[0]
-        remaining = residual - length * response
-        measures = (remaining**2 / diagonal, remaining**2, column_sum * remaining / diagonal)
-        last_size, (size, norm, own_shift) = size, state.agg(*map(F.sum, measures)).first()
-        mean_fitted, shift = mean_fitted + length * shift / total, own_shift + size / last_size * shift
-        state = state.withColumns(
-            {
-                "coefficient": coefficient + length * direction,
-                "residual": remaining,
-                "direction": remaining / diagonal + size / last_size * direction,
-            }
-        ).drop("product")
+    gram = materialize(_gram_matrix(design))
+
+    with relay(design.sparkSession) as carry_over:
+        state, mean_fitted = carry_over(start.withColumn("direction", residual / diagonal)), 0.0
+        size, norm, shift = state.agg(*map(F.sum, (residual * direction, residual**2, column_sum * direction))).first()
+        for _ in range(max_steps):
+            if math.sqrt(norm) <= tolerance * penalty:
+                break
+            state = carry_over(_with_product(state, members, gram))
+            response = F.col("product") - column_sum * (shift / total) + penalty * direction
+            length = size / state.agg(F.sum(direction * response)).first()[0]
+            remaining = residual - length * response
+            measures = (remaining**2 / diagonal, remaining**2, column_sum * remaining / diagonal)
+            last_size, (size, norm, own_shift) = size, state.agg(*map(F.sum, measures)).first()
+            mean_fitted, shift = mean_fitted + length * shift / total, own_shift + size / last_size * shift
+            state = state.withColumns(
+                {
+                    "coefficient": coefficient + length * direction,
+                    "residual": remaining,
+                    "direction": remaining / diagonal + size / last_size * direction,
+                }
+            ).drop("product")
+        coefficients = materialize(state.select("feature", "coefficient"))
     # No eigenvalue of the system is below the penalty, so the residual bounds the error.
-    return RidgeFit(state.select("feature", "coefficient"), mean_target - mean_fitted, math.sqrt(norm) / penalty)
+    return RidgeFit(coefficients, mean_target - mean_fitted, math.sqrt(norm) / penalty)

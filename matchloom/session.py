@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import cycle
 from typing import TypeVar
 from urllib.parse import urlparse
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import matchloom
+from matchloom.sources.filesystem import staging_folder
 
 # Functions travel with their tasks, so executors need this package's dependencies but not the package.
 cloudpickle.register_pickle_by_value(matchloom)
@@ -77,20 +79,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def relay(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+@contextmanager
+def relay(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that hands a table to the next pass of a loop, writing to two work folders in turn.
 
     Checkpoints would not do. They keep Spark's size estimate, which every join multiplies, so after a dozen
     passes the number has millions of digits and planning stalls. A written table has its true size.
+    The folders are removed at the end of the block, so `materialize` whatever must outlast it.
     """
-    folders = cycle([new_work_folder(spark, "relay"), new_work_folder(spark, "relay")])
+    with staging_folder(spark, shared_folder(spark).rstrip("/")) as parent:
+        folders = cycle([f"{parent}/even", f"{parent}/odd"])
 
-    def carry_over(rows: DataFrame) -> DataFrame:
-        folder = next(folders)
-        rows.write.parquet(folder, mode="overwrite")
-        return spark.read.schema(rows.schema).parquet(folder)
+        def carry_over(rows: DataFrame) -> DataFrame:
+            folder = next(folders)
+            rows.write.parquet(folder, mode="overwrite")
+            return spark.read.schema(rows.schema).parquet(folder)
 
-    return carry_over
+        yield carry_over
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

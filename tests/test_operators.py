@@ -14,7 +14,8 @@ from matchloom.operators.joins import lookup_join, slice_join, value_before
 from matchloom.operators.overlap import set_overlap
 from matchloom.operators.ranking import exact_median, top_k, with_rank
 from matchloom.operators.regression import fit_logistic, line_points, linear_fit
-from matchloom.session import small_table
+from matchloom.session import materialize, relay, small_table
+from matchloom.sources import filesystem
 from tests.support import assert_same_rows, rows_of
 
 
@@ -104,6 +105,18 @@ def test_connected_components(spark, max_task_links):
     assert members == [list(range(41)), list(range(100, 130)), [200, 201], [300]]
 
 
+def test_a_loop_leaves_no_work_folder_even_if_it_fails(spark):
+    rows, files = spark.range(3), []
+    with pytest.raises(InterruptedError), relay(spark) as carry_over:
+        for _ in range(3):
+            rows = carry_over(rows.withColumn("id", F.col("id") + 1))
+            files += rows.inputFiles()
+        kept = materialize(rows)
+        raise InterruptedError
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert rows_of(kept) == [(3,), (4,), (5,)]
+
+
 def test_linear_fit_and_its_points(spark):
     points = {
         "line": [(1, 2), (2, 4), (3, 6), (None, 9), (9, None)],
