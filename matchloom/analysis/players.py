@@ -46,13 +46,16 @@ def top_xg_on_winning_teams(
     min_appearances: int = 5,
     min_win_rate: float = 0.55,
     fallback_win_rate: float = 0.5,
+    season: str | None = None,
 ) -> DataFrame:
-    """The `k` regulars with the most xG at teams that win most matches, in the latest season with players.
+    """The `k` regulars with the most xG at teams that win most matches.
 
+    The `season` defaults to the latest with players. Pass it if `players` is a plan that is costly to run twice.
     If `min_win_rate` leaves one to four players, `fallback_win_rate` applies instead. Both cases are
     decided from one scan, by keeping the best few players on either side of the stricter rate.
     """
-    in_scope = (F.col("season") == latest_season(players)) & F.col("league").isin(*leagues)
+    season = latest_season(players) if season is None else season
+    in_scope = (F.col("season") == season) & F.col("league").isin(*leagues)
     regulars = players.where(in_scope & (F.col("match_appearances") >= min_appearances) & (F.col("total_xg") > 0))
     winners = standings.where(in_scope & (F.col("win_rate") >= min(min_win_rate, fallback_win_rate)))
     winners = winners.select(*TEAM_SEASON, (F.col("win_rate") >= min_win_rate).alias("qualifies"))

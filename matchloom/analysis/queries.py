@@ -18,7 +18,7 @@ from matchloom.analysis import (
     strength,
     win_factors,
 )
-from matchloom.models.lineage import sides_as_spelled
+from matchloom.models.lineage import appearances_as_spelled, sides_as_spelled
 from matchloom.models.queries import (
     league_standings,
     matches_with_event_metrics,
@@ -150,9 +150,11 @@ def top_players_multi_season(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def top_xg_on_winning_teams(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The latest season's ten players with the most xG at featured teams that win most matches."""
-    featured = league_names(Landing(spark, feed_dir).read("leagues").where("featured"))
+    landing = Landing(spark, feed_dir)
+    featured = league_names(landing.read("leagues").where("featured"))
+    season = clubs.latest_season(appearances_as_spelled(landing))
     performance, standings = player_performance(spark, feed_dir), league_standings(spark, feed_dir)
-    return players.top_xg_on_winning_teams(performance, standings, featured)
+    return players.top_xg_on_winning_teams(performance, standings, featured, season=season)
 
 
 def top_scorer_share(spark: SparkSession, feed_dir: str) -> DataFrame:
