@@ -51,7 +51,7 @@ def _ingest_fetches(spark: SparkSession, args: Namespace) -> bool:
     """Load a folder of fetches that differ in format and columns into one raw table."""
     aliases = Landing(spark, args.feeds).read("team_aliases")
     files = ingest.ingest_fetches(Lake(spark, args.lake), args.fetches, args.table, aliases)
-    _show(files.drop("columns"), "file")
+    _show(files.drop("columns", "layout"), "file")
     return files.dropna(subset="error").isEmpty()
 
 

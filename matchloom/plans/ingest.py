@@ -132,7 +132,7 @@ def ingest_report(lake: Lake, run: IngestRun) -> DataFrame:
 
 
 def ingest_fetches(lake: Lake, folder: str, table: str, aliases: DataFrame) -> DataFrame:
-    """Load a folder of fetches, in any mix of formats and columns, through bronze into one raw table.
+    """Load a folder of fetches, in any mix of formats, columns and types, through bronze into one raw table.
 
     Returns the report of `inspect_fetches`. A file that cannot be read has its reason there and is logged as an
     error, while the others load. The folder's slices replace the stored ones, so a rerun changes nothing and

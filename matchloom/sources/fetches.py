@@ -3,12 +3,14 @@
 import csv
 import io
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from matchloom.operators.reshape import union_all
@@ -24,44 +26,55 @@ def _format_of(content: bytes) -> str:
     return "json" if content[:1024].lstrip(b"\xef\xbb\xbf \t\r\n").startswith(b"{") else "csv"
 
 
-def _columns_of(content: bytes, file_format: str) -> list[str]:
-    """A file's columns. Raises if its form is broken."""
+def _parquet_shape(content: bytes, declared: Collection[str]) -> tuple[list[str], list[str]]:
+    """A column without a type holds only nulls and counts as absent. The types of unknown ones do not matter."""
+    fields = pq.read_schema(pa.BufferReader(content))
+    types = {field.name.lower(): field.type for field in fields if not pa.types.is_null(field.type)}
+    known = {name: from_arrow_type(types[name], prefer_timestamp_ntz=True) for name in declared if name in types}
+    return list(types), [f"{name} {data_type.simpleString()}" for name, data_type in known.items()]
+
+
+def _shape_of(content: bytes, file_format: str, declared: Collection[str]) -> tuple[list[str], list[str]]:
+    """A file's columns, and its layout: what files must have in common to share a scan. Raises if it is broken."""
     if file_format == "parquet":
-        return pq.read_schema(pa.BufferReader(content)).names
+        return _parquet_shape(content, declared)
     lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
     if file_format == "json":
-        return sorted({key for line in lines if line.strip() for key in json.loads(line).keys()})
+        return sorted({key.lower() for line in lines if line.strip() for key in json.loads(line).keys()}), []
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     records = filter(None, csv.reader(lines, strict=True))
-    header = next(records, [])
+    header = [name.lower() for name in next(records, [])]
     if any(len(record) != len(header) for record in records):
         raise ValueError("A row has more or fewer fields than the header")
-    return header
+    return header, header
 
 
-def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    text = pa.string()
-    schema = pa.schema({"file": text, "file_format": text, "columns": pa.list_(text), "error": text})
+def _inspect(batches: Iterator[pa.RecordBatch], declared: Collection[str]) -> Iterator[pa.RecordBatch]:
+    text, texts = pa.string(), pa.list_(pa.string())
+    schema = pa.schema({"file": text, "file_format": text, "columns": texts, "layout": texts, "error": text})
 
     def finding(file: str, content: bytes) -> dict:
         known = {"file": file, "file_format": _format_of(content)}
         try:
-            return {**known, "columns": [name.lower() for name in _columns_of(content, known["file_format"])]}
-        except (ValueError, AttributeError, OSError, csv.Error) as failure:
+            columns, layout = _shape_of(content, known["file_format"], declared)
+        except (ValueError, TypeError, AttributeError, OSError, csv.Error) as failure:
             return {**known, "error": f"{type(failure).__name__}: {failure}"}
+        return {**known, "columns": columns, "layout": layout}
 
     for batch in batches:
         yield pa.RecordBatch.from_pylist([finding(**row) for row in batch.to_pylist()], schema)
 
 
 def inspect_fetches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Each `file` under `folder` with its `file_format` and `columns`, learned from its content.
+    """Each `file` under `folder` with its `file_format`, `columns` and `layout`, learned from its content.
 
     `absent_columns` and `unknown_columns` compare those with `schema`, and `error` says why a file cannot be
     read. Files are inspected in parallel, each by one task, so a single fetch must fit in a task's memory.
     """
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     found = files.select(formats.file_uri().alias("file"), "content").mapInArrow(
-        _inspect, "file string, file_format string, columns array<string>, error string"
+        partial(_inspect, declared=schema.names),
+        "file string, file_format string, columns array<string>, layout array<string>, error string",
     )
     absent = F.array_except(F.lit(schema.names), "columns")
     no_slice = F.when(F.arrays_overlap(absent, F.lit(list(SLICE))), "The file does not name its league and season")
@@ -70,17 +83,16 @@ def inspect_fetches(spark: SparkSession, folder: str, schema: StructType) -> Dat
 
 
 def read_fetches(files: DataFrame, schema: StructType) -> DataFrame:
-    """The rows of all readable files of `inspect_fetches`, with one scan per format and CSV header."""
+    """The rows of all readable files of `inspect_fetches`, under `schema`, with one scan per format and layout."""
     spark = files.sparkSession
-    header = F.when(F.col("file_format") == "csv", F.col("columns"))
-    groups = files.where(F.isnull("error")).groupBy("file_format", header).agg(F.collect_list("file")).collect()
+    groups = files.where(F.isnull("error")).groupBy("file_format", "layout").agg(F.collect_list("file")).collect()
 
-    def read(file_format: str, columns: list[str] | None, uris: list[str]) -> DataFrame:
+    def read(file_format: str, layout: list[str], uris: list[str]) -> DataFrame:
         paths = formats.literal_paths(uris)
         if file_format == "parquet":
-            return spark.read.schema(schema).parquet(*paths)
+            return align(spark.read.schema(", ".join(layout)).parquet(*paths), schema)
         if file_format == "json":
             return formats.parse_json_lines(spark.read.text(paths), schema)
-        return align(formats.read_csv(spark.read.option("multiLine", True), paths, columns), schema)
+        return align(formats.read_csv(spark.read.option("multiLine", True), paths, layout), schema)
 
     return union_all([read(*group) for group in groups] or [small_table(spark, [], schema)])

@@ -2,7 +2,7 @@
 
 import json
 import math
-from datetime import datetime
+from datetime import datetime, time
 from itertools import combinations_with_replacement
 
 import pyarrow as pa
@@ -128,6 +128,15 @@ def test_a_folder_of_unknown_fetches_loads_and_reports_what_it_cannot_read(spark
     assert "saves" in report["a.parquet"].absent_columns and "saves" not in report["b.json"].absent_columns
 
 
+def test_fetches_may_differ_in_their_types_and_hold_very_long_fields(lake, aliases, tmp_path):
+    folder, fetch = tmp_path / "fetches", DRIFTING_FETCHES[0]
+    for number, saves in enumerate([None, "1", 2, 3.0]):
+        write_fetch(folder / f"{number}.parquet", fetch | {"season": 2022, "Saves": saves, "at": time(15)})
+    write_fetch(folder / "long.csv", fetch | {"saves": 4, "report": "x" * 200_000})
+    assert ingest_fetches(lake, str(folder), "lineups", aliases).dropna(subset="error").isEmpty()
+    assert rows_of(lake.raw("lineups").read(), "season", "saves") == [("2022", saves) for saves in (1, 2, 3, 4, None)]
+
+
 def test_a_feed_that_has_not_landed_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="match_feed"):
         Landing(spark, str(tmp_path)).read("match_feed")
