@@ -27,11 +27,15 @@ class Bootstrapping:
 
     A context's confidence for a kind is the summed confidence of its distinct values of that kind, divided by one
     more than the number of all its values. A value of no known kind counts only `unknown_weight` there.
+
+    In a large corpus every common term strays into some trusted context. A value is therefore discovered only if
+    at least `min_share` of the contexts around its distinct uses vouch for it.
     """
 
     passes: int = 3
     min_confidence: float = 0.8
     unknown_weight: float = 0.25
+    min_share: float = 0.05
 
 
 def _digits(match: Column) -> Column:
@@ -134,14 +138,17 @@ def _discover(mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
     """The `kind` and `confidence` of each possible identifier's `value` that trusted contexts vouch for."""
     seeds = mentions.where(F.col("kind") != _UNKNOWN).groupBy("value").agg(F.min("kind").alias("kind"))
     seeds = seeds.withColumn("confidence", F.lit(1.0))
-    graph = settle(mentions.select(F.explode("contexts").alias("context"), "value").distinct())
+    uses = mentions.select("contexts", "value").distinct().withColumn("context", F.explode("contexts"))
+    graph = settle(uses.groupBy("context", "value").agg(F.count("*").alias("uses")))
     open_edges = lookup_join(graph, seeds, ["value"], "left_anti")
+    needed = open_edges.groupBy("value").agg((F.sum("uses") * settings.min_share).alias("needed"))
+    confidence = F.round(1 - F.product(1 - F.col("confidence")), 9).alias("confidence")
 
     found, count = seeds.limit(0), 0
     for _ in range(settings.passes):
         trusted = _trusted_contexts(graph, seeds.unionByName(found), settings)
         votes = lookup_join(open_edges, trusted, ["context"], "inner").groupBy("value", "kind")
-        per_kind = votes.agg(F.round(1 - F.product(1 - F.col("confidence")), 9).alias("confidence"))
+        per_kind = votes.agg(confidence, F.sum("uses").alias("uses")).join(needed, "value").where("uses >= needed")
         best = per_kind.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
         found = settle(best.select("value", "best.kind", "best.confidence"))
         count, before = found.count(), count

@@ -9,7 +9,7 @@ from hashlib import sha256
 
 from matchloom.llm import queries
 from matchloom.llm.personal_data import KINDS, Bootstrapping, find_personal_data, redact
-from tests.llm.support import CLASHING, documents, in_order, odd_documents, sample_rows
+from tests.llm.support import CLASHING, documents, in_order, odd_documents, prose, sample_rows
 from tests.support import rows_of
 
 CARD = "4111 1111 1111 1111"
@@ -87,6 +87,15 @@ def test_discoveries_teach_further_contexts(spark):
     assert learned(passes=3) == first | {("phone", "(030) 5550199")}
 
 
+def test_a_common_term_that_strays_into_a_trusted_context_stays_everywhere(spark):
+    about_a_term = [f"{prose(3, seed)} UTF-16 {prose(3, seed + 100)}" for seed in range(40)] + ["please call UTF-16"]
+    about_a_number = [f"{prose(3, seed)} call 555-0199 {prose(3, seed + 200)}" for seed in range(40)] + ["or 555-0199"]
+    seeds = [f"please call +1 202 555 01{n:02}" for n in range(20)]
+    redacted = rows_of(redact(documents(spark, enumerate([*about_a_term, *about_a_number, *seeds]))), "doc_id", "text")
+    expected = [*about_a_term, *(text.replace("555-0199", "[PHONE]") for text in about_a_number)]
+    assert redacted[: len(expected)] == list(enumerate(expected))
+
+
 def test_redaction_changes_nothing_but_the_spans(spark):
     filler = "😀é\n" * 700
     texts = {
