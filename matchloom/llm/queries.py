@@ -8,14 +8,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchloom.llm import classifier, mixing, neighbours, packing, personal_data, quality_rules, simhash
-from matchloom.llm.documents import whole_text
+from matchloom.llm import classifier, licenses, mixing, neighbours, packing, personal_data, quality_rules, simhash
+from matchloom.llm.documents import let, whole_text, words
+from matchloom.llm.filter_audit import audit_filters, mark_later_copies
+from matchloom.llm.manifest import build_manifest
 from matchloom.llm.steps import settle
 from matchloom.llm.substrings import remove_repeated_windows
 from matchloom.llm.suffixes import remove_repeated_bytes
 from matchloom.llm.text_statistics import with_statistics
 from matchloom.llm.tokens import token_pieces
 from matchloom.llm.vector_index import build_index
+from matchloom.operators.joins import lookup_join
 
 SOURCE_WEIGHTS = (3, 1, 2)
 SEQUENCE_LENGTH = 2048
@@ -127,3 +130,54 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = quality_rules.learn_rules(statistics, read_table(spark, folder, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return quality_rules.apply_rules(statistics, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document names a license, and the labels of all that it names or quotes."""
+    starts = F.col("phrase_hits")["word"]
+    return licenses.scan_licenses(_texts(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        F.size(starts).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(licenses.distinct_labels("phrase_hits"), ",").alias("base_labels"),
+        F.array_join("licenses", ",").alias("labels"),
+        F.col("license_score").alias("score"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five common filters remove per language in each of their orders, and how much of it is good or toxic.
+
+    A fails texts of under 200 words, B those with under 50% distinct words, C those with over 3% capitals, D those
+    with any of `#$%&*|`, and E later copies. A document is good or toxic if any of its labels says so.
+    """
+    text = whole_text()
+
+    def word_filters(all_words: Column) -> Column:
+        n_words, n_distinct = F.size(all_words).cast("long"), F.size(F.array_distinct(all_words)).cast("long")
+        return F.struct((n_words < 200).alias("A"), (100 * n_distinct < 50 * n_words).alias("B"))
+
+    capitals, length = F.regexp_count(text, F.lit("[A-Z]")).cast("long"), F.length(text).cast("long")
+    judged = mark_later_copies(
+        read_table(spark, folder, "documents"),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        "lang",
+        let(words(text), word_filters).alias("by_words"),
+        (100 * capitals > 3 * length).alias("C"),
+        text.rlike("[#$%&*|]").alias("D"),
+    )
+    labels = read_table(spark, folder, "labels").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    labels = labels.agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    failures = dict(zip("ABCDE", map(F.col, ["by_words.A", "by_words.B", "C", "D", "is_later_copy"])))
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return audit_filters(lookup_join(judged, labels, ["doc_id"]), failures, F.col("lang"), losses)
+
+
+def verification_report(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each row's digests in the manifest of `original`, and the root that its row of `copy` folds up to."""
+    checked = build_manifest(original).verify(copy)
+    proof = F.sha2(F.concat_ws("", "proof"), 256).alias("proof_sha256")
+    folded_root = F.col("version_root").alias("folded_root")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, folded_root, "verified")
