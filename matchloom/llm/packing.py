@@ -1,19 +1,40 @@
 """Best-fit packing of document pieces into training sequences of a fixed length, without cutting any piece."""
 
 import math
-from itertools import chain
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchloom.llm.arrays import offsets_of
+from matchloom.llm.arrays import offsets_of, run_edges
 from matchloom.llm.bins import fewest_bins
+from matchloom.llm.documents import whole_text
 from matchloom.llm.steps import settle
+from matchloom.llm.tokens import PieceCutter
 
 SHARD_PIECES = 10_000
+SHARD_SEQUENCES = 2_000
+
+_SEQUENCES_PER_BATCH = 256
+
+
+def _placement(pieces: pa.Table, ties: Sequence[str], capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pack a shard. Returns its row numbers sequence by sequence, each one's offset, and the pieces per sequence.
+
+    Pieces of equal length fill their slots in the order of the `ties` columns, not in that of their arrival.
+    """
+    bins = fewest_bins(pieces["length"].to_pylist(), capacity)
+    # Best fit makes the sequences of the longest pieces first, which is no order to train in.
+    bins = [bins[number] for number in np.random.default_rng(0).permutation(len(bins))]
+    slots, counts = np.fromiter(chain.from_iterable(bins), np.int64), np.fromiter(map(len, bins), np.int64)
+    rows, places = np.empty_like(slots), offsets_of(slots)[:-1]
+    rows[np.argsort(slots, kind="stable")] = pc.sort_indices(pieces, [(key, "ascending") for key in ("length", *ties)])
+    return rows, places - np.repeat(places[offsets_of(counts)[:-1]], counts), counts
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = SHARD_PIECES) -> DataFrame:
@@ -24,6 +45,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = SHARD_PIEC
     lengths, and the shards are packed in parallel by `fewest_bins`. Sharding costs about one partly filled
     sequence per shard.
 
+    Pieces that tie in length are placed by a hash of their columns, so a shard that is packed again after a failure
+    comes out the same, in whatever order its rows arrive.
+
     Repeated rows are pieces of their own, the added columns replace any of the same name, and an empty table stays
     empty. A length that is null or not from 1 to `capacity`, which `token_pieces` never gives, is an error.
     """
@@ -34,28 +58,22 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = SHARD_PIEC
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces have no length from 1 to {capacity}")
 
-    def pack_shard(rows: pa.Table) -> pa.Table:
-        lengths = rows["length"].to_numpy()
-        bins = fewest_bins(lengths.tolist(), capacity)
-        slots, counts = np.fromiter(chain.from_iterable(bins), np.int64), np.fromiter(map(len, bins), np.int64)
-        numbers, places = np.repeat(np.arange(len(bins)), counts), offsets_of(slots)[:-1]
-        offsets = places - places[offsets_of(counts)[numbers]]
-        by_length = np.argsort(slots, kind="stable")
-        return pa.table(
-            {
-                "piece": rows["piece"].take(np.argsort(lengths, kind="stable")),
-                "sequence_id": rows["shard"][0].as_py() << 32 | numbers[by_length],
-                "offset": offsets[by_length],
-            }
-        )
+    def pack_shard(shard: pa.Table) -> pa.Table:
+        rows, offsets, counts = _placement(shard, ["content"], capacity)
+        sequence_ids = shard["shard"][0].as_py() << 32 | np.repeat(np.arange(len(counts)), counts)
+        return pa.table({"piece": shard["piece"].take(rows), "sequence_id": sequence_ids, "offset": offsets})
 
-    dealt = stored.withColumn("shard", F.pmod("draw", F.lit(max(math.ceil(total / shard_pieces), 1)))).drop("draw")
+    shard = F.pmod("draw", F.lit(max(math.ceil(total / shard_pieces), 1)))
+    dealt = stored.withColumns({"shard": shard, "content": F.xxhash64(F.col("piece").cast("string"))}).drop("draw")
     schema = StructType([stored.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
     return dealt.groupBy("shard").applyInArrow(pack_shard, schema).select("piece.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The training rows: each sequence's `token_ids`, with the `doc_ids` and `offsets` of its pieces."""
+    """The training rows of `pack`: each sequence's `token_ids`, with the `doc_ids` and `offsets` of its pieces.
+
+    Other columns are ignored, and an empty table gives no sequences.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     return (
         packed.groupBy("sequence_id")
@@ -67,3 +85,67 @@ def sequences(packed: DataFrame) -> DataFrame:
             F.col("pieces.offset").alias("offsets"),
         )
     )
+
+
+def _by_run(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    parts = (batch[start:end] for batch in batches for start, end in pairwise(run_edges(batch["run"].to_numpy())))
+    return groupby(parts, lambda part: part["run"][0].as_py())
+
+
+def _shards(pieces: Iterable[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.Table]:
+    """Cut a stream of pieces wherever its running number of tokens passes a multiple of `shard_tokens`."""
+
+    def parts() -> Iterator[tuple[int, pa.RecordBatch]]:
+        so_far = 0
+        for batch in pieces:
+            starts = so_far + offsets_of(batch["length"].to_numpy())
+            numbers, so_far = starts[:-1] // shard_tokens, starts[-1]
+            yield from ((numbers[start], batch[start:end]) for start, end in pairwise(run_edges(numbers)))
+
+    return (pa.Table.from_batches(part for _, part in shard) for _, shard in groupby(parts(), lambda part: part[0]))
+
+
+def _filled_sequences(shard: pa.Table, run: int, capacity: int) -> Iterator[pa.RecordBatch]:
+    rows, offsets, counts = _placement(shard, ["doc_id", "piece", "token_ids"], capacity)
+    [pieces], ends = shard.combine_chunks().to_batches(), offsets_of(counts)
+    for first in range(0, len(counts), _SEQUENCES_PER_BATCH):
+        bounds = ends[first : first + _SEQUENCES_PER_BATCH + 1]
+        own, edges = slice(bounds[0], bounds[-1]), pa.array(bounds - bounds[0], pa.int32())
+        placed = pieces.take(rows[own])
+        columns = (placed["token_ids"], placed["doc_id"], placed["piece"], pa.array(offsets[own]))
+        token_ids, *lists = (pa.ListArray.from_arrays(edges, column) for column in columns)
+        yield pa.record_batch(
+            [pa.repeat(run, len(token_ids)), pc.binary_join(token_ids, pa.scalar(b"")), *lists],
+            ["run", "token_ids", "doc_ids", "pieces", "offsets"],
+        )
+
+
+def pack_in_order(
+    docs: DataFrame,
+    run: Column,
+    tokenizer_file: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    shard_sequences: int = SHARD_SEQUENCES,
+) -> DataFrame:
+    """Turn documents that are in training order already into sequences of token ids, without a shuffle.
+
+    `run` numbers the stretches of neighbouring rows, as `steps.stored_run` does. Each run is cut into `token_pieces`
+    and those into consecutive shards that fill about `shard_sequences`, which are packed like those of `pack`. So
+    a piece moves only within its shard, and reading by `run` and then `sequence_id` keeps the order from shard to
+    shard. Every sequence has its `token_ids`, and the `doc_ids`, `pieces` and `offsets` of what it holds.
+
+    Null, empty and very long texts and repeated rows are treated as in `token_pieces`. Pieces that tie in length are
+    placed by id, number and content. Other columns are ignored, and an empty table gives no sequences.
+    """
+    cutter = PieceCutter(docs.sparkSession, tokenizer_file, capacity, end_id)
+
+    def pack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, texts in _by_run(batches):
+            for shard in _shards(cutter.pieces(texts), shard_sequences * capacity):
+                yield from _filled_sequences(shard, number, capacity)
+
+    run = F.coalesce(run.cast("long"), F.lit(0)).alias("run")
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), run)
+    schema = "run long, token_ids binary, doc_ids array<long>, pieces array<int>, offsets array<long>"
+    return texts.mapInArrow(pack_runs, schema).select(F.monotonically_increasing_id().alias("sequence_id"), "*")

@@ -112,10 +112,14 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The path of `TOKENIZER` in a folder, which defaults to `$TOKENIZER_DIR`."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Where each piece of `docs` goes, with a checksum of its ids. The folder defaults to `$TOKENIZER_DIR`."""
-    tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_LENGTH, end_id=0)
+    """Where each piece of `docs` goes, with a checksum of its ids."""
+    pieces = token_pieces(docs, tokenizer_file(tokenizer_folder), SEQUENCE_LENGTH, end_id=0)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_LENGTH)
 
 

@@ -1,8 +1,9 @@
 """Table-level steps that several corpus operators are made of."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchloom.session import materialize
@@ -14,20 +15,36 @@ _PHASE_SETTINGS = {
 }
 
 
+@contextmanager
+def phase(spark: SparkSession) -> Iterator[None]:
+    """Run the actions of a block with small Arrow batches, and free their shuffle files when they end."""
+    before = {key: spark.conf.get(key) for key in _PHASE_SETTINGS}
+    try:
+        for key, value in _PHASE_SETTINGS.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder and let Spark free the shuffle files that led to them.
 
     A job of several such phases then needs the disk space of its largest phase, not of all together.
     """
-    settings = rows.sparkSession.conf
-    before = {key: settings.get(key) for key in _PHASE_SETTINGS}
-    try:
-        for key, value in _PHASE_SETTINGS.items():
-            settings.set(key, value)
+    with phase(rows.sparkSession):
         return materialize(rows.select("*"))
-    finally:
-        for key, value in before.items():
-            settings.set(key, value)
+
+
+def stored_run() -> Column:
+    """For a table read straight from files that Spark wrote, a number that ascends in the order of their rows.
+
+    Spark reads files by size, not by name. All rows of a file's split get the same number, made of the writing
+    task's number and the split's first byte. Rows that come from anywhere else get 0.
+    """
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1)
+    return F.shiftleft(F.concat(F.lit("0"), task).cast("long"), 40) + F.greatest(F.input_file_block_start(), F.lit(0))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

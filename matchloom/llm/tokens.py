@@ -2,15 +2,15 @@
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from matchloom.llm.arrays import concatenated_ranges, number_words, offsets_of, slices
 from matchloom.llm.documents import whole_text
@@ -46,6 +46,9 @@ class _Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Only packing needs this package, so the other corpus operators import without it.
+        from tokenizers import Tokenizer
+
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -124,6 +127,30 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, max_length: in
     )
 
 
+class PieceCutter:
+    """The work of `token_pieces` inside one task, for operators that go on with the pieces in the same task."""
+
+    def __init__(self, spark: SparkSession, tokenizer_file: str, max_length: int, end_id: int) -> None:
+        if max_length < 1:
+            raise ValueError("A piece needs room for at least one id")
+        self._definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+        self._max_length, self._end_id = max_length, end_id
+
+    @cached_property
+    def _encoder(self) -> _Encoder:
+        return _Encoder(self._definition.value)
+
+    def pieces(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pieces of batches of `doc_id` and `text`, in order."""
+        pending = slices(batches, "text", _SLICE_BYTES)
+        while group := list(islice(pending, _SLICES_AT_ONCE)):
+            for rows, (ids, lengths) in zip(group, self._encoder.encode([rows["text"] for rows in group]), strict=True):
+                ended = np.insert(ids, np.cumsum(lengths), self._end_id)
+                yield _cut(rows["doc_id"], ended, lengths + 1, self._max_length)
+            group.clear()
+            pa.default_memory_pool().release_unused()
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, end_id: int = 0) -> DataFrame:
     """Encode each document, append `end_id`, and cut it into pieces of `max_length` ids; the last may be shorter.
 
@@ -132,19 +159,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, e
     little-endian unsigned 32-bit numbers. Nothing is shuffled.
 
     A null or empty text is one piece that holds `end_id`. Every row is a document, even if it repeats or has no id.
+    Other columns are ignored, whatever their names, and an empty table gives no pieces.
     """
-    if max_length < 1:
-        raise ValueError("A piece needs room for at least one id")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pending = None, slices(batches, "text", _SLICE_BYTES)
-        while group := list(islice(pending, _SLICES_AT_ONCE)):
-            encoder = encoder or _Encoder(definition.value)
-            for rows, (ids, lengths) in zip(group, encoder.encode([rows["text"] for rows in group]), strict=True):
-                yield _cut(rows["doc_id"], np.insert(ids, np.cumsum(lengths), end_id), lengths + 1, max_length)
-            group.clear()
-            pa.default_memory_pool().release_unused()
-
+    cutter = PieceCutter(docs.sparkSession, tokenizer_file, max_length, end_id)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, piece int, start long, length long, token_ids binary")
+    return texts.mapInArrow(cutter.pieces, "doc_id long, piece int, start long, length long, token_ids binary")

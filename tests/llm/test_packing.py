@@ -4,20 +4,23 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import accumulate, chain
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matchloom.llm import queries
 from matchloom.llm.bins import best_fit, fewest_bins, improve
-from matchloom.llm.packing import pack, sequences
+from matchloom.llm.packing import pack, pack_in_order, sequences
+from matchloom.llm.steps import stored_run
 from matchloom.llm.tokens import token_pieces
 from matchloom.session import small_table
-from tests.llm.support import documents, in_order, odd_documents, sample_rows, with_clashing_columns
+from tests.llm.support import documents, in_order, odd_documents, prose, sample_rows, with_clashing_columns
 from tests.support import rows_of
 
 
@@ -33,6 +36,13 @@ def expected_pieces(rows, length, name=queries.TOKENIZER):
             yield doc_id, piece, start, len(ids[start : start + length]), ids[start : start + length].tobytes()
 
 
+def unpacked_pieces(rows):
+    """The id, number and token ids of every piece in rows of `pack_in_order`."""
+    for row in rows:
+        parts = np.split(np.frombuffer(row.token_ids, "<u4"), row.offsets[1:])
+        yield from zip(row.doc_ids, row.pieces, (part.tobytes() for part in parts), strict=True)
+
+
 def count_gapless_sequences(packed, capacity):
     contents = defaultdict(list)
     for sequence_id, offset, length in rows_of(packed, "sequence_id", "offset", "length"):
@@ -75,6 +85,21 @@ def test_the_search_recovers_most_of_what_best_fit_wastes():
     assert len(fewest_bins(sizes, 2048)) - fewest < (len(start) - fewest) / 2
 
 
+def test_small_cases_nearly_always_reach_the_exact_optimum():
+    @cache
+    def optimum(sizes: tuple[int, ...], room: int = 0) -> int:
+        def with_first(at: int) -> int:
+            rest, fits = sizes[:at] + sizes[at + 1 :], sizes[at] <= room
+            return optimum(rest, room - sizes[at]) if fits else 1 + optimum(rest, 30 - sizes[at])
+
+        return min(map(with_first, range(len(sizes))), default=0)
+
+    dice = random.Random(1)
+    cases = [tuple(sorted(dice.randint(5, 18) for _ in range(8))) for _ in range(100)]
+    excess = Counter(len(fewest_bins(list(sizes), 30)) - optimum(sizes) for sizes in cases)
+    assert set(excess) <= {0, 1} and excess[1] <= 2
+
+
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows_get_the_ids_of_their_whole_texts(spark, name):
     tricky = "x ^ 2^ ^^ <|endoftext|>a <|ENDOFTEXT|> e ́é ΟΔΟΣ. it 's IT'S !, a., b'. 12,5\x00 Éa, İa."
@@ -108,6 +133,38 @@ def test_sequences_give_back_every_piece(spark):
     assert Counter(unpacked) == Counter((piece[0], piece[-1]) for piece in expected_pieces(rows, 64))
 
 
+def test_ties_are_placed_alike_in_whatever_order_they_arrive(spark):
+    rows = [(number % 9, f"word {'abcdefghijkl'[number]}") for number in range(12)]
+
+    def placements(order: list[tuple]) -> tuple[list, list]:
+        docs = documents(spark, order).coalesce(1)
+        packed = pack(token_pieces(docs, tokenizer_file()), capacity=6)
+        return rows_of(packed), pack_in_order(docs, F.lit(0), tokenizer_file(), capacity=6).collect()
+
+    assert placements(rows) == placements(rows[::-1])
+
+
+def test_packing_in_order_gives_back_every_piece_of_odd_rows(spark):
+    rows = odd_documents(long_words=9000)
+    packed = pack_in_order(documents(spark, rows), F.col("doc_id") % 2, tokenizer_file(), 32, shard_sequences=300)
+    packed = packed.collect()
+    assert len({row.sequence_id for row in packed}) == len(packed)
+    assert all(row.offsets[0] == 0 and len(row.token_ids) <= 4 * 32 for row in packed)
+    assert Counter(unpacked_pieces(packed)) == Counter((*piece[:2], piece[-1]) for piece in expected_pieces(rows, 32))
+    assert pack_in_order(documents(spark, []), stored_run(), tokenizer_file()).collect() == []
+
+
+def test_a_stored_order_survives_packing_from_shard_to_shard(spark, configure, tmp_path):
+    rows = [(number, prose(1 + number // 100 + number % 3, number, 50)) for number in range(900)]
+    stored = small_table(spark, rows, "doc_id long, text string").repartitionByRange(5, "doc_id")
+    stored.sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "mix"))
+    configure({"spark.sql.files.minPartitionNum": "2"})
+    docs = spark.read.parquet(str(tmp_path / "mix"))
+    packed = pack_in_order(docs, stored_run(), tokenizer_file(), capacity=40, shard_sequences=5)
+    read = [doc_id for row in packed.orderBy("run", "sequence_id").collect() for doc_id in row.doc_ids]
+    assert sorted(read) == list(range(900)) and max(abs(doc_id - place) for place, doc_id in enumerate(read)) < 100
+
+
 def test_copies_of_one_row_spread_over_shards(spark):
     packed = pack(small_table(spark, [(1, 5)] * 1000, "doc_id long, length long"), capacity=10, shard_pieces=100)
     shards = Counter(sequence_id >> 32 for (sequence_id,) in rows_of(packed, "sequence_id"))
