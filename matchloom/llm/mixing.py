@@ -9,7 +9,7 @@ sources, and one of them may hold most of the corpus.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,37 @@ def _targets(sized: DataFrame, weights: DataFrame, budget_share: float, max_epoc
         level = (budget - supplied) / open_weight
 
 
+def _closing_turns(queued: DataFrame) -> DataFrame:
+    """The documents that close each queue, with the words `served_at_close` once they are taken.
+
+    The first document that would pass the target waits, and later ones that still fit go ahead of it. Of those, the
+    first of each size is asked, so a queue brings at most one row per size. The one that waited comes last, if it
+    then leaves the source nearer to its target.
+    """
+    fits, target = F.col("served") <= F.col("target"), F.col("target")
+    per_size = queued.where(F.col("size") > 0).groupBy("queue", "target", "size")
+    per_size = per_size.agg(
+        F.max(F.when(fits, F.col("served")).otherwise(0)).alias("served"),
+        F.min(F.when(~fits, F.struct("served", "size", "row_id", "epoch"))).alias("first"),
+    )
+    queues = per_size.groupBy("queue", "target")
+    queues = queues.agg(F.max("served").alias("served"), F.sort_array(F.collect_list("first")).alias("waiting"))
+
+    def offer(taken: Column, turn: Column, is_wanted: Callable[[Column], Column]) -> Column:
+        served = F.coalesce(F.try_element_at(taken, F.lit(-1))["served"], "served") + turn["size"]
+        return F.when(is_wanted(served), F.array_append(taken, turn.withField("served", served))).otherwise(taken)
+
+    def go_ahead(taken: Column, turn: Column) -> Column:
+        return offer(taken, turn, lambda served: served <= target)
+
+    def close(taken: Column) -> Column:
+        waited = F.get("waiting", 0)
+        return offer(taken, waited, lambda served: served - waited["size"] / 2 < target)
+
+    turns = queues.select(F.inline(F.aggregate("waiting", F.slice("waiting", 1, 0), go_ahead, close)))
+    return turns.select("row_id", "epoch", F.col("served").alias("served_at_close"))
+
+
 def fair_schedule(
     docs: DataFrame, weights: DataFrame, budget_share: float = 1.5, max_epochs: int = 2, seed: int = 0
 ) -> DataFrame:
@@ -65,7 +96,7 @@ def fair_schedule(
     - `source_size` and `target`: the words that its source has and should give
     - `finish_time`, `position` (the words before it in the mix) and `selected`
 
-    Documents are taken whole, however long, so each source misses its target by less than one of its documents.
+    Documents are taken whole, however long; where the next one would pass its source's target, smaller ones fill in.
     The same `seed` gives the same mix under any partitioning; ties go to the smaller id. A null source is a source
     of its own, and repeated rows are documents of their own. Texts without words, and sources without a positive
     weight, are never selected. Other columns of `docs` are ignored, and an empty table gives no rows.
@@ -80,10 +111,11 @@ def fair_schedule(
     turns = lookup_join(sized, targets, ["queue"]).withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
     shuffled = turns.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", *KEY))
     queued = with_running_total(shuffled, "served", F.col("size"), ["epoch", "draw", *KEY, "row_id"], ["queue"])
-    # A queue closes with the document that reaches its target, and those behind it never finish.
-    is_wanted = (F.col("size") > 0) & (F.col("served") - F.col("size") < F.col("target"))
-    finish_time = F.when(is_wanted, F.try_divide("served", "target")).otherwise(math.inf)
-    timed = queued.withColumn("finish_time", finish_time).drop("queue", "draw", "served")
+    queued = settle(queued.drop("draw"))
+    in_turn = F.when((F.col("size") > 0) & (F.col("served") <= F.col("target")), F.col("served"))
+    finish_time = F.coalesce(F.try_divide(F.coalesce(in_turn, "served_at_close"), "target"), F.lit(math.inf))
+    timed = queued.join(settle(_closing_turns(queued)), ["row_id", "epoch"], "left")
+    timed = timed.withColumn("finish_time", finish_time).drop("queue", "served", "served_at_close")
     mixed = with_running_total(timed, "end", F.col("size"), ["finish_time", *KEY, "epoch", "row_id"])
 
     selected = (F.col("end") <= budget) & (F.col("finish_time") < math.inf)
@@ -93,6 +125,9 @@ def fair_schedule(
 def mix(
     docs: DataFrame, weights: DataFrame, budget_share: float = 1.5, max_epochs: int = 2, seed: int = 0
 ) -> DataFrame:
-    """The documents that `fair_schedule` selects, once for each `epoch`. Sort by `position` to read them in order."""
+    """The documents that `fair_schedule` selects, once for each `epoch`. Sort by `position` to read them in order.
+
+    These two columns replace any of the same name, and an empty table stays empty.
+    """
     selected = fair_schedule(docs, weights, budget_share, max_epochs, seed).where("selected")
     return attach(docs, settle(selected.select(*KEY, "epoch", "position")), "inner", ["source"], distinct=True)

@@ -4,8 +4,10 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchloom.llm import queries
+from matchloom.llm.documents import KEY
 from matchloom.llm.mixing import cyclic_weights, fair_schedule, mix
 from matchloom.session import small_table
 from tests.llm.support import documents, odd_documents, prose, sample_rows, words
@@ -70,6 +72,43 @@ def test_every_prefix_of_the_mix_is_fair_under_any_partitioning(spark, configure
     assert rows_of(again, "position", "doc_id", "epoch", "source", "text") == mixed
 
 
+def test_the_mix_equals_a_plain_queue_per_source(spark, tiny_feeds):
+    docs = queries.read_table(spark, tiny_feeds, "documents")
+    schedule = fair_schedule(docs, cyclic_weights(docs, (3, 1, 2)))
+    turns = schedule.withColumn("draw", F.xxhash64(F.lit(0), "epoch", *KEY)).orderBy("epoch", "draw").collect()
+    rows = sample_rows("documents", "doc_id", "source", "text", scale="sf0.001")
+    sources, sizes, totals = {row[0]: row[1] for row in rows}, {row[0]: len(words(row[2])) for row in rows}, Counter()
+    for doc_id, size in sizes.items():
+        totals[sources[doc_id]] += size
+
+    finishing = []
+    for source, target in water_filled(totals).items():
+        served, waiting, asked = 0, None, {0}
+        for doc_id, epoch in ((turn.doc_id, turn.epoch) for turn in turns if sources[turn.doc_id] == source):
+            if sizes[doc_id] not in asked and served + sizes[doc_id] <= target:
+                served += sizes[doc_id]
+                finishing.append((served / target, doc_id, epoch))
+            elif sizes[doc_id]:
+                waiting = waiting or (doc_id, epoch)
+            if waiting:
+                asked.add(sizes[doc_id])
+        if waiting and served + sizes[waiting[0]] - target < target - served:
+            finishing.append(((served + sizes[waiting[0]]) / target, *waiting))
+
+    in_order = [turn[1:] for turn in sorted(finishing)]
+    ends = accumulate(sizes[doc_id] for doc_id, _ in in_order)
+    expected = [turn for turn, end in zip(in_order, ends) if end <= 1.5 * totals.total()]
+    selected = sorted((turn.position, turn.doc_id, turn.epoch) for turn in turns if turn.selected)
+    assert [turn[1:] for turn in selected] == expected
+
+
+def test_smaller_documents_fill_in_where_a_long_one_would_pass_the_target(spark):
+    rows = [(size, prose(size, size), "web") for size in (*range(1, 30), *range(3000, 3030))]
+    schedule = fair_schedule(documents(spark, rows, SCHEMA), weights(spark, {"web": 1}), 0.003, max_epochs=1)
+    taken, target = schedule.where("selected").agg(F.sum("size"), F.max("target")).first()
+    assert 0.98 * target < taken <= target
+
+
 def test_odd_rows(spark):
     rows = [*((*row, None) for row in odd_documents()), (30, "no weight", "other"), (31, "zero weight", "zero")]
     mixed = mix(documents(spark, rows, SCHEMA), weights(spark, {None: 1, "zero": 0, "absent": 5}), budget_share=3)
