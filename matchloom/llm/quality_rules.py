@@ -108,25 +108,25 @@ def _best_threshold(feature: str, histogram: list[Row], cautious: bool) -> tuple
     return best
 
 
-def _grow(examples: DataFrame, max_thresholds: int) -> Rule:
+def _grow(examples: DataFrame) -> Rule:
     """Add the most informative threshold until the rule covers only bad examples or nothing helps.
 
     Features compete cautiously: one that only just separates the examples would reject unseen good documents.
+    Ties go to the feature that `FEATURES` lists first, and to its lowest threshold.
     """
     names, rule = list(FEATURES), Rule(())
     bands = F.array(*(F.floor(F.log(_feature(name) + _SMALLEST_BAND) * _BANDS_PER_LOG_UNIT) for name in names))
     counts = F.count_if("is_bad").alias("bad"), F.count_if(~F.col("is_bad")).alias("good")
-    while len(rule.thresholds) < max_thresholds:
+    while True:
         banded = examples.where(rule.condition).select("is_bad", F.posexplode(bands).alias("feature", "band"))
         counted = sorted(banded.groupBy("feature", "band").agg(*counts).collect())
         histograms = {name: [row for row in counted if row.feature == number] for number, name in enumerate(names)}
         best = {name: _best_threshold(name, histograms[name], cautious=False) for name in names}
         safety = {name: _best_threshold(name, histograms[name], cautious=True)[0] for name in names}
         _, threshold = best[max(names, key=lambda name: (safety[name], best[name][0]))]
-        if threshold is None:
-            break
+        if threshold is None or threshold in rule.thresholds:
+            return rule
         rule = Rule((*rule.thresholds, threshold))
-    return rule
 
 
 def _prune(grown: Rule, examples: DataFrame, min_precision: float, min_covered: float) -> Rule | None:
@@ -156,18 +156,14 @@ def _without_redundant(rules: list[Rule], examples: DataFrame, min_covered: floa
 
 
 def learn_rules(
-    statistics: DataFrame,
-    labels: DataFrame,
-    max_rules: int = 12,
-    max_thresholds: int = 3,
-    min_precision: float = 0.9,
-    min_coverage: float = 0.001,
+    statistics: DataFrame, labels: DataFrame, min_precision: float = 0.9, min_coverage: float = 0.001
 ) -> list[Rule]:
     """Learn an ordered list of rules that reject the documents whose `quality` in `labels` is 0.
 
     `statistics` comes from `with_statistics`. All labelled documents of at least `MIN_WORDS` words are examples.
     A rule must be right for `min_precision` of those it covers, and must rightly reject two examples and the share
-    `min_coverage` of all. Null and contradicting labels are ignored; without bad examples the list is empty.
+    `min_coverage` of all. Rules are added until the next one falls short of that, and pruning alone sets their
+    length. Null and contradicting labels are ignored; without bad examples the list is empty.
     """
     long_enough = statistics.where(F.col("n_words") >= MIN_WORDS).select(F.col("doc_id").cast("long"), *STATISTICS)
     labelled = lookup_join(long_enough, agreed_labels(labels, "quality"), ["doc_id"], "inner")
@@ -178,11 +174,7 @@ def learn_rules(
     min_covered = max(2, min_coverage * examples.count())
 
     rules, uncovered = [], examples
-    while len(rules) < max_rules:
-        grown = _grow(uncovered.where(~F.col("is_pruning")), max_thresholds)
-        rule = _prune(grown, uncovered, min_precision, min_covered)
-        if rule is None:
-            break
+    while rule := _prune(_grow(uncovered.where(~F.col("is_pruning"))), uncovered, min_precision, min_covered):
         rules.append(rule)
         uncovered = uncovered.where(~rule.condition)
     return _without_redundant(rules, examples, min_covered)

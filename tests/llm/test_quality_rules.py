@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -78,6 +79,33 @@ def test_a_planted_list_is_recovered_from_noisy_labels(spark):
     assert np.mean(kept[4000:] != is_bad[4000:]) > 0.97
 
 
+def test_neither_the_list_nor_a_rule_has_a_greatest_length(spark):
+    stripes = [({"n_symbols": round(30 * 1.4**step)}, step % 2) for step in range(27)]
+    names = ("n_digits", "n_capitals", "n_punctuation", "n_repeat_words")
+    corners = [(dict(zip(names, corner)), int(min(corner) < 400)) for corner in product((10, 400), repeat=4)]
+    cases = [(row | {"n_dup_lines": copy}, label) for row, label in stripes + corners for copy in range(12)]
+    statistics = statistics_table(spark, [row | {"n_lines": 10**9} for row, _ in cases]).coalesce(1)
+    rules = learn_rules(statistics, small_table(spark, enumerate(label for _, label in cases), LABELS))
+    assert len(rules) > 12 and max(len(rule.thresholds) for rule in rules) > 3
+    assert rows_of(apply_rules(statistics, rules), "doc_id", "kept") == list(enumerate(label for _, label in cases))
+
+
+def test_the_first_threshold_is_the_best_of_trying_every_split(spark):
+    bad_among_thirty = {20: 0, 40: 1, 80: 0, 160: 2, 320: 29, 640: 30, 1280: 28}
+    cases = [(count, copy, copy >= bad) for count, bad in bad_among_thirty.items() for copy in range(30)]
+
+    def gain(least: int) -> float:
+        covered = [not is_good for count, _, is_good in cases if count >= least]
+        return sum(covered) * np.log(np.mean(covered) / np.mean([not is_good for *_, is_good in cases]))
+
+    best = max(bad_among_thirty, key=gain)
+    rows = [{"n_symbols": count, "n_dup_lines": copy, "n_lines": 10**9} for count, copy, _ in cases]
+    labels = small_table(spark, enumerate(int(is_good) for *_, is_good in cases), LABELS)
+    [[threshold]] = [rule.thresholds for rule in learn_rules(statistics_table(spark, rows), labels)]
+    assert (threshold.feature, threshold.at_least) == ("symbols_per_word", True)
+    assert best / 2 < 1000 * threshold.value < best
+
+
 @pytest.mark.parametrize("labels", [[], [(0, None), (None, 0), (1, 0), (1, 1), (2, 0), (2, 1), (3, 1), (3, 1)]])
 def test_nothing_is_learned_without_usable_bad_examples(spark, labels):
     statistics = statistics_table(spark, [{"n_symbols": 900}] * 3 + [{}])
