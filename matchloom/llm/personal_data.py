@@ -1,41 +1,76 @@
 """Finding and redacting personal data, with built-in Spark expressions only.
 
-Strict patterns find e-mail addresses, IP addresses, card numbers and phone numbers. These seed a bootstrapping
-search (Agichtein and Gravano, 2000): the words around a mention are its *contexts*, contexts and values form
-a graph, and confidence flows back and forth in it. A context that reliably surrounds one kind, such as
-"call me on ...", then exposes identifiers in forms that the strict patterns miss, and those teach new contexts.
+Strict patterns find e-mail addresses, IP addresses, card numbers and phone numbers, and cues such as "password="
+find secrets. These seed a bootstrapping search (Agichtein and Gravano, 2000): the tokens around a mention are its
+*contexts*, contexts and values form a graph, and confidence flows back and forth in it. A context that reliably
+surrounds one kind, such as "call me on ...", then exposes identifiers in forms that the strict patterns miss, and
+those teach new contexts.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from functools import reduce
+from itertools import count
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchloom.llm.documents import KEY, attach, document_key, let, spare_name, whole_text, words
+from matchloom.llm.documents import KEY, attach, document_key, let, spare_name, whole_text
 from matchloom.llm.steps import settle
 from matchloom.operators.joins import lookup_join
+from matchloom.session import relay, small_table
+
+logger = logging.getLogger(__name__)
 
-_CONTEXT_CHARS = 48
 _BLOCK_CHARS = 1024
 _UNKNOWN = "unknown"
+# A token is a run of letters and digits, or a run of signs. A context is one or two tokens with a slot beside them.
+_TOKEN = r"[\p{L}\p{N}]++|[^\s\p{L}\p{N}]++"
+_TWO_TOKENS = rf"\A(?:\s*+(?:{_TOKEN})){{0,2}}"
+_SLOT = "\t"
+# Cues are looked for in this many characters before a value.
+_CUE_CHARS = 64
+# So many phrases take some MB when they are broadcast.
+_MAX_BROADCAST_PHRASES = 200_000
+
+# What a value must look like, at the least, to be discovered as each kind.
+SHAPES = {
+    "email": r"\w@+\w",
+    "ip": r"\A(?:[0-9]{1,3}(?:[.-][0-9]{1,3}){3}|(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{0,4})\z",
+    "card": r"\A(?:[0-9][ .-]{0,2}){12,19}\z",
+    "phone": r"\A[(+]?(?:[0-9][ ().-]{0,2}){7,15}(?:[xX][0-9]{1,5})?\z",
+    "secret": r"\A(?=[^0-9]*+[0-9])(?=[^A-Za-z]*+[A-Za-z])[\w.+-]{16,}+\z",
+}
+# The text that makes the possible identifier right behind it a seed of a kind.
+CUES = {
+    "secret": r"""(?i)(?:(?:pass(?:word|wd)|secret|token|(?:api|access|secret)[_-]?key)["']?\s*[=:]|bearer\s)\s*["']?"""
+}
 
 
 @dataclass(frozen=True)
 class Bootstrapping:
-    """How boldly contexts are trusted.
+    """What the search starts from, and how boldly contexts are trusted.
+
+    `cues` maps kinds to patterns, and adds to the seeds of the strict patterns.
 
     A context's confidence for a kind is the summed confidence of its distinct values of that kind, divided by one
-    more than the number of all its values. A value of no known kind counts only `unknown_weight` there.
+    more than the number of all its values. A value of no known kind counts only `unknown_weight` there. A context
+    must also be specific: of all places where its tokens stand, `min_specificity` must have a mention in the slot.
 
     In a large corpus every common term strays into some trusted context. A value is therefore discovered only if
-    at least `min_share` of the contexts around its distinct uses vouch for it.
+    it has its kind's shape, and at least `min_share` of the contexts around its distinct uses vouch for it.
+
+    The search runs until a pass discovers nothing. If `passes` ends it sooner, a warning is logged.
     """
 
-    passes: int = 3
+    passes: int | None = None
     min_confidence: float = 0.8
     unknown_weight: float = 0.25
     min_share: float = 0.05
+    min_specificity: float = 0.2
+    cues: Mapping[str, str] = field(default_factory=CUES.copy)
 
 
 def _digits(match: Column) -> Column:
@@ -76,7 +111,7 @@ KINDS = tuple(kind for kind in _FORMS if kind != _UNKNOWN)
 
 
 def _matches(kind: str) -> Column:
-    """All matches of a kind in the text, each with the characters around it and how far it ends after the last."""
+    """All matches of a kind in the text, each with the text on either side and how far it ends after the last."""
     pattern, is_valid = _FORMS[kind]
 
     def described(gaps: Column) -> Column:
@@ -87,8 +122,8 @@ def _matches(kind: str) -> Column:
                 match.alias("value"),
                 is_valid(match).alias("is_valid"),
                 (F.length(gaps[number]) + F.length(match)).alias("advance"),
-                F.right(gaps[number], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[number + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+                gaps[number].alias("before"),
+                gaps[number + 1].alias("after"),
             )
 
         matches = F.transform(F.regexp_extract_all("text", F.lit(pattern), 0), describe)
@@ -98,16 +133,28 @@ def _matches(kind: str) -> Column:
 
 
 def _contexts() -> Column:
-    """The word before a mention, the two words before it and the two after it, as far as there are any."""
-    left, right, slot = F.reverse(words(F.lower("before"))), words(F.lower("after")), F.lit("\t")
-    forms = ([F.get(left, 0), slot], [F.get(left, 1), F.get(left, 0), slot], [slot, F.get(right, 0), F.get(right, 1)])
-    return F.array_compact(F.array(*(F.when(F.concat(*form).isNotNull(), F.concat_ws(" ", *form)) for form in forms)))
+    """The token before a mention, the two tokens before it and the two after it, as far as there are any."""
+
+    def nearest(outwards: Column) -> Column:
+        return F.regexp_extract_all(F.regexp_extract(outwards, _TWO_TOKENS, 0), F.lit(_TOKEN), 0)
+
+    def spelled(left: Column, right: Column) -> Column:
+        last, slot = [F.reverse(F.get(left, 1)), F.reverse(F.get(left, 0))], F.lit(_SLOT)
+        forms = ([last[1], slot], [*last, slot], [slot, F.get(right, 0), F.get(right, 1)])
+        return F.array(*(F.when(F.concat(*form).isNotNull(), F.lower(F.concat_ws(" ", *form))) for form in forms))
+
+    sides = F.array(nearest(F.reverse("before"))), F.array(nearest(F.col("after")))
+    return F.array_compact(F.zip_with(*sides, spelled)[0])
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
+def _mentions(docs: DataFrame, cues: Mapping[str, str]) -> DataFrame:
     """The valid matches of each document, and the possible identifiers that overlap none of them."""
+    lead_in = F.right("before", F.lit(_CUE_CHARS))
+    cued = [F.when(lead_in.rlike(rf"(?:{cue})\z"), kind) for kind, cue in cues.items()]
+    surroundings = {"contexts": _contexts(), "cued_as": F.coalesce(*cued, F.lit(None).cast("string"))}
     texts = docs.where(whole_text().rlike("[0-9@]")).select(*document_key(), whole_text().alias("text"))
-    matches = texts.select(*KEY, F.inline(F.concat(*map(_matches, _FORMS)))).distinct().repartition(*KEY)
+    matches = texts.select(*KEY, F.inline(F.concat(*map(_matches, _FORMS)))).withColumns(surroundings)
+    matches = matches.drop("before", "after").distinct().repartition(*KEY)
     end = F.sum("advance").over(Window.partitionBy(*KEY, "kind").orderBy("number"))
     placed = matches.withColumn("end", end).where("is_valid").withColumn("start", F.col("end") - F.length("value"))
 
@@ -117,11 +164,11 @@ def _mentions(docs: DataFrame) -> DataFrame:
     next_seed = F.min(F.when(is_seed, F.col("start"))).over(in_document.orderBy(F.desc("start")))
     overlaps = F.coalesce((seeds_reach > F.col("start")) | (next_seed < F.col("end")), F.lit(False))
     apart = placed.withColumn("overlaps", overlaps).where(is_seed | ~F.col("overlaps"))
-    return apart.select(*KEY, "kind", "start", "end", "value", _contexts().alias("contexts"))
+    return apart.select(*KEY, "kind", "start", "end", "value", "contexts", "cued_as")
 
 
 def _trusted_contexts(graph: DataFrame, known: DataFrame, settings: Bootstrapping) -> DataFrame:
-    """The contexts that reach the least `confidence`, each with its best `kind`."""
+    """The contexts that reach the least `confidence`, each with its best `kind`; of two equal ones, the later name."""
     per_kind = (
         lookup_join(graph, known, ["value"])
         .groupBy("context", "kind")
@@ -134,47 +181,91 @@ def _trusted_contexts(graph: DataFrame, known: DataFrame, settings: Bootstrappin
     return scored.where(F.col("confidence") >= settings.min_confidence)
 
 
-def _discover(mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
-    """The `kind` and `confidence` of each possible identifier's `value` that trusted contexts vouch for."""
-    seeds = mentions.where(F.col("kind") != _UNKNOWN).groupBy("value").agg(F.min("kind").alias("kind"))
-    seeds = seeds.withColumn("confidence", F.lit(1.0))
-    uses = mentions.select("contexts", "value").distinct().withColumn("context", F.explode("contexts"))
-    graph = settle(uses.groupBy("context", "value").agg(F.count("*").alias("uses")))
-    open_edges = lookup_join(graph, seeds, ["value"], "left_anti")
-    needed = open_edges.groupBy("value").agg((F.sum("uses") * settings.min_share).alias("needed"))
+def _specificity(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """For each `context`, its `mentions` as a share of all places in `docs` where its tokens stand."""
+
+    def phrases(tokens: Column) -> Column:
+        return F.concat(tokens, F.transform(tokens, lambda own, at: F.concat(own, F.lit(" "), F.get(tokens, at + 1))))
+
+    contexts = contexts.withColumn("phrase", F.xxhash64(F.btrim("context", F.lit(f" {_SLOT}"))))
+    wanted = contexts.select("phrase")
+    wanted = F.broadcast(wanted) if wanted.count() <= _MAX_BROADCAST_PHRASES else wanted
+    everywhere = let(F.regexp_extract_all(F.lower(whole_text()), F.lit(_TOKEN), 0), phrases)
+    places = docs.select(F.explode_outer(everywhere).alias("text")).select(F.xxhash64("text").alias("phrase"))
+    counted = contexts.join(places.join(wanted, "phrase", "left_semi").groupBy("phrase").count(), "phrase", "left")
+    return counted.select("context", (F.col("mentions") / F.greatest("mentions", "count")).alias("specificity"))
+
+
+def _seeds(mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
+    """The `kind` of each `value` that matches a strict pattern, or follows a cue in enough of its distinct uses."""
+    kind = F.when(F.col("kind") != _UNKNOWN, F.col("kind")).otherwise(F.col("cued_as")).alias("kind")
+    uses = mentions.select("value", "contexts", kind).distinct().groupBy("value")
+    values = uses.agg(F.max("kind").alias("kind"), (F.count("kind") / F.count("*")).alias("share"))
+    seeds = values.where(F.isnotnull("kind") & (F.col("share") >= settings.min_share))
+    return seeds.select("value", "kind", F.lit(1.0).alias("confidence"))
+
+
+def _discover(docs: DataFrame, mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
+    """The `kind` and `confidence` of each `value` that is a seed or that trusted contexts vouch for.
+
+    Measuring specificity reads all texts, so it is done once per context, and only when that context's vote counts.
+    """
+    uses = mentions.groupBy("contexts", "value").count().withColumn("context", F.explode("contexts"))
+    graph = settle(uses.groupBy("context", "value").agg(F.count("*").alias("uses"), F.sum("count").alias("mentions")))
+    needed = graph.groupBy("value").agg((F.sum("uses") * settings.min_share).alias("needed"))
+    per_context = graph.groupBy("context").agg(F.sum("mentions").alias("mentions"))
+    misfits = ((F.col("kind") == kind) & ~F.col("value").rlike(shape) for kind, shape in SHAPES.items())
+    has_shape = ~reduce(or_, misfits)
     confidence = F.round(1 - F.product(1 - F.col("confidence")), 9).alias("confidence")
 
-    found, count = seeds.limit(0), 0
-    for _ in range(settings.passes):
-        trusted = _trusted_contexts(graph, seeds.unionByName(found), settings)
-        votes = lookup_join(open_edges, trusted, ["context"], "inner").groupBy("value", "kind")
-        per_kind = votes.agg(confidence, F.sum("uses").alias("uses")).join(needed, "value").where("uses >= needed")
-        best = per_kind.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-        found = settle(best.select("value", "best.kind", "best.confidence"))
-        count, before = found.count(), count
-        if count == before:
-            break
-    return found
+    measured = small_table(docs.sparkSession, [], "context string, specificity double")
+    with relay(docs.sparkSession) as carry_known, relay(docs.sparkSession) as carry_measured:
+        known = carry_known(_seeds(mentions, settings))
+        for _ in count() if settings.passes is None else range(settings.passes):
+            open_edges = lookup_join(graph, known, ["value"], "left_anti")
+            votes = lookup_join(open_edges, _trusted_contexts(graph, known, settings), ["context"], "inner")
+            votes = settle(votes.where(has_shape))
+            if votes.isEmpty():
+                break
+            voters = votes.select("context").distinct().join(measured, "context", "left_anti")
+            voters = settle(voters.join(per_context, "context"))
+            if not voters.isEmpty():
+                measured = carry_measured(measured.union(_specificity(docs, voters)))
+            specific = measured.where(F.col("specificity") >= settings.min_specificity)
+            per_kind = lookup_join(votes, specific, ["context"], "left_semi").groupBy("value", "kind")
+            per_kind = per_kind.agg(confidence, F.sum("uses").alias("uses")).join(needed, "value")
+            best = per_kind.where("uses >= needed").groupBy("value").agg(F.max(F.struct("confidence", "kind")))
+            found = settle(best.toDF("value", "best").select("value", "best.kind", "best.confidence"))
+            if found.isEmpty():
+                break
+            known = carry_known(known.union(found))
+        else:
+            logger.warning("The search for personal data was ended after %d passes and may find more", settings.passes)
+        return settle(known)
 
 
 def _spans(docs: DataFrame, settings: Bootstrapping) -> DataFrame:
-    mentions = settle(_mentions(docs))
-    strict = mentions.where(F.col("kind") != _UNKNOWN).withColumns({"confidence": F.lit(1.0), "learned": F.lit(False)})
-    unknown = mentions.where(F.col("kind") == _UNKNOWN).drop("kind").withColumn("learned", F.lit(True))
-    return strict.unionByName(lookup_join(unknown, _discover(mentions, settings), ["value"], "inner"))
+    mentions = settle(_mentions(docs, settings.cues))
+    is_strict = F.col("kind") != _UNKNOWN
+    is_certain = is_strict | F.isnotnull("cued_as")
+    kind = F.when(is_strict, F.col("kind")).otherwise(F.col("cued_as"))
+    certain = mentions.where(is_certain).withColumns({"kind": kind, "confidence": F.lit(1.0), "learned": ~is_strict})
+    possible = mentions.where(~is_certain).drop("kind").withColumn("learned", F.lit(True))
+    return certain.unionByName(lookup_join(possible, _discover(docs, mentions, settings), ["value"], "inner"))
 
 
 def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
     """Add `personal_spans`: the `kind`, `start`, `end`, `learned` and `confidence` of every find.
 
-    Places count code points and `end` is exclusive. Spans are ordered by kind as in `KINDS`, then by start. The
-    strict matches of a kind are leftmost and do not overlap, and one that fails its check is dropped whole;
-    different kinds may overlap. A learned identifier is marked wherever it occurs outside strict matches.
+    Places count code points and `end` is exclusive. Spans are ordered by kind, those of `KINDS` first, then by start.
+    The strict matches of a kind are leftmost and do not overlap, and one that fails its check is dropped whole;
+    different kinds may overlap. A learned identifier is marked wherever it occurs outside strict matches. If two
+    kinds tie for it, it gets the one that is later in the alphabet.
 
     Null and empty texts have no spans. Repeated rows get the same spans, and copies add no confidence. Texts of
     any length are read whole, a column of the same name is replaced, and an empty table stays empty.
     """
-    place = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    place = F.array_position(F.lit([*KINDS, *settings.cues]), F.col("kind"))
     span = F.struct("kind", "start", "end", "learned", "confidence")
     ordered = F.sort_array(F.collect_list(F.struct(place, span.alias("span"))))["span"]
     per_document = settle(_spans(docs, settings).groupBy(*KEY).agg(ordered.alias("personal_spans")))

@@ -7,8 +7,10 @@ import random
 import re
 from hashlib import sha256
 
+import pytest
+
 from matchloom.llm import queries
-from matchloom.llm.personal_data import KINDS, Bootstrapping, find_personal_data, redact
+from matchloom.llm.personal_data import CUES, KINDS, Bootstrapping, find_personal_data, redact
 from tests.llm.support import CLASHING, documents, in_order, odd_documents, prose, sample_rows
 from tests.support import rows_of
 
@@ -46,8 +48,11 @@ def brute_force(text):
 
 
 def strict_spans(spark, rows):
-    found = find_personal_data(documents(spark, rows), Bootstrapping(passes=0))
-    return in_order((row.doc_id, row.text, [span[:3] for span in row.personal_spans]) for row in found.collect())
+    """Without any pass of the search, all other spans must be values that are strict finds somewhere else."""
+    found = find_personal_data(documents(spark, rows), Bootstrapping(passes=0)).collect()
+    values = {(span.learned, row.text[span.start : span.end]) for row in found for span in row.personal_spans}
+    assert all((False, value) in values for _, value in values)
+    return in_order((row.doc_id, row.text, [s[:3] for s in row.personal_spans if not s.learned]) for row in found)
 
 
 def test_odd_rows_and_random_mixtures(spark):
@@ -96,6 +101,51 @@ def test_a_common_term_that_strays_into_a_trusted_context_stays_everywhere(spark
     assert redacted[: len(expected)] == list(enumerate(expected))
 
 
+def learned_values(spark, texts, settings=Bootstrapping()):
+    found = find_personal_data(documents(spark, enumerate(texts)).coalesce(2), settings).collect()
+    spans = [(row.text, span) for row in found for span in row.personal_spans if span.learned]
+    return {text[span.start : span.end]: (span.kind, span.confidence) for text, span in spans}
+
+
+def test_confidence_flows_to_a_fixed_point_or_the_early_end_is_logged(spark, caplog):
+    numbers = [[f"+1 202 555 0{n:03}" for n in range(300)]]
+    numbers += [[f"555-{step}{n:03}" for n in range(size)] for step, size in enumerate((100, 30, 10, 1))]
+    cue_words = ("call", "dial", "ring", "phone")
+    texts = [f"{cue} {number}" for step, cue in enumerate(cue_words) for number in numbers[step] + numbers[step + 1]]
+    expected, confidence = {}, 1.0
+    for known, new in zip(numbers, numbers[1:]):
+        confidence *= len(known) / (len(known) + 0.01 * len(new) + 1)
+        expected |= dict.fromkeys(new, ("phone", pytest.approx(confidence)))
+
+    assert learned_values(spark, texts, Bootstrapping(unknown_weight=0.01)) == expected
+    assert "may find more" not in caplog.text
+    assert set(learned_values(spark, texts, Bootstrapping(passes=1, unknown_weight=0.01))) == set(numbers[1])
+    assert "ended after 1 passes and may find more" in caplog.text
+
+
+def test_planted_identifiers_are_all_found_and_ordinary_terms_in_their_contexts_are_not(spark):
+    keys = [sha256(bytes(n)).hexdigest()[:24] for n in range(21)]
+    planted = dict.fromkeys(keys, "secret") | {"hunter22": "secret", "admin@localhost": "email", "555 0142": "phone"}
+    planted |= {"2001:db8::7": "ip", "B-204816": "badge"}
+    texts = [
+        *(f"write to user{n}@example.com" for n in range(12)),
+        *(f"sent from 192.0.2.{n}" for n in range(12)),
+        *(f"tel: +1 202 555 01{n:02}" for n in range(12)),
+        *(f"{prose(1, n)} at +1 202 555 02{n:02}" for n in range(12)),
+        *(f"{prose(3, n)} at {prose(3, -n)}" for n in range(100)),
+        *(f'token = "{key}" keep private' for key in keys[:10]),
+        *(f"Password={key} never share" for key in keys[10:20]),
+        f"use {keys[20]} never share",
+        "write to admin@localhost, sent from 2001:db8::7, tel: 555 0142, passwd: hunter22, badge B-204816",
+        "so hunter22 it is",
+        "we upgraded to Python3.12 today",
+        "Python3.12 is fast",
+        "write to Python3.12, sent from iPhone15, tel: A-123456, stands at 20240101, see UTF-16 never share",
+    ]
+    found = learned_values(spark, texts, Bootstrapping(cues=CUES | {"badge": "badge "}))
+    assert {value: kind for value, (kind, _) in found.items()} == planted
+
+
 def test_redaction_changes_nothing_but_the_spans(spark):
     filler = "😀é\n" * 700
     texts = {
@@ -124,3 +174,5 @@ def test_the_query_on_the_sample(spark, sample_feeds):
         assert found[doc_id][1:6] == (*counts, sha256(",".join(spans).encode()).hexdigest())
         assert set(spans) <= set(found[doc_id].spans.split(","))
         assert re.search("[0-9@]", text) or not found[doc_id].spans
+        secrets = {f"secret:{key.start(1)}:{key.end(1)}" for key in re.finditer(r'(?:password=|token = ")(\w+)', text)}
+        assert set(found[doc_id].spans.split(",")) - {""} == set(spans) | secrets
