@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but
-the last return the `DOCUMENT_COLUMNS` and drop any others. Every stage accepts nulls in any column, repeated rows
-and an empty table; the operators' docstrings give the result for each case.
+the last return the `DOCUMENT_COLUMNS` and drop any others. Every stage accepts nulls in any column, very long
+texts, ties, repeated rows and an empty table; the operators' docstrings give the result for each case.
 """
 
 import argparse
@@ -10,9 +10,9 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchloom.llm import mixing, personal_data, quality_rules, simhash
-from matchloom.llm.queries import SOURCE_WEIGHTS, packing_plan, read_table
-from matchloom.llm.steps import bounded_sample
+from matchloom.llm import mixing, packing, personal_data, quality_rules, simhash
+from matchloom.llm.queries import SEQUENCE_LENGTH, SOURCE_WEIGHTS, read_table, tokenizer_file
+from matchloom.llm.steps import bounded_sample, phase, stored_run
 from matchloom.llm.text_statistics import with_statistics
 from matchloom.session import build_session, new_work_folder
 
@@ -46,15 +46,15 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix 150% of the words to the sources' weights. A document comes out as often as it is taken: up to twice."""
+    """Mix 150% of the words to the sources' weights, in training order. A document comes out up to twice."""
     docs = docs.select(*DOCUMENT_COLUMNS)
     mixed = mixing.mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), budget_share=1.5, max_epochs=2)
-    return mixed.select(*DOCUMENT_COLUMNS)
+    return mixed.orderBy("position").select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a training sequence, so a document taken twice is packed twice."""
-    return packing_plan(docs)
+    """Pack every row into sequences of token ids. Reading them by `run` and `sequence_id` follows the mix."""
+    return packing.pack_in_order(docs, stored_run(), tokenizer_file(), SEQUENCE_LENGTH)
 
 
 STAGES = [
@@ -67,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Apply the `STAGES` to the folder's documents and return the packing plan of the mixed ones.
+    """Apply the `STAGES` to the folder's documents and return the training sequences.
 
     Each stage's result is written to `<out>/<stage>` and read back. `out` must be new, and defaults to a place
     in the cluster's shared folder.
@@ -75,7 +75,8 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     docs, out = read_table(spark, sf_dir, "documents"), out or new_work_folder(spark, "corpus")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{out}/{name}")
+        with phase(spark):
+            result.write.parquet(f"{out}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{out}/{name}")
     return docs
 
