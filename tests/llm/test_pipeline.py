@@ -1,13 +1,17 @@
 """Every stage's decisions reach the next one. The planted texts and addresses are made up for the tests."""
 
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from matchloom.llm.mixing import cyclic_weights, mix
 from matchloom.session import materialize
 from tests.llm.support import documents, odd_documents, prose, sample_rows, with_clashing_columns, words
+from tests.llm.test_packing import expected_pieces, unpacked_pieces
 from tests.support import rows_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -26,11 +30,18 @@ def test_the_stages_hand_on_what_they_keep(spark, tiny_feeds, tmp_path):
     assert len(clean - set(good["doc_id"])) <= 0.05 * len(clean) and len(good["doc_id"]) < len(texts)
     assert set(distinct["doc_id"]) < set(good["doc_id"]) and len(set(distinct["text"])) == len(distinct["text"])
     assert redacted["doc_id"] == distinct["doc_id"] and redacted["text"] != distinct["text"]
-    assert not any("@" in text for text in redacted["text"])
+    assert not any(re.search(r'@|(password=|token = ")\w', text) for text in redacted["text"])
     assert redacted["n_chars"] == list(map(len, redacted["text"]))
     assert set(mixed["text"]) <= set(redacted["text"]) and max(Counter(mixed["doc_id"]).values()) == 2
     assert len(words(" ".join(mixed["text"]))) == pytest.approx(1.5 * len(words(" ".join(redacted["text"]))), rel=0.05)
-    assert [doc_id for (doc_id,) in rows_of(packed.where("piece = 0"), "doc_id")] == mixed["doc_id"]
+
+    docs = spark.read.parquet(str(tmp_path / "pii_redaction"))
+    in_order = [doc_id for _, doc_id in rows_of(mix(docs, cyclic_weights(docs, (3, 1, 2))), "position", "doc_id")]
+    assert pq.read_table(tmp_path / "source_mixing")["doc_id"].to_pylist() == in_order
+    pieces, sequences = list(expected_pieces(zip(mixed["doc_id"], mixed["text"]), 2048)), packed.collect()
+    assert Counter(unpacked_pieces(sequences)) == Counter((*piece[:2], piece[-1]) for piece in pieces)
+    assert max(len(row.token_ids) for row in sequences) == 4 * 2048
+    assert len(sequences) <= sum(piece[3] for piece in pieces) / 2048 + 2
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
@@ -38,7 +49,10 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, tiny_feeds, name, stag
     rows = [(*row, None, None, None) for row in odd_documents(long_words=3000)]
     rows += [(20, f"{prose(90, 20)} a@example.com", "en", "web", 5)] * 2
     result = materialize(stage(spark, with_clashing_columns(documents(spark, rows, SCHEMA), ["draw"]), tiny_feeds))
-    assert result.schema.simpleString() == stage(spark, documents(spark, [], SCHEMA), tiny_feeds).schema.simpleString()
+    from_nothing = stage(spark, documents(spark, [], SCHEMA), tiny_feeds)
+    assert from_nothing.schema.simpleString() == result.schema.simpleString() and from_nothing.collect() == []
+    if "doc_ids" in result.columns:
+        result = result.withColumn("doc_id", F.explode("doc_ids"))
     ids = Counter(doc_id for (doc_id,) in rows_of(result, "doc_id"))
     holds = {
         "quality_rules": not ids.keys() & {1, 2, 3, 4, 9},
