@@ -12,6 +12,9 @@ from matchloom.functions.reuse import reusable
 _SPECIAL_LETTERS = {"ß": "ss", "æ": "ae", "œ": "oe", "ø": "o", "đ": "d", "ł": "l", "þ": "th", "ı": "i"}
 # The en dash, curly quotes and no-break spaces, with their keyboard forms.
 _TYPOGRAPHY = {"–": "-", "‘": "'", "’": "'", "“": '"', "”": '"', "\u00a0": " ", "\u202f": " "}
+# The Russian alphabet, and how its letters are spelled in Latin ones.
+_CYRILLIC = "а б в г д е ё ж з и й к л м н о п р с т у ф х ц ч ш щ ъ ы ь э ю я".split()
+_ROMANISED = "a b v g d e io zh z i i k l m n o p r s t u f kh ts ch sh shch ' y ' e iu ia".split()
 # The Unicode blocks that hold accented Latin letters.
 _LATIN_BLOCKS = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
 # The ideographic space, U+3000, is the last white space character in Unicode.
@@ -52,6 +55,17 @@ def fold_name(name: str) -> Column:
     return _lowered_and_stripped(name, plain)
 
 
+@reusable
+def latin_name(name: str) -> Column:
+    """`fold_name` with Russian letters spelled in Latin ones, so that names compare across the two scripts."""
+    spellings = dict(zip(_CYRILLIC, _ROMANISED, strict=True))
+    single = {letter: spelling for letter, spelling in spellings.items() if len(spelling) == 1}
+    latin = F.translate(fold_name(name), "".join(single), "".join(single.values()))
+    for letter in sorted(spellings.keys() - single.keys()):
+        latin = F.replace(latin, F.lit(letter), F.lit(spellings[letter]))
+    return latin
+
+
 @reusable
 def player_key(name: str) -> Column:
     """A player's name in lower case and without outer white space. Accents still tell names apart."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchloom.models import events, identity, match_sheet, player_marts, rivalries, teams
+from matchloom.models import events, identity, match_sheet, player_links, player_marts, rivalries, teams
 from matchloom.models.conform import conform_feed
 from matchloom.models.lineage import appearances_as_spelled, live_model
 from matchloom.sources.feeds import Landing, read_feeds
@@ -127,3 +127,8 @@ def event_match_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
 def matches_with_event_metrics(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The xG provider's matches with the event provider's counts, where it logged the match."""
     return events.matches_with_event_metrics(stage_matches(spark, feed_dir), event_match_summary(spark, feed_dir))
+
+
+def fuzzy_player_links(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each lineup name's closest spelling in the player feed, across scripts, initials and typing errors."""
+    return player_links.fuzzy_player_links(*read_feeds(spark, feed_dir, "lineup_feed", "player_feed"))

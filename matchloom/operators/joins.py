@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchloom.session import materialize
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, where a key may be hot, to a table of any size with few rows per key.
@@ -20,6 +22,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_key_digest")
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = 256) -> DataFrame:
+    """An inner join in which a key may be frequent on both sides.
+
+    Spark splits a partition for the bytes that go in, not for the pairs that come out. So the rows of `right` are
+    counted first. Those of a crowded key are dealt by content into parts of about `rows_per_salt`, and only the rows
+    of `left` with such a key are copied, once for each part.
+    """
+    counts = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    crowded = materialize(counts.where(F.col("_salts") > 1))
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = lookup_join(right, crowded, keys).withColumn("_salt", F.pmod(F.xxhash64(*right.columns), salts))
+    copied = lookup_join(left, crowded, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return copied.drop("_salts").join(dealt.drop("_salts"), [*keys, "_salt"]).drop("_salt")
+
+
 def slice_join(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, without shuffling them, to a table with one row per league, season or both.
 

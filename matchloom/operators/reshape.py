@@ -19,3 +19,8 @@ def stack(label: str, columns: Sequence[str], variants: Mapping[object, Sequence
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. A column that a table lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal `rows` to all shuffle partitions before multiplying them. By their size, Spark would use only a few."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
