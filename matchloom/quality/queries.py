@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchloom.models.lineage import LiveModels, live_model
+from matchloom.models.lineup_links import assign_lineups, link_rates
+from matchloom.models.player_links import name_link_rates
+from matchloom.models.queries import canonical_team_names, fuzzy_player_links
 from matchloom.quality import agreement, assertions, catalogue, health, missing_aliases, profiling, reconciliation
-from matchloom.quality.linkage import FeedLinks
+from matchloom.quality.alias_chains import audit_aliases
+from matchloom.quality.linkage import MIN_MATCH_RATE, FeedLinks
 from matchloom.sources.feeds import Landing, read_feeds
 
 _LOADED_FEEDS = ("match_feed", "player_feed", "lineup_feed")
@@ -92,6 +96,17 @@ def player_name_overlap(spark: SparkSession, feed_dir: str) -> DataFrame:
     return FeedLinks.from_landing(Landing(spark, feed_dir)).player_name_overlap()
 
 
+def lineup_link_rates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How many fixtures find a lineup of their own when the two may be dated a day apart."""
+    assignment = assign_lineups(*read_feeds(spark, feed_dir, "match_feed", "lineup_feed", "team_aliases"))
+    return link_rates(assignment, MIN_MATCH_RATE)
+
+
+def player_link_rates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How many lineup names link to the player feed as spelled, once cleaned, or only with a few edits."""
+    return name_link_rates(fuzzy_player_links(spark, feed_dir))
+
+
 def date_overlap(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Whether the match and lineup feeds cover the same days."""
     return agreement.date_overlap(*read_feeds(spark, feed_dir, "match_feed", "lineup_feed"))
@@ -108,6 +123,11 @@ def alias_suggestions(spark: SparkSession, feed_dir: str) -> DataFrame:
     return missing_aliases.alias_suggestions(*feeds)
 
 
+def alias_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The hand-kept aliases, with those marked that form chains or cycles, are unclean or are never used."""
+    return audit_aliases(Landing(spark, feed_dir).read("team_aliases"), canonical_team_names(spark, feed_dir))
+
+
 def match_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Whether the players' goals and xG add up to their team's, for every team and match day."""
     players_and_aliases = read_feeds(spark, feed_dir, "player_feed", "team_aliases")
