@@ -10,10 +10,12 @@ from matchloom.analysis import (
     elo,
     expected_points,
     impact,
+    passing,
     players,
     possession,
     pressing,
     profiles,
+    progression,
     ratings,
     strength,
     win_factors,
@@ -176,6 +178,11 @@ def trend_points(spark: SparkSession, feed_dir: str) -> DataFrame:
     return win_factors.trend_points(_fits(spark, feed_dir))
 
 
+def win_rate_uncertainty(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How certain those findings are in each league: 95% intervals that allow for clubs recurring across seasons."""
+    return win_factors.win_rate_uncertainty(league_standings(spark, feed_dir), player_performance(spark, feed_dir))
+
+
 def win_loss_effect_sizes(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The metrics that separate winners from losers, on one scale."""
     return win_factors.win_loss_effect_sizes(team_matches(spark, feed_dir))
@@ -234,6 +241,16 @@ def possession_sequences(spark: SparkSession, feed_dir: str) -> DataFrame:
     return possession.possession_sequences(*read_feeds(spark, feed_dir, "event_feed", "team_aliases"))
 
 
+def pass_pairs(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How many passes each player completed to each teammate in a season."""
+    return passing.pass_pairs(*read_feeds(spark, feed_dir, "event_feed", "team_aliases"))
+
+
+def season_progression(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every team's place in the table, recent form and unbeaten run after each day on which it played."""
+    return progression.season_progression(team_matches(spark, feed_dir))
+
+
 def starter_impact(spark: SparkSession, feed_dir: str) -> DataFrame:
     """What each starting player adds to the team's xG difference. The home advantage is logged."""
     lineups_and_aliases = read_feeds(spark, feed_dir, "lineup_feed", "team_aliases")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchloom.analysis.clubs import team_conversion
 from matchloom.analysis.players import top_scorers
+from matchloom.operators.bootstrap import bootstrap_fit
 from matchloom.operators.joins import slice_join
 from matchloom.operators.regression import fit_logistic, line_points, linear_fit
 from matchloom.operators.reshape import stack
@@ -19,16 +20,30 @@ WIN_FEATURES = ("xg_for", "xg_against", "ppda", "deep_completions", "is_home")
 _FIT = ("season", "predictor")
 
 
-def win_rate_fits(standings: DataFrame, players: DataFrame) -> DataFrame:
-    """For every season, the lines of win percentage on xG volume, conversion and top-scorer share."""
+def _win_rate_points(standings: DataFrame, players: DataFrame) -> DataFrame:
+    """Each team season's win percentage `y` against each `predictor` `x`."""
     teams = team_conversion(standings).join(top_scorers(players), list(TEAM_SEASON), "left")
     predictors = {
         "total_xg": ["total_xg_for"],
         "conversion_rate": ["conversion_rate"],
         "top_scorer_pct": ["top_scorer_pct"],
     }
-    points = teams.select("season", stack("predictor", ["x"], predictors), (100 * F.col("win_rate")).alias("y"))
-    return linear_fit(points, "x", "y", by=_FIT)
+    return teams.select(*TEAM_SEASON, stack("predictor", ["x"], predictors), (100 * F.col("win_rate")).alias("y"))
+
+
+def win_rate_fits(standings: DataFrame, players: DataFrame) -> DataFrame:
+    """For every season, the lines of win percentage on xG volume, conversion and top-scorer share."""
+    return linear_fit(_win_rate_points(standings, players), "x", "y", by=_FIT)
+
+
+def win_rate_uncertainty(standings: DataFrame, players: DataFrame) -> DataFrame:
+    """The same three lines over all seasons of each league, with 95% intervals for their slope and R squared.
+
+    A club's seasons resemble each other, so clubs are resampled rather than seasons. Treating the seasons as
+    independent would make the intervals too narrow.
+    """
+    fits = bootstrap_fit(_win_rate_points(standings, players), "x", "y", cluster="team", by=["league", "predictor"])
+    return fits.withColumnRenamed("clusters", "clubs")
 
 
 def trend_points(fits: DataFrame, points: int = 60, top_scorer_points: int = 100) -> DataFrame:
