@@ -47,19 +47,22 @@ def top_xg_on_winning_teams(
     min_win_rate: float = 0.55,
     fallback_win_rate: float = 0.5,
     season: str | None = None,
+    bucketed: bool = False,
 ) -> DataFrame:
     """The `k` regulars with the most xG at teams that win most matches.
 
     The `season` defaults to the latest with players. Pass it if `players` is a plan that is costly to run twice.
     If `min_win_rate` leaves one to four players, `fallback_win_rate` applies instead. Both cases are
     decided from one scan, by keeping the best few players on either side of the stricter rate.
+    Marts that are `bucketed` alike are joined where they lie, instead of in a shuffle that can split a hot team.
     """
     season = latest_season(players) if season is None else season
     in_scope = (F.col("season") == season) & F.col("league").isin(*leagues)
     regulars = players.where(in_scope & (F.col("match_appearances") >= min_appearances) & (F.col("total_xg") > 0))
     winners = standings.where(in_scope & (F.col("win_rate") >= min(min_win_rate, fallback_win_rate)))
     winners = winners.select(*TEAM_SEASON, (F.col("win_rate") >= min_win_rate).alias("qualifies"))
-    candidates = lookup_join(regulars, winners, TEAM_SEASON, "inner")
+    key = list(TEAM_SEASON)
+    candidates = regulars.join(winners, key) if bucketed else lookup_join(regulars, winners, key, "inner")
     shortlist = top_k(candidates, _most_xg_first(), max(k, _SHORTEST_LIST), by=["qualifies"]).drop("place")
 
     qualified = F.count_if("qualifies").over(Window.partitionBy("season"))
@@ -98,3 +101,17 @@ def top_scorer_share(players: DataFrame, standings: DataFrame) -> DataFrame:
     """How much of each team's scoring rests on one player, beside the team's win rate."""
     win_rate_pct = round_half_up(100 * F.col("win_rate"), 1).alias("win_rate_pct")
     return top_scorers(players).join(standings.select(*TEAM_SEASON, "win_rate", win_rate_pct), list(TEAM_SEASON))
+
+
+def team_shares(players: DataFrame, standings: DataFrame) -> DataFrame:
+    """Each player's share of the goals and xG that the match feed gives the team, beside how the team fared."""
+    return players.join(standings, list(TEAM_SEASON)).select(
+        "player_name",
+        *TEAM_SEASON,
+        "total_goals",
+        "total_xg",
+        F.try_divide("total_goals", "goals_for").alias("goal_share"),
+        F.try_divide("total_xg", "total_xg_for").alias("xg_share"),
+        "points",
+        "win_rate",
+    )

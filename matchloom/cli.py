@@ -5,18 +5,19 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchloom.models.conform import RAW_TABLE_FEEDS
-from matchloom.plans import ingest, reports, warehouse
+from matchloom.plans import fetch_ingest, incremental, ingest, reports, warehouse
 from matchloom.quality import assertions, health
 from matchloom.quality.linkage import FeedLinks
 from matchloom.registry import all_queries
 from matchloom.scope import CURRENT_SEASON, LAST_COMPLETE_SEASON, Scope, league_names
-from matchloom.session import build_session
+from matchloom.session import build_session, small_table
 from matchloom.sources.feeds import Landing, read_feeds
 from matchloom.sources.schemas import MART_KEYS
-from matchloom.storage import loading, serving
+from matchloom.storage import buckets, loading, serving
 from matchloom.storage.lake import Lake
 from matchloom.streaming.events import EventWindows
 from matchloom.streaming.job import FILES_PER_BATCH
@@ -33,10 +34,15 @@ _FOLDERS = {
     "out": "folder to write to",
 }
 _SHOWN_ROWS = 100
+_SHOWN_CHARS = 40
 
 
 def _show(rows: DataFrame, *order: str) -> None:
-    (rows.orderBy(*order) if order else rows).show(_SHOWN_ROWS, truncate=40)
+    (rows.orderBy(*order) if order else rows).show(_SHOWN_ROWS, truncate=_SHOWN_CHARS)
+
+
+def _path_end(column: str) -> Column:
+    return F.right(column, F.lit(_SHOWN_CHARS))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> bool:
@@ -48,13 +54,21 @@ def _ingest(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _ingest_fetches(spark: SparkSession, args: Namespace) -> bool:
-    """Load a folder of fetches that differ in format and columns into one raw table."""
+    """Load a folder of fetches of any formats and columns into one raw table, quarantining bad rows."""
     aliases = Landing(spark, args.feeds).read("team_aliases")
-    files = ingest.ingest_fetches(Lake(spark, args.lake), args.fetches, args.table, aliases)
-    _show(files.drop("columns", "layout"), "file")
+    files = fetch_ingest.ingest_fetches(Lake(spark, args.lake), args.fetches, args.table, aliases)
+    _show(files.drop("slices", "size", "modified").withColumn("file", _path_end("file")), "file")
     return files.dropna(subset="error").isEmpty()
 
 
+def _show_quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Count a raw table's quarantined rows by file and reason, with one example of each."""
+    rejected = Lake(spark, args.lake).quarantine(args.table).read_or_empty()
+    counts = rejected.groupBy("source_file", "reason", "bad_columns")
+    counts = counts.agg(F.count("*").alias("row_count"), F.min("landed").alias("example"))
+    _show(counts.withColumn("source_file", _path_end("source_file")), "source_file", "reason")
+
+
 def _ingest_events(spark: SparkSession, args: Namespace) -> None:
     """Load the events of covered league seasons into bronze."""
     landing, lake = Landing(spark, args.feeds), Lake(spark, args.lake)
@@ -68,11 +82,28 @@ def _inventory(spark: SparkSession, args: Namespace) -> None:
     _show(listed, "source", "table_name", "league", "season")
 
 
-def _build(spark: SparkSession, args: Namespace) -> None:
+def _build(spark: SparkSession, args: Namespace) -> bool:
     """Rebuild the twelve models from the raw tables."""
-    lake = Lake(spark, args.lake)
-    warehouse.build_models(lake)
-    _show(warehouse.model_row_counts(lake).groupBy("layer", "model").sum("row_count"), "layer", "model")
+    lake, watch = Lake(spark, args.lake), assertions.WriteWatch()
+    warehouse.build_models(lake, watch)
+    _show(small_table(spark, watch.row_counts().items(), "model string, row_count bigint"), "model")
+    if not args.check:
+        return True
+    results, passed = watch.results(lake)
+    _show(results)
+    return passed
+
+
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild only those slices of the twelve models whose raw rows have changed."""
+    rebuilt = incremental.update_models(Lake(spark, args.lake))
+    counts = [(model, len(slices)) for model, slices in rebuilt.items()]
+    _show(small_table(spark, counts, "model string, rebuilt_slices bigint"), "model")
+
+
+def _bucket(spark: SparkSession, args: Namespace) -> None:
+    """Copy the team and player marts into matching buckets, so that they join without a shuffle."""
+    buckets.write_bucketed(Lake(spark, args.lake), args.out, buckets=args.buckets)
 
 
 def _check(spark: SparkSession, args: Namespace) -> bool:
@@ -134,10 +165,17 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
     _show(reports.publish(forecasts, args.out)["scorecard"])
 
 
+def _networks(spark: SparkSession, args: Namespace) -> None:
+    """Publish every team's passing network and the centrality of its players."""
+    networks = reports.passing_networks(*read_feeds(spark, args.feeds, "event_feed", "team_aliases"))
+    _show(reports.publish(networks, args.out)["players"])
+
+
 def _audit(spark: SparkSession, args: Namespace) -> bool:
     """Publish the health of every source, the columns of every fetch and how well the feeds join."""
     landing = Landing(spark, args.feeds)
     links, passed = reports.link_audit(FeedLinks.from_landing(landing))
+    links |= reports.lineup_assignment(*map(landing.read, ("match_feed", "lineup_feed", "team_aliases")))
     fetches = reports.fetch_audit(landing.read("match_lines")) if landing.has("match_lines") else {}
     published = reports.publish({**links, **fetches, "source_health": health.source_health(landing)}, args.out)
     _show(published["source_health"], "league", "season")
@@ -177,13 +215,17 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("ingest-fetches", _ingest_fetches, "fetches", "feeds", "lake")
     options.add_argument("table", choices=RAW_TABLE_FEEDS)
+    command("quarantine", _show_quarantine, "lake").add_argument("table", choices=RAW_TABLE_FEEDS)
 
     command("ingest-events", _ingest_events, "feeds", "lake")
     options = command("inventory", _inventory, "lake")
     for column in ("league", "source", "season"):
         options.add_argument(f"--{column}")
 
-    command("build", _build, "lake")
+    command("build", _build, "lake").add_argument("--check", action="store_true", help="check rows as they are written")
+    command("update", _update, "lake")
+    options = command("bucket", _bucket, "lake", "out")
+    options.add_argument("--buckets", type=int, help="default: the number of shuffle partitions")
     command("check", _check, "lake").add_argument("--out", help="folder to write the offending rows to")
     command("sync", _sync, "lake").add_argument("--seasons", nargs="+", default=[CURRENT_SEASON])
     command("refresh", _refresh, "feeds", "lake")
@@ -206,6 +248,7 @@ def _parser() -> argparse.ArgumentParser:
     seasons.add_argument("--range", nargs=2, metavar=("FIRST", "LAST"))
 
     command("forecast", _forecast, "lake", "model", "out")
+    command("networks", _networks, "feeds", "out")
     command("audit", _audit, "feeds", "out")
 
     options = command("stream", _stream, "feeds", "out")

@@ -1,8 +1,11 @@
 """Bringing each provider's feed into its raw schema.
 
-No row is dropped or merged, and implausible values stay: finding them is the job of the checks.
+No row is dropped or merged, and implausible values stay: finding them is the job of the checks. Columns outside
+the feed's schema are dropped, except for the text columns that a caller asks to `keep`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from matchloom.functions.dates import kickoff_day
@@ -10,7 +13,7 @@ from matchloom.functions.numbers import lenient_integer
 from matchloom.models.teams import canonical_teams
 from matchloom.scope import in_partitions, partitions_in
 from matchloom.sources.feeds import Landing
-from matchloom.sources.schemas import FEED_SCHEMAS, LINEUP_NUMBERS, RAW_SCHEMAS, align, nan_to_null
+from matchloom.sources.schemas import FEED_SCHEMAS, LINEUP_NUMBERS, RAW_SCHEMAS, align, nan_to_null, with_text_columns
 
 _MATCH_RENAMES = {
     "home_goals": "home_score",
@@ -27,25 +30,29 @@ _PLAYER_RENAMES = {
 }
 
 
-def conform_matches(feed: DataFrame, aliases: DataFrame | None) -> DataFrame:
+def _landed(feed: DataFrame, name: str, keep: Sequence[str]) -> DataFrame:
+    return align(feed, with_text_columns(FEED_SCHEMAS[name], *keep))
+
+
+def conform_matches(feed: DataFrame, aliases: DataFrame | None, keep: Sequence[str] = ()) -> DataFrame:
     """Matches with the kickoff's day as text, NaN as null and, unless `aliases` is None, canonical teams."""
-    matches = nan_to_null(align(feed, FEED_SCHEMAS["match_feed"])).withColumn("date", kickoff_day())
-    matches = matches.withColumnsRenamed(_MATCH_RENAMES).selectExpr(*RAW_SCHEMAS["matches"].names)
+    matches = nan_to_null(_landed(feed, "match_feed", keep)).withColumn("date", kickoff_day())
+    matches = matches.withColumnsRenamed(_MATCH_RENAMES).selectExpr(*RAW_SCHEMAS["matches"].names, *keep)
     return matches if aliases is None else canonical_teams(matches, aliases, "home_team", "away_team")
 
 
-def conform_player_stats(feed: DataFrame, aliases: DataFrame | None) -> DataFrame:
+def conform_player_stats(feed: DataFrame, aliases: DataFrame | None, keep: Sequence[str] = ()) -> DataFrame:
     """Appearances with NaN as null and, unless `aliases` is None, a canonical team. Identical rows all stay."""
-    appearances = nan_to_null(align(feed, FEED_SCHEMAS["player_feed"])).withColumnsRenamed(_PLAYER_RENAMES)
-    appearances = appearances.selectExpr(*RAW_SCHEMAS["player_stats"].names)
+    appearances = nan_to_null(_landed(feed, "player_feed", keep)).withColumnsRenamed(_PLAYER_RENAMES)
+    appearances = appearances.selectExpr(*RAW_SCHEMAS["player_stats"].names, *keep)
     return appearances if aliases is None else canonical_teams(appearances, aliases, "team")
 
 
-def conform_lineups(feed: DataFrame, aliases: DataFrame) -> DataFrame:
+def conform_lineups(feed: DataFrame, aliases: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Lineup rows with a canonical team and their mixed text numbers as nullable integers."""
-    lineups = align(feed, FEED_SCHEMAS["lineup_feed"]).withColumnsRenamed(_PLAYER_RENAMES)
+    lineups = _landed(feed, "lineup_feed", keep).withColumnsRenamed(_PLAYER_RENAMES)
     lineups = lineups.withColumns({column: lenient_integer(column, one_of_many=True) for column in LINEUP_NUMBERS})
-    return canonical_teams(lineups.selectExpr(*RAW_SCHEMAS["lineups"].names), aliases, "team")
+    return canonical_teams(lineups.selectExpr(*RAW_SCHEMAS["lineups"].names, *keep), aliases, "team")
 
 
 # The feed behind each raw table.

@@ -11,10 +11,11 @@ from matchloom.analysis import styles
 from matchloom.models.conform import latest_matches
 from matchloom.models.lineage import LiveModels, live_model
 from matchloom.plans import ingest, reports, warehouse
+from matchloom.quality.assertions import WriteWatch
 from matchloom.quality.linkage import FeedLinks
 from matchloom.scope import ALL_SEASONS, CURRENT_SEASON, Scope, league_names
-from matchloom.session import new_work_folder
-from matchloom.sources.feeds import Landing
+from matchloom.session import new_work_folder, small_table
+from matchloom.sources.feeds import Landing, read_feeds
 from matchloom.storage import serving
 from matchloom.storage.lake import Lake
 
@@ -49,6 +50,15 @@ def build_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
     return warehouse.model_row_counts(lake)
 
 
+def checks_during_build(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Build the models, and return the eighteen assertions and the row counts as they were seen during the writes."""
+    lake, watch = Lake.in_work_folder(spark), WriteWatch()
+    warehouse.bootstrap_raw(Landing(spark, feed_dir), lake)
+    warehouse.build_models(lake, watch)
+    results, _ = watch.results(lake)
+    return results.join(small_table(spark, watch.row_counts().items(), "model string, rows_written bigint"), "model")
+
+
 def sync_season_to_serving(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Serve all marts, then upsert the current season as the refetch has it, and count what changed."""
     landing, lake = Landing(spark, feed_dir), Lake.in_work_folder(spark)
@@ -99,6 +109,18 @@ def unlinked_matches(spark: SparkSession, feed_dir: str) -> DataFrame:
     return links.unlinked_matches()
 
 
+def match_lineup_assignment(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Fixtures paired one to one with lineups up to a day apart. Each league season's rate is published too."""
+    report = reports.lineup_assignment(*read_feeds(spark, feed_dir, "match_feed", "lineup_feed", "team_aliases"))
+    return reports.publish(report, new_work_folder(spark, "links"))["lineup_assignment"]
+
+
+def passing_networks(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The players that each team's play runs through. Who passes to whom, and how often, is published too."""
+    report = reports.passing_networks(*read_feeds(spark, feed_dir, "event_feed", "team_aliases"))
+    return reports.publish(report, new_work_folder(spark, "networks"))["players"].drop("converged")
+
+
 def _forecast(spark: SparkSession, feed_dir: str) -> reports.Report:
     matches = live_model(spark, feed_dir, "stage_matches")
     return reports.forecast_outcomes(matches, new_work_folder(spark, "outcome-model"))

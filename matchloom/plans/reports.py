@@ -6,13 +6,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.analysis import clubs, players, profiles, win_factors
+from matchloom.analysis import clubs, passing, players, profiles, win_factors
 from matchloom.analysis.forecast import OutcomeModel, match_features
 from matchloom.models.lineage import ModelSource
+from matchloom.models.lineup_links import assign_lineups, link_rates
 from matchloom.operators.ranking import exact_median
 from matchloom.operators.reshape import union_all
 from matchloom.quality import drift
-from matchloom.quality.linkage import FeedLinks
+from matchloom.quality.linkage import MIN_MATCH_RATE, FeedLinks
 from matchloom.scope import LAST_COMPLETE_SEASON, Scope, describe_slices, label_scopes, league_names, partitions_in
 from matchloom.session import materialize, run_together
 from matchloom.sources import filesystem
@@ -112,6 +113,22 @@ def link_audit(links: FeedLinks) -> tuple[Report, bool]:
     return report, not failed
 
 
+def lineup_assignment(match_feed: DataFrame, lineup_feed: DataFrame, aliases: DataFrame) -> Report:
+    """Each fixture's own lineup, which may be dated a day apart, and each slice's rate of links. Rates are logged."""
+    assignment = materialize(assign_lineups(match_feed, lineup_feed, aliases))
+    rates = link_rates(assignment, MIN_MATCH_RATE)
+    for rate in sorted(rates.collect()):
+        level, verdict = (logging.INFO, "passes") if rate.passed else (logging.WARNING, "fails")
+        logger.log(level, "%s/%s %s with %.1f%% of fixtures linked", rate.league, rate.season, verdict, rate.link_rate)
+    return {"lineup_assignment": assignment, "lineup_link_rates": rates}
+
+
+def passing_networks(event_feed: DataFrame, aliases: DataFrame) -> Report:
+    """Every team season's network as `pass_pairs`, and its `players` with their centrality."""
+    pairs = materialize(passing.pass_pairs(event_feed, aliases))
+    return {"pass_pairs": pairs, "players": passing.network_players(pairs)}
+
+
 def forecast_outcomes(matches: DataFrame, model_path: str, first_season: str = LAST_COMPLETE_SEASON) -> Report:
     """Forecast all matches from `first_season` on with the model at `model_path`.
 

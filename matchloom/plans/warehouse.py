@@ -1,15 +1,16 @@
 """Building the twelve models from the raw tables, and the refresh that runs from feed to serving."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.models.conform import RAW_TABLE_FEEDS, conform_feed
 from matchloom.models.lineage import MODELS
 from matchloom.operators.reshape import union_all
-from matchloom.quality.assertions import run_checks
+from matchloom.quality.assertions import WriteWatch
 from matchloom.scope import SLICE
 from matchloom.session import run_together
 from matchloom.sources.feeds import Landing
@@ -30,17 +31,40 @@ def bootstrap_raw(landing: Landing, lake: Lake) -> None:
     run_together(lake.spark, load, RAW_TABLE_FEEDS)
 
 
-def build_models(lake: Lake) -> None:
-    """Replace each model in full. A model starts as soon as the table it reads has been stored."""
+def for_each_model(spark: SparkSession, action: Callable[[str], None]) -> None:
+    """Call `action` with every model's name, as soon as it has returned for the model that this one reads."""
+
+    def visit(name: str) -> None:
+        action(name)
+        run_together(spark, visit, [reader for reader, model in MODELS.items() if model.source == name])
+
+    run_together(spark, visit, [name for name, model in MODELS.items() if model.source not in MODELS])
+
+
+def source_rows(lake: Lake, name: str) -> DataFrame:
+    """The stored raw table or model that a model is built from."""
+    source = MODELS[name].source
+    return lake.read(source) if source in MODELS else lake.raw(source).read_or_empty()
+
+
+def build_models(lake: Lake, watch: WriteWatch | None = None) -> None:
+    """Replace each model in full. A `watch` counts and checks the rows on their way into the files."""
 
     def build(name: str) -> None:
-        table, source = lake.model(name), MODELS[name].source
-        rows = MODELS[name].build(lake.read(source) if source in MODELS else lake.raw(source).read_or_empty())
-        table.replace_all(table.clustered(rows) if MODELS[name].regroups else rows)
+        table, rows = lake.model(name), MODELS[name].build(source_rows(lake, name))
+        rows = table.clustered(rows) if MODELS[name].regroups else rows
+        table.replace_all(watch.observe(name, rows) if watch else rows)
         logger.info("Built %s", name)
-        run_together(lake.spark, build, [reader for reader, model in MODELS.items() if model.source == name])
 
-    run_together(lake.spark, build, [name for name, model in MODELS.items() if model.source not in MODELS])
+    for_each_model(lake.spark, build)
+
+
+def build_and_check(lake: Lake) -> tuple[DataFrame, bool]:
+    """Build the models and return what `run_checks` would, without reading the staging tables back."""
+    watch = WriteWatch()
+    build_models(lake, watch)
+    logger.info("Rows written: %s", ", ".join(f"{name} {rows}" for name, rows in sorted(watch.row_counts().items())))
+    return watch.results(lake)
 
 
 def model_row_counts(lake: Lake) -> DataFrame:
@@ -74,8 +98,7 @@ def refresh(landing: Landing, lake: Lake) -> Refresh:
     else:
         slices, _ = write_bronze(lake, BronzeWrite("matches", refetched))
         load_raw(lake, RawLoad("matches", "replace_slices", slices=slices))
-    build_models(lake)
-    checks, checks_passed = run_checks(lake)
+    checks, checks_passed = build_and_check(lake)
     seasons = sorted({season for _, season in slices})
     return Refresh(seasons, checks, checks_passed, sync_seasons(lake, lake, seasons))
 

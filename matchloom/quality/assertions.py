@@ -1,11 +1,11 @@
 """The eighteen assertions on the built models. Each one describes the rows that must not exist."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.functions.numbers import finite
@@ -17,6 +17,9 @@ from matchloom.session import small_table
 
 logger = logging.getLogger(__name__)
 
+# A model's name, the rows to test and, per check, the condition that marks an offender.
+Checked = tuple[str, DataFrame, Mapping[str, Column]]
+
 
 def not_null(*columns: str) -> dict[str, Column]:
     """One check per column that it always has a value. Empty text is a value."""
@@ -37,36 +40,81 @@ def duplicate_team_dates(sides: DataFrame) -> DataFrame:
     return _sides_per_day(sides).where(F.col("appearances") > 1)
 
 
-def _checks(models: ModelSource) -> Iterator[tuple[str, DataFrame, Mapping[str, Column]]]:
-    """Each checked model with the rows to test and, per check, the condition that marks an offender."""
-    match_checks = {
-        **not_null("match_date", "home_team", "away_team", *SLICE, "result"),
-        **accepted_values("result", MATCH_RESULTS),
-        "no_negative_xg": (finite("home_xg") < 0) | (finite("away_xg") < 0),
+def _row_checks() -> dict[str, Mapping[str, Column]]:
+    """The checks that look at one row at a time: per model and check, the condition that marks an offender."""
+    return {
+        "stage_matches": {
+            **not_null("match_date", "home_team", "away_team", *SLICE, "result"),
+            **accepted_values("result", MATCH_RESULTS),
+            "no_negative_xg": (finite("home_xg") < 0) | (finite("away_xg") < 0),
+        },
+        "stage_player_stats": not_null(*PLAYER_SEASON),
+        "stage_lineups": not_null(*PLAYER_SEASON, "is_home"),
     }
+
+
+def _group_checks(models: ModelSource) -> list[Checked]:
     once_per_date = {"team_once_per_date": F.col("appearances") > 1}
-    yield "stage_matches", models.read("stage_matches"), match_checks
-    yield "stage_player_stats", models.read("stage_player_stats"), not_null(*PLAYER_SEASON)
-    yield "stage_lineups", models.read("stage_lineups"), not_null(*PLAYER_SEASON, "is_home")
-    yield "team_matches", _sides_per_day(models.read("team_matches")), once_per_date
+    return [("team_matches", _sides_per_day(models.read("team_matches")), once_per_date)]
 
 
-def run_checks(models: ModelSource) -> tuple[DataFrame, bool]:
-    """Run every check, with one scan per model. Returns a row per check, and whether all passed."""
-    counts = union_all(
+def _checks(models: ModelSource) -> list[Checked]:
+    return [(model, models.read(model), checks) for model, checks in _row_checks().items()] + _group_checks(models)
+
+
+def _failure_counts(checked: Iterable[Checked]) -> DataFrame:
+    return union_all(
         rows.agg(
             F.lit(model).alias("model"),
             stack("check_name", ["failures"], {name: [F.count_if(offends)] for name, offends in checks.items()}),
         )
-        for model, rows, checks in _checks(models)
-    ).withColumn("passed", F.col("failures") == 0)
-    results = counts.collect()
-    failed = [f"{check.model}.{check.check_name} ({check.failures})" for check in results if not check.passed]
+        for model, rows, checks in checked
+    )
+
+
+def _verdict(spark: SparkSession, counts: Sequence[tuple[str, str, int]]) -> tuple[DataFrame, bool]:
+    failed = [f"{model}.{check} ({failures})" for model, check, failures in counts if failures]
     if failed:
-        logger.warning("%d of %d checks failed: %s", len(failed), len(results), ", ".join(failed))
+        logger.warning("%d of %d checks failed: %s", len(failed), len(counts), ", ".join(failed))
     else:
-        logger.info("All %d checks passed", len(results))
-    return small_table(counts.sparkSession, results, counts.schema), not failed
+        logger.info("All %d checks passed", len(counts))
+    results = [(model, check, failures, not failures) for model, check, failures in counts]
+    return small_table(spark, results, "model string, check_name string, failures bigint, passed boolean"), not failed
+
+
+def run_checks(models: ModelSource) -> tuple[DataFrame, bool]:
+    """Run every check, with one scan per model. Returns a row per check, and whether all passed."""
+    counts = _failure_counts(_checks(models))
+    return _verdict(counts.sparkSession, counts.collect())
+
+
+class WriteWatch:
+    """Counts and checks the models' rows while they are being written, so that they need no second scan.
+
+    Observe the very table that is written. Its counts are then taken in the job's last stage, where Spark counts
+    every partition once, however often its task is retried.
+    """
+
+    def __init__(self) -> None:
+        self._checks = _row_checks()
+        self._observations: dict[str, Observation] = {}
+
+    def observe(self, model: str, rows: DataFrame) -> DataFrame:
+        """The same rows, which report to this watch once they have been written."""
+        self._observations[model] = Observation()
+        failures = [F.count_if(offends).alias(name) for name, offends in self._checks.get(model, {}).items()]
+        return rows.observe(self._observations[model], F.count("*").alias("row_count"), *failures)
+
+    def row_counts(self) -> dict[str, int]:
+        """How many rows were written to each observed model."""
+        return {model: observation.get["row_count"] for model, observation in self._observations.items()}
+
+    def results(self, models: ModelSource) -> tuple[DataFrame, bool]:
+        """What `run_checks` gives. Only the one check that compares rows with each other still reads a model."""
+        seen = {model: self._observations[model].get for model in self._checks}
+        observed = [(model, name, seen[model][name]) for model, checks in self._checks.items() for name in checks]
+        grouped = _failure_counts(_group_checks(models))
+        return _verdict(grouped.sparkSession, observed + grouped.collect())
 
 
 def offending_rows(models: ModelSource) -> DataFrame:

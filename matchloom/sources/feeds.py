@@ -1,25 +1,31 @@
 """The landing folder, where the providers' files and the hand-kept lookup tables arrive."""
 
-from collections.abc import Iterator
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import islice
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from matchloom.operators.reshape import union_all
 from matchloom.scope import SLICE
-from matchloom.session import small_table
-from matchloom.sources import filesystem, formats
+from matchloom.session import run_together, small_table
+from matchloom.sources import filesystem, formats, layouts
 from matchloom.sources.formats import FILE_FORMATS
 from matchloom.sources.schemas import FEED_SCHEMAS, align, converted
 
+# Beyond so many files, tasks compare a feed's Parquet footers faster than the job itself does.
+_FEW_FILES = 32
+
 
 @dataclass(frozen=True)
 class Landing:
     """A folder in which each feed is a file, or a folder of files, named `<feed>.<parquet|json|csv>`.
 
-    A feed may land in several formats at once, and its files need not agree on their columns: all are read.
+    A feed may land in several formats at once, and its files need not agree on columns or types: all are read.
     Its league and season are columns of its files, or folders `league=…/season=…` above them.
     """
 
@@ -34,34 +40,36 @@ class Landing:
         """The feed under its declared schema: names match ignoring case, and absent columns are null."""
         schema, parts = FEED_SCHEMAS[feed], []
         for file_format, path in self._landed(feed).items():
-            if file_format == "parquet":
+            if file_format == "parquet" and self._has_declared_types(path, schema):
                 parts.append(self.spark.read.schema(schema).parquet(path))
             elif file_format == "json":
                 parts.append(formats.parse_json_lines(self.spark.read.text(path), schema))
             else:
-                parts.extend(self._csv_parts(path))
+                parts.extend(self._parts(path, file_format))
         return union_all([align(part, schema) for part in parts] or [small_table(self.spark, [], schema)])
 
     def read_as_landed(self, feed: str) -> DataFrame:
         """The feed with every column that any of its files has, in lower case, for audits of those columns.
 
-        Parquet columns keep their type. Where text is involved, a column gets its declared type, or stays text.
+        A Parquet column keeps its type if all files agree on it. Any other gets its declared type, or is text.
         """
         landed, parts = self._landed(feed), []
         for file_format, path in landed.items():
-            if file_format == "csv":
-                parts.extend(self._csv_parts(path))
-            elif file_format == "json":
+            if file_format == "json":
                 lines = self.spark.read.text(path)
                 keys = dict.fromkeys([*formats.json_keys(lines), *(name for name in SLICE if name in lines.columns)])
                 parts.append(formats.parse_json_lines(lines, StructType([StructField(k, StringType()) for k in keys])))
-            elif filesystem.has_data(self.spark, path):
+            elif file_format == "parquet" and self._common_types(path):
                 parts.append(self.spark.read.parquet(path, mergeSchema=True))
-        declared = {field.name: field.dataType for field in FEED_SCHEMAS[feed]}
+            else:
+                parts.extend(self._parts(path, file_format))
+        declared, types = {field.name: field.dataType for field in FEED_SCHEMAS[feed]}, defaultdict(set)
+        for field in (field for part in parts for field in part.schema):
+            types[field.name.lower()].add(field.dataType)
 
         def comparable(field: StructField) -> Column:
             name = field.name.lower()
-            keeps_type = list(landed) == ["parquet"] and name not in SLICE
+            keeps_type = list(landed) == ["parquet"] and len(types[name]) == 1 and name not in SLICE
             data_type = field.dataType if keeps_type else declared.get(name, StringType())
             return converted(field, data_type, strict=False).alias(name)
 
@@ -71,7 +79,8 @@ class Landing:
         """The arriving files of a feed, in every format, as one stream with those of feeds that share its schema.
 
         Those further feeds need not have landed yet. A stream cannot group files as they come, so a feed's CSV
-        files must all have one header: that of the first, or else the declared columns. Any other fails it.
+        files must all have one header: that of the first, or else the declared columns. Any other fails it,
+        as does a Parquet column of another type than the declared one.
         """
         self._landed(feed)
         schema = FEED_SCHEMAS[feed]
@@ -102,13 +111,30 @@ class Landing:
             return landed
         raise FileNotFoundError(f"Feed {feed} has not landed in {self.folder}")
 
-    def _csv_parts(self, path: str) -> Iterator[DataFrame]:
-        """One table for each header that the CSV files at `path` have."""
-        options = {"basePath": path} if filesystem.is_folder(self.spark, path) else {}
-        groups = formats.csv_headers(self.spark, path).groupBy("header").agg(F.collect_list("file")).collect()
-        for header, files in sorted(groups):
-            reader = self.spark.read.options(**options)
-            yield formats.read_csv(reader, formats.literal_paths(files), formats.header_columns(header))
+    def _common_types(self, path: str) -> dict[str, str] | None:
+        """The type of each column of the Parquet files at `path`, from their footers; None if two files disagree."""
+        files = list(islice(filesystem.list_files(self.spark, path, with_hidden=False), _FEW_FILES + 1))
+        if len(files) > _FEW_FILES:
+            try:
+                merged = self.spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=True)
+            except (Py4JJavaError, PySparkException):
+                # Reading the files by layout sorts out a conflict, and raises any other fault again.
+                return None
+            return {name.lower(): data_type for name, data_type in merged.dtypes}
+        found = {layouts.read_layout(self.spark, file, "parquet")[0] for file in files if file.size}
+        fields = {(name, kind.simpleString() if kind else "void") for layout in found for name, kind in layout.fields}
+        return dict(fields) if len(dict(fields)) == len(fields) else None
+
+    def _has_declared_types(self, path: str, schema: StructType) -> bool:
+        types, declared = self._common_types(path), {field.name: field.dataType.simpleString() for field in schema}
+        return types is not None and all(declared.get(name, kind) == kind for name, kind in types.items())
+
+    def _parts(self, path: str, file_format: str) -> list[DataFrame]:
+        """One table for each layout that the Parquet or CSV files at `path` have."""
+        files = [file for file in filesystem.list_files(self.spark, path, with_hidden=False) if file.size]
+        found = run_together(self.spark, lambda file: layouts.read_layout(self.spark, file, file_format)[0], files)
+        groups = layouts.by_layout(zip(files, found)).items()
+        return [layouts.scan(self.spark, layout, alike).select("row.*") for layout, alike in groups if layout.fields]
 
 
 def read_feeds(spark: SparkSession, folder: str, *feeds: str) -> list[DataFrame]:

@@ -1,98 +1,154 @@
-"""A folder of fetched files about which nothing is known beforehand: neither their formats nor their columns."""
+"""Reading fetched files about which nothing is known beforehand: not their formats, their columns or their health."""
 
 import csv
-import io
-import json
-from collections.abc import Collection, Iterator
-from functools import partial
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from urllib.parse import urlparse
 
 import pyarrow as pa
-import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from matchloom.operators.reshape import union_all
 from matchloom.scope import SLICE
-from matchloom.session import materialize, small_table
-from matchloom.sources import formats
-from matchloom.sources.schemas import align
-
-
-def _format_of(content: bytes) -> str:
-    if content.startswith(b"PAR1"):
-        return "parquet"
-    return "json" if content[:1024].lstrip(b"\xef\xbb\xbf \t\r\n").startswith(b"{") else "csv"
-
-
-def _parquet_shape(content: bytes, declared: Collection[str]) -> tuple[list[str], list[str]]:
-    """A column without a type holds only nulls and counts as absent. The types of unknown ones do not matter."""
-    fields = pq.read_schema(pa.BufferReader(content))
-    types = {field.name.lower(): field.type for field in fields if not pa.types.is_null(field.type)}
-    known = {name: from_arrow_type(types[name], prefer_timestamp_ntz=True) for name in declared if name in types}
-    return list(types), [f"{name} {data_type.simpleString()}" for name, data_type in known.items()]
-
-
-def _shape_of(content: bytes, file_format: str, declared: Collection[str]) -> tuple[list[str], list[str]]:
-    """A file's columns, and its layout: what files must have in common to share a scan. Raises if it is broken."""
-    if file_format == "parquet":
-        return _parquet_shape(content, declared)
-    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    if file_format == "json":
-        return sorted({key.lower() for line in lines if line.strip() for key in json.loads(line).keys()}), []
-    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    records = filter(None, csv.reader(lines, strict=True))
-    header = [name.lower() for name in next(records, [])]
-    if any(len(record) != len(header) for record in records):
-        raise ValueError("A row has more or fewer fields than the header")
-    return header, header
-
-
-def _inspect(batches: Iterator[pa.RecordBatch], declared: Collection[str]) -> Iterator[pa.RecordBatch]:
-    text, texts = pa.string(), pa.list_(pa.string())
-    schema = pa.schema({"file": text, "file_format": text, "columns": texts, "layout": texts, "error": text})
-
-    def finding(file: str, content: bytes) -> dict:
-        known = {"file": file, "file_format": _format_of(content)}
+from matchloom.session import materialize, run_together, small_table
+from matchloom.sources import filesystem, layouts
+from matchloom.sources.filesystem import StoredFile
+from matchloom.sources.layouts import Layout
+from matchloom.sources.validation import validated_rows, validated_schema
+
+# What writers leave beside their data: markers, checksums, and files or folders that they are still writing.
+_BOOKKEEPING = re.compile(
+    r"/(_SUCCESS|_(common_)?metadata|_(started|committed)_\d+|\.[^/]*\.crc|[^/]*\._COPYING_)$"
+    r"|/(_temporary|_spark_metadata|\.spark-staging-[^/]*)/"
+)
+_FILE_FAILURES = (ValueError, OSError, csv.Error, pa.ArrowException, Py4JJavaError, PySparkException)
+_FAILED_READ = re.compile(r"FAILED_READ_FILE\S* Encountered error while reading file (\S+)\. ")
+_INSPECTED = (
+    "file string, size bigint, modified bigint, file_format string, columns array<string>, "
+    "stated_rows bigint, ends_in_line boolean, error string"
+)
+
+
+@dataclass(frozen=True)
+class _Fetch:
+    """A landed `file` and the `source` that Spark reads for it, or the `error` that keeps it from being read."""
+
+    file: StoredFile
+    source: StoredFile | None = None
+    layout: Layout | None = None
+    stated_rows: int | None = None
+    ends_in_line: bool = False
+    error: str | None = None
+
+    @property
+    def as_row(self) -> tuple:
+        shape = (self.layout.file_format, self.layout.columns) if self.layout else (None, None)
+        return *self.file, *shape, self.stated_rows, self.ends_in_line, self.error
+
+
+def is_bookkeeping(file: StoredFile) -> bool:
+    """Whether a file is a writer's marker, checksum or unfinished work rather than a fetch."""
+    return bool(_BOOKKEEPING.search(file.path))
+
+
+def _reason(failure: Exception) -> str:
+    if not isinstance(failure, Py4JJavaError):
+        return str(failure).partition("\n")[0]
+    cause = failure.java_exception
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    return cause.toString().partition("\n")[0]
+
+
+def _inspect(spark: SparkSession, file: StoredFile, spare_path: str) -> _Fetch:
+    """Spark refuses to read names that start with a dot or an underscore, so it gets a copy of such a file."""
+    try:
+        layout, stated_rows = layouts.read_layout(spark, file, layouts.sniff_format(spark, file))
+        if layout.file_format != "json" and not set(SLICE) <= set(layout.columns):
+            return _Fetch(file, layout=layout, error="The file does not name its league and season")
+        ends_in_line = layout.file_format != "parquet" and filesystem.read_tail(spark, file, 1) not in b"\r\n"
+        source = filesystem.copy(spark, file, spare_path + file.name) if filesystem.is_hidden(file.name) else file
+    except _FILE_FAILURES as failure:
+        return _Fetch(file, error=_reason(failure))
+    return _Fetch(file, source, layout, stated_rows, ends_in_line)
+
+
+def _all_rows(spark: SparkSession, fetches: Sequence[_Fetch], schema: StructType) -> DataFrame:
+    groups = layouts.by_layout((fetch.source, fetch.layout) for fetch in fetches)
+    scans = [validated_rows(spark, layout, files, schema) for layout, files in groups.items()]
+    rows = union_all(scans or [small_table(spark, [], validated_schema(schema))])
+    if not (copies := [(fetch.source.uri, fetch.file.uri) for fetch in fetches if fetch.source != fetch.file]):
+        return rows
+    originals = F.broadcast(small_table(spark, copies, "file string, original string"))
+    return rows.join(originals, "file", "left").withColumn("file", F.coalesce("original", "file")).drop("original")
+
+
+def _stage(spark: SparkSession, fetches: Sequence[_Fetch], schema: StructType, path: str) -> Mapping[_Fetch, str]:
+    """Write the rows of `fetches` to `path`. Returns those that failed the scan and were left out, with the reason.
+
+    Torn Parquet files and bad rows fail nothing. This is for the rare rest, such as a broken compressed stream.
+    """
+    remaining, failed = {urlparse(fetch.source.uri).path: fetch for fetch in fetches}, {}
+    while True:
         try:
-            columns, layout = _shape_of(content, known["file_format"], declared)
-        except (ValueError, TypeError, AttributeError, OSError, csv.Error) as failure:
-            return {**known, "error": f"{type(failure).__name__}: {failure}"}
-        return {**known, "columns": columns, "layout": layout}
-
-    for batch in batches:
-        yield pa.RecordBatch.from_pylist([finding(**row) for row in batch.to_pylist()], schema)
+            _all_rows(spark, list(remaining.values()), schema).write.parquet(path, mode="overwrite")
+            return failed
+        except (Py4JJavaError, PySparkException) as failure:
+            named = _FAILED_READ.search(str(failure))
+            if not named or not (culprit := remaining.pop(urlparse(named[1]).path, None)):
+                raise
+            failed[culprit] = _reason(failure)
+
+
+def _tally(rows: DataFrame) -> DataFrame:
+    own_slice = F.when(F.isnull("reason"), F.struct(*(f"values.{name}" for name in SLICE))).alias("slice")
+    per_key = rows.select("file", "reason", own_slice, F.posexplode_outer("keys").alias("place", "key"))
+    once = F.coalesce("place", F.lit(0)) == 0
+    return per_key.groupBy("file").agg(
+        F.count_if(once & F.isnull("reason")).alias("loaded_rows"),
+        F.count_if(once & F.isnotnull("reason")).alias("quarantined_rows"),
+        F.bool_or(F.col("reason") == "malformed").alias("has_malformed"),
+        F.sort_array(F.collect_set("key")).alias("keys"),
+        F.sort_array(F.collect_set("slice")).alias("slices"),
+    )
 
 
-def inspect_fetches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Each `file` under `folder` with its `file_format`, `columns` and `layout`, learned from its content.
+def read_fetches(
+    spark: SparkSession, files: Sequence[StoredFile], schema: StructType, work_folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Read a bounded number of `files` once into `work_folder`. Returns their `validated_rows` and a report.
 
-    `absent_columns` and `unknown_columns` compare those with `schema`, and `error` says why a file cannot be
-    read. Files are inspected in parallel, each by one task, so a single fetch must fit in a task's memory.
+    The report has each `file` with its `size`, `modified`, `file_format`, `absent_columns`, `unknown_columns`,
+    `loaded_rows`, `quarantined_rows` and `slices`. `error` says why a file cannot be read; whatever rows such a
+    file gave must not be used. `breaks_off` marks a text file with malformed rows that ends within a line.
     """
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    found = files.select(formats.file_uri().alias("file"), "content").mapInArrow(
-        partial(_inspect, declared=schema.names),
-        "file string, file_format string, columns array<string>, layout array<string>, error string",
+    fetches = run_together(
+        spark, lambda numbered: _inspect(spark, numbered[1], f"{work_folder}/copies/{numbered[0]}"), enumerate(files)
+    )
+    failed = _stage(spark, [fetch for fetch in fetches if fetch.source], schema, f"{work_folder}/rows")
+    fetches = [replace(fetch, error=failed.get(fetch, fetch.error)) for fetch in fetches]
+    rows = spark.read.schema(validated_schema(schema)).parquet(f"{work_folder}/rows")
+
+    found = small_table(spark, [fetch.as_row for fetch in fetches], _INSPECTED).join(_tally(rows), "file", "left")
+    read = F.col("loaded_rows") + F.col("quarantined_rows")
+    torn = F.format_string("The file is torn: %d of its %d rows can be read", read, "stated_rows")
+    columns = F.array_union("columns", F.coalesce("keys", F.array()))
+    report = found.fillna(0, ["loaded_rows", "quarantined_rows"]).select(
+        "file",
+        "size",
+        "modified",
+        "file_format",
+        F.coalesce("error", F.when(read != F.col("stated_rows"), torn)).alias("error"),
+        "loaded_rows",
+        "quarantined_rows",
+        F.array_except(F.lit(schema.names), columns).alias("absent_columns"),
+        F.array_except(columns, F.lit(schema.names)).alias("unknown_columns"),
+        F.coalesce("slices", F.array()).alias("slices"),
+        (F.col("ends_in_line") & F.col("has_malformed")).alias("breaks_off"),
     )
-    absent = F.array_except(F.lit(schema.names), "columns")
-    no_slice = F.when(F.arrays_overlap(absent, F.lit(list(SLICE))), "The file does not name its league and season")
-    unknown, error = F.array_except("columns", F.lit(schema.names)), F.coalesce("error", no_slice)
-    return materialize(found.withColumns({"absent_columns": absent, "unknown_columns": unknown, "error": error}))
-
-
-def read_fetches(files: DataFrame, schema: StructType) -> DataFrame:
-    """The rows of all readable files of `inspect_fetches`, under `schema`, with one scan per format and layout."""
-    spark = files.sparkSession
-    groups = files.where(F.isnull("error")).groupBy("file_format", "layout").agg(F.collect_list("file")).collect()
-
-    def read(file_format: str, layout: list[str], uris: list[str]) -> DataFrame:
-        paths = formats.literal_paths(uris)
-        if file_format == "parquet":
-            return align(spark.read.schema(", ".join(layout)).parquet(*paths), schema)
-        if file_format == "json":
-            return formats.parse_json_lines(spark.read.text(paths), schema)
-        return align(formats.read_csv(spark.read.option("multiLine", True), paths, layout), schema)
-
-    return union_all([read(*group) for group in groups] or [small_table(spark, [], schema)])
+    return rows, materialize(report)

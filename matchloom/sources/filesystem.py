@@ -6,13 +6,42 @@ Only an absent path is answered with "nothing there". Every other storage error
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+class StoredFile(NamedTuple):
+    """A file as a listing shows it. `uri` is spelled as in Spark's `_metadata.file_path`."""
+
+    uri: str
+    size: int
+    modified: int
+
+    @property
+    def path(self) -> str:
+        """The file's full path, without the escapes of a URI."""
+        return unquote(self.uri)
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark skips a file or folder of this name, taking it for a marker or an unfinished write."""
+    return name.startswith((".", "_")) or name.endswith("._COPYING_")
+
+
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return JavaClass(f"org.apache.hadoop.{name}", spark._jvm._gateway_client)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,10 +57,77 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return storage.exists(location) and storage.getFileStatus(location).isDirectory()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its storage's scheme."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
+def list_files(spark: SparkSession, root: str, with_hidden: bool = True) -> Iterator[StoredFile]:
+    """The file at `root`, or all files below it. Folders are listed one at a time, as the files are asked for."""
+    storage, location = _locate(spark, root)
+    if not storage.exists(location):
+        raise FileNotFoundError(f"There is nothing at {root}")
+    folders, new_path = [location], _hadoop(spark, "fs.Path")
+    while folders:
+        for entry in storage.listStatus(folders.pop()):
+            path = entry.getPath().toString()
+            if not with_hidden and is_hidden(path.rpartition("/")[2]):
+                continue
+            if entry.isDirectory():
+                folders.append(new_path(path))
+            else:
+                yield StoredFile(new_path(path).toUri().toString(), entry.getLen(), entry.getModificationTime())
+
+
+def read_head(spark: SparkSession, file: StoredFile, length: int) -> bytes:
+    """Up to `length` bytes from the start of a file, which is decompressed if its suffix says so."""
+    storage, location = _locate(spark, file.path)
+    codec = _hadoop(spark, "io.compress.CompressionCodecFactory")(storage.getConf()).getCodec(location)
+    with closing(storage.open(location)) as stored:
+        if codec is None:
+            return bytes(stored.readNBytes(length))
+        with closing(codec.createInputStream(stored)) as content:
+            return bytes(content.readNBytes(length))
+
+
+def read_tail(spark: SparkSession, file: StoredFile, length: int) -> bytes:
+    """Up to `length` bytes from the end of a file."""
+    storage, location = _locate(spark, file.path)
+    with closing(storage.open(location)) as stored:
+        stored.seek(max(file.size - length, 0))
+        return bytes(stored.readNBytes(length))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole of a small file."""
+    storage, location = _locate(spark, path)
+    if not storage.exists(location):
+        raise FileNotFoundError(f"There is nothing at {path}")
+    with closing(storage.open(location)) as stored:
+        return bytes(stored.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make `content` the whole of a small file."""
+    storage, location = _locate(spark, path)
+    with closing(storage.create(location, True)) as output:
+        output.write(bytearray(content), 0, len(content))
+
+
+def copy(spark: SparkSession, file: StoredFile, target: str) -> StoredFile:
+    """Stream a file to the new path `target`."""
+    storage, location = _locate(spark, file.path)
+    _hadoop(spark, "fs.FileUtil").copy(storage, location, *_locate(spark, target), False, False, storage.getConf())
+    return next(list_files(spark, target))
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not taken yet."""
     storage, location = _locate(spark, source)
-    if exists(spark, target) or not storage.rename(location, _locate(spark, target)[1]):
+    _, new_location = _locate(spark, target)
+    storage.mkdirs(new_location.getParent())
+    if storage.exists(new_location) or not storage.rename(location, new_location):
         raise OSError(f"Could not rename {source} to {target}")
 
 
@@ -48,9 +144,7 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 def set_flag(spark: SparkSession, path: str, value: bool) -> None:
     """Record a yes or no that outlives the job, as a file that holds one byte or none."""
-    storage, location = _locate(spark, path)
-    with closing(storage.create(location, True)) as output:
-        output.writeBytes("1" if value else "")
+    write_bytes(spark, path, b"1" if value else b"")
 
 
 def is_flag_set(spark: SparkSession, path: str) -> bool:
@@ -62,8 +156,7 @@ def is_flag_set(spark: SparkSession, path: str) -> bool:
 def data_folders(spark: SparkSession, root: str, depth: int) -> list[tuple[str, ...]]:
     """The folders `depth` levels below `root` that hold data, each as its names from `root` down.
 
-    Names that start with a dot or an underscore are skipped, as Spark skips them: they are markers and
-    unfinished writes. The work grows with the number of folders, not of files.
+    Hidden names are skipped. The work grows with the number of folders, not of files.
     """
     storage, location = _locate(spark, root)
 
@@ -72,7 +165,7 @@ def data_folders(spark: SparkSession, root: str, depth: int) -> list[tuple[str,
         for entry in storage.listStatus(folder):
             child = entry.getPath()
             name = child.getName()
-            if name.startswith((".", "_")):
+            if is_hidden(name):
                 continue
             if len(names) == depth:
                 return [names]

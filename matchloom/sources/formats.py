@@ -1,11 +1,8 @@
 """Reading files under one declared schema although their columns differ in presence, order and case."""
 
-import csv
-import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -14,8 +11,19 @@ from matchloom.scope import SLICE
 
 FILE_FORMATS = ("parquet", "json", "csv")
 
-# With `enforceSchema` off, a file whose header is not the expected one fails the job instead of being misread.
-_CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+# Spark files empty text under this folder name and reads it back as null.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "mode": "FAILFAST",
+    # A file whose header is not the expected one fails the job instead of being misread.
+    "enforceSchema": False,
+    # An empty field stays null, but with any other marker than the empty one a quoted empty field stays text.
+    "nullValue": "\0",
+}
 
 
 def file_uri() -> Column:
@@ -23,27 +31,12 @@ def file_uri() -> Column:
     return F.col("_metadata.file_path")
 
 
-def literal_paths(uris: Sequence[str]) -> list[str]:
-    """What to give a reader so that it reads exactly the files of some `file_uri` values."""
-    return [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri)) for uri in uris]
-
-
-def csv_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The `header` line of each CSV `file` that has one. Only the first split of a large file is looked at."""
-    lines = spark.read.text(paths).where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-    numbered = lines.select(file_uri().alias("file"), "value", F.monotonically_increasing_id().alias("line"))
-    return numbered.groupBy("file").agg(F.lower(F.min_by("value", "line")).alias("header"))
-
-
-def header_columns(header: str) -> list[str]:
-    """The column names in a CSV header line."""
-    return next(csv.reader([header]))
-
-
-def read_csv(reader: DataFrameReader | DataStreamReader, paths: str | list[str], columns: Sequence[str]) -> DataFrame:
+def read_csv(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], columns: Sequence[str], **options: object
+) -> DataFrame:
     """CSV files that all have these `columns`, as text. Spark applies a CSV schema by position."""
     schema = StructType([StructField(name, StringType()) for name in columns])
-    return reader.schema(schema).options(**_CSV_OPTIONS).csv(paths)
+    return reader.schema(schema).options(**(_CSV_OPTIONS | options)).csv(paths)
 
 
 def _json_entries(lines: DataFrame) -> DataFrame:

@@ -250,6 +250,26 @@ STREAM_SCHEMAS = {
     "event_ledger": _schema(*_EVENT_WINDOW, (_LONG, "id_block")),
 }
 
+# What became of each fetched file. The counts and slices describe the rows that are stored for it.
+FETCH_REPORT = _schema(
+    (_TEXT, "file", "status", "error", "file_format"),
+    (_LONG, "loaded_rows", "quarantined_rows"),
+    (T.ArrayType(_TEXT), "absent_columns", "unknown_columns"),
+    (T.ArrayType(_schema((_TEXT, *SLICE))), "slices"),
+    (_LONG, "size", "modified"),
+)
+QUARANTINE = _schema((_TEXT, "source_file", "reason"), (T.ArrayType(_TEXT), "bad_columns"), (_TEXT, "landed", "shard"))
+
+
+def with_text_columns(schema: T.StructType, *names: str) -> T.StructType:
+    """The schema with further text columns at its end."""
+    return T.StructType(schema.fields + _schema((_TEXT, *names)).fields)
+
+
+def quoted(name: str) -> Column:
+    """The column of exactly this name, whatever dots or quotes it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
 
 def align(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Give `rows` exactly the columns of `schema`.
@@ -271,11 +291,13 @@ def align(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 def converted(field: T.StructField, data_type: T.DataType, strict: bool = True) -> Column:
     """A landed column as `data_type`; text holds arrays as JSON. Unless `strict`, what does not fit is null."""
-    column = F.col("`" + field.name.replace("`", "``") + "`")
+    column = quoted(field.name)
     if field.dataType == data_type:
         return column
-    if isinstance(data_type, T.ArrayType) and field.dataType == _TEXT:
-        return F.from_json(column, data_type, {"mode": "FAILFAST" if strict else "PERMISSIVE"})
+    if field.dataType == _TEXT:
+        column = F.nullif(column, F.lit(""))
+        if isinstance(data_type, T.ArrayType):
+            return F.from_json(column, data_type, {"mode": "FAILFAST" if strict else "PERMISSIVE"})
     return column.cast(data_type) if strict else column.try_cast(data_type)
 
 

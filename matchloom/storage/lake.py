@@ -2,7 +2,9 @@
 
     bronze/<source>/<table>/league=…/season=…   conformed feeds, as each provider delivered them
     raw/<table>/league=…/season=…               what has been loaded for the models
-    <layer>/<model>/season=…                    staging, intermediate and marts, rebuilt in full
+    quarantine/<table>/shard=…                  rejected rows of fetched files
+    fetch_log/table_name=…                      what became of every fetched file
+    <layer>/<model>/[league=…/]season=…         staging, intermediate and marts
     serving/<mart>/season=…                     keyed copies of the marts that only ever gain or change rows
 """
 
@@ -17,7 +19,7 @@ from matchloom.models.lineage import MODELS
 from matchloom.scope import SLICE
 from matchloom.session import new_work_folder
 from matchloom.sources import filesystem
-from matchloom.sources.schemas import MART_KEYS, MODEL_SCHEMAS, RAW_SCHEMAS
+from matchloom.sources.schemas import FETCH_REPORT, MART_KEYS, MODEL_SCHEMAS, QUARANTINE, RAW_SCHEMAS, with_text_columns
 from matchloom.storage.tables import KeyedTable, PartitionedTable
 
 # The provider that normally delivers each conformed table.
@@ -50,18 +52,38 @@ class Lake:
         path = f"{self.root}/bronze/{source or DEFAULT_SOURCES[table]}/{table}"
         return PartitionedTable(self.spark, path, schema, SLICE)
 
+    def bronze_by_file(self, table: str) -> KeyedTable:
+        """The same table with each row's `source_file`, which is null for rows that came from a whole feed."""
+        schema = with_text_columns(_raw_schema(table), "source_file")
+        return KeyedTable(self.spark, self.bronze(table).path, schema, SLICE, ["source_file"])
+
+    def quarantine(self, table: str) -> KeyedTable:
+        """The rows of fetched files that could not be loaded into a raw table, sharded by their file."""
+        _raw_schema(table)
+        return KeyedTable(self.spark, f"{self.root}/quarantine/{table}", QUARANTINE, ["shard"], ["source_file"])
+
+    def fetch_log(self) -> KeyedTable:
+        """The latest report on every fetched file."""
+        schema = with_text_columns(FETCH_REPORT, "table_name")
+        return KeyedTable(self.spark, f"{self.root}/fetch_log", schema, ["table_name"], ["file"])
+
     def bronze_datasets(self) -> list[tuple[str, str]]:
         """The source and table of everything that bronze holds."""
-        return sorted(filesystem.data_folders(self.spark, f"{self.root}/bronze", depth=2))
+        folders = filesystem.data_folders(self.spark, f"{self.root}/bronze", depth=2)
+        return sorted((source, table) for source, table in folders if table in RAW_SCHEMAS)
 
     def raw(self, table: str) -> PartitionedTable:
         """A raw table."""
         return PartitionedTable(self.spark, f"{self.root}/raw/{table}", _raw_schema(table), SLICE)
 
-    def model(self, name: str) -> PartitionedTable:
-        """The stored table of one of the twelve models."""
+    def model(self, name: str, by_slice: bool = False) -> PartitionedTable:
+        """The stored table of one of the twelve models.
+
+        A full build writes a folder per season, which makes for fewer files. To rebuild single slices it must have
+        been written `by_slice`. Either form reads what the other wrote.
+        """
         path = f"{self.root}/{MODELS[name].layer}/{name}"
-        return PartitionedTable(self.spark, path, MODEL_SCHEMAS[name], _BY_SEASON)
+        return PartitionedTable(self.spark, path, MODEL_SCHEMAS[name], SLICE if by_slice else _BY_SEASON)
 
     def serving(self, mart: str) -> KeyedTable:
         """The serving table of one of the six marts."""
@@ -74,7 +96,7 @@ class Lake:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a built model. One that is missing or half built is an error, not an empty table."""
-        table = self.model(name)
+        table = self.model(name, by_slice=True)
         if not table.is_complete():
             raise FileNotFoundError(f"The model {name} has not been built in {self.root}")
         return table.read()

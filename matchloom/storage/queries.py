@@ -5,12 +5,13 @@ Each call stores its tables in a new work folder and returns what it reads back
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchloom.analysis.players import team_shares
 from matchloom.models.conform import RAW_TABLE_FEEDS, conform_feed
 from matchloom.models.lineage import LiveModels
 from matchloom.scope import CURRENT_SEASON, PLAYER_SEASON
 from matchloom.session import new_work_folder, run_together
 from matchloom.sources.feeds import Landing, read_feeds
-from matchloom.storage import loading, serving
+from matchloom.storage import buckets, loading, serving
 from matchloom.storage.lake import Lake
 from matchloom.storage.tables import PartitionedTable
 
@@ -70,3 +71,10 @@ def export_season_json(spark: SparkSession, feed_dir: str) -> DataFrame:
     serving.export_season(LiveModels(Landing(spark, feed_dir)), "player_performance", CURRENT_SEASON, folder)
     records = serving.read_export(spark, "player_performance", folder)
     return records.select(*PLAYER_SEASON, "match_appearances", "total_xg", "xg_per_90", "null_fields", "record")
+
+
+def player_team_shares(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each player's share of the team's goals and xG, joined without a shuffle from bucketed copies of two marts."""
+    names = ("player_performance", "league_standings")
+    marts = buckets.write_bucketed(LiveModels(Landing(spark, feed_dir)), new_work_folder(spark, "buckets"), names)
+    return team_shares(*map(marts.read, names))

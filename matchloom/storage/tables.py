@@ -17,9 +17,7 @@ from pyspark.sql.types import StructType
 from matchloom.scope import describe_slices, in_partitions
 from matchloom.session import small_table
 from matchloom.sources import filesystem
-
-# Spark files empty text under this folder name and reads it back as null.
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+from matchloom.sources.formats import EMPTY_PARTITION
 
 # The characters that Spark writes as %XX in the name of a partition's folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
@@ -27,11 +25,11 @@ _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 def _folder_name(column: str, value: str) -> str:
     escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value)
-    return f"{column}={escaped or _EMPTY_VALUE}"
+    return f"{column}={escaped or EMPTY_PARTITION}"
 
 
 def _partition_value(folder_name: str) -> str:
-    return unquote(folder_name.partition("=")[2].removeprefix(_EMPTY_VALUE))
+    return unquote(folder_name.partition("=")[2].removeprefix(EMPTY_PARTITION))
 
 
 @dataclass(frozen=True)
@@ -45,19 +43,19 @@ class PartitionedTable:
 
     def partitions(self) -> set[tuple[str, ...]]:
         """The stored partitions, from the folder listing alone. Only a missing table counts as empty."""
-        folders = filesystem.data_folders(self.spark, self._location(), len(self.partition_by))
+        folders = filesystem.data_folders(self.spark, self.location(), len(self.partition_by))
         return {tuple(map(_partition_value, names)) for names in folders}
 
     def read(self) -> DataFrame:
         """The whole table in declared column order. A table that was never written is an error."""
-        location = self._location()
+        location = self.location()
         if not filesystem.exists(self.spark, location):
             raise FileNotFoundError(f"No table is stored at {self.path}")
         return self._scan(location, [location])
 
     def read_or_empty(self) -> DataFrame:
         """The whole table, or no rows if it was never written."""
-        if not filesystem.exists(self.spark, self._location()):
+        if not filesystem.exists(self.spark, self.location()):
             return small_table(self.spark, [], self.schema)
         return self.read()
 
@@ -69,11 +67,17 @@ class PartitionedTable:
 
     def read_if_stored(self, partitions: Collection[tuple[str, ...]]) -> DataFrame | None:
         """The rows of those `partitions` that are stored, if any is. No other partition is even listed."""
-        location = self._location()
-        folders = ["/".join([location, *map(_folder_name, self.partition_by, values)]) for values in sorted(partitions)]
+        location = self.location()
+        folders = [self._folder(location, values) for values in sorted(partitions)]
         stored = [folder for folder in folders if filesystem.has_data(self.spark, folder)]
         return self._scan(location, stored) if stored else None
 
+    def files(self, partition: tuple[str, ...]) -> set[filesystem.StoredFile]:
+        """The data files of one partition. Spark gives every file a new name, so a rewrite shows."""
+        folder = self._folder(self.location(), partition)
+        is_stored = filesystem.exists(self.spark, folder)
+        return set(filesystem.list_files(self.spark, folder, with_hidden=False) if is_stored else ())
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather `rows` for writing: small partitions share a task and a large one is split over many.
 
@@ -87,6 +91,14 @@ class PartitionedTable:
         self._finish_swap()
         self._write(rows, self.path, "dynamic")
 
+    def retire_partitions(self, partitions: Collection[tuple[str, ...]]) -> None:
+        """Take those `partitions` that are stored out of the table. Their rows stay under `<table>.versions`."""
+        self._finish_swap()
+        version = f"{self.path}.versions/until-{time.time_ns()}"
+        for values in partitions:
+            if filesystem.exists(self.spark, self._folder(self.path, values)):
+                filesystem.rename(self.spark, self._folder(self.path, values), self._folder(version, values))
+
     def replace_all(self, rows: DataFrame) -> None:
         """Store `rows` in place of the whole table, or leave the table as it is if the write fails.
 
@@ -101,15 +113,18 @@ class PartitionedTable:
 
     def is_complete(self) -> bool:
         """Whether a write of the table has run to its end."""
-        return filesystem.exists(self.spark, f"{self._location()}/_SUCCESS")
+        return filesystem.exists(self.spark, f"{self.location()}/_SUCCESS")
+
+    def location(self) -> str:
+        """Where the rows are. A complete new version counts even if the job stopped before swapping it in."""
+        return self._next_version if filesystem.exists(self.spark, self._next_version) else self.path
 
     @property
     def _next_version(self) -> str:
         return f"{self.path}.versions/next"
 
-    def _location(self) -> str:
-        """Where the rows are. A complete new version counts even if the job stopped before swapping it in."""
-        return self._next_version if filesystem.exists(self.spark, self._next_version) else self.path
+    def _folder(self, root: str, partition: tuple[str, ...]) -> str:
+        return "/".join([root, *map(_folder_name, self.partition_by, partition)])
 
     def _scan(self, location: str, folders: Sequence[str]) -> DataFrame:
         columns = [f"ifnull({name}, '') AS {name}" if name in self.partition_by else name for name in self.schema.names]
@@ -129,7 +144,7 @@ class PartitionedTable:
 
 @dataclass(frozen=True)
 class KeyedTable(PartitionedTable):
-    """A partitioned table with one row per key, changed by merging updates into it.
+    """A partitioned table whose rows are replaced by key, by merging updates into it.
 
     A merge rewrites only the partitions that the updates fall into. Their old rows exist nowhere else, so
     the merged partitions are first saved to a journal beside the table. If the job dies while they are
@@ -148,7 +163,7 @@ class KeyedTable(PartitionedTable):
         partitions: Collection[tuple[str, ...]],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
-        """Replace `partitions`, where the updates lie, by `combine(their stored rows, updates)`. Keys are distinct."""
+        """Replace `partitions`, where the updates lie, by `combine(their stored rows, updates)`."""
         self.recover()
         if not partitions:
             return

@@ -2,7 +2,7 @@
 
 import json
 import math
-from datetime import datetime, time
+from datetime import datetime
 from itertools import combinations_with_replacement
 
 import pyarrow as pa
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from matchloom.models.match_lines import parse_match_lines
 from matchloom.models.teams import canonical_teams
-from matchloom.plans.ingest import ingest_fetches
 from matchloom.quality.profiling import column_audit
 from matchloom.scope import SLICE
 from matchloom.session import small_table
@@ -31,6 +30,7 @@ from tests.support import land, league, match, rows_of, table
         ("player_feed", "json"),
         ("player_feed", "csv"),
         ("lineup_feed", "json"),
+        ("lineup_feed", "csv"),
         ("match_feed", "csv"),
         ("event_feed", "json"),
     ],
@@ -107,34 +107,40 @@ def test_every_file_is_read_and_audited_whatever_its_columns(spark, tmp_path, fi
     ]
 
 
-def test_a_folder_of_unknown_fetches_loads_and_reports_what_it_cannot_read(spark, lake, aliases, tmp_path, caplog):
-    folder = tmp_path / "fetches"
-    write_fetch(folder / "a.parquet", DRIFTING_FETCHES[0])
-    write_fetch(folder / "deeper" / "b.json", DRIFTING_FETCHES[1])
-    write_fetch(folder / "c.download", DRIFTING_FETCHES[1] | {"Player": " Cy\nFir "})
-    # Deliberately broken files, made up for the test.
-    broken = {"d.parquet": "PAR1 cut off", "e.json": '{"league": "no', "f.csv": "league,season\n1,2,3", "g.csv": "team"}
-    for name, content in broken.items():
-        (folder / name).write_text(content)
-
-    for _ in range(2):
-        files = ingest_fetches(lake, str(folder), "lineups", aliases)
-        stored = rows_of(lake.raw("lineups").read(), "player_name", "saves")
-        assert stored == [(" Cy\nFir ", 3), ("Al Oak", None), ("Bo Elm", 3)]
-    report = {row.file.rpartition("/")[2]: row for row in files.collect()}
-    assert {name for name, row in report.items() if row.error} == set(broken)
-    assert all(f"{name} was not loaded" in caplog.text for name in broken)
-    assert (report["c.download"].file_format, report["c.download"].unknown_columns) == ("csv", ["venue"])
-    assert "saves" in report["a.parquet"].absent_columns and "saves" not in report["b.json"].absent_columns
-
-
-def test_fetches_may_differ_in_their_types_and_hold_very_long_fields(lake, aliases, tmp_path):
-    folder, fetch = tmp_path / "fetches", DRIFTING_FETCHES[0]
-    for number, saves in enumerate([None, "1", 2, 3.0]):
-        write_fetch(folder / f"{number}.parquet", fetch | {"season": 2022, "Saves": saves, "at": time(15)})
-    write_fetch(folder / "long.csv", fetch | {"saves": 4, "report": "x" * 200_000})
-    assert ingest_fetches(lake, str(folder), "lineups", aliases).dropna(subset="error").isEmpty()
-    assert rows_of(lake.raw("lineups").read(), "season", "saves") == [("2022", saves) for saves in (1, 2, 3, 4, None)]
+LOADED_FEEDS = [
+    ("match_feed", "home_team", "home_goals"),
+    ("player_feed", "team", "xg"),
+    ("lineup_feed", "team", "saves"),
+]
+
+
+@pytest.mark.parametrize(("feed", "team", "number"), LOADED_FEEDS)
+def test_a_quoted_line_break_is_one_value_whichever_columns_are_read(spark, tmp_path, feed, team, number):
+    (tmp_path / f"{feed}.csv").write_text(f'league,season,{team},{number}\nnorth,2023,"Ash\n1",3\nsouth,2023,"",\n')
+    rows = Landing(spark, str(tmp_path)).read(feed)
+    assert rows_of(rows, "league") == [("north",), ("south",)] and rows.count() == 2
+    assert rows_of(rows.select(team, F.col(number).cast("int"))) == [("", None), ("Ash\n1", 3)]
+
+
+@pytest.mark.parametrize("copies", [1, 9], ids=["few files", "many files"])
+@pytest.mark.parametrize(("feed", "team", "number"), LOADED_FEEDS)
+def test_parquet_files_may_differ_in_their_types(spark, tmp_path, feed, team, number, copies):
+    for at, value in enumerate([1, "2", 3.0, None] * copies):
+        write_fetch(tmp_path / f"{feed}.parquet/season=2023/{at}.parquet", {"league": "n", team: "Ash", number: value})
+    landing = Landing(spark, str(tmp_path))
+    assert landing.read(feed).schema.simpleString() == FEED_SCHEMAS[feed].simpleString()
+    for rows in (landing.read(feed), landing.read_as_landed(feed)):
+        counts = rows.groupBy("season", team, F.col(number).cast("double")).count()
+        assert rows_of(counts) == [("2023", "Ash", value, copies) for value in (1.0, 2.0, 3.0, None)]
+
+
+@pytest.mark.parametrize(("name", "is_split"), [('"Al ""Oak"", Jr"', True), ('"Al\nOak"', False)])
+def test_a_large_csv_file_is_split_unless_a_record_spans_lines(spark, configure, tmp_path, name, is_split):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    (tmp_path / "lineup_feed.csv").write_text("league,season,player\n" + f"north,2023,{name}\n" * 1000)
+    rows = Landing(spark, str(tmp_path)).read("lineup_feed").withColumn("task", F.spark_partition_id())
+    [(_, count, tasks)] = rows.groupBy("player").agg(F.count("*"), F.count_distinct("task")).collect()
+    assert (count, tasks > 1) == (1000, is_split)
 
 
 def test_a_feed_that_has_not_landed_is_an_error(spark, tmp_path):
