@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from matchloom.llm import queries
-from matchloom.llm.classifier import Settings, classify, train
+from matchloom.llm.arrays import HASH_BASES
+from matchloom.llm.classifier import Model, Settings, classify, train
 from matchloom.session import small_table
 from tests.llm.support import documents, odd_documents, prose, sample_rows, words
 from tests.support import rows_of
@@ -22,6 +23,25 @@ def styled(doc_id):
     return " ".join(word + ending for word in prose(30, doc_id, vocabulary=10**7).split())
 
 
+def rows_by_hand(text, settings):
+    """The embedding row of every word, character n-gram and pair of words, one at a time."""
+
+    def hashed(part):
+        return sum(ord(letter) * HASH_BASES[0] ** place for place, letter in enumerate(part))
+
+    hashes, previous = [], 0
+    for word in (f"<{word}>" for word in words(text)):
+        ngrams = [word[at : at + size] for size in settings.character_ngrams for at in range(len(word) - size + 1)]
+        hashes, previous = [*hashes, *map(hashed, [word, *ngrams]), hashed(word) - previous], hashed(word)
+    return [(value * HASH_BASES[1] % 2**64 >> 32) * settings.buckets >> 32 for value in hashes]
+
+
+def forward_by_hand(model, text):
+    (embeddings, output, bias), rows = model.layers(), rows_by_hand(text, model.settings)
+    odds = np.exp(output @ (embeddings[rows].astype(float).sum(axis=0) / max(len(rows), 1)) + bias)
+    return odds / odds.sum()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, [*((n, styled(n)) for n in range(100, 220)), (100, styled(100)), (None, "x"), (99, None)])
@@ -34,6 +54,32 @@ def test_subwords_carry_over_to_unseen_words(spark, model):
     assert [int(np.argmax(chances)) for _, chances in found] == [n % 3 for n in range(60)]
 
 
+def test_scores_equal_a_plain_forward_pass(spark, model):
+    scored = rows_of(classify(documents(spark, odd_documents(long_words=300)), model), "text", "probabilities")
+    assert all(np.allclose(chances, forward_by_hand(model, text), atol=1e-5) for text, chances in scored)
+
+
+def test_one_step_follows_the_numerical_gradient(spark):
+    text, settings = "la la naïve x", Settings(buckets=32, dimensions=4, passes=1, steps_per_pass=1)
+    start = Model.untrained(settings).parameters.astype(float)
+
+    def loss(parameters):
+        return -np.log(forward_by_hand(Model(settings, parameters), text)[1])
+
+    gradient = np.array([(loss(start + nudge) - loss(start - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(start))])
+    repeats = np.bincount(rows_by_hand(text, settings))
+    rates = np.full(len(start), settings.learning_rate / settings.dimensions)
+    rates[: settings.buckets * settings.dimensions] = settings.learning_rate * repeats.sum() ** 2 / (repeats @ repeats)
+    trained = train(documents(spark, [(1, text)]), small_table(spark, [(1, 1)], LABELS), "style", settings)
+    assert np.allclose(trained.parameters, start - rates * gradient, atol=1e-5)
+
+
+def test_a_very_long_text_is_learned_from_to_its_end(spark):
+    rows = [(label, f"{prose(150_000, 1, 50)} " + f"{styled(label)} " * 2000) for label in (0, 1)]
+    trained = train(documents(spark, rows), small_table(spark, [(0, 0), (1, 1)], LABELS), "style", Settings(**SMALL))
+    assert [np.argmax(forward_by_hand(trained, styled(label))) for label in (0, 1)] == [0, 1]
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     text = " ".join([styled(0)] * 300 + [styled(1)] * 3000)
     assert np.argmax(classify(documents(spark, [(1, text)]), model).first().probabilities) == 1

@@ -25,7 +25,8 @@ def audit_by_hand(rows: list[tuple], letters: str) -> list[tuple]:
         for order in permutations(letters):
             left, gone = own, []
             for step, letter in enumerate(order, start=1):
-                removed, left = [row for row in left if letter in row[1]], [row for row in left if letter not in row[1]]
+                removed = [row for row in left if letter in row[1]]
+                left = [row for row in left if letter not in row[1]]
                 redundant, unique = sum(letter in row[1] for row in gone), sum(row[1] == {letter} for row in own)
                 lost = [sum(row[kind] for row in removed) for kind in range(2, len(own[0]))]
                 steps.append((letter, (part, "".join(order), step, len(left), len(removed), redundant, unique, *lost)))

@@ -2,10 +2,13 @@
 
 import os
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate, chain
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -177,6 +180,11 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
         pack(small_table(spark, [(3,), (length,)], "length long"), capacity=10)
 
 
+def test_the_other_operators_import_without_the_tokenizers_package():
+    program = "import sys; sys.modules['tokenizers'] = None; import matchloom.llm.queries"
+    subprocess.run([sys.executable, "-c", program], check=True, cwd=Path(__file__).parents[2])
+
+
 def test_an_empty_table(spark):
     assert queries.packing_plan(documents(spark, [])).collect() == []
 
