@@ -2,7 +2,7 @@
 
 import csv
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import urlparse
 
@@ -78,31 +78,35 @@ def _inspect(spark: SparkSession, file: StoredFile, spare_path: str) -> _Fetch:
     return _Fetch(file, source, layout, stated_rows, ends_in_line)
 
 
-def _all_rows(spark: SparkSession, fetches: Sequence[_Fetch], schema: StructType) -> DataFrame:
-    groups = layouts.by_layout((fetch.source, fetch.layout) for fetch in fetches)
-    scans = [validated_rows(spark, layout, files, schema) for layout, files in groups.items()]
-    rows = union_all(scans or [small_table(spark, [], validated_schema(schema))])
+def _under_own_names(rows: DataFrame, fetches: Sequence[_Fetch]) -> DataFrame:
     if not (copies := [(fetch.source.uri, fetch.file.uri) for fetch in fetches if fetch.source != fetch.file]):
         return rows
-    originals = F.broadcast(small_table(spark, copies, "file string, original string"))
+    originals = F.broadcast(small_table(rows.sparkSession, copies, "file string, original string"))
     return rows.join(originals, "file", "left").withColumn("file", F.coalesce("original", "file")).drop("original")
 
 
-def _stage(spark: SparkSession, fetches: Sequence[_Fetch], schema: StructType, path: str) -> Mapping[_Fetch, str]:
-    """Write the rows of `fetches` to `path`. Returns those that failed the scan and were left out, with the reason.
+def _stage(spark: SparkSession, fetches: Sequence[_Fetch], schema: StructType, path: str) -> dict[StoredFile, str]:
+    """Write the rows of `fetches` to `path`. Returns the sources that Spark failed on and were left out, and why.
 
-    Torn Parquet files and bad rows fail nothing. This is for the rare rest, such as a broken compressed stream.
+    Torn Parquet files and bad rows fail nothing. This is for the rare rest, such as a broken compressed stream or
+    a column type that Spark refuses. A failure that points at no file or layout is raised.
     """
-    remaining, failed = {urlparse(fetch.source.uri).path: fetch for fetch in fetches}, {}
+    failed = {}
     while True:
+        groups = layouts.by_layout((fetch.source, fetch.layout) for fetch in fetches if fetch.source not in failed)
+        scans, being_planned = [small_table(spark, [], validated_schema(schema))], []
         try:
-            _all_rows(spark, list(remaining.values()), schema).write.parquet(path, mode="overwrite")
+            for layout, being_planned in groups.items():
+                scans.append(validated_rows(spark, layout, being_planned, schema))
+            being_planned = []
+            _under_own_names(union_all(scans), fetches).write.parquet(path, mode="overwrite")
             return failed
         except (Py4JJavaError, PySparkException) as failure:
-            named = _FAILED_READ.search(str(failure))
-            if not named or not (culprit := remaining.pop(urlparse(named[1]).path, None)):
+            named = {urlparse(uri).path for uri in _FAILED_READ.findall(str(failure))}
+            blamed = [file for files in groups.values() for file in files if urlparse(file.uri).path in named]
+            if not (culprits := blamed or being_planned):
                 raise
-            failed[culprit] = _reason(failure)
+            failed |= dict.fromkeys(culprits, _reason(failure))
 
 
 def _tally(rows: DataFrame) -> DataFrame:
@@ -131,12 +135,12 @@ def read_fetches(
         spark, lambda numbered: _inspect(spark, numbered[1], f"{work_folder}/copies/{numbered[0]}"), enumerate(files)
     )
     failed = _stage(spark, [fetch for fetch in fetches if fetch.source], schema, f"{work_folder}/rows")
-    fetches = [replace(fetch, error=failed.get(fetch, fetch.error)) for fetch in fetches]
+    fetches = [replace(fetch, error=failed.get(fetch.source, fetch.error)) for fetch in fetches]
     rows = spark.read.schema(validated_schema(schema)).parquet(f"{work_folder}/rows")
 
     found = small_table(spark, [fetch.as_row for fetch in fetches], _INSPECTED).join(_tally(rows), "file", "left")
     read = F.col("loaded_rows") + F.col("quarantined_rows")
-    torn = F.format_string("The file is torn: %d of its %d rows can be read", read, "stated_rows")
+    torn = F.format_string("Only %d of its %d rows can be read; it may be torn", read, "stated_rows")
     columns = F.array_union("columns", F.coalesce("keys", F.array()))
     report = found.fillna(0, ["loaded_rows", "quarantined_rows"]).select(
         "file",

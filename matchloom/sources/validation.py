@@ -1,7 +1,7 @@
 """Sorting landed rows into sound and rejected ones, in the very scan that reads them.
 
 A row is 'malformed' if it cannot be taken apart into columns, and has a 'bad_value' if a value does not fit its
-declared type or its league or season is missing. No row ever fails the scan.
+declared type or its league or season is missing or cannot name a folder. No row ever fails the scan.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,8 @@ from matchloom.sources.layouts import Layout
 
 # How exporters spell a missing number, flag or time.
 _MISSING = ("", "nan", "nat", "null", "none", "<na>")
+# With every byte escaped, such a league or season still fits the 255 bytes of a folder name.
+_MAX_SLICE_BYTES = 80
 _PLAIN_TYPES = (T.StringType, T.NumericType, T.BooleanType)
 
 
@@ -89,8 +91,10 @@ def validated_rows(spark: SparkSession, layout: Layout, files: Sequence[StoredFi
         return F.col("row")[field.name] if fits else _from_text(text(field), field.dataType)
 
     def if_bad(field: T.StructField) -> Column:
-        is_needed = F.lit(True) if field.name in SLICE else ~F.lower(F.trim(text(field))).isin(*_MISSING)
-        return F.when(F.col("values")[field.name].isNull() & is_needed, field.name)
+        own = F.col("values")[field.name]
+        if field.name in SLICE:
+            return F.when(own.isNull() | own.rlike(r"\p{Cntrl}") | (F.octet_length(own) > _MAX_SLICE_BYTES), field.name)
+        return F.when(own.isNull() & ~F.lower(F.trim(text(field))).isin(*_MISSING), field.name)
 
     at_risk = [f for f in schema if f.name in SLICE or landed_types.get(f.name, f.dataType) != f.dataType]
     rows = rows.withColumn("values", F.struct(*(value(field).alias(field.name) for field in schema)))

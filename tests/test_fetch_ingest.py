@@ -4,6 +4,7 @@ import gzip
 import json
 import os
 from datetime import time
+from decimal import Decimal
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -85,6 +86,7 @@ def test_every_file_is_loaded_or_reported_whatever_its_name_and_state(ingest, la
         "empty.csv": ("", "is empty"),
         "cut.parquet": (parquet({"player": "cut"})[:300], "cut off"),
         "torn.parquet": (torn_in_its_second_half(), "100 of its 200 rows"),
+        "exotic.parquet": (parquet({"saves": Decimal(10**50)}), "precision"),
         "page.html": ("<html>try again later</html>", "league and season"),
         "cut.csv.gz": (gzip.compress(f"{HEADER}{os.urandom(300_000).hex()},,,north,2023\n".encode())[:200_000], "EOF"),
     }
@@ -134,6 +136,13 @@ def test_bad_rows_are_quarantined_with_what_landed_while_their_neighbours_load(i
     assert "c.parquet|bad_value" in capsys.readouterr().out
 
 
+def test_a_league_or_season_that_cannot_name_a_folder_is_a_bad_value(ingest, lake):
+    rows = [{"player": "Al"}, {"league": "%" * 300}, {"season": "2023\nBo,,,north,2023"}, {"league": "%" * 80}]
+    ingest({"a.parquet": parquet(*rows)})
+    assert players(lake) == ["Al", None]
+    assert [columns for _, _, columns, _ in quarantined(lake)] == [["league"], ["season"]]
+
+
 def test_fetches_may_differ_in_their_types_and_hold_very_long_fields(ingest, lake):
     fetches = {
         f"{number}.parquet": parquet({"season": 2022, "Saves": saves, "at": time(15)})
