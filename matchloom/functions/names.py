@@ -12,9 +12,20 @@ from matchloom.functions.reuse import reusable
 _SPECIAL_LETTERS = {"ß": "ss", "æ": "ae", "œ": "oe", "ø": "o", "đ": "d", "ł": "l", "þ": "th", "ı": "i"}
 # The en dash, curly quotes and no-break spaces, with their keyboard forms.
 _TYPOGRAPHY = {"–": "-", "‘": "'", "’": "'", "“": '"', "”": '"', "\u00a0": " ", "\u202f": " "}
-# The Russian alphabet, and how its letters are spelled in Latin ones.
-_CYRILLIC = "а б в г д е ё ж з и й к л м н о п р с т у ф х ц ч ш щ ъ ы ь э ю я".split()
-_ROMANISED = "a b v g d e io zh z i i k l m n o p r s t u f kh ts ch sh shch ' y ' e iu ia".split()
+# The letters of other alphabets, and their spellings in Latin ones. Ukrainian and Serbian only add to Russian.
+ALPHABETS = {
+    "russian": (
+        "а б в г д е ё ж з и й к л м н о п р с т у ф х ц ч ш щ ъ ы ь э ю я",
+        "a b v g d e io zh z i i k l m n o p r s t u f kh ts ch sh shch ' y ' e iu ia",
+    ),
+    "ukrainian": ("ґ є і ї", "g ie i i"),
+    "serbian": ("ђ ј љ њ ћ џ", "d j lj nj c dz"),
+    "greek": (
+        "α ά β γ δ ε έ ζ η ή θ ι ί ϊ ΐ κ λ μ ν ξ ο ό π ρ σ ς τ υ ύ ϋ ΰ φ χ ψ ω ώ",
+        "a a v g d e e z i i th i i i i k l m n x o o p r s s t y y y y f ch ps o o",
+    ),
+}
+USUAL_ALPHABETS = ("russian",)
 # The Unicode blocks that hold accented Latin letters.
 _LATIN_BLOCKS = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
 # The ideographic space, U+3000, is the last white space character in Unicode.
@@ -56,9 +67,9 @@ def fold_name(name: str) -> Column:
 
 
 @reusable
-def latin_name(name: str) -> Column:
-    """`fold_name` with Russian letters spelled in Latin ones, so that names compare across the two scripts."""
-    spellings = dict(zip(_CYRILLIC, _ROMANISED, strict=True))
+def latin_name(name: str, alphabets: tuple[str, ...] = USUAL_ALPHABETS) -> Column:
+    """`fold_name` with the letters of some `ALPHABETS` spelled in Latin ones, so that names compare across scripts."""
+    spellings = dict(chain.from_iterable(zip(*map(str.split, ALPHABETS[each]), strict=True) for each in alphabets))
     single = {letter: spelling for letter, spelling in spellings.items() if len(spelling) == 1}
     latin = F.translate(fold_name(name), "".join(single), "".join(single.values()))
     for letter in sorted(spellings.keys() - single.keys()):

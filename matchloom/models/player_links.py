@@ -1,9 +1,12 @@
 """Finding each lineup name's closest spelling in the player feed, across scripts, initials and typing errors."""
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.functions.names import latin_name
+from matchloom.functions.names import USUAL_ALPHABETS, latin_name
 from matchloom.functions.numbers import percent
 from matchloom.operators.edit_distance import edit_distance_join
 from matchloom.operators.joins import lookup_join
@@ -16,8 +19,9 @@ MAX_EDITS = 2
 MAX_EDITS_AFTER_INITIAL = 1
 
 
-def _names(feed: DataFrame) -> DataFrame:
-    return materialize(feed.select(*SLICE, "player").distinct().withColumn("latin_name", latin_name("player")))
+def _names(feed: DataFrame, alphabets: Collection[str]) -> DataFrame:
+    spellings = feed.select(*SLICE, "player").distinct()
+    return materialize(spellings.withColumn("latin_name", latin_name("player", tuple(alphabets))))
 
 
 def _matches(listed: DataFrame, known: DataFrame, known_as: Column, max_edits: int) -> DataFrame:
@@ -29,15 +33,17 @@ def _matches(listed: DataFrame, known: DataFrame, known_as: Column, max_edits: i
     return lookup_join(pairs, forms, [*SLICE, "text"], "inner")
 
 
-def fuzzy_player_links(lineup_feed: DataFrame, player_feed: DataFrame) -> DataFrame:
+def fuzzy_player_links(
+    lineup_feed: DataFrame, player_feed: DataFrame, alphabets: Collection[str] = USUAL_ALPHABETS
+) -> DataFrame:
     """Each distinct `lineup_player` of the slices that both feeds have, with its nearest `feed_player`.
 
-    Names are compared in their Latin form, and may be `MAX_EDITS` apart. For a lineup name such as 'J. Oak', the
-    feed's first names are cut to their initial too. `candidates` counts the slice's spellings within reach, of any
-    team; more than one asks for a look. Ties go to the lowest spelling, and a name without letters matches nothing.
+    Names are compared with `alphabets` in Latin letters, and may be `MAX_EDITS` apart. For a lineup name such as
+    'J. Oak', the feed's first names are cut to their initial too. `candidates` counts the slice's spellings within
+    reach, of any team. Ties go to the lowest spelling, and a blank name matches nothing.
     """
     spark = lineup_feed.sparkSession
-    listed, known = run_together(spark, _names, [lineup_feed, player_feed])
+    listed, known = run_together(spark, partial(_names, alphabets=alphabets), [lineup_feed, player_feed])
     in_both = in_partitions(partitions_in(listed) & partitions_in(known))
     listed, known = listed.where(in_both).dropna(), known.where(in_both)
 

@@ -27,16 +27,17 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ro
 
     Spark splits a partition for the bytes that go in, not for the pairs that come out. So the rows of `right` are
     counted first. Those of a crowded key are dealt by content into parts of about `rows_per_salt`, and only the rows
-    of `left` with such a key are copied, once for each part.
+    of `left` with such a key are copied, once for each part. Neither side is broadcast: both tend to come out of
+    a generator, whose output Spark takes to be no larger than its input.
     """
     counts = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     crowded = materialize(counts.where(F.col("_salts") > 1))
     if crowded.isEmpty():
-        return left.join(right, list(keys))
+        return left.join(right.hint("merge"), list(keys))
     salts = F.coalesce("_salts", F.lit(1))
     dealt = lookup_join(right, crowded, keys).withColumn("_salt", F.pmod(F.xxhash64(*right.columns), salts))
     copied = lookup_join(left, crowded, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return copied.drop("_salts").join(dealt.drop("_salts"), [*keys, "_salt"]).drop("_salt")
+    return copied.drop("_salts").join(dealt.drop("_salts").hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def slice_join(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from matchloom.functions.names import latin_name
+from matchloom.functions.names import ALPHABETS, latin_name
 from matchloom.models import queries
 from matchloom.models.player_links import fuzzy_player_links, name_link_rates
 from matchloom.operators.edit_distance import candidate_pairs, edit_distance_join
@@ -58,7 +58,7 @@ def test_names_of_few_syllables_and_with_a_long_common_title_meet_few_others(spa
 
 
 def test_a_key_that_is_frequent_on_both_sides_is_spread_over_tasks(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(900).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
     joined = many_to_many_join(rows, rows.toDF("other", "key"), ["key"], rows_per_salt=5)
     pairs = joined.select("id", "other", F.spark_partition_id()).collect()
@@ -75,6 +75,14 @@ def test_the_latin_form_spells_out_the_whole_russian_alphabet(spark):
     assert dict(small_table(spark, zip(names), "name string").select("name", latin_name("name")).collect()) == names
 
 
+def test_further_alphabets_link_names_when_they_are_asked_for(spark):
+    names = {"Nikos Psaros": "ΝΊΚΟΣ Ψαρός", "Đorđe Ljubić": "Ђорђе Љубић", "Ievgen Gava": "Євген Ґава"}
+    lineups = table(spark, "lineup_feed", [{"player": name} for name in names])
+    feed = table(spark, "player_feed", [{"player": name} for name in names.values()])
+    links = rows_of(fuzzy_player_links(lineups, feed, ALPHABETS), "lineup_player", "feed_player", "edit_distance")
+    assert links == sorted((*pair, 0) for pair in names.items())
+
+
 def test_scripts_initials_and_typing_errors_link(spark):
     known = ["Юрий Жуков", "Al Oak", "AL OAK ", "Al Oak", "Ann Oak", "Bo Elm", "Zed", "Li", " ", None]
     expected = {
