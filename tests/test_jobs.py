@@ -116,11 +116,13 @@ def test_the_command_line_runs_from_feed_to_report(spark, landing, lake, tmp_pat
     assert cli.main(["ingest", *feeds, *stored, "--leagues", "cup"]) == 2
     assert cli.main(["ingest", *feeds, *stored, "--backfill"]) == 1
     assert cli.main(["ingest", *feeds, *stored, "--leagues", "north", "--seasons", "2022", "2023"]) == 0
-    for command in (["inventory"], ["build"], ["check"], ["sync", "--seasons", "2022"]):
+    for command in (["inventory"], ["build", "--check"], ["check"], ["sync", "--seasons", "2022"]):
         assert cli.main([*command, *stored]) == 0
     assert cli.main(["export", "head_to_head", "--season", "2022", *stored, *out("export")]) == 0
     assert cli.main(["findings", *feeds, *stored, *out("findings")]) == 0
     assert cli.main(["dashboard", "--range", "2022", "2023", *feeds, *stored, *out("dashboard")]) == 0
+    assert cli.main(["bucket", "--buckets", "2", *stored, *out("bucketed")]) == 0
+    assert cli.main(["networks", *feeds, *out("networks")]) == 0
     assert cli.main(["ingest-events", *feeds, *stored]) == 0
     assert cli.main(["stream", "standings", *feeds, *out("stream")]) == 0
     assert cli.main(["forecast", *stored, "--model", str(tmp_path / "model"), *out("forecast")]) == 0
