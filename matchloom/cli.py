@@ -130,7 +130,8 @@ def _sync(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> bool:
     """Reload the refetched slices, then build, check and sync."""
-    outcome = warehouse.refresh(Landing(spark, args.feeds), Lake(spark, args.lake))
+    build = incremental.update_and_check if args.incremental else warehouse.build_and_check
+    outcome = warehouse.refresh(Landing(spark, args.feeds), Lake(spark, args.lake), build)
     _show(outcome.checks)
     _show(outcome.synced)
     return outcome.checks_passed
@@ -228,7 +229,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--buckets", type=int, help="default: the number of shuffle partitions")
     command("check", _check, "lake").add_argument("--out", help="folder to write the offending rows to")
     command("sync", _sync, "lake").add_argument("--seasons", nargs="+", default=[CURRENT_SEASON])
-    command("refresh", _refresh, "feeds", "lake")
+    options = command("refresh", _refresh, "feeds", "lake")
+    options.add_argument("--incremental", action="store_true", help="rebuild only the slices that changed")
 
     options = command("show", _show_mart, "lake")
     options.add_argument("mart", choices=MART_KEYS)

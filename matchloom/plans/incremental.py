@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from matchloom.models.lineage import MODELS
 from matchloom.operators.reshape import union_all
 from matchloom.plans.warehouse import for_each_model, source_rows
+from matchloom.quality.assertions import run_checks
 from matchloom.scope import SLICE, Slice, describe_slices, in_partitions, partitions_in
 from matchloom.session import materialize, run_together, small_table
 from matchloom.sources import filesystem
@@ -113,6 +114,12 @@ def update_models(lake: Lake) -> dict[str, set[Slice]]:
     return rebuilt
 
 
+def update_and_check(lake: Lake) -> tuple[DataFrame, bool]:
+    """Run `update_models` and then the checks, which cover the slices that stayed as well."""
+    update_models(lake)
+    return run_checks(lake)
+
+
 def _stored_slices(lake: Lake) -> DataFrame:
     def labelled(name: str) -> DataFrame:
         rows = lake.model(name, by_slice=True).read_or_empty()

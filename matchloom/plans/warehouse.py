@@ -86,8 +86,8 @@ class Refresh:
     synced: DataFrame
 
 
-def refresh(landing: Landing, lake: Lake) -> Refresh:
-    """Reload the refetched slices, rebuild and check the models, and serve the refetched seasons.
+def refresh(landing: Landing, lake: Lake, build: Callable[[Lake], tuple[DataFrame, bool]] = build_and_check) -> Refresh:
+    """Reload the refetched slices, `build` and check the models, and serve the refetched seasons.
 
     Failed checks are reported and do not stop the refresh. Every stage replaces or upserts, so a rerun
     after a stop at any point ends in the same state.
@@ -98,7 +98,7 @@ def refresh(landing: Landing, lake: Lake) -> Refresh:
     else:
         slices, _ = write_bronze(lake, BronzeWrite("matches", refetched))
         load_raw(lake, RawLoad("matches", "replace_slices", slices=slices))
-    checks, checks_passed = build_and_check(lake)
+    checks, checks_passed = build(lake)
     seasons = sorted({season for _, season in slices})
     return Refresh(seasons, checks, checks_passed, sync_seasons(lake, lake, seasons))
 

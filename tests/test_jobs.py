@@ -99,6 +99,8 @@ def test_a_refresh_that_stops_at_any_stage_ends_in_the_same_state(landing, lake,
     after_one_refresh = state()
     warehouse.refresh(landing, lake)
     assert state() == after_one_refresh
+    assert cli.main(["refresh", "--incremental", "--feeds", landing.folder, "--lake", lake.root]) == 0
+    assert state() == after_one_refresh
 
 
 def test_findings_without_matches_still_have_a_headline(spark, tmp_path):
