@@ -39,7 +39,10 @@ _PARAMETERS = "chunk long, values binary"
 
 @dataclass(frozen=True)
 class Settings:
-    """The shape of a model and how it is trained. At most `max_examples` labelled documents are learned from."""
+    """The shape of a model and how it is trained. At most `max_examples` labelled documents are learned from.
+
+    A training task takes about `shard_examples` of them, or fewer if their texts would pass `shard_bytes`.
+    """
 
     classes: int = 2
     buckets: int = 1 << 18
@@ -47,6 +50,7 @@ class Settings:
     character_ngrams: tuple[int, ...] = (3, 4)
     max_examples: int = 16_000
     shard_examples: int = 4_000
+    shard_bytes: int = 32 << 20
     passes: int = 3
     steps_per_pass: int = 6_000
     learning_rate: float = 0.2
@@ -196,7 +200,8 @@ def train(docs: DataFrame, labels: DataFrame, column: str, settings: Settings =
     sample = bounded_sample(usable, "doc_id", settings.max_examples, settings.seed)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
     examples = settle(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
-    shards = max(math.ceil(examples.count() / settings.shard_examples), 1)
+    count, size = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).fillna(0).first()
+    shards = math.ceil(max(count / settings.shard_examples, size / settings.shard_bytes, 1))
 
     chunks = small_table(docs.sparkSession, [], _PARAMETERS)
     for number in range(settings.passes):

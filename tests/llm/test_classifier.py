@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from matchloom.llm import queries
+from matchloom.llm import classifier, queries
 from matchloom.llm.arrays import HASH_BASES
 from matchloom.llm.classifier import Model, Settings, classify, train
 from matchloom.session import small_table
@@ -80,6 +80,14 @@ def test_a_very_long_text_is_learned_from_to_its_end(spark):
     assert [np.argmax(forward_by_hand(trained, styled(label))) for label in (0, 1)] == [0, 1]
 
 
+def test_long_texts_are_dealt_to_more_shards(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(classifier, "_train_pass", lambda chunks, _, shards, *rest: counted.append(shards) or chunks)
+    docs, labels = documents(spark, [(n, "é" * 500) for n in range(10)]), [(n, n % 2) for n in range(10)]
+    train(docs, small_table(spark, labels, LABELS), "style", Settings(shard_bytes=3000, passes=1))
+    assert counted == [4]
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     text = " ".join([styled(0)] * 300 + [styled(1)] * 3000)
     assert np.argmax(classify(documents(spark, [(1, text)]), model).first().probabilities) == 1
