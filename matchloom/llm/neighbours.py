@@ -33,7 +33,7 @@ CELL_ROWS = 4096
 _TILE = 128
 _GRID_POINTS = 100_000
 # Keeps rounding errors from abandoning candidates that tie with the bar.
-_SLACK = 1e-9
+_SLACK = 1e-6
 
 
 def plausible_shares(block_edges: list[int], significance: float) -> list[float]:
@@ -69,8 +69,9 @@ def _scan_cell(
     """For each query, the `k` best vectors of the cell that reach its bar."""
     cell = cell.sort_by("vec_id")
     ids, vectors = cell["vec_id"].to_numpy(), as_matrix(cell["vector"], edges[-1])
-    blocks = [as_matrix(cell[f"block_{number}"], end - start) for number, (start, end) in enumerate(pairwise(edges))]
     norms = (vectors**2).sum(axis=1)
+    directions = (as_matrix(cell[f"block_{at}"], end - start) for at, (start, end) in enumerate(pairwise(edges)))
+    blocks = [block * np.sqrt(norms)[:, None] for block in directions]
     usual_norm = np.median(norms)
 
     for batch in queries.combine_chunks().to_batches(_TILE):
@@ -133,7 +134,7 @@ def _route(queries: DataFrame, index: VectorIndex, k: int, list_recall: float) -
             yield batch.append_column("lists", as_lists(order[is_probed], offsets_of(is_probed.sum(axis=1))))
 
     asked = usable_vectors(queries).withColumnRenamed("vec_id", "query_id")
-    return asked.mapInArrow(route, "query_id long, vector array<double>, lists array<int>")
+    return asked.mapInArrow(route, f"{asked.schema.toDDL()}, lists array<int>")
 
 
 def nearest_neighbours(

@@ -22,6 +22,7 @@ _ROWS_AT_ONCE = 1024
 class VectorIndex:
     """`rows` has each vector's `vec_id`, `vector`, `list` and rotated `block_0`, `block_1`, ...
 
+    The blocks hold the vector's direction, for which single precision suffices whatever its length.
     The rest is bounded by the sample: the rotation, the centroids of the lists and the sample itself.
     """
 
@@ -42,11 +43,13 @@ class VectorIndex:
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """One `vector` of doubles per `vec_id`, from the column `embedding`; of several, the greatest.
+    """One `vector` per `vec_id`, from the column `embedding`; of several, the greatest. Floats stay floats.
 
     Rows without an id, and vectors that are null, zero or hold null or non-finite components, are left out.
     """
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
     return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
@@ -113,9 +116,11 @@ def build_index(
         for batch in in_small_batches(batches):
             matrix = as_matrix(batch["vector"], dimensions)
             batch = batch.append_column("list", pa.array(closest_centroids(matrix, centroids)))
-            for name, block in zip(names, np.hsplit(matrix @ rotation, edges[1:-1])):
+            lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+            directions = (matrix / np.where(lengths > 0, lengths, 1) @ rotation).astype(np.float32)
+            for name, block in zip(names, np.hsplit(directions, edges[1:-1])):
                 batch = batch.append_column(name, as_lists(block.ravel(), np.arange(len(block) + 1) * block.shape[1]))
             yield batch
 
-    schema = ", ".join(["vec_id long, vector array<double>, list int", *(f"{name} array<double>" for name in names)])
+    schema = ", ".join([vectors.schema.toDDL(), "list int", *(f"{name} array<float>" for name in names)])
     return VectorIndex(settle(vectors.mapInArrow(encode, schema)), rotation, edges, centroids, sample)

@@ -59,6 +59,14 @@ def test_without_approximation_a_hot_vector_is_split_and_ties_go_to_the_smaller_
     assert_same_rows(found.collect(), brute_force(rows, 4, 5))
 
 
+@pytest.mark.parametrize("scale", [1e-60, 1e60])
+def test_vectors_beyond_the_range_of_floats_are_searched_exactly(spark, scale):
+    rows = list(enumerate((scale * np.random.default_rng(3).normal(size=(300, 20))).tolist()))
+    table = embeddings(spark, rows)
+    found = nearest_neighbours(table.where("vec_id % 10 = 0"), build_index(table, 8), 5, list_recall=1, significance=0)
+    assert rows_of(found.drop("score")) == [row[:3] for row in brute_force(rows, 10, 5)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0]), (3, [3.0, 4.0]), (3, [2.0, 9.0])]
