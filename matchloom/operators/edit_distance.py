@@ -14,7 +14,7 @@ A signature that many texts share all the same is spread over several tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchloom.operators.joins import lookup_join, many_to_many_join
@@ -53,24 +53,29 @@ def _rare_grams(texts: DataFrame, by: Sequence[str], count: int) -> DataFrame:
 def candidate_pairs(
     left: DataFrame, right: DataFrame, by: Sequence[str], max_distance: int, short_text: int = SHORT_TEXT
 ) -> DataFrame:
-    """The `text` of `left` and the `other` of `right`, once for every signature that they share."""
-    # From this length on, some q-gram survives any edits.
-    short_text = max(short_text, _GRAM * (max_distance + 1))
-    sides = ((left, True), (right, False))
-    texts = union_all(rows.select(*by, "text", F.lit(is_left).alias("is_left")) for rows, is_left in sides)
-    texts = materialize(spread(texts.dropna(), *by, "text").distinct())
-
-    # The left text's length decides on the kind, so right texts near the border give both.
-    length, overlap = F.length("text"), F.when(F.col("is_left"), 0).otherwise(max_distance)
-    variants = texts.where(length <= short_text + overlap)
-    variants = variants.withColumn("part", F.explode_outer(_deletion_variants(max_distance)))
-    grams = materialize(_rare_grams(texts.where(length > short_text - overlap), by, _GRAM * max_distance + 1))
-    signed = union_all(
-        parts.select(*texts.columns, F.xxhash64(F.lit(kind), *by, "part").alias("signature"))
-        for kind, parts in enumerate((variants, grams))
-    )
-    others = signed.where(~F.col("is_left")).select(*by, F.col("text").alias("other"), "signature")
-    return many_to_many_join(signed.where("is_left"), others, ["signature", *by]).select(*by, "text", "other")
+    """The `text` of `left` and the `other` of `right` that are equal or share a signature, possibly several times.
+
+    A text that both sides have is signed only once, and the many variants that no other text has are not joined.
+    """
+    sides = left.select(*by, "text", F.lit(True).alias("in_left")).union(right.select(*by, "text", F.lit(False)))
+    texts = spread(sides.dropna(), *by, "text").groupBy(*by, "text")
+    texts = materialize(texts.agg(F.max("in_left").alias("in_left"), (~F.min("in_left")).alias("in_right")))
+
+    def signed(parts: DataFrame) -> DataFrame:
+        return parts.select(*texts.columns, F.xxhash64(*by, "part").alias("signature"))
+
+    # Beyond this length some q-gram survives any edits. Texts just beyond it give both kinds of signature.
+    length, border = F.length("text"), max(short_text, _GRAM * (max_distance + 1))
+    grams = signed(_rare_grams(texts.where(length > border), by, _GRAM * max_distance + 1))
+    variants = texts.where(length <= border + max_distance)
+    variants = signed(variants.withColumn("part", F.explode_outer(_deletion_variants(max_distance))))
+    shared = variants.withColumn("texts", F.count("*").over(Window.partitionBy("signature"))).where("texts > 1")
+    signatures = materialize(shared.drop("texts").union(grams))
+
+    others = signatures.where("in_right").select(*by, F.col("text").alias("other"), "signature")
+    different = many_to_many_join(signatures.where("in_left"), others, ["signature", *by]).where("text <> other")
+    equal = texts.where("in_left AND in_right").withColumn("other", F.col("text"))
+    return union_all([different, equal]).select(*by, "text", "other")
 
 
 def edit_distance_join(
