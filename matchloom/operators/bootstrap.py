@@ -3,7 +3,7 @@
 Drawing with replacement needs to know all rows. Giving each cluster an independent Poisson weight with mean 1 is as
 good (Hanley and MacGibbon, 2006), and lets one pass serve all resamples: each cluster is reduced to a few sums,
 tasks add those up per resample, and only the totals are shuffled. Weights come from a hash and sums are exact
-decimals, so no digit depends on row order, partitioning or retries.
+integers, so no digit depends on row order, partitioning or retries.
 """
 
 import math
@@ -35,17 +35,19 @@ def poisson_weight(draw: Column) -> Column:
     return weight.otherwise(_MAX_WEIGHT)
 
 
-def _cluster_sums(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The `_SUMS` and ranges of each cluster. Values count in a `unit` that makes the largest 1, to fit a decimal."""
-    units = points.groupBy(*by).agg(*(F.max(F.abs(axis)).alias(f"{axis}_unit") for axis in "xy"))
+def _cluster_sums(points: DataFrame) -> DataFrame:
+    """The `_SUMS` and ranges of each cluster of each `group_id`.
+
+    With the largest value as the unit, no term exceeds 1. It is summed as two integers, the whole number of times
+    that it holds `1 / base` and the same for the rest, which keeps small values exact beside huge ones.
+    """
     x, y = (F.coalesce(F.try_divide(axis, f"{axis}_unit"), F.lit(0.0)) for axis in "xy")
-    terms = zip(_SUMS, (F.lit(1.0), x, y, x * x, x * y, y * y))
-    clusters = lookup_join(points, units, by, "inner").groupBy(*by, "x_unit", "y_unit", "cluster")
-    return clusters.agg(
-        *(F.sum(term.cast("decimal(25, 24)")).alias(f"sum_{name}") for name, term in terms),
-        *(F.min(axis).alias(f"{axis}_min") for axis in "xy"),
-        *(F.max(axis).alias(f"{axis}_max") for axis in "xy"),
-    )
+    base, sums = F.col("base"), []
+    for name, term in zip(_SUMS, (F.lit(1.0), x, y, x * x, x * y, y * y)):
+        digits = {"high": term * base, "low": term * base % 1 * base}
+        sums += [F.sum(digit.cast("bigint")).alias(f"{name}_{place}") for place, digit in digits.items()]
+    ranges = [end(axis).alias(f"{axis}_{name}") for axis in "xy" for name, end in (("min", F.min), ("max", F.max))]
+    return points.groupBy("group_id", "cluster").agg(*sums, *ranges)
 
 
 def resampled_lines(
@@ -57,16 +59,24 @@ def resampled_lines(
     """
     points = points.select(*by, F.col(cluster).alias("cluster"), F.col(x).alias("x"), F.col(y).alias("y"))
     points = materialize(points.where((F.abs("x") < math.inf) & (F.abs("y") < math.inf)))
-    clusters = spread(_cluster_sums(points, by), "cluster")
-
-    drawn = clusters.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-    weight = F.when(F.col("resample") == 0, 1).otherwise(poisson_weight(F.xxhash64(F.lit(seed), "cluster", "resample")))
-    weighted = drawn.withColumn("weight", weight.cast("decimal(2, 0)")).where(F.col("weight") > 0)
-    totals = weighted.groupBy(*by, "x_unit", "y_unit", "resample").agg(
+    # The base leaves room in 63 bits for all of a group's points at the greatest weight.
+    base = F.pow(2, 62 - F.ceil(F.log2(F.count("*") * _MAX_WEIGHT))).alias("base")
+    groups = points.groupBy(*by).agg(base, *(F.max(F.abs(axis)).alias(f"{axis}_unit") for axis in "xy"))
+    groups = materialize(groups.withColumn("group_id", F.monotonically_increasing_id()))
+    clusters = spread(_cluster_sums(lookup_join(points, groups, by, "inner")), "cluster")
+
+    drawn = clusters.withColumn("key", F.xxhash64(F.lit(seed), "cluster"))
+    drawn = drawn.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+    weight = F.when(F.col("resample") == 0, 1).otherwise(poisson_weight(F.xxhash64("key", "resample")))
+    digits = [f"{name}_{place}" for name in _SUMS for place in ("high", "low")]
+    totals = drawn.withColumn("weight", weight).where("weight > 0").groupBy("group_id", "resample")
+    totals = totals.agg(
         F.count("*").alias("clusters"),
         ((F.min("x_min") < F.max("x_max")) & (F.min("y_min") < F.max("y_max"))).alias("has_line"),
-        *(F.sum(F.col("weight") * F.col(f"sum_{name}")).cast("double").alias(name) for name in _SUMS),
+        *(F.sum(F.col("weight") * F.col(name)).alias(name) for name in digits),
     )
+    sums = {name: (F.col(f"{name}_high") + F.col(f"{name}_low") / F.col("base")) / F.col("base") for name in _SUMS}
+    totals = totals.join(groups, "group_id").withColumns(sums)
     xx, xy, yy = (F.col(pair) - F.col(pair[0]) * F.col(pair[1]) / F.col("n") for pair in ("xx", "xy", "yy"))
     has_line = F.col("has_line") & (xx * yy > 0)
     return totals.select(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchloom.analysis.queries import win_rate_uncertainty
-from matchloom.operators.bootstrap import bootstrap_fit, poisson_weight
+from matchloom.operators.bootstrap import bootstrap_fit, poisson_weight, resampled_lines
 from matchloom.session import small_table
 from matchloom.sql_specs import sql_spec
 from tests.support import rows_of, run_sql
@@ -33,6 +33,18 @@ def test_weights_are_poisson_with_mean_one(spark):
         assert counts[weight] / 200_000 == pytest.approx(math.exp(-1) / math.factorial(weight), abs=0.004)
 
 
+def test_every_resample_is_the_weighted_line_even_beside_a_huge_outlier(spark):
+    x, y = np.random.default_rng(5).normal(size=(2, 12))
+    x[0] = -1e9
+    points = small_table(spark, zip([0] * 12, range(12), x, y), "part int, club int, x double, y double")
+    drawn = points.withColumn("resample", F.explode(F.lit(list(range(1, 41)))))
+    drawn = drawn.withColumn("weight", poisson_weight(F.xxhash64(F.xxhash64(F.lit(0), "club"), "resample")))
+    weights = np.array(rows_of(drawn, "resample", "club", "weight"))[:, 2].reshape(40, 12)
+    lines = rows_of(resampled_lines(points, "x", "y", "club", ["part"], 40), "resample", "slope", "r_squared")
+    assert 0 in weights[:, 0]
+    assert np.allclose(np.array(lines)[1:, 1:].T, weighted_lines(weights, x, y), rtol=1e-8, atol=0)
+
+
 def test_intervals_cover_a_planted_slope_although_each_club_repeats_its_error(spark):
     dice = np.random.default_rng(0)
     points = [
