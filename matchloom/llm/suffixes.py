@@ -15,7 +15,6 @@ Hashes only decide where text is compared. What is removed follows from the byte
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.llm.arrays import PolynomialHashes, flatten, run_edges, slices
+from matchloom.llm.arrays import PolynomialHashes, flatten, run_edges
 from matchloom.llm.burrows_wheeler import first_occurrences
 from matchloom.llm.documents import KEY, attach, document_key, let, merged_spans, span, whole_text
 from matchloom.llm.repeats import BLOCK_BYTES, Fingerprints, repeated_ranges
@@ -55,21 +54,24 @@ def _anchors(data: np.ndarray, starts: np.ndarray, length: int, anchor_length: i
     return Fingerprints(np.diff(runs), anchors, anchors << 24)
 
 
+def _between(data: Column, start: Column, end: Column) -> Column:
+    return F.substring(data, (start + 1).cast("int"), (end - start).cast("int"))
+
+
 def _distinct_passages(stretches: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
     """The text of the suspect strings, by `home`. Of equal passages only the earliest can hold a first occurrence."""
-    schema = pa.schema({**dict.fromkeys(_PLACE, pa.int64()), "units": pa.binary(), "home": pa.int64()})
+    ranges = F.arrays_zip("starts", "ends", "homes")
 
-    def passages_of(row: dict) -> Iterator[dict]:
-        for start, end, home in zip(row["starts"], row["ends"], row["homes"]):
-            for first in range(start, end, _PASSAGE_STARTS):
-                units = row["units"][first : min(first + _PASSAGE_STARTS, end) + length - 1]
-                yield {**row, "origin": row["origin"] + first, "units": units, "home": home}
+    def passages_of(suspect: Column) -> Column:
+        def passage(first: Column) -> Column:
+            end = F.least(first + _PASSAGE_STARTS, suspect["ends"]) + (length - 1)
+            units = _between(F.col("units"), first, end).alias("units")
+            return F.struct((F.col("origin") + first).alias("origin"), units, suspect["homes"].alias("home"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "units", BLOCK_BYTES):
-            yield pa.RecordBatch.from_pylist([part for row in rows.to_pylist() for part in passages_of(row)], schema)
+        return F.transform(F.sequence(suspect["starts"], suspect["ends"] - 1, F.lit(_PASSAGE_STARTS)), passage)
 
-    passages = stretches.join(suspects, list(_PLACE)).mapInArrow(cut, f"{_STRETCHES}, home long")
+    cut = F.inline_outer(F.flatten(F.transform(ranges, passages_of)))
+    passages = stretches.join(suspects, list(_PLACE)).select(*KEY, cut)
     earliest = passages.groupBy("home", "units").agg(F.min(F.struct(*_PLACE)).alias("place"))
     return earliest.select("place.*", "units", "home")
 
@@ -114,12 +116,11 @@ def _covered_bytes(edges: Column, length: int) -> Column:
     return merged_spans(F.transform(ranges, lambda at: span(edges[at], edges[at + 1] + length - 1)))
 
 
-def _bytes_outside(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    def kept(data: bytes, spans: list[dict]) -> bytes:
-        edges = [0, *(edge for gone in spans for edge in (gone["start"], gone["end"])), len(data)]
-        return b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))
-
-    return pa.array((kept(text.as_py(), spans.as_py()) for text, spans in zip(texts, removed)), pa.binary())
+def _bytes_outside(data: Column, removed: Column) -> Column:
+    """The parts are joined as text, which takes linear time. Casting there and back leaves all bytes as they are."""
+    starts, ends = F.array_prepend(removed["end"], 0), F.concat(removed["start"], F.array(F.length(data)))
+    parts = F.zip_with(starts, ends, lambda start, end: _between(data, start, end).cast("string"))
+    return F.concat_ws("", parts).cast("binary")
 
 
 def remove_repeated_bytes(
@@ -162,4 +163,4 @@ def remove_repeated_bytes(
     spans = let(F.sort_array(F.flatten(F.collect_list("edges"))), partial(_covered_bytes, length=min_length))
     removals = settle(union_all(edges).groupBy(*KEY).agg(spans.alias("removed_spans")))
     judged = attach(docs, removals).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
-    return judged.withColumn("kept_bytes", F.arrow_udf(_bytes_outside, "binary")(data, "removed_spans"))
+    return judged.withColumn("kept_bytes", let(data, partial(_bytes_outside, removed=F.col("removed_spans"))))
