@@ -14,6 +14,9 @@ FILE_FORMATS = ("parquet", "json", "csv")
 # Spark files empty text under this folder name and reads it back as null.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# What Spark's JSON parser makes of these bare words when it is asked for text.
+_NOT_NUMBERS = ('"NaN"', '"Infinity"', '"-Infinity"')
+
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -39,6 +42,12 @@ def read_csv(
     return reader.schema(schema).options(**(_CSV_OPTIONS | options)).csv(paths)
 
 
+def json_text(texts: Column | str, key: str) -> Column:
+    """The one of a JSON object's `texts` that stands where `keys` has `key`. A bare NaN or Infinity is null."""
+    text = F.get(texts, F.array_position("keys", key).cast("int") - 1)
+    return F.when(~text.isin(*_NOT_NUMBERS), text)
+
+
 def _json_entries(lines: DataFrame) -> DataFrame:
     from_folders = [name for name in lines.columns if name in SLICE]
     record = F.from_json("value", "map<string,string>", {"mode": "FAILFAST"})
@@ -61,7 +70,7 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     def typed(field: StructField) -> Column:
         if field.name in SLICE and field.name in lines.columns:
             return F.col(field.name).cast(field.dataType)
-        text = F.get("texts", F.array_position("keys", field.name).cast("int") - 1)
+        text = json_text("texts", field.name)
         is_array = isinstance(field.dataType, ArrayType)
         return (F.from_json(text, field.dataType) if is_array else text.cast(field.dataType)).alias(field.name)
 

@@ -30,6 +30,8 @@ _HEAD_BYTES = 1 << 16
 _MAX_FOOTER_BYTES = 1 << 26
 # The types that Spark reads unsigned Parquet integers as, by their bits.
 _UNSIGNED = {8: T.ShortType(), 16: T.IntegerType(), 32: T.LongType(), 64: T.DecimalType(20, 0)}
+# Header names are stripped, so none can clash with this one.
+_RECORD_TEXT = "malformed "
 _CSV_FIELD = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _WHOLE_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
@@ -147,12 +149,11 @@ def scan(spark: SparkSession, layout: Layout, files: Sequence[StoredFile], toler
         return shaped(rows, map(quoted, schema.names), nothing)
 
     def read_csv(alike: set[StoredFile], multi_line: bool) -> DataFrame:
-        slots = [f"_{at}" for at in range(len(layout.fields))]
-        options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"} if tolerant else {}
-        columns, paths = [*slots, "malformed"] if tolerant else slots, paths_of(sorted(alike))
+        names, paths = [name for name, _ in layout.fields], paths_of(sorted(alike))
+        options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RECORD_TEXT} if tolerant else {}
+        columns = [*names, _RECORD_TEXT] if tolerant else names
         rows = formats.read_csv(spark.read, paths, columns, multiLine=multi_line, enforceSchema=True, **options)
-        values = (F.col(slot).alias(name) for slot, (name, _) in zip(slots, layout.fields))
-        return shaped(rows, values, F.col("malformed") if tolerant else nothing)
+        return shaped(rows, map(quoted, names), quoted(_RECORD_TEXT) if tolerant else nothing)
 
     by_line = _splittable(spark, files)
     return union_all(read_csv(*part) for part in ((by_line, False), (set(files) - by_line, True)) if part[0])

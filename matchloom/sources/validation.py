@@ -34,7 +34,10 @@ def _from_text(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.ArrayType):
         return F.from_json(text, data_type)
     if isinstance(data_type, T.IntegralType):
-        return F.regexp_replace(text, r"(?<=\d)\.0*\s*\z", "").try_cast(data_type)
+        with_exponent = F.when(text.rlike(r"\d[eE]"), text.try_cast("double"))
+        whole = F.when((with_exponent % 1 == 0) & (F.abs(with_exponent) < 2**53), with_exponent)
+        digits = F.regexp_replace(text, r"(?<=\d)\.0*\s*\z", "")
+        return F.coalesce(digits.try_cast(data_type), whole.try_cast(data_type))
     return text.try_cast(data_type)
 
 
@@ -55,7 +58,7 @@ def _json_rows(spark: SparkSession, layout: Layout, files: Sequence[StoredFile],
     records = records.withColumn("keys", F.transform(F.map_keys("record"), lambda key: F.lower(key)))
 
     def text(name: str) -> Column:
-        own = F.get(F.map_values("record"), F.array_position("keys", name).cast("int") - 1)
+        own = formats.json_text(F.map_values("record"), name)
         return F.coalesce(own, F.lit(dict(layout.folders).get(name))).alias(name)
 
     malformed = F.when(F.isnull("record"), F.col("value")).alias("malformed")

@@ -52,7 +52,7 @@ def test_a_feed_reads_the_same_in_every_format(spark, tiny_feeds, tmp_path, feed
         (
             "lineup_feed.json",
             '{"Sub_In": 67.0, "league": "north", "season": 2023}\n\n'
-            '{"sub_in": "start", "league": "north", "season": "2023"}\n',
+            '{"sub_in": "start", "is_home": NaN, "league": "north", "season": "2023"}\n',
         ),
     ],
 )

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import math
 import os
 from datetime import time
 from decimal import Decimal
@@ -75,7 +76,7 @@ def test_every_file_is_loaded_or_reported_whatever_its_name_and_state(ingest, la
     sound = {
         "a.parquet": parquet({"player": "Al", "team": "Ash United"}),
         "deeper/b.json": json.dumps({"SEASON": 2023, "League": "north", "Venue": "Park", "SAVES": 3, "Player": "Bo"}),
-        "c [1] 100%+é.download": '﻿Season,League,Venue,Player\r\n2023,north,"Park,\nEnd"," Cy\nFir "\r\n',
+        "c [1] 100%+é.download": '\ufeffSeason,League,Venue,Player\r\n2023,north,"Park,\nEnd"," Cy\nFir "\r\n',
         "_late.csv": f"{HEADER}Di,true,1,north,2023\n",
         "_held/.hidden": parquet({"player": "Ed"}),
         "packed.csv.gz": gzip.compress(f"{HEADER}Flo,,,north,2023\n".encode()),
@@ -148,7 +149,8 @@ def test_fetches_may_differ_in_their_types_and_hold_very_long_fields(ingest, lak
         f"{number}.parquet": parquet({"season": 2022, "Saves": saves, "at": time(15)})
         for number, saves in enumerate([None, "1", 2, 3.0])
     }
-    report = ingest(fetches | {"long.csv": f"league,season,saves,report\nnorth,2022,4,{'x' * 200_000}\n"})
+    fetches["long.csv"] = f",league,season,saves,a.b,a.b,malformed\n0,north,2022,4,,,{'x' * 200_000}\n"
+    report = ingest(fetches)
     assert {row.status for row in report.values()} == {"loaded"}
     assert rows_of(lake.raw("lineups").read(), "season", "saves") == [("2022", saves) for saves in (1, 2, 3, 4, None)]
 
@@ -160,9 +162,10 @@ def test_typed_columns_take_whole_numbers_in_any_form_but_never_lose_a_fraction(
         "a.csv": "kickoff,home_goals,league,season\n" + "".join(records),
         "b.parquet": parquet({"home_goals": 4.0}, {"home_goals": 4.5}),
         "c.parquet": parquet({"home_goals": [1]}),
+        "d.json": json.dumps(NORTH | {"home_goals": 5e7, "home_xg": math.nan, "away_xg": -math.inf}),
     }
     ingest(files, "matches")
-    assert rows_of(lake.raw("matches").read(), "home_score") == [(2,), (3,), (4,), (None,), (None,)]
+    assert rows_of(lake.raw("matches").read(), "home_score") == [(2,), (3,), (4,), (50_000_000,), (None,), (None,)]
     assert sorted(columns for _, _, columns, _ in quarantined(lake, "matches")) == [["home_goals"]] * 5 + [["kickoff"]]
 
 
