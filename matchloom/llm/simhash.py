@@ -30,6 +30,8 @@ _BITS = 64
 _NO_WILDCARD = -1
 _SLICE_BYTES = 1 << 19
 _PAIRS_AT_ONCE = 1 << 16
+# The JVM compares about this many pairs in the time that one call of numpy takes.
+_FEW_PAIRS = 1 << 10
 
 
 def _shingle_hashes(all_words: Column, shingle_words: int) -> Column:
@@ -148,7 +150,11 @@ def spanning_links(distinct: DataFrame, max_distance: int, cell_size: int = CELL
     for side in "ab":
         members = _side(cells.select("segment", "value", "part", "members"), side)
         pairs = pairs.join(members, members.columns[:-1])
-    return pairs.select("members_a", "members_b").mapInArrow(verify, "a long, b long")
+    # Most cells meet by chance. Small ones that turn out to hold no link never leave the JVM.
+    is_crowded = F.size("members_a").cast("long") * F.size("members_b") > _FEW_PAIRS
+    has_link = f"exists(members_a, a -> exists(members_b, b -> bit_count(a ^ b) <= {max_distance:d} AND a != b))"
+    linked = pairs.where(is_crowded | F.expr(has_link))
+    return linked.select("members_a", "members_b").mapInArrow(verify, "a long, b long")
 
 
 def duplicate_groups(
@@ -176,6 +182,9 @@ def duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Exactly one row of each of the `duplicate_groups`: that with the smallest id, once even if it repeats."""
+    """Exactly one row of each of the `duplicate_groups`: that with the smallest id, once even if it repeats.
+
+    All columns stay as they are, whatever their names, and an empty table stays empty.
+    """
     firsts = duplicate_groups(docs, shingle_words, max_distance).where("is_first").select(*KEY)
     return attach(docs, settle(firsts.distinct()), "inner", distinct=True)
