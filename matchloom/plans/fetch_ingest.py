@@ -52,13 +52,25 @@ def _passed_over(files: Sequence[StoredFile], history: DataFrame) -> tuple[DataF
     return report, [file for file in files if file.uri not in known and not is_bookkeeping(file)]
 
 
+def _lost_content() -> Column:
+    """Why a file that reads well is only the wreck of the version stored `before`, or null if it may replace that.
+
+    A CSV row that is cut within its last value still looks whole. Only the missing line break gives it away.
+    """
+    growth = F.expr("loaded_rows + quarantined_rows - before.loaded_rows - before.quarantined_rows")
+    has_lost_its_end = F.expr("ends_in_line AND NOT before.ends_in_line AND (file_format = 'csv' OR breaks_off)")
+    return (
+        F.when(F.col("breaks_off") & (growth < 0), "The file breaks off within a row and has fewer than before")
+        .when(has_lost_its_end & (growth <= 0), "The file no longer ends in a line break; it may be cut off")
+        .when(F.expr("loaded_rows = 0 AND before.loaded_rows > 0"), "The file had sound rows before and now has none")
+    )
+
+
 def _judged(found: DataFrame, history: DataFrame) -> DataFrame:
     """Give each read file its `status`, and in `touched` the slices that hold its old or its new rows."""
-    stored = ("loaded_rows", "quarantined_rows", "slices")
+    stored = ("loaded_rows", "quarantined_rows", "slices", "ends_in_line")
     files = found.join(history.select("file", F.struct(*stored).alias("before")), "file", "left")
-    has_shrunk = F.expr("loaded_rows + quarantined_rows < before.loaded_rows + before.quarantined_rows")
-    cut_off = F.when(F.col("breaks_off") & has_shrunk, "The file breaks off within a row and has fewer than before")
-    files = files.withColumn("error", F.coalesce("error", cut_off))
+    files = files.withColumn("error", F.coalesce("error", _lost_content()))
     is_read, slices_before = F.isnull("error"), F.coalesce("before.slices", F.array())
 
     def count(name: str) -> Column:
@@ -70,6 +82,7 @@ def _judged(found: DataFrame, history: DataFrame) -> DataFrame:
             "loaded_rows": count("loaded_rows"),
             "quarantined_rows": count("quarantined_rows"),
             "slices": F.when(is_read, F.col("slices")).otherwise(slices_before),
+            "ends_in_line": F.when(is_read, F.col("ends_in_line")).otherwise(F.col("before.ends_in_line")),
             "touched": F.array_union("slices", slices_before),
         }
     )
@@ -139,7 +152,8 @@ def ingest_fetches(
 
     - 'loaded': its rows have replaced those that it gave before
     - 'unchanged': it was loaded before, and has the same size and time of change
-    - 'unreadable': `error` says why. What it gave before stays, and the next run tries it again
+    - 'unreadable': `error` says why. What it gave before stays, and the next run tries it again. So it goes
+      for a file that comes back cut off or without any sound row, such as a bare header or an error message
     - 'ignored': it is a writer's marker, checksum or unfinished work
 
     A file is known by its full path. The rows of one that leaves the folder stay, while rows that came from a whole

@@ -42,7 +42,7 @@ class _Fetch:
     source: StoredFile | None = None
     layout: Layout | None = None
     stated_rows: int | None = None
-    ends_in_line: bool = False
+    ends_in_line: bool | None = None
     error: str | None = None
 
     @property
@@ -71,7 +71,7 @@ def _inspect(spark: SparkSession, file: StoredFile, spare_path: str) -> _Fetch:
         layout, stated_rows = layouts.read_layout(spark, file, layouts.sniff_format(spark, file))
         if layout.file_format != "json" and not set(SLICE) <= set(layout.columns):
             return _Fetch(file, layout=layout, error="The file does not name its league and season")
-        ends_in_line = layout.file_format != "parquet" and filesystem.read_tail(spark, file, 1) not in b"\r\n"
+        ends_in_line = None if layout.file_format == "parquet" else filesystem.read_tail(spark, file, 1) not in b"\r\n"
         source = filesystem.copy(spark, file, spare_path + file.name) if filesystem.is_hidden(file.name) else file
     except _FILE_FAILURES as failure:
         return _Fetch(file, error=_reason(failure))
@@ -111,12 +111,13 @@ def _stage(spark: SparkSession, fetches: Sequence[_Fetch], schema: StructType, p
 
 def _tally(rows: DataFrame) -> DataFrame:
     own_slice = F.when(F.isnull("reason"), F.struct(*(f"values.{name}" for name in SLICE))).alias("slice")
-    per_key = rows.select("file", "reason", own_slice, F.posexplode_outer("keys").alias("place", "key"))
-    once = F.coalesce("place", F.lit(0)) == 0
+    per_key = rows.select("file", "reason", "landed", own_slice, F.posexplode_outer("keys").alias("place", "key"))
+    once, is_malformed = F.coalesce("place", F.lit(0)) == 0, F.col("reason") == "malformed"
     return per_key.groupBy("file").agg(
         F.count_if(once & F.isnull("reason")).alias("loaded_rows"),
         F.count_if(once & F.isnotnull("reason")).alias("quarantined_rows"),
-        F.bool_or(F.col("reason") == "malformed").alias("has_malformed"),
+        F.bool_or(is_malformed).alias("has_malformed"),
+        F.bool_or(is_malformed & (F.regexp_count("landed", F.lit('"')) % 2 == 1)).alias("has_open_quote"),
         F.sort_array(F.collect_set("key")).alias("keys"),
         F.sort_array(F.collect_set("slice")).alias("slices"),
     )
@@ -129,7 +130,8 @@ def read_fetches(
 
     The report has each `file` with its `size`, `modified`, `file_format`, `absent_columns`, `unknown_columns`,
     `loaded_rows`, `quarantined_rows` and `slices`. `error` says why a file cannot be read; whatever rows such a
-    file gave must not be used. `breaks_off` marks a text file with malformed rows that ends within a line.
+    file gave must not be used. `ends_in_line` marks a text file without a final line break. It `breaks_off` if it
+    has malformed rows too, and so does a CSV file with a malformed row that leaves a quote open.
     """
     fetches = run_together(
         spark, lambda numbered: _inspect(spark, numbered[1], f"{work_folder}/copies/{numbered[0]}"), enumerate(files)
@@ -153,6 +155,7 @@ def read_fetches(
         F.array_except(F.lit(schema.names), columns).alias("absent_columns"),
         F.array_except(columns, F.lit(schema.names)).alias("unknown_columns"),
         F.coalesce("slices", F.array()).alias("slices"),
-        (F.col("ends_in_line") & F.col("has_malformed")).alias("breaks_off"),
+        "ends_in_line",
+        F.expr("ends_in_line AND has_malformed OR file_format = 'csv' AND has_open_quote").alias("breaks_off"),
     )
     return rows, materialize(report)

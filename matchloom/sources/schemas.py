@@ -250,13 +250,14 @@ STREAM_SCHEMAS = {
     "event_ledger": _schema(*_EVENT_WINDOW, (_LONG, "id_block")),
 }
 
-# What became of each fetched file. The counts and slices describe the rows that are stored for it.
+# What became of each fetched file. The counts, slices and `ends_in_line` describe the version that is stored.
 FETCH_REPORT = _schema(
     (_TEXT, "file", "status", "error", "file_format"),
     (_LONG, "loaded_rows", "quarantined_rows"),
     (T.ArrayType(_TEXT), "absent_columns", "unknown_columns"),
     (T.ArrayType(_schema((_TEXT, *SLICE))), "slices"),
     (_LONG, "size", "modified"),
+    (T.BooleanType(), "ends_in_line"),
 )
 QUARANTINE = _schema((_TEXT, "source_file", "reason"), (T.ArrayType(_TEXT), "bad_columns"), (_TEXT, "landed", "shard"))
 

@@ -186,6 +186,33 @@ def test_a_file_that_breaks_keeps_its_rows_until_it_is_repaired(ingest, lake):
     assert rows_of(bronze_inventory(lake), "table_name", "row_count") == [("lineups", 6)]
 
 
+def test_a_wrecked_refetch_replaces_nothing_while_a_shorter_sound_one_does(ingest, lake):
+    def csv(*names: str) -> str:
+        return HEADER + "".join(f'"{name}",,,north,2023\n' for name in names)
+
+    def lines(*names: str) -> str:
+        return "".join(json.dumps(NORTH | {"player": name}) + "\n" for name in names)
+
+    wrecked = {
+        "message": (lines("A1", "A2"), '{"error": "try again later"}\n', "now has none"),
+        "header": (csv("B1"), HEADER, "now has none"),
+        "last value": (csv("C1", "C2"), csv("C1", "C2")[:-3], "line break"),
+        "last line": (lines("D1", "D2"), lines("D1", "D2")[:-5], "line break"),
+        "in quotes": (csv("E1", "E\n2", "E3"), csv("E1") + '"E\n', "breaks off"),
+    }
+    corrected = {
+        "shorter": (csv("old", "old"), csv("F")),
+        "never ended": (csv("old", "old")[:-1], csv("G")[:-1]),
+        "whole object": (lines("old", "old"), lines("H")[:-1]),
+    }
+    ingest({name: versions[0] for name, versions in (wrecked | corrected).items()})
+    for refetched in ({name: versions[1] for name, versions in (wrecked | corrected).items()}, {}):
+        errors = {name: row.error for name, row in ingest(refetched).items() if row.status == "unreadable"}
+        assert errors.keys() == wrecked.keys() and all(wrecked[name][2] in error for name, error in errors.items())
+        assert players(lake) == ["A1", "A2", "B1", "C1", "C2", "D1", "D2", "E\n2", "E1", "E3", "F", "G", "H"]
+    assert lake.raw("lineups").partitions() == {("north", "2023")} and quarantined(lake) == []
+
+
 def test_a_stopped_run_is_completed_and_moved_rows_leave_their_old_slice(spark, ingest, lake, folder, monkeypatch):
     from_feed = table(spark, "lineups", [{"player_name": "outdated"}, {"player_name": "Old", "season": "2014"}])
     for stored in (lake.bronze("lineups"), lake.raw("lineups")):
