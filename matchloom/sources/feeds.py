@@ -111,7 +111,7 @@ class Landing:
         raise FileNotFoundError(f"Feed {feed} has not landed in {self.folder}")
 
     def _common_types(self, path: str) -> dict[str, str] | None:
-        """The type of each column of the Parquet files at `path`, from their footers; None if two files disagree."""
+        """Each column's type in the Parquet files at `path`, from their footers; None if one scan cannot read all."""
         files = list(islice(filesystem.list_files(self.spark, path, with_hidden=False), _FEW_FILES + 1))
         if len(files) > _FEW_FILES:
             try:
@@ -121,6 +121,8 @@ class Landing:
                 return None
             return {name.lower(): data_type for name, data_type in merged.dtypes}
         found = {layouts.read_layout(self.spark, file, "parquet")[0] for file in files if file.size}
+        if any(layout.in_nanoseconds for layout in found):
+            return None
         fields = {(name, kind.simpleString() if kind else "void") for layout in found for name, kind in layout.fields}
         return dict(fields) if len(dict(fields)) == len(fields) else None
 

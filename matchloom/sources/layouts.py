@@ -42,11 +42,13 @@ class Layout:
 
     `fields` are the columns in lower case, each with its type, or with None if it has no values that Spark can
     read. JSON lines bring their own. `folders` has the league and season where only folder names give them.
+    `in_nanoseconds` names the timestamps that are stored so, as pandas does, and that Spark reads only as integers.
     """
 
     file_format: str
     fields: tuple[tuple[str, T.DataType | None], ...] = ()
     folders: tuple[tuple[str, str], ...] = ()
+    in_nanoseconds: frozenset[str] = frozenset()
 
     @property
     def columns(self) -> list[str]:
@@ -65,6 +67,21 @@ def _spark_type(arrow_type: pa.DataType) -> T.DataType | None:
         return None
 
 
+def _nanosecond_columns(footer: pq.FileMetaData) -> frozenset[str]:
+    """Arrow gives the older 96-bit timestamps this unit too, but Spark reads those itself."""
+    integers = {column.path for column in footer.schema if column.physical_type == "INT64"}
+    times = (field for field in footer.schema.to_arrow_schema() if pa.types.is_timestamp(field.type))
+    return frozenset(field.name.lower() for field in times if field.type.unit == "ns" and field.name in integers)
+
+
+def _from_nanoseconds(count: Column, data_type: T.DataType) -> Column:
+    """The timestamp so long after 1970 began, rounded down to Spark's microseconds."""
+    microseconds = F.call_function("div", count, F.lit(1000)) - (count % 1000 < 0).cast("int")
+    if isinstance(data_type, T.TimestampType):
+        return F.timestamp_micros(microseconds)
+    return F.timestamp_add("MICROSECOND", microseconds, F.lit("1970-01-01").cast(data_type))
+
+
 def _footer(spark: SparkSession, file: StoredFile) -> pq.FileMetaData:
     ending = filesystem.read_tail(spark, file, 8)
     length = int.from_bytes(ending[:4], "little") + len(ending)
@@ -94,16 +111,17 @@ def sniff_format(spark: SparkSession, file: StoredFile) -> str:
 
 def read_layout(spark: SparkSession, file: StoredFile, file_format: str) -> tuple[Layout, int | None]:
     """A file's layout, and its number of rows if it states one. Raises if the header or footer is broken."""
-    fields, row_count = {}, None
+    fields, row_count, in_nanoseconds = {}, None, frozenset()
     if file_format == "parquet":
         footer = _footer(spark, file)
         fields = {field.name.lower(): _spark_type(field.type) for field in footer.schema.to_arrow_schema()}
-        row_count = footer.num_rows
+        row_count, in_nanoseconds = footer.num_rows, _nanosecond_columns(footer)
     elif file_format == "csv":
         fields = dict.fromkeys(_header(filesystem.read_head(spark, file, _HEAD_BYTES)), T.StringType())
     named = dict(re.findall(f"/({'|'.join(SLICE)})=([^/]*)(?=/)", file.path))
     folders = [(name, unquote(value.removeprefix(formats.EMPTY_PARTITION))) for name, value in named.items()]
-    return Layout(file_format, tuple(fields.items()), tuple(f for f in folders if f[0] not in fields)), row_count
+    only_in_folders = tuple(folder for folder in folders if folder[0] not in fields)
+    return Layout(file_format, tuple(fields.items()), only_in_folders, in_nanoseconds), row_count
 
 
 def by_layout(layouts: Iterable[tuple[StoredFile, Layout]]) -> dict[Layout, list[StoredFile]]:
@@ -143,10 +161,12 @@ def scan(spark: SparkSession, layout: Layout, files: Sequence[StoredFile], toler
 
     nothing = F.lit(None).cast("string")
     if layout.file_format == "parquet":
-        schema = T.StructType([T.StructField(*field) for field in layout.fields if field[1] is not None])
+        types = {name: data_type for name, data_type in layout.fields if data_type is not None}
+        times = {name: _from_nanoseconds(quoted(name), types[name]) for name in layout.in_nanoseconds & types.keys()}
+        schema = T.StructType([T.StructField(name, T.LongType() if name in times else types[name]) for name in types])
         options = {"ignoreCorruptFiles": tolerant, "parquet.page.verify-checksum.enabled": tolerant}
         rows = spark.read.schema(schema).options(**options).parquet(*paths_of(files))
-        return shaped(rows, map(quoted, schema.names), nothing)
+        return shaped(rows, (times.get(name, quoted(name)).alias(name) for name in types), nothing)
 
     def read_csv(alike: set[StoredFile], multi_line: bool) -> DataFrame:
         names, paths = [name for name, _ in layout.fields], paths_of(sorted(alike))

@@ -134,6 +134,23 @@ def test_parquet_files_may_differ_in_their_types(spark, tmp_path, feed, team, nu
         assert rows_of(counts) == [("2023", "Ash", value, copies) for value in (1.0, 2.0, 3.0, None)]
 
 
+@pytest.mark.parametrize("copies", [1, 12], ids=["few files", "many files"])
+def test_timestamps_may_land_in_nanoseconds(spark, configure, tmp_path, copies):
+    configure({"spark.sql.session.timeZone": "Europe/Berlin"})
+    times = ["1969-12-31 23:59:59.999999999", "2023-03-26 02:30:00.000001999", None]
+    kickoffs = pa.array(times).cast(pa.timestamp("ns"))
+    rows = pa.table({"Kickoff": kickoffs, "league": ["north"] * 3, "season": ["2023"] * 3})
+    rows = rows.append_column("seen", kickoffs.cast(pa.timestamp("ns", "UTC")))
+    (tmp_path / "match_feed.parquet").mkdir()
+    for at in range(3 * copies):
+        pq.write_table(rows.slice(at % 3, 1), tmp_path / f"match_feed.parquet/{at}.parquet")
+    landing = Landing(spark, str(tmp_path))
+    found = rows_of(landing.read("match_feed").select(F.col("kickoff").cast("string")))
+    assert found == [(time and time[:-3],) for time in times for _ in range(copies)]
+    seen = landing.read_as_landed("match_feed").select(F.unix_micros("seen")).distinct()
+    assert rows_of(seen) == [(-1,), (kickoffs[1].value // 1000,), (None,)]
+
+
 @pytest.mark.parametrize(("name", "is_split"), [('"Al ""Oak"", Jr"', True), ('"Al\nOak"', False)])
 def test_a_large_csv_file_is_split_unless_a_record_spans_lines(spark, configure, tmp_path, name, is_split):
     configure({"spark.sql.files.maxPartitionBytes": "4k"})

@@ -4,7 +4,7 @@ import gzip
 import json
 import math
 import os
-from datetime import time
+from datetime import datetime, time
 from decimal import Decimal
 from pathlib import Path
 from urllib.parse import unquote
@@ -169,6 +169,15 @@ def test_typed_columns_take_whole_numbers_in_any_form_but_never_lose_a_fraction(
     assert sorted(columns for _, _, columns, _ in quarantined(lake, "matches")) == [["home_goals"]] * 5 + [["kickoff"]]
 
 
+def test_kickoffs_load_in_every_unit_of_time(ingest, lake, folder):
+    rows = pa.Table.from_pylist([NORTH])
+    for unit, in_96_bits in [("ms", False), ("us", False), ("ns", False), ("ns", True)]:
+        dated = rows.append_column("kickoff", pa.array([datetime(2023, 8, 12, 23, 59)], pa.timestamp(unit)))
+        pq.write_table(dated, folder / f"{unit}-{in_96_bits}", use_deprecated_int96_timestamps=in_96_bits)
+    assert {row.status for row in ingest({}, "matches").values()} == {"loaded"}
+    assert rows_of(lake.raw("matches").read(), "date") == [("2023-08-12",)] * 4
+
+
 def test_a_file_that_breaks_keeps_its_rows_until_it_is_repaired(ingest, lake):
     home = parquet({"player": "Al", "is_home": "true"}, {"player": "bad", "is_home": "?"})
     away = f"{HEADER}Bo,,,north,2023\nCy,,,north,2023\nCy,,,north,2023\n"
