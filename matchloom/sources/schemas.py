@@ -238,7 +238,7 @@ STREAM_SCHEMAS = {
         (_LONG, "home_score", "away_score"),
         (_DOUBLE, "home_xg", "away_xg"),
         (_TIME, "fetched_at"),
-        (_TEXT, "match_month"),
+        (_TEXT, "match_month", "shard"),
     ),
     "links": _schema(*_FIXTURE),
     "standings": _schema(

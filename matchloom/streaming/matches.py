@@ -1,5 +1,8 @@
 """Streams over the match feed: the latest version of each fixture, league tables, and links to lineups."""
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,35 +14,59 @@ from matchloom.models.conform import conform_matches
 from matchloom.models.staging import stage_matches, team_matches
 from matchloom.models.team_marts import standings_counts
 from matchloom.models.teams import canonical_teams
-from matchloom.operators.reshape import union_all
 from matchloom.scope import FIXTURE, SLICE, TEAM_SEASON, partitions_in
+from matchloom.sources import filesystem
 from matchloom.sources.schemas import STREAM_SCHEMAS, nan_to_null
 from matchloom.storage.tables import KeyedTable, PartitionedTable
 from matchloom.streaming.changes import ChangeLog
 from matchloom.streaming.job import StreamJob, cached, thin_repeats
 
+ROWS_PER_SHARD = 1_000_000
+
+_PARTITION = ("match_month", "shard")
 # What decides between two versions of a fixture, in order. The greatest wins and null is lowest.
 _VERSION = ("fetched_at", "home_score", "away_score", "home_xg", "away_xg")
 # Spark does not split hot keys in a stateful stream, so a club's rows are dealt over this many tasks.
 _SALTS = 32
 
 
-def _latest_versions(*tables: DataFrame) -> DataFrame:
-    fixtures = union_all(tables).groupBy(*FIXTURE).agg(F.max(F.struct(*_VERSION)).alias("latest"))
-    return fixtures.select(*FIXTURE, "latest.*", F.date_format("match_date", "yyyy-MM").alias("match_month"))
+def _month(day: str) -> Column:
+    return F.date_format(day, "yyyy-MM").alias("match_month")
+
 
+def _latest_versions(versions: DataFrame, shards: int) -> DataFrame:
+    fixtures = versions.groupBy(*FIXTURE).agg(F.max(F.struct(*_VERSION)).alias("latest"))
+    shard = F.pmod(F.xxhash64(*FIXTURE), F.lit(shards)).cast("string").alias("shard")
+    return fixtures.select(*FIXTURE, "latest.*", _month("match_date"), shard)
 
+
+@dataclass(frozen=True)
 class MatchUpsert(StreamJob):
     """Keeps each fixture at its most recently fetched version, so corrections need no season reload.
 
     A batch is merged by keeping the greater version, which gives the same table in any order and any
-    number of times. Only the months in which a version wins are rewritten, so repeats and outdated rows cost
+    number of times. Only the shards in which a version wins are rewritten, so repeats and outdated rows cost
     no write. Rows without a full fixture key go to a quarantine.
+
+    A month's fixtures are dealt to its shards by hash. The first batch fixes their number, so that the busiest month
+    landed by then has about `rows_per_shard` in each. Once the feed has far outgrown that, start on a new folder.
     """
 
+    rows_per_shard: int = ROWS_PER_SHARD
+
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.landing.spark, self._table_path, STREAM_SCHEMAS["fixtures"], ["match_month"], FIXTURE)
+        return KeyedTable(self.landing.spark, self._table_path, STREAM_SCHEMAS["fixtures"], _PARTITION, FIXTURE)
+
+    def _shard_count(self) -> int:
+        spark, record = self.landing.spark, f"{self.folder}/shards"
+        try:
+            return int(filesystem.read_bytes(spark, record))
+        except (FileNotFoundError, ValueError):
+            months = self.landing.read("match_feed").select(_month("kickoff")).dropna().groupBy("match_month").count()
+            shards = math.ceil((months.agg(F.max("count")).first()[0] or 1) / self.rows_per_shard)
+        filesystem.write_bytes(spark, record, str(shards).encode())
+        return shards
 
     def writer(self) -> DataStreamWriter:
         fetched = nan_to_null(self._arrivals("match_feed", "match_refetch"))
@@ -51,13 +78,14 @@ class MatchUpsert(StreamJob):
         with cached(batch) as versions:
             keyless = versions.where(F.isnull("match_date") | F.isnull("home_team") | F.isnull("away_team"))
             keyless.write.parquet(f"{self.folder}/quarantine/batch_id={batch_id}", mode="overwrite")
-            with cached(self._news(_latest_versions(versions.dropna(subset=FIXTURE)))) as news:
-                self._table.upsert(news, partitions_in(news, ["match_month"]))
+            arrived = _latest_versions(versions.dropna(subset=FIXTURE), self._shard_count())
+            with cached(self._news(arrived)) as news:
+                self._table.upsert(news, partitions_in(news, _PARTITION))
 
     def _news(self, arrived: DataFrame) -> DataFrame:
         """The versions that are greater than the stored ones."""
         self._table.recover()
-        stored = self._table.read_if_stored(partitions_in(arrived, ["match_month"]))
+        stored = self._table.read_if_stored(partitions_in(arrived, _PARTITION))
         if stored is None:
             return arrived
         stored = stored.select(*FIXTURE, F.struct(*_VERSION).alias("stored"))
@@ -65,7 +93,7 @@ class MatchUpsert(StreamJob):
         return arrived.join(stored, list(FIXTURE), "left").where(is_greater).drop("stored")
 
     def read(self) -> DataFrame:
-        return self._table.read_or_empty().drop("match_month")
+        return self._table.read_or_empty().drop(*_PARTITION)
 
     def quarantined(self) -> DataFrame:
         """The rows that were set aside, with the batch that brought them."""

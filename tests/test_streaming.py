@@ -143,6 +143,18 @@ def test_one_more_row_costs_the_same_after_ten_times_the_history(spark, tmp_path
         assert rows_written([row_of(9, 20)]) == 0
 
 
+def test_a_correction_rewrites_one_shard_of_a_busy_month(spark, tmp_path):
+    feeds = tmp_path / "feeds"
+    landing = landing_with(spark, feeds, match_feed=[match("2023-08-12", "Ash", f"guest {n}") for n in range(400)])
+    MatchUpsert(landing, str(tmp_path / "job"), rows_per_shard=20).catch_up()
+
+    land(feeds, "match_refetch", [match("2023-08-12", "Ash", "guest 7", (3, 0))])
+    restarted, before = MatchUpsert(landing, str(tmp_path / "job")), stored_files(tmp_path / "job/table")
+    found = rows_of(restarted.catch_up(), "away_team", "home_score")
+    assert found == sorted((f"guest {n}", 3 if n == 7 else None) for n in range(400))
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in stored_files(tmp_path / "job/table") - before) < 40
+
+
 def test_a_change_log_is_read_from_its_last_snapshot(spark, tmp_path):
     batches = [[("a", 0), ("b", 0)], [("a", 1)], [], [("c", 3), ("a", None)], [("c", 4)]]
     tables = [small_table(spark, rows, "team string, points bigint") for rows in batches]
