@@ -10,20 +10,24 @@ tier of blocks are the bottom of the next. A version is copied up to its block's
 there along the block's own copy of the path to the root, so versions never meet in the few nodes near the root.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.llm.documents import document_key, let, spare_name
 from matchloom.llm.steps import settle, with_running_total
 from matchloom.operators.joins import lookup_join
 from matchloom.operators.reshape import union_all
+from matchloom.sources import filesystem
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 BLOCK_LEVELS = 10
 
+_TABLES = ("leaves", "blocks", "nodes")
+_SETTINGS = "settings.json"
 _BLOCK = ["tree", "block"]
 # A path has one step per level upwards, with the sibling that stands before or after the own node, if there is one.
 _PATH = "array<struct<before: string, after: string>>"
@@ -129,7 +133,7 @@ def _copy_path(copies: Column, path: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Manifest:
-    """The tree of `build_manifest`, as three tables that can be stored and read back.
+    """The tree of `build_manifest`, as three tables.
 
     - `leaves`: each row's `doc_id` and `leaf`, at its `place` in its `tree`
     - `blocks`: the lowest blocks, with their `levels`, `upper_path`, `subroot` and `root`
@@ -142,6 +146,17 @@ class Manifest:
     fields: Sequence[str] = LEAF_FIELDS
     block_levels: int = BLOCK_LEVELS
 
+    def root(self) -> str | None:
+        """The one digest to publish. An empty corpus has none."""
+        return next((root for (root,) in self.blocks.select("root").take(1)), None)
+
+    def save(self, folder: str) -> None:
+        """Store the manifest in a new `folder`. Its settings come last, so a half-written one cannot be loaded."""
+        for name in _TABLES:
+            getattr(self, name).write.parquet(f"{folder}/{name}")
+        settings = json.dumps({"fields": list(self.fields), "block_levels": self.block_levels})
+        filesystem.write_bytes(self.leaves.sparkSession, f"{folder}/{_SETTINGS}", settings.encode())
+
     def versions(self, edits: DataFrame) -> DataFrame:
         """One version of the tree per row of `edits`: rows of `leaves`, each with the `new_leaf` to put in its place.
 
@@ -195,6 +210,49 @@ class Manifest:
         listed = self.leaves.select(F.col("leaf").alias(name)).distinct()
         return docs.withColumn(name, leaf_digest(self.fields)).join(listed, name, "left_anti").drop(name)
 
+    def with_proofs(self, docs: DataFrame) -> DataFrame:
+        """Add to any part of the corpus the `proof_path` with which `check_proofs` needs nothing but the root.
+
+        The path is null for an unlisted row, and empty for the only row of a corpus. Repeated rows all get the path
+        of the first of their leaves. The column replaces any of the same name, and an empty table stays empty.
+        """
+        name = spare_name(docs, "leaf")
+        hashed = docs.withColumn(name, leaf_digest(self.fields)).drop("proof_path")
+        first_places = self.leaves.groupBy("leaf").agg(F.min(F.struct("tree", "place")).alias("first"))
+        wanted = first_places.join(hashed.select(F.col(name).alias("leaf")).distinct(), "leaf").select("first.*")
+        per_block = wanted.groupBy("tree", F.shiftright("place", self.block_levels).alias("block"))
+        slots = per_block.agg(F.collect_list(F.col("place") % 2**self.block_levels).alias("slots"))
+
+        def proof(slot: Column) -> Column:
+            path = F.concat(_path_in_block(slot), "upper_path")
+            return F.struct(F.col("levels")[0][slot].alias(name), path.alias("proof_path"))
+
+        proofs = slots.join(self.blocks, _BLOCK).select(F.inline(F.transform("slots", proof)))
+        return lookup_join(hashed, proofs, [name]).drop(name)
+
+
+def load_manifest(spark: SparkSession, folder: str) -> Manifest:
+    """The manifest that `Manifest.save` stored in `folder`."""
+    settings = json.loads(filesystem.read_bytes(spark, f"{folder}/{_SETTINGS}"))
+    return Manifest(*(spark.read.parquet(f"{folder}/{name}") for name in _TABLES), **settings)
+
+
+def check_proofs(docs: DataFrame, root: str | None, fields: Sequence[str] = LEAF_FIELDS) -> DataFrame:
+    """Add `verified`: whether each row, folded up its `proof_path`, gives the published `root`. Nothing is shuffled.
+
+    Paths are not trusted, so a step may hold one digest at most. Otherwise a listed text that quotes the digest of a
+    forged row could pose as that row's parent. A null path or root verifies nothing. Fields are hashed as in
+    `build_manifest`, the column replaces any of the same name, and an empty table stays empty.
+    """
+
+    def climb(own: Column, step: Column) -> Column:
+        sides = F.concat_ws("|", *(F.coalesce(step[side], F.lit("")) for side in ("before", "after")))
+        is_sound = own.isNotNull() & sides.rlike(r"\A(?:[0-9a-f]{64}\||\|[0-9a-f]{64}|\|)\z")
+        return F.when(is_sound, _parent(step["before"], own, step["after"]))
+
+    reaches_root = F.aggregate("proof_path", leaf_digest(fields), climb) == F.lit(root)
+    return docs.withColumn("verified", F.coalesce(reaches_root, F.lit(False)))
+
 
 def build_manifest(
     docs: DataFrame, by: str = "lang", fields: Sequence[str] = LEAF_FIELDS, block_levels: int = BLOCK_LEVELS

@@ -5,7 +5,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from matchloom.llm.manifest import Manifest, build_manifest
+from matchloom.llm.manifest import Manifest, build_manifest, check_proofs, load_manifest
 from matchloom.llm.queries import verification_report
 from tests.llm.support import documents, in_order, odd_documents, with_clashing_columns
 from tests.support import rows_of
@@ -116,3 +116,42 @@ def test_a_stored_manifest_exposes_missing_changed_and_added_rows(spark, tmp_pat
     verdicts = {row.leaf: (row.verified, row.version_root is None) for row in manifest.verify(copy).collect()}
     assert [verdicts[leaf_of(row)] for row in rows] == [(True, False), (False, True), (True, False), (False, False)]
     assert rows_of(manifest.unlisted(copy), "doc_id", "text") == [(3, "x"), (4, "e")]
+
+
+def test_a_saved_manifest_brings_its_settings_and_proves_any_part_of_the_corpus(spark, tmp_path):
+    rows = corpus({None: 1, "de": 6, "en": 19}) + [(None, None, "de", None, None), (7, "", "en", 0, "é" * 300_000)] * 3
+    docs, folder = documents(spark, rows, SCHEMA), str(tmp_path / "manifest")
+    with pytest.raises(FileNotFoundError):
+        load_manifest(spark, folder)
+    build_manifest(docs, block_levels=2).save(folder)
+    manifest, by_hand = load_manifest(spark, folder), report_by_hand(rows)
+    assert (manifest.root(), manifest.block_levels) == (by_hand[0][3], 2)
+
+    part = [*map(longer_every_third, rows[:20]), *rows[-6:]]
+    shipped = with_clashing_columns(documents(spark, part, SCHEMA), ["leaf", "proof_path", "verified", "tree", "slots"])
+    checked = check_proofs(manifest.with_proofs(shipped), manifest.root()).collect()
+    assert in_order((*row[:5], row.verified) for row in checked) == in_order((*row, row in rows) for row in part)
+    proofs = {(leaf, proof) for _, leaf, _, _, proof, *_ in by_hand}
+    for row in checked:
+        siblings = [step.before or step.after or "" for step in row.proof_path or ()]
+        assert ((leaf_of(row[:5]), sha(*siblings)) in proofs) == row.verified == (row.proof_path is not None)
+
+
+@pytest.mark.parametrize("count", [0, 1], ids=["empty", "lone leaf"])
+def test_proofs_of_the_smallest_corpora(spark, count):
+    rows = corpus({"en": 2})
+    manifest = build_manifest(documents(spark, rows[:count], SCHEMA))
+    checked = check_proofs(manifest.with_proofs(documents(spark, rows, SCHEMA)), manifest.root())
+    assert rows_of(checked, "proof_path", "verified") == [([], True)] * count + [(None, False)] * (2 - count)
+    assert manifest.with_proofs(documents(spark, [], SCHEMA)).isEmpty()
+
+
+def test_neither_a_borrowed_path_nor_a_quoted_digest_proves_a_forged_row(spark):
+    forged = (2, "forged")
+    listed = (1, f"see {leaf_of(forged)} too")
+    through_the_text = [("1:172:see ", " too")]
+    assert sha(through_the_text[0][0], leaf_of(forged), through_the_text[0][1]) == leaf_of(listed)
+    shipped = [(*listed, []), (*forged, []), (*forged, through_the_text), (*forged, None)]
+    docs = spark.createDataFrame(shipped, "id long, text string, proof_path array<struct<before:string, after:string>>")
+    checked = check_proofs(docs, leaf_of(listed), ["id", "text"])
+    assert rows_of(checked, "id", "verified") == [(1, True), *[(2, False)] * 3]
