@@ -127,7 +127,12 @@ def _ranges(reply: dict[str, pa.Scalar], keys: Sequence[str]) -> pa.RecordBatch:
 
 
 def repeated_ranges(
-    sequences: DataFrame, window: int, fingerprint: Fingerprinter, block_bytes: int, with_homes: bool = False
+    sequences: DataFrame,
+    window: int,
+    fingerprint: Fingerprinter,
+    block_bytes: int,
+    with_homes: bool = False,
+    min_buckets: int = 1,
 ) -> DataFrame:
     """Where windows of `window` units start whose fingerprint occurs twice or more.
 
@@ -136,10 +141,10 @@ def repeated_ranges(
     `[starts[i], ends[i])`. `with_homes` also cuts the ranges by `homes[i]`, a number for the neighbourhood in
     which the fingerprint was met first: equal windows share it, and so do most of their neighbours.
 
-    Fingerprints are counted in `spark.sql.shuffle.partitions` partitions.
+    Fingerprints are counted in `spark.sql.shuffle.partitions` partitions, or in `min_buckets` if that is more.
     """
     keys = [name for name in sequences.columns if name != "units"]
-    buckets = shuffle_partitions(sequences)
+    buckets = max(shuffle_partitions(sequences), min_buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block = TaskContext.get().partitionId() << _BLOCK_SHIFT

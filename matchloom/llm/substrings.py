@@ -1,5 +1,6 @@
 """Substring deduplication: removing every run of words that the corpus holds more than once."""
 
+import math
 from functools import partial
 
 import numpy as np
@@ -11,6 +12,9 @@ from matchloom.llm.documents import KEY, attach, document_key, merged_spans, spa
 from matchloom.llm.repeats import BLOCK_BYTES, Fingerprints, repeated_ranges
 from matchloom.llm.steps import settle
 
+# So much text has two or three million windows, which one task sorts in memory.
+BUCKET_BYTES = 16 << 20
+
 
 def _hash_windows(word_hashes: np.ndarray, starts: np.ndarray, window: int) -> Fingerprints:
     hashes, routes = (PolynomialHashes(word_hashes, base).windows(window)[starts] for base in HASH_BASES)
@@ -35,7 +39,9 @@ def _outcome(all_words: Column) -> Column:
     )
 
 
-def remove_repeated_windows(docs: DataFrame, window: int = 35, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeated_windows(
+    docs: DataFrame, window: int = 35, block_bytes: int = BLOCK_BYTES, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """Remove each word under a window of `window` words that also starts elsewhere, in any document.
 
     All occurrences go, the first too, and windows are judged on the input. Adds to `docs`:
@@ -46,7 +52,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, block_bytes: int
 
     Windows are compared by two Rabin-Karp hashes: one of 64 bits that is counted and one that picks the
     partition. A window is thus mistaken for another with a chance of a partition's windows over 2**64, which
-    does not grow with the corpus.
+    does not grow with the corpus: the texts are measured first, and there is a partition for every `bucket_bytes`
+    of them, however few the session has.
 
     A null text has no words, and a text shorter than the window loses none. Repeated rows are copies of each
     other, and all of them are returned. Ids may be null or repeat. Texts of any length are read whole, the added
@@ -56,7 +63,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, block_bytes: int
         raise ValueError("A window needs at least one word")
     word_hashes = F.transform(words(whole_text()), lambda word: F.xxhash64(word))
     sequences = docs.select(*document_key(), word_hashes.alias("units"))
-    ranges = repeated_ranges(sequences, window, partial(_hash_windows, window=window), block_bytes)
+    buckets = math.ceil((docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0) / bucket_bytes)
+    ranges = repeated_ranges(sequences, window, partial(_hash_windows, window=window), block_bytes, min_buckets=buckets)
     covered = F.zip_with("starts", "ends", lambda start, end: span(start, end + window - 1))
     removals = settle(ranges.select(*KEY, merged_spans(covered).alias("removed_spans")))
 

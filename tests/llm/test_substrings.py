@@ -6,7 +6,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from matchloom.llm import queries
+from matchloom.llm import queries, repeats
 from matchloom.llm.arrays import HASH_BASES, PolynomialHashes
 from matchloom.llm.substrings import remove_repeated_windows
 from tests.llm.support import documents, in_order, odd_documents, prose, sample_rows, words
@@ -54,6 +54,20 @@ def test_dense_repeats_across_many_blocks(spark, window):
     assert cleaned(spark, rows, window, block_bytes=500) == in_order(brute_force(rows, window))
 
 
+def test_more_text_is_counted_in_more_partitions_with_the_same_result(spark, monkeypatch):
+    count, partitions = repeats._count, []
+
+    def watched(packets, buckets, with_homes):
+        partitions.append(buckets)
+        return count(packets, buckets, with_homes)
+
+    monkeypatch.setattr(repeats, "_count", watched)
+    rows = [(n, prose(40, n, vocabulary=4).ljust(1000)) for n in range(300)]
+    for some in (rows[:2], rows):
+        assert cleaned(spark, some, 8, block_bytes=5000, bucket_bytes=1000) == in_order(brute_force(some, 8))
+    assert partitions == [8, 300]
+
+
 def test_an_empty_table(spark):
     assert cleaned(spark, [], 35) == []
 
