@@ -1,10 +1,12 @@
 """Joins that keep working when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchloom.operators.reshape import spread
 from matchloom.session import materialize
 
 
@@ -22,6 +24,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_key_digest")
 
 
+def _crowded_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:
+    """The keys with more than `rows_per_salt` rows, if there are any, and how many `_salts` each needs."""
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    crowded = materialize(counts.where(F.col("_salts") > 1))
+    return None if crowded.isEmpty() else crowded
+
+
+def _with_one_salt(rows: DataFrame, crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_salts", F.lit(1)))
+    return lookup_join(rows, crowded, keys).withColumn("_salt", salt).drop("_salts")
+
+
+def _with_every_salt(rows: DataFrame, crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    salts = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+    return lookup_join(rows, crowded, keys).withColumn("_salt", salts).drop("_salts")
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = 256) -> DataFrame:
     """An inner join in which a key may be frequent on both sides.
 
@@ -30,14 +49,36 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ro
     of `left` with such a key are copied, once for each part. Neither side is broadcast: both tend to come out of
     a generator, whose output Spark takes to be no larger than its input.
     """
-    counts = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    crowded = materialize(counts.where(F.col("_salts") > 1))
-    if crowded.isEmpty():
+    crowded = _crowded_keys(right, keys, rows_per_salt)
+    if crowded is None:
         return left.join(right.hint("merge"), list(keys))
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = lookup_join(right, crowded, keys).withColumn("_salt", F.pmod(F.xxhash64(*right.columns), salts))
-    copied = lookup_join(left, crowded, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return copied.drop("_salts").join(dealt.drop("_salts").hint("merge"), [*keys, "_salt"]).drop("_salt")
+    copied, dealt = _with_every_salt(left, crowded, keys), _with_one_salt(right, crowded, keys)
+    return copied.join(dealt.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
+@contextmanager
+def repeated_join(
+    rows: DataFrame, keys: Sequence[str], rows_per_salt: int = 1_000_000
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For a loop, a function that inner-joins the unchanging `rows` to a table with few rows per key.
+
+    `rows` are shuffled and sorted once and cached until the end of the block, so a pass moves only the other
+    table. Spark cannot split a partition that it does not shuffle, so crowded keys are salted beforehand, as in
+    `many_to_many_join`. `rows` should be materialized: what an executor takes with it is rebuilt from them.
+    """
+    crowded = _crowded_keys(rows, keys, rows_per_salt)
+    dealt, on = (rows, list(keys)) if crowded is None else (_with_one_salt(rows, crowded, keys), [*keys, "_salt"])
+    dealt = spread(dealt, *on).sortWithinPartitions(*on).persist()
+
+    def join(lookup: DataFrame) -> DataFrame:
+        return dealt.join(lookup if crowded is None else _with_every_salt(lookup, crowded, keys), on).drop("_salt")
+
+    try:
+        # The planner relies on the partitioning of a cache only once that is filled.
+        dealt.count()
+        yield join
+    finally:
+        dealt.unpersist()
 
 
 def slice_join(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

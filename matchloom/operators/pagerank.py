@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.operators.components import MAX_TASK_LINKS, solve_by_component
-from matchloom.operators.joins import lookup_join
+from matchloom.operators.joins import lookup_join, repeated_join
 from matchloom.session import materialize, relay
 
 logger = logging.getLogger(__name__)
@@ -34,10 +34,10 @@ def _in_task(links: Mapping[str, np.ndarray], nodes: int, tolerance: float, max_
 
 def _across_tasks(links: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    with relay(links.sparkSession) as carry_over:
+    with relay(links.sparkSession) as carry_over, repeated_join(links, ["a"]) as links_from:
         state = carry_over(nodes.withColumns({"visits": F.lit(1.0), "residual": F.lit(1.0)}))
         for _ in range(max_steps):
-            leaving = lookup_join(links, state.select(F.col("node").alias("a"), "residual"), ["a"], "inner")
+            leaving = links_from(state.select(F.col("node").alias("a"), "residual"))
             flow = F.col("residual") * F.col("chance")
             amounts = state.withColumn("residual", F.lit(0.0)).union(leaving.select("b", flow, flow))
             state = carry_over(amounts.groupBy("node").agg(*(F.sum(name).alias(name) for name in state.columns[1:])))

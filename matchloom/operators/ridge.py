@@ -2,16 +2,19 @@
 
 Observations refer to *groups* of features, such as the players of a lineup. The two tables are never multiplied
 out, so a large group in many observations costs their sum and not their product. Neither the features nor their
-coefficients leave the cluster: a step takes three joins, and only a handful of sums is collected.
+coefficients leave the cluster: a step takes three joins with tables that were partitioned once, and only a handful
+of sums is collected.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchloom.operators.joins import lookup_join
+from matchloom.operators.joins import lookup_join, repeated_join
 from matchloom.operators.reshape import union_all
 from matchloom.session import materialize, relay
 
@@ -34,13 +37,23 @@ def _gram_matrix(design: DataFrame) -> DataFrame:
     return design.join(others, "row").groupBy("group", "other").agg(entry.alias("entry"))
 
 
-def _with_product(state: DataFrame, members: DataFrame, gram: DataFrame) -> DataFrame:
-    """Add `product`: the Gram matrix of the features times `direction`."""
-    per_group = lookup_join(members, state, ["feature"], "inner").groupBy(F.col("group").alias("other"))
-    faced = lookup_join(gram, per_group.agg(F.sum("direction").alias("direction")), ["other"], "inner")
-    products = faced.groupBy("group").agg(F.sum(F.col("entry") * F.col("direction")).alias("product"))
-    per_feature = union_all([state, lookup_join(members, products, ["group"], "inner")]).groupBy("feature")
-    return per_feature.agg(*(F.sum(name).alias(name) for name in (*_STATE, "product")))
+@contextmanager
+def _multiplier(members: DataFrame, gram: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that adds `product` to the state: the Gram matrix of the features times `direction`."""
+    with (
+        repeated_join(members, ["feature"]) as groups_of,
+        repeated_join(gram, ["other"]) as entries_of,
+        repeated_join(members, ["group"]) as features_of,
+    ):
+
+        def with_product(state: DataFrame) -> DataFrame:
+            per_group = groups_of(state).groupBy("group").agg(F.sum("direction").alias("direction"))
+            faced = entries_of(per_group.withColumnRenamed("group", "other"))
+            products = faced.groupBy("group").agg(F.sum(F.col("entry") * F.col("direction")).alias("product"))
+            per_feature = union_all([state, features_of(products)]).groupBy("feature")
+            return per_feature.agg(*(F.sum(name).alias(name) for name in (*_STATE, "product")))
+
+        yield with_product
 
 
 def ridge(design: DataFrame, members: DataFrame, penalty: float, tolerance: float, max_steps: int = 300) -> RidgeFit:
@@ -67,13 +80,13 @@ def ridge(design: DataFrame, members: DataFrame, penalty: float, tolerance: floa
         return RidgeFit(start.select("feature", "coefficient"), None, 0.0)
     gram = materialize(_gram_matrix(design))
 
-    with relay(design.sparkSession) as carry_over:
+    with relay(design.sparkSession) as carry_over, _multiplier(members, gram) as with_product:
         state, mean_fitted = carry_over(start.withColumn("direction", residual / diagonal)), 0.0
         size, norm, shift = state.agg(*map(F.sum, (residual * direction, residual**2, column_sum * direction))).first()
         for _ in range(max_steps):
             if math.sqrt(norm) <= tolerance * penalty:
                 break
-            state = carry_over(_with_product(state, members, gram))
+            state = carry_over(with_product(state))
             response = F.col("product") - column_sum * (shift / total) + penalty * direction
             length = size / state.agg(F.sum(direction * response)).first()[0]
             remaining = residual - length * response

@@ -3,6 +3,7 @@
 import itertools
 import random
 import statistics
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchloom.operators.clustering import k_means
 from matchloom.operators.components import connected_components
-from matchloom.operators.joins import lookup_join, slice_join, value_before
+from matchloom.operators.joins import lookup_join, repeated_join, slice_join, value_before
 from matchloom.operators.overlap import set_overlap
 from matchloom.operators.ranking import exact_median, top_k, with_rank
 from matchloom.operators.regression import fit_logistic, line_points, linear_fit
@@ -26,6 +27,33 @@ def test_lookup_join_matches_no_nulls(spark):
     assert joined == [("a", 1, 10), ("a", 1, 10), ("b", 1, None), (None, 1, None)]
 
 
+def test_a_repeated_join_shuffles_only_the_changing_side_and_frees_its_cache(spark, configure):
+    def steps(plan) -> list[str]:
+        children = plan.children()
+        return [plan.nodeName(), *(step for at in range(children.size()) for step in steps(children.apply(at)))]
+
+    def planned(joined) -> Counter:
+        return Counter(steps(joined._jdf.queryExecution().executedPlan().initialPlan()))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, lookup = spark.range(100).withColumn("key", F.col("id") % 10), spark.range(5).selectExpr("2 * id AS key")
+    with repeated_join(materialize(rows), ["key"]) as join:
+        plan = planned(join(lookup))
+        assert (plan["InMemoryTableScan"], plan["Exchange"], plan["Sort"]) == (1, 1, 1)
+        assert rows_of(join(lookup), "id") == [(number,) for number in range(0, 100, 2)]
+    assert "InMemoryTableScan" not in planned(join(lookup))
+
+
+def test_a_repeated_join_spreads_a_hot_key_over_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = [0] * 900 + list(range(1, 100)) + [None] * 20
+    rows, lookup = small_table(spark, enumerate(keys), "id int, key long"), spark.range(50).toDF("key")
+    with repeated_join(materialize(rows), ["key"], rows_per_salt=10) as join:
+        joined = rows_of(join(lookup).select("id", "key", F.spark_partition_id()))
+    assert [row[:2] for row in joined] == list(enumerate(keys[:949]))
+    assert max(Counter(task for *_, task in joined).values()) < len(joined) / 3
+
+
 def test_slice_join_refuses_to_broadcast_a_table_that_grows(spark):
     teams = small_table(spark, [], "team string")
     with pytest.raises(ValueError, match="grows with the data"):
