@@ -6,9 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchloom.operators.reshape import spread
 from matchloom.session import materialize
 
+# Spark merges small shuffle partitions, but not cached ones, so a cache gets no more than one per so many rows.
+_ROWS_PER_CACHED_PARTITION = 100_000
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, where a key may be hot, to a table of any size with few rows per key.
@@ -68,7 +70,10 @@ def repeated_join(
     """
     crowded = _crowded_keys(rows, keys, rows_per_salt)
     dealt, on = (rows, list(keys)) if crowded is None else (_with_one_salt(rows, crowded, keys), [*keys, "_salt"])
-    dealt = spread(dealt, *on).sortWithinPartitions(*on).persist()
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A single partition would not count as partitioned by the keys.
+    partitions = max(2, min(most, rows.count() // min(rows_per_salt, _ROWS_PER_CACHED_PARTITION)))
+    dealt = dealt.repartition(partitions, *on).sortWithinPartitions(*on).persist()
 
     def join(lookup: DataFrame) -> DataFrame:
         return dealt.join(lookup if crowded is None else _with_every_salt(lookup, crowded, keys), on).drop("_salt")
