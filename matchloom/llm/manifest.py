@@ -91,6 +91,11 @@ def _placed(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return with_running_total(rows, "place", F.lit(1), order, ["tree"]).withColumn("place", F.col("place") - 1)
 
 
+def _hashed(docs: DataFrame, by: str, fields: Sequence[str]) -> DataFrame:
+    tree = F.coalesce(F.concat(F.lit("="), F.col(by).cast("string")), F.lit("")).alias("tree")
+    return docs.select("doc_id", leaf_digest(fields).alias("leaf"), tree)
+
+
 def _path_in_block(slot: Column) -> Column:
     """The path from a block's bottom node number `slot` to the block's top."""
 
@@ -145,6 +150,7 @@ class Manifest:
     nodes: DataFrame
     fields: Sequence[str] = LEAF_FIELDS
     block_levels: int = BLOCK_LEVELS
+    by: str = "lang"
 
     def root(self) -> str | None:
         """The one digest to publish. An empty corpus has none."""
@@ -154,7 +160,7 @@ class Manifest:
         """Store the manifest in a new `folder`. Its settings come last, so a half-written one cannot be loaded."""
         for name in _TABLES:
             getattr(self, name).write.parquet(f"{folder}/{name}")
-        settings = json.dumps({"fields": list(self.fields), "block_levels": self.block_levels})
+        settings = json.dumps({"fields": list(self.fields), "block_levels": self.block_levels, "by": self.by})
         filesystem.write_bytes(self.leaves.sparkSession, f"{folder}/{_SETTINGS}", settings.encode())
 
     def versions(self, edits: DataFrame) -> DataFrame:
@@ -210,6 +216,37 @@ class Manifest:
         listed = self.leaves.select(F.col("leaf").alias(name)).distinct()
         return docs.withColumn(name, leaf_digest(self.fields)).join(listed, name, "left_anti").drop(name)
 
+    def revised(self, docs: DataFrame, removed: DataFrame | None = None) -> "Manifest":
+        """The manifest of the next release: `docs` replace all rows with their ids, and the `removed` ids go.
+
+        It equals the one that `build_manifest` gives for that release, but only the texts of `docs` are read; all other
+        rows bring their stored leaves. This manifest stays as it is. A null id is an id like any other, an id in both
+        tables is replaced, and unknown or repeated ids in `removed` do nothing.
+        """
+        doc_key, _ = document_key()
+        outdated = union_all(rows.select(doc_key) for rows in (docs, removed) if rows is not None).distinct()
+        kept = lookup_join(self.leaves.select("doc_id", "leaf", "tree", doc_key), outdated, ["doc_key"], "left_anti")
+        hashed = kept.drop("doc_key").unionByName(_hashed(docs, self.by, self.fields))
+        return Manifest(*_grown(hashed, self.block_levels), self.fields, self.block_levels, self.by)
+
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """Each `doc_id` and `leaf` that this release has more or less often than an `earlier` one, by `copies`.
+
+        A changed row shows as its old leaf with -1 copies and its new one with 1. No text is needed, and a block whose
+        top is the same in both is not opened. Null ids and repeated rows count like others, and either may be empty.
+        """
+        if list(self.fields) != list(earlier.fields):
+            raise ValueError("Manifests over different fields share no leaves")
+
+        def only_in(own: Manifest, other: Manifest, sign: int) -> DataFrame:
+            tops, other_tops = (side.blocks.select(*_BLOCK, _top().alias("top")) for side in (own, other))
+            differing = tops.join(other_tops, tops.columns, "left_anti")
+            leaves = own.leaves.withColumn("block", F.shiftright("place", own.block_levels))
+            return leaves.join(differing, _BLOCK, "left_semi").select("doc_id", "leaf", F.lit(sign).alias("sign"))
+
+        signed = only_in(self, earlier, 1).union(only_in(earlier, self, -1))
+        return signed.groupBy("doc_id", "leaf").agg(F.sum("sign").alias("copies")).where("copies <> 0")
+
     def with_proofs(self, docs: DataFrame) -> DataFrame:
         """Add to any part of the corpus the `proof_path` with which `check_proofs` needs nothing but the root.
 
@@ -254,6 +291,22 @@ def check_proofs(docs: DataFrame, root: str | None, fields: Sequence[str] = LEAF
     return docs.withColumn("verified", F.coalesce(reaches_root, F.lit(False)))
 
 
+def _grown(hashed: DataFrame, block_levels: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The leaves, blocks and nodes of the manifest over rows with a `doc_id`, a `leaf` and a `tree`."""
+    doc_key, _ = document_key()
+    hashed = settle(hashed.select("*", doc_key, F.monotonically_increasing_id().alias("row_id")))
+    leaves = settle(_placed(hashed, ["doc_key", "leaf", "row_id"]).drop("doc_key", "row_id"))
+
+    tiers = _tiers(leaves.withColumns({"digest": F.col("leaf"), "below": F.col("place")}), block_levels)
+    subroots = _tops(tiers[-1]).select(F.lit("").alias("tree"), "digest", "below")
+    crown = _tiers(_placed(subroots, ["below"]), block_levels)
+
+    summit = crown[-1].withColumns({"upper_path": F.array().cast(_PATH), "root": _top()})
+    per_tree = _hand_down(summit, [tiers[-1], *crown[:-1]], "root").withColumn("subroot", _top())
+    blocks = _hand_down(per_tree, tiers[:-1], "subroot", "root").drop("below")
+    return leaves, blocks, union_all(map(_inner_nodes, tiers + crown))
+
+
 def build_manifest(
     docs: DataFrame, by: str = "lang", fields: Sequence[str] = LEAF_FIELDS, block_levels: int = BLOCK_LEVELS
 ) -> Manifest:
@@ -268,17 +321,4 @@ def build_manifest(
     """
     if block_levels < 1:
         raise ValueError("A block needs at least one level")
-    tree = F.coalesce(F.concat(F.lit("="), F.col(by).cast("string")), F.lit("")).alias("tree")
-    doc_key, _ = document_key()
-    row_id = F.monotonically_increasing_id().alias("row_id")
-    hashed = settle(docs.select("doc_id", leaf_digest(fields).alias("leaf"), tree, doc_key, row_id))
-    leaves = settle(_placed(hashed, ["doc_key", "leaf", "row_id"]).drop("doc_key", "row_id"))
-
-    tiers = _tiers(leaves.withColumns({"digest": F.col("leaf"), "below": F.col("place")}), block_levels)
-    subroots = _tops(tiers[-1]).select(F.lit("").alias("tree"), "digest", "below")
-    crown = _tiers(_placed(subroots, ["below"]), block_levels)
-
-    summit = crown[-1].withColumns({"upper_path": F.array().cast(_PATH), "root": _top()})
-    per_tree = _hand_down(summit, [tiers[-1], *crown[:-1]], "root").withColumn("subroot", _top())
-    blocks = _hand_down(per_tree, tiers[:-1], "subroot", "root").drop("below")
-    return Manifest(leaves, blocks, union_all(map(_inner_nodes, tiers + crown)), tuple(fields), block_levels)
+    return Manifest(*_grown(_hashed(docs, by, fields), block_levels), tuple(fields), block_levels, by)

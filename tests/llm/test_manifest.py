@@ -1,6 +1,7 @@
 """The manifest against a tree built in one piece. The documents and their tampering are made up for the tests."""
 
 import hashlib
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +156,33 @@ def test_neither_a_borrowed_path_nor_a_quoted_digest_proves_a_forged_row(spark):
     docs = spark.createDataFrame(shipped, "id long, text string, proof_path array<struct<before:string, after:string>>")
     checked = check_proofs(docs, leaf_of(listed), ["id", "text"])
     assert rows_of(checked, "id", "verified") == [(1, True), *[(2, False)] * 3]
+
+
+def test_a_revision_equals_the_tree_of_the_next_release_and_lists_what_changed(spark):
+    repeated, nameless = (2000, "web", "en", 0, ""), (None, None, None, None, None)
+    rows = [*corpus({"de": 9, "en": 19, "fr": 1, "it": 8}), *[repeated] * 3, nameless]
+    moved, added = (rows[12][0], "web", "es", 1, "é" * 300_000), [(3000, "web", "en", 1, "new")] * 2
+    brought, removed = [(*rows[4][:4], "edited"), moved, *added, repeated], [rows[28][0], None, 3000, 4000, 4000]
+    outdated = {*removed, *(row[0] for row in brought)}
+    next_rows = [row for row in rows if row[0] not in outdated] + brought
+
+    first = build_manifest(documents(spark, rows, SCHEMA), block_levels=2)
+    docs = with_clashing_columns(documents(spark, brought, SCHEMA), ["leaf", "tree", "row_id"])
+    second = first.revised(docs, documents(spark, [(doc_id,) for doc_id in removed], "doc_id long"))
+    assert (first.root(), second.root()) == (report_by_hand(rows)[0][3], report_by_hand(next_rows)[0][3])
+    copies = {row: next_rows.count(row) - rows.count(row) for row in rows + next_rows}
+    changes = in_order((row[0], leaf_of(row), count) for row, count in copies.items() if count)
+    assert rows_of(second.changes_since(first)) == changes and first.changes_since(first).isEmpty()
+
+
+def test_a_saved_manifest_is_revised_from_and_to_nothing_under_its_own_settings(spark, tmp_path):
+    rows = corpus({"de": 2, "en": 1})
+    docs, nothing = documents(spark, rows, SCHEMA), documents(spark, [], SCHEMA)
+    build_manifest(nothing, by="source").save(str(tmp_path / "empty"))
+    empty = load_manifest(spark, str(tmp_path / "empty"))
+    full = empty.revised(docs)
+    assert full.root() == levels_over(list(map(leaf_of, sorted(rows))))[-1][0]
+    assert rows_of(empty.changes_since(full), "copies") == [(-1,)] * 3
+    assert full.revised(nothing, removed=docs).root() is None
+    with pytest.raises(ValueError, match="different fields"):
+        full.changes_since(replace(full, fields=["text"]))
