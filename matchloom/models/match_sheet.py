@@ -1,6 +1,6 @@
 """Each appearance from the xG provider beside the lineup provider's record of it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchloom.functions.dates import appearance_day, lineup_day
@@ -11,8 +11,15 @@ from matchloom.models.teams import canonical_teams
 from matchloom.operators.joins import lookup_join
 from matchloom.scope import SLICE
 
+LINEUP_COUNTS = ("sub_in", "shots_on_target", "fouls_committed")
+
 _PLAYER_ON_DAY = (*SLICE, "match_day", "team", "player_key")
-_LINEUP_COUNTS = ("sub_in", "shots_on_target", "fouls_committed")
+
+
+def lineup_record() -> list[Column]:
+    """Aggregates that merge one player's lineup rows of a day: `started`, and the highest of each count."""
+    counts = (F.max(F.coalesce(lenient_integer(column), F.lit(0))).alias(column) for column in LINEUP_COUNTS)
+    return [F.bool_or(~is_substitute()).alias("started"), *counts]
 
 
 def player_match_sheet(player_feed: DataFrame, lineup_feed: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -22,11 +29,7 @@ def player_match_sheet(player_feed: DataFrame, lineup_feed: DataFrame, aliases:
     """
     listings = lineup_feed.withColumns({"match_day": lineup_day(), "player_key": player_key("player")})
     per_player = canonical_teams(listings, aliases, "team").groupBy(*_PLAYER_ON_DAY)
-    lineups = per_player.agg(
-        F.count("*").alias("lineup_rows"),
-        F.bool_or(~is_substitute()).alias("started"),
-        *(F.max(F.coalesce(lenient_integer(column), F.lit(0))).alias(column) for column in _LINEUP_COUNTS),
-    )
+    lineups = per_player.agg(F.count("*").alias("lineup_rows"), *lineup_record())
     appearances = player_feed.withColumns({"match_day": appearance_day(), "player_key": player_key("player")})
     return lookup_join(canonical_teams(appearances, aliases, "team"), lineups, _PLAYER_ON_DAY).select(
         *SLICE,
@@ -38,5 +41,5 @@ def player_match_sheet(player_feed: DataFrame, lineup_feed: DataFrame, aliases:
         finite("xg").alias("xg"),
         F.coalesce("lineup_rows", F.lit(0)).alias("lineup_rows"),
         "started",
-        *_LINEUP_COUNTS,
+        *LINEUP_COUNTS,
     )

@@ -1,6 +1,6 @@
 """Finding each lineup name's closest spelling in the player feed, across scripts, initials and typing errors."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,33 @@ def _names(feed: DataFrame, alphabets: Collection[str]) -> DataFrame:
     return materialize(spellings.withColumn("latin_name", latin_name("player", tuple(alphabets))))
 
 
+def _searches(listed: DataFrame, known: DataFrame) -> list[tuple[DataFrame, DataFrame, Column, int]]:
+    """The listed names without and with an initial, each with how to spell the known ones and the edits allowed."""
+    has_initial = F.substring("latin_name", 2, 1) == "."
+    return [
+        (listed.where(~has_initial), known, F.col("latin_name"), MAX_EDITS),
+        (listed.where(has_initial), known, F.regexp_replace("latin_name", "^(.)[^ ]*", "$1."), MAX_EDITS_AFTER_INITIAL),
+    ]
+
+
+def near_names(listed: DataFrame, known: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each `latin_name` of `known` with every `listed_name` near it in the same `by` group, and their `edit_distance`.
+
+    Both tables have a `latin_name`, and near is as in `fuzzy_player_links`. Each pair comes once.
+    """
+
+    def forms(names: DataFrame) -> DataFrame:
+        return materialize(names.where(F.col("latin_name") != "").select(*by, "latin_name").distinct())
+
+    def pairs(sought: DataFrame, among: DataFrame, known_as: Column, max_edits: int) -> DataFrame:
+        spelled = among.withColumn("text", known_as)
+        near = edit_distance_join(sought.withColumnRenamed("latin_name", "text"), spelled, by, max_edits)
+        return lookup_join(near.toDF(*by, "listed_name", "text", "edit_distance"), spelled, [*by, "text"], "inner")
+
+    searches = _searches(*run_together(listed.sparkSession, forms, [listed, known]))
+    return union_all(run_together(listed.sparkSession, lambda search: pairs(*search), searches)).drop("text")
+
+
 def _matches(listed: DataFrame, known: DataFrame, known_as: Column, max_edits: int) -> DataFrame:
     """Each listed `latin_name` with every form near it, how many `spellings` have that form, and the lowest one."""
     forms = known.where(F.col("latin_name") != "").groupBy(*SLICE, known_as.alias("text"))
@@ -47,12 +74,7 @@ def fuzzy_player_links(
     in_both = in_partitions(partitions_in(listed) & partitions_in(known))
     listed, known = listed.where(in_both).dropna(), known.where(in_both)
 
-    has_initial = F.substring("latin_name", 2, 1) == "."
-    searches = [
-        (listed.where(~has_initial), known, F.col("latin_name"), MAX_EDITS),
-        (listed.where(has_initial), known, F.regexp_replace("latin_name", "^(.)[^ ]*", "$1."), MAX_EDITS_AFTER_INITIAL),
-    ]
-    matches = union_all(run_together(spark, lambda search: _matches(*search), searches))
+    matches = union_all(run_together(spark, lambda search: _matches(*search), _searches(listed, known)))
     nearest = matches.groupBy(*SLICE, "latin_name").agg(
         F.sum("spellings").alias("candidates"), F.min(F.struct("edit_distance", "feed_player")).alias("best")
     )

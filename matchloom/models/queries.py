@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchloom.models import events, identity, match_sheet, player_links, player_marts, rivalries, teams
+from matchloom.models import events, identity, linked_sheet, match_sheet, player_links, player_marts, rivalries, teams
 from matchloom.models.conform import conform_feed
 from matchloom.models.lineage import appearances_as_spelled, live_model
 from matchloom.sources.feeds import Landing, read_feeds
@@ -101,6 +101,12 @@ def player_match_sheet(spark: SparkSession, feed_dir: str) -> DataFrame:
     return match_sheet.player_match_sheet(*read_feeds(spark, feed_dir, "player_feed", "lineup_feed", "team_aliases"))
 
 
+def linked_match_sheet(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each appearance beside its lineup record, also where that is dated a day off or spells the name differently."""
+    feeds = ("player_feed", "match_feed", "lineup_feed", "team_aliases")
+    return linked_sheet.linked_match_sheet(*read_feeds(spark, feed_dir, *feeds))
+
+
 def player_identities(spark: SparkSession, feed_dir: str) -> DataFrame:
     """A crosswalk that gives each player one id across providers, spellings and transfers."""
     feeds = ("player_feed", "lineup_feed", "event_feed", "match_list", "team_aliases")

@@ -1,33 +1,10 @@
--- uses: latin_player_names
-WITH known AS (SELECT * FROM latin_player_names WHERE feed = 'player_feed'),
-sought AS (
-    SELECT *, latin_name[2] = '.' AS has_initial
-    FROM latin_player_names SEMI JOIN known USING (league, season)
+-- uses: latin_player_names, near_player_names
+WITH sought AS (
+    SELECT * FROM latin_player_names SEMI JOIN player_feed USING (league, season)
     WHERE feed = 'lineup_feed' AND player IS NOT NULL
-),
-pairs AS (
-    SELECT league, season, sought.player, known.player AS feed_player, has_initial, sought.latin_name AS one,
-        if(has_initial, regexp_replace(known.latin_name, '^(.)[^ ]*', '\1.'), known.latin_name) AS other
-    FROM sought JOIN known USING (league, season)
-    WHERE sought.latin_name <> '' AND known.latin_name <> ''
-),
--- levenshtein counts bytes, so a pair with wider characters is first written with one byte for each of its letters.
-single_bytes AS (SELECT string_agg(chr(code::INTEGER), '') AS codes FROM range(1, 128) AS bytes(code)),
-lettered AS (
-    SELECT *, if(
-        strlen(one || other) = length(one || other), '',
-        array_to_string(list_sort(list_distinct(string_split(one || other, ''))), '')
-    ) AS letters
-    FROM pairs, single_bytes
-),
-near AS (
-    SELECT league, season, player, feed_player,
-        levenshtein(translate(one, letters, codes), translate(other, letters, codes))::INTEGER AS edit_distance
-    FROM lettered
-    WHERE edit_distance <= if(has_initial, 1, 2)
 )
-SELECT league, season, player AS lineup_player, latin_name, count(near.feed_player) AS candidates,
+SELECT league, season, player AS lineup_player, sought.latin_name, count(near.feed_player) AS candidates,
     first(near.feed_player ORDER BY near.edit_distance, near.feed_player) AS feed_player,
     min(near.edit_distance) AS edit_distance
-FROM sought LEFT JOIN near USING (league, season, player)
-GROUP BY league, season, player, latin_name
+FROM sought LEFT JOIN near_player_names AS near USING (league, season, player)
+GROUP BY league, season, player, sought.latin_name

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchloom.models import linked_sheet
 from matchloom.models.lineage import LiveModels, live_model
 from matchloom.models.lineup_links import assign_lineups, link_rates
 from matchloom.models.player_links import name_link_rates
-from matchloom.models.queries import canonical_team_names, fuzzy_player_links
+from matchloom.models.queries import canonical_team_names, fuzzy_player_links, linked_match_sheet
 from matchloom.quality import agreement, assertions, catalogue, health, missing_aliases, profiling, reconciliation
 from matchloom.quality.alias_chains import audit_aliases
 from matchloom.quality.linkage import MIN_MATCH_RATE, FeedLinks
@@ -107,6 +108,11 @@ def player_link_rates(spark: SparkSession, feed_dir: str) -> DataFrame:
     return name_link_rates(fuzzy_player_links(spark, feed_dir))
 
 
+def sheet_link_rates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How many appearances find their lineup record, and how many only on another day or under another spelling."""
+    return linked_sheet.sheet_link_rates(linked_match_sheet(spark, feed_dir))
+
+
 def date_overlap(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Whether the match and lineup feeds cover the same days."""
     return agreement.date_overlap(*read_feeds(spark, feed_dir, "match_feed", "lineup_feed"))
