@@ -90,6 +90,20 @@ def audit_filters(
     return cells.groupBy("part").applyInArrow(audit_part, f"part string, filter_order string, step int, {counts}")
 
 
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """For each `part` of `audit_filters`, the `filter_order` of the least `cost`, and the `worst_cost` of any order.
+
+    All orders keep the same rows, but each filter costs its entry of `costs` for every row that reaches it. A filter
+    without an entry is free. Ties go to the order that sorts first, and an empty audit gives no rows.
+    """
+    letter, reaching = F.substring("filter_order", F.col("step"), 1), F.col("kept") + F.col("removed")
+    # Adding up in the order of `costs`, not of the steps, lets equally costly orders tie exactly.
+    spent = (F.sum(F.when(letter == name, reaching).otherwise(0)) * cost for name, cost in costs.items())
+    orders = audit.groupBy("part", "filter_order").agg(sum(spent, F.lit(0.0)).alias("cost"))
+    best, worst = F.min(F.struct("cost", "filter_order")).alias("best"), F.max("cost").alias("worst_cost")
+    return orders.groupBy("part").agg(best, worst).select("part", "best.filter_order", "best.cost", "worst_cost")
+
+
 def mark_later_copies(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """The given `columns` of each document, and `is_later_copy`: one with a smaller id has the very same text.
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchloom.llm import queries
-from matchloom.llm.filter_audit import audit_filters, mark_later_copies
+from matchloom.llm.filter_audit import audit_filters, cheapest_orders, mark_later_copies
 from matchloom.session import small_table
 from matchloom.sql_specs import sql_spec
 from tests.llm.support import documents, in_order, odd_documents, prose, with_clashing_columns, words
@@ -106,3 +106,23 @@ def test_the_query_matches_its_statement(spark, sample_feeds):
         cursor = database.execute(sql_spec("filter_interactions"))
         assert audit.columns == [column[0] for column in cursor.description]
         assert_same_rows(audit.collect(), cursor.fetchall())
+
+
+def test_the_cheapest_order_is_the_one_that_costs_least_to_run(spark):
+    dice, costs = random.Random(3), {"A": 8, "B": 1.5, "C": 1.5}
+    rows = [(dice.choice("xy"), "".join(dice.sample("ABCD", dice.randrange(3)))) for _ in range(60)] + [("clean", "")]
+    failures = {letter: F.col("fails").contains(letter) for letter in "ABCD"}
+    audit = audit_filters(small_table(spark, rows, "part string, fails string"), failures, F.col("part"))
+
+    def cost_of_running(part: str, order: tuple[str, ...]) -> float:
+        left, cost = [fails for own, fails in rows if own == part], 0.0
+        for letter in order:
+            left, cost = [fails for fails in left if letter not in fails], cost + costs.get(letter, 0) * len(left)
+        return cost
+
+    expected = []
+    for part in ("clean", "x", "y"):
+        tried = sorted((cost_of_running(part, order), "".join(order)) for order in permutations("ABCD"))
+        expected.append((part, tried[0][1], tried[0][0], tried[-1][0]))
+    assert rows_of(cheapest_orders(audit, costs)) == expected
+    assert cheapest_orders(audit.limit(0), costs).isEmpty()
