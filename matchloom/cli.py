@@ -56,11 +56,17 @@ def _ingest(spark: SparkSession, args: Namespace) -> bool:
 def _ingest_fetches(spark: SparkSession, args: Namespace) -> bool:
     """Load a folder of fetches of any formats and columns into one raw table, quarantining bad rows."""
     aliases = Landing(spark, args.feeds).read("team_aliases")
-    files = fetch_ingest.ingest_fetches(Lake(spark, args.lake), args.fetches, args.table, aliases)
+    files = fetch_ingest.ingest_fetches(Lake(spark, args.lake), args.fetches, args.table, aliases, reload=args.reload)
     _show(files.drop("slices", "size", "modified").withColumn("file", _path_end("file")), "file")
     return files.dropna(subset="error").isEmpty()
 
 
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take the rows of an ingested file, or folder of files, out of bronze, the raw table and the quarantine."""
+    files = fetch_ingest.withdraw_fetches(Lake(spark, args.lake), args.path, args.table)
+    _show(files.withColumn("file", _path_end("file")), "file")
+
+
 def _show_quarantine(spark: SparkSession, args: Namespace) -> None:
     """Count a raw table's quarantined rows by file and reason, with one example of each."""
     rejected = Lake(spark, args.lake).quarantine(args.table).read_or_empty()
@@ -95,7 +101,10 @@ def _build(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild only those slices of the twelve models whose raw rows have changed."""
+    """Rebuild only those slices of the twelve models that are out of date or damaged."""
+    if args.dry_run:
+        _show(incremental.stale_slices(Lake(spark, args.lake)), "league", "season", "model")
+        return
     rebuilt = incremental.update_models(Lake(spark, args.lake))
     counts = [(model, len(slices)) for model, slices in rebuilt.items()]
     _show(small_table(spark, counts, "model string, rebuilt_slices bigint"), "model")
@@ -216,6 +225,10 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("ingest-fetches", _ingest_fetches, "fetches", "feeds", "lake")
     options.add_argument("table", choices=RAW_TABLE_FEEDS)
+    options.add_argument("--reload", action="store_true", help="load unchanged files too, to apply new aliases")
+    options = command("withdraw", _withdraw, "lake")
+    options.add_argument("table", choices=RAW_TABLE_FEEDS)
+    options.add_argument("path", help="the file or folder, where it lay when it was ingested")
     command("quarantine", _show_quarantine, "lake").add_argument("table", choices=RAW_TABLE_FEEDS)
 
     command("ingest-events", _ingest_events, "feeds", "lake")
@@ -224,7 +237,8 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument(f"--{column}")
 
     command("build", _build, "lake").add_argument("--check", action="store_true", help="check rows as they are written")
-    command("update", _update, "lake")
+    options = command("update", _update, "lake")
+    options.add_argument("--dry-run", action="store_true", help="only list the stale slices, each with its reason")
     options = command("bucket", _bucket, "lake", "out")
     options.add_argument("--buckets", type=int, help="default: the number of shuffle partitions")
     command("check", _check, "lake").add_argument("--out", help="folder to write the offending rows to")

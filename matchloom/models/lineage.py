@@ -16,14 +16,19 @@ from matchloom.sources.feeds import Landing
 
 @dataclass(frozen=True)
 class Model:
-    """A table that is a function of one raw table or of one other model. If it `regroups`, its rows are shuffled."""
+    """A table that is a function of one raw table or of one other model. If it `regroups`, its rows are shuffled.
+
+    Raise `version` whenever `build` comes to give other rows. An update then rebuilds it and all that depends on it.
+    """
 
     layer: str
     source: str
     build: Callable[[DataFrame], DataFrame]
     regroups: bool = False
+    version: int = 1
 
 
+# Each model stands after the one that it reads.
 MODELS = {
     "stage_matches": Model("staging", "matches", staging.stage_matches),
     "stage_player_stats": Model("staging", "player_stats", staging.stage_player_stats),

@@ -20,7 +20,7 @@ from matchloom.session import materialize, run_together, shared_folder, small_ta
 from matchloom.sources import filesystem
 from matchloom.sources.fetches import is_bookkeeping, read_fetches
 from matchloom.sources.filesystem import StoredFile
-from matchloom.sources.schemas import FEED_SCHEMAS, FETCH_REPORT
+from matchloom.sources.schemas import FEED_SCHEMAS, FETCH_REPORT, QUARANTINE
 from matchloom.storage.lake import Lake
 from matchloom.storage.loading import RawLoad, load_raw
 from matchloom.storage.tables import KeyedTable
@@ -41,14 +41,15 @@ def _in_passes(spark: SparkSession, folder: str, size: int) -> Iterator[list[Sto
     yield from iter(lambda: list(islice(files, size)), [])
 
 
-def _passed_over(files: Sequence[StoredFile], history: DataFrame) -> tuple[DataFrame, list[StoredFile]]:
+def _passed_over(files: Sequence[StoredFile], history: DataFrame, reload: bool) -> tuple[DataFrame, list[StoredFile]]:
     """The report on the files that need no reading, and the files that do."""
     spark, version = history.sparkSession, ["file", "size", "modified"]
     listed = small_table(spark, files, "file string, size bigint, modified bigint")
-    unchanged = history.where("status = 'loaded'").join(F.broadcast(listed), version, "left_semi")
+    settled = history.where(F.col("status").isin(["withdrawn"] if reload else ["withdrawn", "loaded"]))
+    unchanged = settled.join(F.broadcast(listed), version, "left_semi")
     known = {uri for (uri,) in unchanged.select("file").collect()}
     ignored = small_table(spark, filter(is_bookkeeping, files), listed.schema).withColumn("status", F.lit("ignored"))
-    report = materialize(union_all([unchanged.withColumn("status", F.lit("unchanged")), ignored]))
+    report = materialize(union_all([unchanged.replace("loaded", "unchanged", "status"), ignored]))
     return report, [file for file in files if file.uri not in known and not is_bookkeeping(file)]
 
 
@@ -142,8 +143,18 @@ def _log_outcome(report: DataFrame) -> None:
     logger.info("Of %d files %d are unreadable; %d of their rows are loaded and %d quarantined", *totals.first())
 
 
+def _history(lake: Lake, table: str) -> DataFrame:
+    log = lake.fetch_log()
+    log.recover()
+    return materialize(log.read_or_empty().where(F.col("table_name") == table).drop("table_name"))
+
+
+def _record(lake: Lake, table: str, entries: DataFrame) -> None:
+    lake.fetch_log().upsert(entries.select(*FETCH_REPORT.names, F.lit(table).alias("table_name")), [(table,)])
+
+
 def ingest_fetches(
-    lake: Lake, folder: str, table: str, aliases: DataFrame, files_per_pass: int = FILES_PER_PASS
+    lake: Lake, folder: str, table: str, aliases: DataFrame, files_per_pass: int = FILES_PER_PASS, reload: bool = False
 ) -> DataFrame:
     """Load a folder of fetches, in any mix of formats, columns and types, through bronze into one raw table.
 
@@ -154,30 +165,47 @@ def ingest_fetches(
     - 'unchanged': it was loaded before, and has the same size and time of change
     - 'unreadable': `error` says why. What it gave before stays, and the next run tries it again. So it goes
       for a file that comes back cut off or without any sound row, such as a bare header or an error message
+    - 'withdrawn': `withdraw_fetches` took its rows out, and it has not changed since
     - 'ignored': it is a writer's marker, checksum or unfinished work
 
     A file is known by its full path. The rows of one that leaves the folder stay, while rows that came from a whole
     feed give way in every slice that files fill. A run that stops anywhere is completed by the next.
+    With `reload`, unchanged files are loaded again too, which applies corrected `aliases` to their rows.
     """
-    spark, log, schema = lake.spark, lake.fetch_log(), FEED_SCHEMAS[RAW_TABLE_FEEDS[table]]
-
-    def record(entries: DataFrame) -> None:
-        log.upsert(entries.select(*FETCH_REPORT.names, F.lit(table).alias("table_name")), [(table,)])
-
-    log.recover()
-    history = materialize(log.read_or_empty().where(F.col("table_name") == table).drop("table_name"))
+    spark, schema, history = lake.spark, FEED_SCHEMAS[RAW_TABLE_FEEDS[table]], _history(lake, table)
     with filesystem.staging_folder(spark, shared_folder(spark).rstrip("/")) as work_folder:
         passes = []
         for number, listed in enumerate(_in_passes(spark, folder, files_per_pass)):
-            skipped, unread = _passed_over(listed, history)
+            skipped, unread = _passed_over(listed, history, reload)
             passes.append((skipped, *read_fetches(spark, unread, schema, f"{work_folder}/{number}")))
         skipped, rows, found = map(union_all, zip(*passes))
         judged = materialize(_judged(found, history))
         if not judged.isEmpty():
             loaded = judged.where("status = 'loaded'")
-            record(loaded.withColumns({"status": F.lit("pending"), "slices": F.col("touched")}))
+            _record(lake, table, loaded.withColumns({"status": F.lit("pending"), "slices": F.col("touched")}))
             _store(lake, table, rows, loaded, history, aliases)
-            record(judged)
+            _record(lake, table, judged)
     report = union_all([skipped, judged]).select(*FETCH_REPORT.names)
     _log_outcome(report)
     return report
+
+
+def withdraw_fetches(lake: Lake, path: str, table: str) -> DataFrame:
+    """Take the rows of an ingested file, or of all files under a folder, out of bronze, raw table and quarantine.
+
+    This is for a fetch that reads well but is wrong. The landed files are not touched and need not exist any more;
+    ingests pass them over until they change. Returns each `file` with the `loaded_rows` and `quarantined_rows` that it
+    had. A withdrawal that stops midway is completed by asking for it again.
+    """
+    spark, uri = lake.spark, filesystem.uri_of(lake.spark, path)
+    entries = _history(lake, table).where((F.col("file") == uri) | F.col("file").startswith(f"{uri}/"))
+    if entries.isEmpty():
+        raise FileNotFoundError(f"Nothing at {path} was ingested into {table}")
+    files, touched = entries.select(F.col("file").alias("source_file")), entries.select(F.inline("slices"))
+    _record(lake, table, entries.withColumn("status", F.lit("pending")))
+    _load(lake, table, small_table(spark, [], lake.bronze_by_file(table).schema), files, set(), partitions_in(touched))
+    _quarantine(lake, table, small_table(spark, [], QUARANTINE), files)
+    emptied = {"status": "withdrawn", "loaded_rows": 0, "quarantined_rows": 0, "slices": [], "error": None}
+    emptied = {name: F.lit(value).cast(FETCH_REPORT[name].dataType) for name, value in emptied.items()}
+    _record(lake, table, entries.withColumns(emptied))
+    return entries.select("file", "loaded_rows", "quarantined_rows")

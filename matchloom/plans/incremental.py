@@ -1,15 +1,17 @@
 """Keeping the twelve models up to date by rebuilding only the slices whose raw rows really changed.
 
 Every model's slice depends on the same slice of one raw table and on nothing else. A raw slice has a *digest* that
-follows its rows but not their order or files. Each model records, in its own folder, the digests that its slices
-were built from, and a slice is stale when the two differ. Whatever replaces a whole model takes that record away
-with the old rows, so the next update rebuilds all of that model.
+follows its rows but not their order or files. A model's slice takes its digest from that of its source and from the
+model's version and columns. Each table records, in its own folder, the digest and the files of every slice, and a slice
+is stale when either differs. Whatever replaces a whole model takes that record away with the old rows, so the next
+update rebuilds all of that model.
 """
 
 import hashlib
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from matchloom.quality.assertions import run_checks
 from matchloom.scope import SLICE, Slice, describe_slices, in_partitions, partitions_in
 from matchloom.session import materialize, run_together, small_table
 from matchloom.sources import filesystem
+from matchloom.sources.schemas import MODEL_SCHEMAS
 from matchloom.storage.lake import Lake
 from matchloom.storage.tables import PartitionedTable
 
@@ -28,6 +31,8 @@ logger = logging.getLogger(__name__)
 
 # Spark does not take names that start with an underscore for data.
 _RECORD = "_digests.json"
+# For each slice, the digest of its files, if it has any, and that of its rows.
+_Record = dict[Slice, tuple[str | None, str]]
 
 
 def slice_digests(rows: DataFrame) -> dict[Slice, str]:
@@ -41,28 +46,37 @@ def slice_digests(rows: DataFrame) -> dict[Slice, str]:
     return {(league, season): text for league, season, text in rows.groupBy(*SLICE).agg(digest).collect()}
 
 
-def _read_record(table: PartitionedTable) -> dict[Slice, object] | None:
-    """What was recorded for a table's slices. A record that is missing or was left half written is None."""
+def _read_record(table: PartitionedTable) -> _Record | None:
+    """What was recorded for a table's slices. A record that is missing or cannot be read is None."""
     try:
         entries = json.loads(filesystem.read_bytes(table.spark, f"{table.location()}/{_RECORD}"))
+        return {(league, season): (files, digest) for league, season, (files, digest) in entries}
     except (FileNotFoundError, ValueError):
         return None
-    return {(league, season): value for league, season, value in entries}
 
 
-def _write_record(table: PartitionedTable, record: Mapping[Slice, object]) -> None:
+def _write_record(table: PartitionedTable, record: _Record) -> None:
     entries = [(*key, value) for key, value in sorted(record.items())]
     filesystem.write_bytes(table.spark, f"{table.location()}/{_RECORD}", json.dumps(entries).encode())
 
 
-def raw_digests(table: PartitionedTable) -> dict[Slice, str]:
-    """The `slice_digests` of a stored table. Only slices whose files changed since the last call are read."""
+def _sha256(*parts: object) -> str:
+    return hashlib.sha256(json.dumps(parts).encode()).hexdigest()
+
+
+def _listings(table: PartitionedTable, slices: Collection[Slice]) -> dict[Slice, str]:
+    """For each of the `slices` that has files, a digest of their names, sizes and times of change."""
 
-    def listing(key: Slice) -> str:
-        return hashlib.sha256(repr(sorted(table.files(key))).encode()).hexdigest()
+    def listing(key: Slice) -> str | None:
+        files = sorted((file.name, file.size, file.modified) for file in table.files(key))
+        return _sha256(*files) if files else None
 
-    slices, known = sorted(table.partitions()), _read_record(table) or {}
-    listings = dict(zip(slices, run_together(table.spark, listing, slices)))
+    return {key: files for key, files in zip(slices, run_together(table.spark, listing, slices)) if files}
+
+
+def raw_digests(table: PartitionedTable) -> dict[Slice, str]:
+    """The `slice_digests` of a stored table. Only slices whose files changed since the last call are read."""
+    listings, known = _listings(table, table.partitions()), _read_record(table) or {}
     digests = {key: digest for key, (files, digest) in known.items() if listings.get(key) == files}
     if rewritten := listings.keys() - digests.keys():
         digests |= slice_digests(table.read_if_stored(rewritten))
@@ -70,44 +84,84 @@ def raw_digests(table: PartitionedTable) -> dict[Slice, str]:
     return digests
 
 
-def _update_model(lake: Lake, name: str, digests: Mapping[Slice, str]) -> set[Slice]:
+def _due_digests(lake: Lake) -> dict[str, dict[Slice, str]]:
+    """The digests that the slices of every table have when all is up to date."""
+    raw_tables = sorted({model.source for model in MODELS.values()} - MODELS.keys())
+    digests = dict(zip(raw_tables, run_together(lake.spark, raw_digests, map(lake.raw, raw_tables))))
+    for name, model in MODELS.items():
+        definition = (model.version, MODEL_SCHEMAS[name].simpleString())
+        digests[name] = {key: _sha256(definition, digest) for key, digest in digests[model.source].items()}
+    return digests
+
+
+def _why_stale(table: PartitionedTable, record: _Record | None, due: Mapping[Slice, str]) -> dict[Slice, str]:
+    if record is None:
+        return dict.fromkeys(due.keys() | partitions_in(table.read_or_empty()), "unrecorded")
+    listings = _listings(table, table.partitions())
+
+    def reason(key: Slice) -> str | None:
+        if key not in due:
+            return "gone"
+        if key not in record:
+            return "new"
+        files, digest = record[key]
+        if digest != due[key]:
+            return "changed"
+        return "damaged" if files != listings.get(key) else None
+
+    return {key: why for key in {*due, *record, *listings} if (why := reason(key))}
+
+
+def stale_slices(lake: Lake) -> DataFrame:
+    """Each `model` and slice that `update_models` would rebuild now, and the `reason`. No model is changed.
+
+    - 'new', 'gone': the raw table has gained the slice, or lacks it
+    - 'changed': its raw rows differ, or the version or columns of this model or of one that it is built on
+    - 'damaged': its files are not those that the last finished update left
+    - 'unrecorded': the model was never updated, or has since been replaced whole
+    """
+    digests = _due_digests(lake)
+
+    def stale_in(name: str) -> list[tuple]:
+        table = lake.model(name, by_slice=True)
+        return [(name, *key, why) for key, why in _why_stale(table, _read_record(table), digests[name]).items()]
+
+    rows = chain.from_iterable(run_together(lake.spark, stale_in, MODELS))
+    return small_table(lake.spark, rows, "model string, league string, season string, reason string")
+
+
+def _update_model(lake: Lake, name: str, due: Mapping[Slice, str]) -> set[Slice]:
     """Rebuild a model's stale slices, and return them."""
     table, model = lake.model(name, by_slice=True), MODELS[name]
 
     def build(source: DataFrame) -> DataFrame:
         return table.clustered(model.build(source)) if model.regroups else model.build(source)
 
-    built_from = _read_record(table)
-    if built_from is None:
-        stale = set(digests) | partitions_in(table.read_or_empty())
+    record = _read_record(table)
+    stale = set(_why_stale(table, record, due))
+    if record is None:
         table.replace_all(build(source_rows(lake, name)))
-    else:
-        stale = {key for key in {*digests, *built_from} if key not in digests or built_from.get(key) != digests[key]}
-        if not stale:
-            return stale
-        # Until they are stored, these slices match no digest: not even the old one, should their raw rows return.
-        _write_record(table, built_from | dict.fromkeys(stale))
-        files_before = {key: table.files(key) for key in stale}
+    elif stale:
+        before = _listings(table, stale)
         table.replace_partitions(build(source_rows(lake, name).where(in_partitions(stale))))
-        table.retire_partitions([key for key in stale if table.files(key) == files_before[key]])
-    _write_record(table, digests)
+        table.retire_partitions([key for key, _ in before.items() & _listings(table, stale).items()])
+    else:
+        return stale
+    written = _listings(table, stale)
+    _write_record(table, {key: (written.get(key), due[key]) if key in stale else record[key] for key in due})
     logger.info("Rebuilt %s in %s", name, describe_slices(stale))
     return stale
 
 
 def update_models(lake: Lake) -> dict[str, set[Slice]]:
-    """Bring all models to what a full build would give, and return the slices rebuilt in each.
+    """Bring all models to what a full build would give, and return the `stale_slices` rebuilt in each.
 
     The files of all other slices are not touched, and a slice that has no rows any more is taken out. Each model
     follows the one it reads. A run that stops anywhere is completed by the next, which skips the finished models.
-    After a change to the models' code, run the full build instead.
     """
-    raw_tables = sorted({model.source for model in MODELS.values()} - MODELS.keys())
-    digests = dict(zip(raw_tables, run_together(lake.spark, raw_digests, map(lake.raw, raw_tables))))
-    rebuilt = {}
+    digests, rebuilt = _due_digests(lake), {}
 
     def update(name: str) -> None:
-        digests[name] = digests[MODELS[name].source]
         rebuilt[name] = _update_model(lake, name, digests[name])
 
     for_each_model(lake.spark, update)

@@ -63,6 +63,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(location).toString()
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The path as a listing would spell it, whether or not anything is there."""
+    return _hadoop(spark, "fs.Path")(qualified(spark, path)).toUri().toString()
+
+
 def list_files(spark: SparkSession, root: str, with_hidden: bool = True) -> Iterator[StoredFile]:
     """The file at `root`, or all files below it. Folders are listed one at a time, as the files are asked for."""
     storage, location = _locate(spark, root)

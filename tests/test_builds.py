@@ -1,6 +1,7 @@
 """Building models incrementally, checking them while they are written, and bucketing them for joins."""
 
 import math
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from matchloom import cli
 from matchloom.analysis import players
 from matchloom.models.lineage import MODELS, LiveModels
 from matchloom.plans import incremental, warehouse
-from matchloom.plans.incremental import slice_digests, update_and_report, update_models
+from matchloom.plans.incremental import slice_digests, stale_slices, update_and_report, update_models
 from matchloom.quality.assertions import WriteWatch, run_checks
 from matchloom.session import run_together
 from matchloom.sources import filesystem
@@ -75,8 +76,11 @@ def test_only_slices_that_really_changed_are_read_and_rewritten(loaded, monkeypa
     store(loaded, "matches", played(NORTH, 2), played(NORTH), played(SOUTH, 0), played(("west", "2023")))
     loaded.raw("matches").retire_partitions([EARLIER])
 
+    changed, files = {SOUTH: "changed", EARLIER: "gone", ("west", "2023"): "new"}, model_files(loaded)
+    planned = {(name, *key, reason) for name in FROM_MATCHES for key, reason in changed.items()}
+    assert set(rows_of(stale_slices(loaded))) == planned and model_files(loaded) == files
+
     report = update_and_report(loaded)
-    changed = {SOUTH, EARLIER, ("west", "2023")}
     rebuilt_slices = set(rows_of(report.where("rebuilt"), "model", "league", "season"))
     assert rebuilt_slices == {(name, *key) for name in FROM_MATCHES for key in changed}
     assert rows_of(report.where("model = 'winning_matches'").drop("model", "rebuilt")) == [
@@ -125,6 +129,28 @@ def test_a_model_that_was_replaced_or_lost_its_record_is_rebuilt_whole(loaded):
     assert_equals_a_full_build(loaded)
 
 
+def test_slices_that_were_lost_or_overwritten_are_mended_and_no_others(loaded, capsys):
+    update_models(loaded)
+    loaded.model("team_matches", by_slice=True).retire_partitions([SOUTH])
+    strays = table(loaded.spark, "league_standings", [{"team": "stray"}, {"league": "stray"}])
+    loaded.model("league_standings", by_slice=True).replace_partitions(strays)
+    assert cli.main(["update", "--dry-run", "--lake", loaded.root]) == 0
+    assert capsys.readouterr().out.count("damaged") == 2
+    mended = {name: slices for name, slices in update_models(loaded).items() if slices}
+    assert mended == {"team_matches": {SOUTH}, "league_standings": {NORTH, ("stray", "2023")}}
+    assert_equals_a_full_build(loaded)
+
+
+def test_a_new_version_of_a_model_rebuilds_it_and_what_reads_it(loaded, monkeypatch):
+    update_models(loaded)
+    old = MODELS["head_to_head_pairs"]
+    new = replace(old, build=partial(old.build, count_once=True), version=old.version + 1)
+    monkeypatch.setitem(MODELS, "head_to_head_pairs", new)
+    rebuilt_slices = {name: len(slices) for name, slices in update_models(loaded).items() if slices}
+    assert rebuilt_slices == {"head_to_head_pairs": 4, "head_to_head": 4}
+    assert_equals_a_full_build(loaded)
+
+
 def test_checks_during_the_write_equal_those_after_it_without_reading_the_rows_again(loaded):
     store(loaded, "matches", played(SOUTH) | {"home_xg": -1.0, "away_team": None}, played(SOUTH) | {"date": None})
     watch, read = WriteWatch(), []

@@ -244,3 +244,35 @@ def test_an_empty_folder_gives_an_empty_report_and_a_missing_one_an_error(ingest
     assert ingest({}) == {}
     with pytest.raises(FileNotFoundError, match="nowhere"):
         ingest_fetches(lake, str(tmp_path / "nowhere"), "lineups", aliases)
+
+
+def test_withdrawn_files_leave_no_rows_and_stay_out_until_they_change(ingest, lake, folder, monkeypatch):
+    ingest(
+        {
+            "wrong/a.csv": HEADER + "Al,true,1,north,2023\nBad,home,1,north,2023\nCy,true,1,south,2023\n",
+            "wrong/b%.csv": HEADER + "Di,true,1,north,2023\n",
+            "wrong no more.csv": HEADER + "Ed,true,1,north,2023\nBad,home,1,north,2023\n",
+        }
+    )
+
+    def stop(*_) -> None:
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(fetch_ingest, "load_raw", stop)
+        fetch_ingest.withdraw_fetches(lake, str(folder / "wrong"), "lineups")
+    withdraw = ["withdraw", "--lake", lake.root, "lineups"]
+    assert [cli.main([*withdraw, str(folder / name)]) for name in ("wrong", "wro")] == [0, 2]
+    assert players(lake) == ["Ed"] and [file for file, *_ in quarantined(lake)] == ["wrong no more.csv"]
+
+    report = ingest({"wrong/b%.csv": HEADER + "Dina,true,1,north,2023\n"}, reload=True)
+    outcomes = {name: (file.status, file.loaded_rows) for name, file in report.items()}
+    assert outcomes == {"a.csv": ("withdrawn", 0), "b%.csv": ("loaded", 1), "wrong no more.csv": ("loaded", 1)}
+    assert players(lake) == ["Dina", "Ed"] and len(quarantined(lake)) == 1
+
+
+def test_a_reload_applies_corrected_aliases_to_unchanged_files(ingest, lake, folder):
+    ingest({"a.parquet": parquet({"player": "Al", "team": "Elm Town"})})
+    corrected = table(lake.spark, "team_aliases", [{"alias_name": "elm town", "canonical_name": "elm"}])
+    ingest_fetches(lake, str(folder), "lineups", corrected, reload=True)
+    assert rows_of(lake.raw("lineups").read(), "player_name", "team") == [("Al", "elm")]
