@@ -1,8 +1,9 @@
 """An exact join of texts that lie within a few edits of each other, without comparing all pairs.
 
 Every text gives some *signatures*, such that two texts within the distance always share one. An equality join on
-signatures finds the candidates, and the edit distance decides. There are two kinds:
+signatures finds the candidates, and the edit distance decides. There are three kinds:
 
+- A text in a small group, such as one squad, gives only its group. It then meets fewer texts than it has variants.
 - A short text gives whatever is left of it after deleting up to that many characters (Bocek, Hunt and Stiller,
   2007). Only near-equal texts share such a variant. Its q-grams would not do: among millions of names built from
   the same first names and endings, even the rarest are common.
@@ -23,6 +24,7 @@ from matchloom.operators.reshape import spread, union_all
 from matchloom.session import materialize
 
 SHORT_TEXT = 32
+SMALL_GROUP = 100
 
 _GRAM = 4
 
@@ -58,19 +60,23 @@ def candidate_pairs(
     A text that both sides have is signed only once, and the many variants that no other text has are not joined.
     """
     sides = left.select(*by, "text", F.lit(True).alias("in_left")).union(right.select(*by, "text", F.lit(False)))
-    texts = spread(sides.dropna(), *by, "text").groupBy(*by, "text")
-    texts = materialize(texts.agg(F.max("in_left").alias("in_left"), (~F.min("in_left")).alias("in_right")))
+    texts = sides.dropna().groupBy(*by, "text")
+    texts = texts.agg(F.max("in_left").alias("in_left"), (~F.min("in_left")).alias("in_right"))
+    sizes = texts.groupBy(*by).agg((F.count("*") <= SMALL_GROUP).alias("among_few"))
+    texts = materialize(lookup_join(texts, sizes, by) if by else texts.crossJoin(sizes))
 
     def signed(parts: DataFrame) -> DataFrame:
         return parts.select(*texts.columns, F.xxhash64(*by, "part").alias("signature"))
 
     # Beyond this length some q-gram survives any edits. Texts just beyond it give both kinds of signature.
     length, border = F.length("text"), max(short_text, _GRAM * (max_distance + 1))
-    grams = signed(_rare_grams(texts.where(length > border), by, _GRAM * max_distance + 1))
-    variants = texts.where(length <= border + max_distance)
+    among_many = spread(texts.where("NOT among_few"), *by, "text")
+    grams = signed(_rare_grams(among_many.where(length > border), by, _GRAM * max_distance + 1))
+    variants = among_many.where(length <= border + max_distance)
     variants = signed(variants.withColumn("part", F.explode_outer(_deletion_variants(max_distance))))
     shared = variants.withColumn("texts", F.count("*").over(Window.partitionBy("signature"))).where("texts > 1")
-    signatures = materialize(shared.drop("texts").union(grams))
+    groups = signed(texts.where("among_few").withColumn("part", F.lit("")))
+    signatures = materialize(union_all([shared.drop("texts"), grams, groups]))
 
     others = signatures.where("in_right").select(*by, F.col("text").alias("other"), "signature")
     different = many_to_many_join(signatures.where("in_left"), others, ["signature", *by]).where("text <> other")

@@ -1,8 +1,11 @@
 """Appearances find their lineup records across days and spellings. All players are made up for the tests."""
 
 import random
+import re
 from datetime import date, timedelta
 
+import pytest
+
 from matchloom.models.queries import linked_match_sheet
 from matchloom.quality.queries import sheet_link_rates
 from matchloom.sql_specs import sql_spec
@@ -71,3 +74,26 @@ def test_crowded_calendars_and_lookalike_names_equal_comparing_all_pairs(spark,
 def test_without_lineups_nothing_links(spark, feeds_with):
     rates = sheet_link_rates(spark, feeds_with(player_feed=named("2023-08-12", "Ash", "Tom Reed")))
     assert rows_of(rates) == [("north", "2023", 1, 0, 0, 0, 0, 0.0)]
+
+
+@pytest.fixture
+def whole_season(feeds_with) -> str:
+    """1,000 appearances, each with its listing: two teams of ten players meet fifty times."""
+    days = [str(date(2023, 8, 1) + timedelta(5 * week)) for week in range(50)]
+    squad = [f"{letter * 4} Oak" for letter in "abcdefghij"]
+    rows = [row for day in days for team in ("Ash", "Elm") for row in named(day, team, *squad)]
+    return feeds_with(match_feed=[match(day, "Ash", "Elm") for day in days], player_feed=rows, lineup_feed=rows)
+
+
+def shuffled_rows(result, capsys) -> float:
+    """How many rows the shuffles of a collected result have moved."""
+    result.explain("formatted")
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan)))
+
+
+def test_the_sheet_does_not_shuffle_every_appearance_at_every_step(spark, configure, whole_season, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sheet = linked_match_sheet(spark, whole_season)
+    assert [row.link for row in sheet.collect()] == ["linked"] * 1000
+    assert 1000 <= shuffled_rows(sheet, capsys) < 4000

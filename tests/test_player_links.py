@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchloom.functions.names import ALPHABETS, latin_name
 from matchloom.models import queries
 from matchloom.models.player_links import fuzzy_player_links, name_link_rates
-from matchloom.operators.edit_distance import candidate_pairs, edit_distance_join
+from matchloom.operators.edit_distance import SMALL_GROUP, candidate_pairs, edit_distance_join
 from matchloom.operators.joins import many_to_many_join
 from matchloom.session import materialize, small_table
 from matchloom.sources.feeds import read_feeds
@@ -49,6 +49,17 @@ def test_the_join_finds_exactly_the_pairs_of_comparing_all(spark, max_distance,
     assert rows_of(edit_distance_join(*sides, ["kind"], max_distance, short_text)) == expected
 
 
+def test_small_and_large_groups_find_the_same_pairs_side_by_side(spark):
+    words = random.Random(2).sample(["".join(letters) for letters in product("abcd", repeat=5)], SMALL_GROUP + 1)
+    groups = {0: words[:1], 1: words[:-1], 2: words}
+    names = texts(spark, [(kind, word) for kind, own in groups.items() for word in own])
+    pairs = [(kind, *pair) for kind, own in groups.items() for pair in product(own, own)]
+    expected = sorted((*pair, edits) for pair in pairs if (edits := distance(*pair[1:], 2)) <= 2)
+    assert rows_of(edit_distance_join(names, names, ["kind"], 2)) == expected
+    met = dict(candidate_pairs(names, names, ["kind"], 2).distinct().groupBy("kind").count().collect())
+    assert met[2] < met[1] == SMALL_GROUP**2
+
+
 def test_names_of_few_syllables_and_with_a_long_common_title_meet_few_others(spark):
     dice, syllables = random.Random(1), ["dal", "ino", "kel", "urg", "esse", "bry"]
     short = [f"dalino {''.join(parts)}" for parts in product(syllables, repeat=4)]
