@@ -1,7 +1,9 @@
 """The Spark session and what jobs need from it: shared scratch space and concurrent actions."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +27,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Each open Parquet file costs a few megabytes of buffers beside its compressed rows.
+_OPEN_FILES = 32
+_unsorted_writers, _unsorted_writers_lock = Counter(), threading.Lock()
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -98,6 +105,29 @@ def relay(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield carry_over
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task that writes partitions keeps a file open for each and passes its rows straight on.
+
+    Otherwise it first sorts all its rows, which take some twenty times their size in Parquet. Spark still sorts
+    what is left once a task has met too many partitions. A session's own setting is respected, and blocks may
+    overlap in several threads: the last to end takes the setting back.
+    """
+    with _unsorted_writers_lock:
+        if is_ours := spark in _unsorted_writers or spark.conf.get(OPEN_FILES_SETTING, None) is None:
+            spark.conf.set(OPEN_FILES_SETTING, _OPEN_FILES)
+            _unsorted_writers[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _unsorted_writers_lock:
+                _unsorted_writers[spark] -= 1
+                if not _unsorted_writers[spark]:
+                    del _unsorted_writers[spark]
+                    spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of a few rows known to the job, such as statuses or model weights.
 

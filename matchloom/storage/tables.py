@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchloom.scope import describe_slices, in_partitions
-from matchloom.session import small_table
+from matchloom.session import small_table, unsorted_writes
 from matchloom.sources import filesystem
 from matchloom.sources.formats import EMPTY_PARTITION
 
@@ -139,7 +139,8 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, path: str, extent: str) -> None:
         options = {"partitionOverwriteMode": extent, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
         writer = rows.selectExpr(*self.schema.names).write.options(**options)
-        writer.parquet(path, mode="overwrite", partitionBy=list(self.partition_by))
+        with unsorted_writes(rows.sparkSession):
+            writer.parquet(path, mode="overwrite", partitionBy=list(self.partition_by))
 
 
 @dataclass(frozen=True)
