@@ -42,6 +42,13 @@ def read_csv(
     return reader.schema(schema).options(**(_CSV_OPTIONS | options)).csv(paths)
 
 
+def parse_csv(record: Column | str, columns: Sequence[str], **options: object) -> Column:
+    """One CSV record as a struct of texts, by the rules of `read_csv`."""
+    schema = StructType([StructField(name, StringType()) for name in columns])
+    settings = {key: str(value) for key, value in (_CSV_OPTIONS | options | {"header": False}).items()}
+    return F.from_csv(record, F.lit(schema.json()), settings)
+
+
 def json_text(texts: Column | str, key: str) -> Column:
     """The one of a JSON object's `texts` that stands where `keys` has `key`. A bare NaN or Infinity is null."""
     text = F.get(texts, F.array_position("keys", key).cast("int") - 1)

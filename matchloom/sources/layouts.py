@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from matchloom.operators.reshape import union_all
 from matchloom.scope import SLICE
-from matchloom.sources import filesystem, formats
+from matchloom.sources import csv_records, filesystem, formats
 from matchloom.sources.filesystem import StoredFile
 from matchloom.sources.schemas import quoted
 
@@ -34,6 +34,10 @@ _UNSIGNED = {8: T.ShortType(), 16: T.IntegerType(), 32: T.LongType(), 64: T.Deci
 _RECORD_TEXT = "malformed "
 _CSV_FIELD = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _WHOLE_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
+# Outside of a file scan, Spark's CSV parser takes this character for a line break.
+_END_OF_RECORD = "\uffff"
+# So many fields stop that parser, and only a file scan then names the file.
+_MAX_CSV_FIELDS = 20_480
 
 
 @dataclass(frozen=True)
@@ -137,14 +141,29 @@ def paths_of(files: Iterable[StoredFile]) -> list[str]:
     return [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", file.path) for file in files]
 
 
-def _splittable(spark: SparkSession, files: Sequence[StoredFile]) -> set[StoredFile]:
-    """The CSV files that are worth splitting over tasks, and may be split, as each of their lines is a whole record."""
+def _splittable(spark: SparkSession, files: Sequence[StoredFile]) -> tuple[set[StoredFile], dict[StoredFile, bytes]]:
+    """The CSV files that are worth splitting over tasks, and may be split.
+
+    First come those in which each line is a whole record, and then the others, each with its line break.
+    """
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if not (large := [file for file in files if file.size > split_bytes]):
-        return set()
-    fragments = spark.read.text(paths_of(large)).where(~F.col("value").rlike(_WHOLE_RECORD))
-    with_fragments = {uri for (uri,) in fragments.select(formats.file_uri()).distinct().collect()}
-    return {file for file in large if file.uri not in with_fragments}
+    if not (large := {file.uri: file for file in files if file.size > split_bytes}):
+        return set(), {}
+    line = F.col("value")
+    is_too_wide = (F.octet_length(line) >= _MAX_CSV_FIELDS) & (F.regexp_count(line, F.lit(",")) >= _MAX_CSV_FIELDS)
+    per_file = spark.read.text(paths_of(large.values())).groupBy(formats.file_uri().alias("uri"))
+    surveys = per_file.agg(
+        F.bool_or(~line.rlike(_WHOLE_RECORD)).alias("has_fragments"),
+        F.bool_or(F.col("_metadata.file_block_start") > 0).alias("has_splits"),
+        F.bool_or(line.contains(_END_OF_RECORD) | is_too_wide).alias("needs_file_scan"),
+    )
+    with_fragments = {large[found.uri]: found for found in surveys.where("has_fragments").collect()}
+    line_breaks = {
+        file: csv_records.line_break(filesystem.read_head(spark, file, _HEAD_BYTES))
+        for file, found in with_fragments.items()
+        if found.has_splits and not found.needs_file_scan
+    }
+    return set(large.values()) - set(with_fragments), {file: own for file, own in line_breaks.items() if own}
 
 
 def scan(spark: SparkSession, layout: Layout, files: Sequence[StoredFile], tolerant: bool = False) -> DataFrame:
@@ -152,12 +171,12 @@ def scan(spark: SparkSession, layout: Layout, files: Sequence[StoredFile], toler
 
     Damage fails the scan unless it is `tolerant`. Then `malformed` holds the text of a CSV record with too many or
     too few fields, and a Parquet file simply ends where it is torn, so compare its rows with its footer's count.
-    A CSV file with quoted line breaks cannot be split; one task streams through it.
+    A large CSV file is split over tasks even if it has quoted line breaks.
     """
 
-    def shaped(rows: DataFrame, values: Iterable[Column], malformed: Column) -> DataFrame:
+    def shaped(rows: DataFrame, values: Iterable[Column], malformed: Column, file: Column) -> DataFrame:
         row = F.struct(*values, *(F.lit(value).alias(name) for name, value in layout.folders))
-        return rows.select(formats.file_uri().alias("file"), row.alias("row"), malformed.alias("malformed"))
+        return rows.select(file.alias("file"), row.alias("row"), malformed.alias("malformed"))
 
     nothing = F.lit(None).cast("string")
     if layout.file_format == "parquet":
@@ -166,14 +185,25 @@ def scan(spark: SparkSession, layout: Layout, files: Sequence[StoredFile], toler
         schema = T.StructType([T.StructField(name, T.LongType() if name in times else types[name]) for name in types])
         options = {"ignoreCorruptFiles": tolerant, "parquet.page.verify-checksum.enabled": tolerant}
         rows = spark.read.schema(schema).options(**options).parquet(*paths_of(files))
-        return shaped(rows, (times.get(name, quoted(name)).alias(name) for name in types), nothing)
+        return shaped(rows, (times.get(name, quoted(name)).alias(name) for name in types), nothing, formats.file_uri())
+
+    names = [name for name, _ in layout.fields]
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RECORD_TEXT} if tolerant else {}
+    columns = [*names, _RECORD_TEXT] if tolerant else names
 
     def read_csv(alike: set[StoredFile], multi_line: bool) -> DataFrame:
-        names, paths = [name for name, _ in layout.fields], paths_of(sorted(alike))
-        options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RECORD_TEXT} if tolerant else {}
-        columns = [*names, _RECORD_TEXT] if tolerant else names
+        paths = paths_of(sorted(alike))
         rows = formats.read_csv(spark.read, paths, columns, multiLine=multi_line, enforceSchema=True, **options)
-        return shaped(rows, map(quoted, names), quoted(_RECORD_TEXT) if tolerant else nothing)
-
-    by_line = _splittable(spark, files)
-    return union_all(read_csv(*part) for part in ((by_line, False), (set(files) - by_line, True)) if part[0])
+        return shaped(rows, map(quoted, names), quoted(_RECORD_TEXT) if tolerant else nothing, formats.file_uri())
+
+    def read_records(line_breaks: dict[StoredFile, bytes]) -> DataFrame:
+        records = csv_records.read_records(spark, paths_of(line_breaks), line_breaks)
+        # As the output of a generator the record is parsed once, however many columns are taken from it.
+        rows = records.withColumn("parsed", F.explode(F.array(formats.parse_csv("text", columns, **options))))
+        malformed = F.when(F.col("parsed")[_RECORD_TEXT].isNotNull(), F.col("record")) if tolerant else nothing
+        return shaped(rows, (F.col("parsed")[name].alias(name) for name in names), malformed, F.col("file"))
+
+    by_line, by_record = _splittable(spark, files)
+    whole = set(files) - by_line - set(by_record)
+    scans = [read_csv(*part) for part in ((by_line, False), (whole, True)) if part[0]]
+    return union_all([*scans, read_records(by_record)] if by_record else scans)
