@@ -97,3 +97,10 @@ def test_the_sheet_does_not_shuffle_every_appearance_at_every_step(spark, config
     sheet = linked_match_sheet(spark, whole_season)
     assert [row.link for row in sheet.collect()] == ["linked"] * 1000
     assert 1000 <= shuffled_rows(sheet, capsys) < 4000
+
+
+def test_the_rates_do_not_shuffle_every_appearance_at_every_step(spark, configure, whole_season, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rates = sheet_link_rates(spark, whole_season)
+    assert rows_of(rates) == [("north", "2023", 1000, 1000, 0, 0, 0, 100.0)]
+    assert 1000 <= shuffled_rows(rates, capsys) < 4000
