@@ -16,10 +16,15 @@ LINEUP_COUNTS = ("sub_in", "shots_on_target", "fouls_committed")
 _PLAYER_ON_DAY = (*SLICE, "match_day", "team", "player_key")
 
 
+def lineup_figures() -> dict[str, Column]:
+    """What one lineup row says of its player: `started`, and each count as a number, 0 if it has none."""
+    counts = {column: F.coalesce(lenient_integer(column), F.lit(0)) for column in LINEUP_COUNTS}
+    return {"started": ~is_substitute(), **counts}
+
+
 def lineup_record() -> list[Column]:
     """Aggregates that merge one player's lineup rows of a day: `started`, and the highest of each count."""
-    counts = (F.max(F.coalesce(lenient_integer(column), F.lit(0))).alias(column) for column in LINEUP_COUNTS)
-    return [F.bool_or(~is_substitute()).alias("started"), *counts]
+    return [F.max(figure).alias(name) for name, figure in lineup_figures().items()]
 
 
 def player_match_sheet(player_feed: DataFrame, lineup_feed: DataFrame, aliases: DataFrame) -> DataFrame:

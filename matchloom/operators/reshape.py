@@ -1,6 +1,6 @@
 """Turning columns into rows, and several tables into one."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,3 +24,23 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal `rows` to all shuffle partitions before multiplying them. By their size, Spark would use only a few."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def summarize_within(
+    rows: DataFrame,
+    block: Sequence[str],
+    summarize: Callable[[DataFrame], DataFrame],
+    tasks: int,
+    max_block_rows: int = 100_000,
+) -> DataFrame:
+    """`summarize(rows)`, which must group by `block` and further columns, with the rows shuffled block by block.
+
+    In a large feed that is ordered by time, a task reads about one row of each group. Merging before the shuffle
+    then sorts the task's whole input and saves nothing, whereas neighbouring rows of a block compress well if they
+    travel together. Only crowded blocks, of which there can be few, are merged first and spread by their groups.
+    """
+    digest = F.xxhash64(*block)
+    sizes = rows.groupBy(digest.alias("digest")).count()
+    crowded = [size.digest for size in sizes.where(F.col("count") > max_block_rows).collect()]
+    summaries = summarize(rows.where(~digest.isin(crowded)).repartition(tasks, *block))
+    return summaries.union(summarize(rows.where(digest.isin(crowded)))) if crowded else summaries

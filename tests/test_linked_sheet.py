@@ -5,7 +5,9 @@ import re
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from matchloom.models import linked_sheet
 from matchloom.models.queries import linked_match_sheet
 from matchloom.quality.queries import sheet_link_rates
 from matchloom.sql_specs import sql_spec
@@ -104,3 +106,46 @@ def test_the_rates_do_not_shuffle_every_appearance_at_every_step(spark, configur
     rates = sheet_link_rates(spark, whole_season)
     assert rows_of(rates) == [("north", "2023", 1000, 1000, 0, 0, 0, 100.0)]
     assert 1000 <= shuffled_rows(rates, capsys) < 4000
+
+
+def test_the_rates_do_not_carry_the_team_name_with_every_appearance(spark, configure, feeds_with, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    team, days = "Ash" * 400, [str(date(2023, 8, 1) + timedelta(day)) for day in range(200)]
+    rows = [row for day in days for row in named(day, team, "Tom Reed", "Carl Maple")]
+    rates = sheet_link_rates(spark, feeds_with(player_feed=rows, lineup_feed=rows))
+    assert rows_of(rates) == [("north", "2023", 400, 400, 0, 0, 0, 100.0)]
+    rates.explain("formatted")
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+)", plan)
+    shuffled = sum(float(size) * {"B": 1, "KiB": 2**10, "MiB": 2**20}[unit] for size, unit in sizes)
+    assert 0 < shuffled < len(rows) * len(team)
+
+
+def test_longer_feeds_are_judged_in_more_tasks(spark, whole_season, monkeypatch, capsys):
+    monkeypatch.setattr(linked_sheet, "_ROWS_PER_TASK", 25)
+    linked_match_sheet(spark, whole_season).explain()
+    partitions = re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert set(map(int, partitions)) == {max(1000 // 25, spark.sparkContext.defaultParallelism)}
+
+
+def test_spellings_of_one_player_share_a_record_even_if_their_digests_clash(spark, feeds_with, monkeypatch):
+    monkeypatch.setattr(linked_sheet, "_digest", lambda: F.length("spelling.league"))
+    feeds = feeds_with(
+        player_feed=[
+            *named("2023-08-12", "Ash", "José Núñez", "Tom Reed", None),
+            *named("2023-08-12", "Ash United", "Jose Nunez"),
+            *named("2023-08-12", None, "Ash"),
+        ],
+        lineup_feed=[
+            *named("2023-08-12", "ASH", "jose nunez", fouls_committed="3"),
+            *named("2023-08-12", "Ash", "JOSE NUNEZ", player_position="Substitute", sub_in="60"),
+        ],
+    )
+    columns = ("player_name", "team", "link", "lineup_player", "started", "sub_in", "fouls_committed")
+    assert rows_of(linked_match_sheet(spark, feeds), *columns) == [
+        ("Ash", None, "unmatched", None, None, None, None),
+        ("Jose Nunez", "ash", "linked", "JOSE NUNEZ", True, 60, 3),
+        ("José Núñez", "ash", "linked", "JOSE NUNEZ", True, 60, 3),
+        ("Tom Reed", "ash", "unmatched", None, None, None, None),
+        (None, "ash", "unmatched", None, None, None, None),
+    ]

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 import statistics
 from collections import Counter
 
@@ -15,6 +16,7 @@ from matchloom.operators.joins import lookup_join, repeated_join, slice_join, va
 from matchloom.operators.overlap import set_overlap
 from matchloom.operators.ranking import exact_median, top_k, with_rank
 from matchloom.operators.regression import fit_logistic, line_points, linear_fit
+from matchloom.operators.reshape import summarize_within
 from matchloom.session import materialize, relay, small_table
 from matchloom.sources import filesystem
 from tests.support import assert_same_rows, rows_of
@@ -215,3 +217,15 @@ def test_k_means_with_fewer_different_points_than_clusters(spark):
     rows = small_table(spark, [(0.1, 0.2)] * 3 + [(0.3, 0.2)], "x double, y double")
     assert rows_of(k_means(rows, ["x", "y"], 4), "cluster", "distance") == [(0, 0.0)] * 3 + [(1, 0.0)]
     assert k_means(rows.where("false"), ["x", "y"], 4).isEmpty()
+
+
+@pytest.mark.parametrize(("max_block_rows", "shuffles"), [(1000, ["team"]), (50, ["team", "team, player"])])
+def test_only_crowded_blocks_are_spread_by_their_groups(spark, capsys, max_block_rows, shuffles):
+    teams = ["hot"] * 200 + [None] * 60 + [*"abcd"] * 10
+    cells = [(team, [None, "x", "y"][at % 3]) for at, team in enumerate(teams)]
+    rows = small_table(spark, cells, "team string, player string")
+    counts = summarize_within(rows, ["team"], lambda part: part.groupBy("team", "player").count(), 4, max_block_rows)
+    counts.explain()
+    plan = re.sub(r"#\d+", "", capsys.readouterr().out)
+    assert re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan) == shuffles
+    assert Counter(rows_of(counts)) == Counter((*cell, count) for cell, count in Counter(cells).items())
