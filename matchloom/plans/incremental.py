@@ -13,7 +13,7 @@ import logging
 from collections.abc import Collection, Mapping
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.models.lineage import MODELS
@@ -21,7 +21,7 @@ from matchloom.operators.reshape import union_all
 from matchloom.plans.warehouse import for_each_model, source_rows
 from matchloom.quality.assertions import run_checks
 from matchloom.scope import SLICE, Slice, describe_slices, in_partitions, partitions_in
-from matchloom.session import materialize, run_together, small_table
+from matchloom.session import run_together, small_table
 from matchloom.sources import filesystem
 from matchloom.sources.schemas import MODEL_SCHEMAS
 from matchloom.storage.lake import Lake
@@ -33,6 +33,12 @@ logger = logging.getLogger(__name__)
 _RECORD = "_digests.json"
 # For each slice, the digest of its files, if it has any, and that of its rows.
 _Record = dict[Slice, tuple[str | None, str]]
+# For each model, league and season, the number of rows and the sum of their points, if they have any.
+_Totals = dict[tuple[str, str, str], tuple[int, int | None]]
+_REPORT = (
+    "model string, league string, season string, "
+    "rebuilt boolean, rows_before bigint, rows_after bigint, points_after bigint"
+)
 
 
 def slice_digests(rows: DataFrame) -> dict[Slice, str]:
@@ -174,25 +180,35 @@ def update_and_check(lake: Lake) -> tuple[DataFrame, bool]:
     return run_checks(lake)
 
 
-def _stored_slices(lake: Lake) -> DataFrame:
-    def labelled(name: str) -> DataFrame:
-        rows = lake.model(name, by_slice=True).read_or_empty()
-        return rows.select(F.lit(name).alias("model"), *SLICE, *({"points"} & set(rows.columns)))
-
-    per_slice = union_all(map(labelled, MODELS)).groupBy("model", *SLICE)
-    return per_slice.agg(F.count("*").alias("rows_after"), F.sum("points").alias("points_after"))
+def _slice_totals(spark: SparkSession, models: Mapping[str, DataFrame | None]) -> _Totals:
+    """Count the given rows of some models, in one job. None stands for no rows."""
+    labelled = [
+        rows.select(F.lit(name).alias("model"), *SLICE, *({"points"} & set(rows.columns)))
+        for name, rows in models.items()
+        if rows is not None
+    ]
+    no_rows = small_table(spark, [], "model string, league string, season string, points bigint")
+    totals = union_all([no_rows, *labelled]).groupBy("model", *SLICE).agg(F.count("*"), F.sum("points"))
+    return {(name, league, season): (rows, points) for name, league, season, rows, points in totals.collect()}
 
 
 def update_and_report(lake: Lake) -> DataFrame:
     """Run `update_models`, and report on every model and slice that had or has rows.
 
     `rebuilt` says whether the slice was written again or taken out. `rows_before`, `rows_after` and, for models
-    with points, `points_after` are counted from the stored tables.
+    with points, `points_after` are counted from the stored tables. A slice that is not rebuilt keeps its files, so
+    it is counted only once.
     """
-    key = ["model", *SLICE]
-    before = materialize(_stored_slices(lake).select(*key, F.col("rows_after").alias("rows_before")))
-    written = [(name, *stale, True) for name, slices in update_models(lake).items() for stale in slices]
-    written = small_table(lake.spark, written, "model string, league string, season string, rebuilt boolean")
-    report = before.join(_stored_slices(lake), key, "full").join(F.broadcast(written), key, "left")
-    defaults = {"rebuilt": False, "rows_before": 0, "rows_after": 0}
-    return report.fillna(defaults).select(*key, *defaults, "points_after")
+    spark, tables = lake.spark, {name: lake.model(name, by_slice=True) for name in MODELS}
+    before = _slice_totals(spark, {name: table.read_or_empty() for name, table in tables.items()})
+    rebuilt = update_models(lake)
+    written = _slice_totals(spark, {name: table.read_if_stored(rebuilt[name]) for name, table in tables.items()})
+
+    def line(key: tuple[str, str, str]) -> tuple:
+        name, league, season = key
+        is_rebuilt = (league, season) in rebuilt[name]
+        rows_before, _ = before.get(key, (0, None))
+        rows_after, points_after = (written if is_rebuilt else before).get(key, (0, None))
+        return name, league, season, is_rebuilt, rows_before, rows_after, points_after
+
+    return small_table(spark, map(line, sorted(before.keys() | written.keys())), _REPORT)

@@ -98,6 +98,38 @@ def test_only_slices_that_really_changed_are_read_and_rewritten(loaded, monkeypa
     assert update_models(loaded) == dict.fromkeys(MODELS, set()) and model_files(loaded) == files
 
 
+def test_the_report_does_not_read_a_slice_again_that_was_not_rebuilt(loaded, monkeypatch):
+    update_models(loaded)
+    store(loaded, "matches", played(SOUTH, 0))
+
+    def update_and_spoil_the_rest(lake):
+        rebuilt_slices = update_models(lake)
+        for file in (file for file in model_files(lake) if "league=south" not in str(file)):
+            # Made-up damage, which fails any further read of the file.
+            file.write_bytes(b"not parquet")
+        return rebuilt_slices
+
+    monkeypatch.setattr(incremental, "update_models", update_and_spoil_the_rest)
+    assert rows_of(update_and_report(loaded).where("model = 'team_matches'").drop("model")) == [
+        ("", "2023", False, 2, 2, 3),
+        (*EARLIER, False, 2, 2, 3),
+        (*NORTH, False, 4, 4, 6),
+        (*SOUTH, True, 2, 2, 2),
+    ]
+
+
+def test_the_report_counts_repeated_and_empty_rows_whichever_models_are_rebuilt(lake):
+    def report() -> list[tuple]:
+        return rows_of(update_and_report(lake).where("model IN ('stage_lineups', 'team_matches')"))
+
+    store(lake, "matches", played(NORTH), played(NORTH), {"league": ""})
+    assert report() == [("team_matches", "", "2023", True, 0, 2, 0), ("team_matches", *NORTH, True, 0, 4, 6)]
+    kept = [("team_matches", "", "2023", False, 2, 2, 0), ("team_matches", *NORTH, False, 4, 4, 6)]
+    store(lake, "lineups", {}, {})
+    assert report() == [("stage_lineups", *NORTH, True, 0, 2, None), *kept]
+    assert report() == [("stage_lineups", *NORTH, False, 2, 2, None), *kept]
+
+
 def test_a_stopped_update_is_completed_even_if_the_old_rows_have_returned(loaded, monkeypatch):
     update_models(loaded)
     retire = PartitionedTable.retire_partitions
