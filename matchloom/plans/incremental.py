@@ -10,6 +10,7 @@ update rebuilds all of that model.
 import hashlib
 import json
 import logging
+from collections import Counter
 from collections.abc import Collection, Mapping
 from itertools import chain
 
@@ -21,10 +22,11 @@ from matchloom.operators.reshape import union_all
 from matchloom.plans.warehouse import for_each_model, source_rows
 from matchloom.quality.assertions import run_checks
 from matchloom.scope import SLICE, Slice, describe_slices, in_partitions, partitions_in
-from matchloom.session import run_together, small_table
+from matchloom.session import run_together, session_with, small_table
 from matchloom.sources import filesystem
 from matchloom.sources.schemas import MODEL_SCHEMAS
 from matchloom.storage.lake import Lake
+from matchloom.storage.loading import row_counts
 from matchloom.storage.tables import PartitionedTable
 
 logger = logging.getLogger(__name__)
@@ -39,6 +41,8 @@ _REPORT = (
     "model string, league string, season string, "
     "rebuilt boolean, rows_before bigint, rows_after bigint, points_after bigint"
 )
+# Only the newer of Spark's two Parquet readers can answer a count from the files' footers.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 def slice_digests(rows: DataFrame) -> dict[Slice, str]:
@@ -192,6 +196,27 @@ def _slice_totals(spark: SparkSession, models: Mapping[str, DataFrame | None]) -
     return {(name, league, season): (rows, points) for name, league, season, rows, points in totals.collect()}
 
 
+def _footer_totals(spark: SparkSession, tables: Mapping[str, PartitionedTable]) -> _Totals:
+    """Count models that have no points. Where a slice has its own folder, tasks read one footer per file and no row.
+
+    Each model has a job of its own, since a union would run all final aggregates in the same task.
+    """
+    session, counts = session_with(spark, _COUNT_FROM_FOOTERS), Counter()
+    for name, table in tables.items():
+        if filesystem.exists(spark, location := table.location()):
+            stored = session.read.schema(table.schema).option("basePath", location).parquet(location)
+            for _, league, season, rows in row_counts({name: stored}).collect():
+                counts[name, league or "", season or ""] += rows
+    return {key: (rows, None) for key, rows in counts.items()}
+
+
+def _stored_totals(spark: SparkSession, tables: Mapping[str, PartitionedTable]) -> _Totals:
+    """Count whole models. The staging models, which hold most of the rows, have no points and so need no reading."""
+    staged = {name: table for name, table in tables.items() if MODELS[name].layer == "staging"}
+    others = {name: table.read_or_empty() for name, table in tables.items() if name not in staged}
+    return _footer_totals(spark, staged) | _slice_totals(spark, others)
+
+
 def update_and_report(lake: Lake) -> DataFrame:
     """Run `update_models`, and report on every model and slice that had or has rows.
 
@@ -200,7 +225,7 @@ def update_and_report(lake: Lake) -> DataFrame:
     it is counted only once.
     """
     spark, tables = lake.spark, {name: lake.model(name, by_slice=True) for name in MODELS}
-    before = _slice_totals(spark, {name: table.read_or_empty() for name, table in tables.items()})
+    before = _stored_totals(spark, tables)
     rebuilt = update_models(lake)
     written = _slice_totals(spark, {name: table.read_if_stored(rebuilt[name]) for name, table in tables.items()})
 

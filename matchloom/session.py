@@ -53,6 +53,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same executors whose settings are those of `spark` but for these. `spark` is left as it is."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs its tasks in its own process rather than on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -13,10 +13,11 @@ from matchloom.models.lineage import MODELS, LiveModels
 from matchloom.plans import incremental, warehouse
 from matchloom.plans.incremental import slice_digests, stale_slices, update_and_report, update_models
 from matchloom.quality.assertions import WriteWatch, run_checks
-from matchloom.session import run_together
+from matchloom.session import run_together, session_with
 from matchloom.sources import filesystem
 from matchloom.sources.feeds import Landing
 from matchloom.storage.buckets import BucketedMarts, write_bucketed
+from matchloom.storage.loading import row_counts
 from matchloom.storage.replacing import rebuilt
 from matchloom.storage.tables import PartitionedTable
 from tests.support import assert_same_rows, rows_of, stored_files, table
@@ -130,6 +131,33 @@ def test_the_report_counts_repeated_and_empty_rows_whichever_models_are_rebuilt(
     assert report() == [("stage_lineups", *NORTH, False, 2, 2, None), *kept]
 
 
+def test_the_report_counts_staged_rows_from_footers_once_slices_have_their_own_folders(lake, monkeypatch):
+    counted = []
+
+    def recording(tables):
+        counted.append(row_counts(tables))
+        return counted[-1]
+
+    monkeypatch.setattr(incremental, "row_counts", recording)
+    store(lake, "lineups", {}, {}, {"league": ""}, {"league": "a/b=c", "season": "007"}, {"season": ""})
+    warehouse.build_models(lake)
+    expected = [("", "2023", 1, 1), ("a/b=c", "007", 1, 1), ("north", "", 1, 1), (*NORTH, 2, 2)]
+    for is_rebuilt in (True, False):
+        report = update_and_report(lake)
+        assert rows_of(report, "league", "season", "rows_before", "rows_after") == expected
+        assert set(rows_of(report, "model", "rebuilt", "points_after")) == {("stage_lineups", is_rebuilt, None)}
+    assert "PushedAggregation: [COUNT(*)]" in counted[-1]._jdf.queryExecution().executedPlan().toString()
+    assert all("points" not in lake.read(name).columns for name, model in MODELS.items() if model.layer == "staging")
+
+
+def test_a_session_with_other_settings_inherits_the_rest_and_leaves_its_parent_alone(spark, configure):
+    inherited, changed = "spark.sql.files.maxPartitionBytes", "spark.sql.parquet.aggregatePushdown"
+    configure({inherited: "12345"})
+    session = session_with(spark, {changed: "true"})
+    assert (session.conf.get(inherited), session.conf.get(changed)) == ("12345", "true")
+    assert spark.conf.get(changed) == "false"
+
+
 def test_a_stopped_update_is_completed_even_if_the_old_rows_have_returned(loaded, monkeypatch):
     update_models(loaded)
     retire = PartitionedTable.retire_partitions
