@@ -19,13 +19,19 @@ class Model:
     """A table that is a function of one raw table or of one other model. If it `regroups`, its rows are shuffled.
 
     Raise `version` whenever `build` comes to give other rows. An update then rebuilds it and all that depends on it.
+    Models of one source may share a `summary` of it, which `build` then accepts ready-made as its second argument.
     """
 
     layer: str
     source: str
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     regroups: bool = False
     version: int = 1
+    summary: Callable[[DataFrame], DataFrame] | None = None
+
+
+def _team_mart(build: Callable[..., DataFrame]) -> Model:
+    return Model("marts", "team_matches", build, regroups=True, summary=team_marts.team_seasons)
 
 
 # Each model stands after the one that it reads.
@@ -36,11 +42,11 @@ MODELS = {
     "team_matches": Model("intermediate", "stage_matches", staging.team_matches),
     "winning_matches": Model("intermediate", "team_matches", staging.winning_matches),
     "head_to_head_pairs": Model("intermediate", "team_matches", rivalries.head_to_head_pairs, regroups=True),
-    "league_standings": Model("marts", "team_matches", team_marts.league_standings, regroups=True),
+    "league_standings": _team_mart(team_marts.league_standings),
     "winning_profiles": Model("marts", "team_matches", team_marts.winning_profiles, regroups=True),
     "player_performance": Model("marts", "stage_player_stats", player_marts.player_performance, regroups=True),
-    "tactical_analysis": Model("marts", "team_matches", team_marts.tactical_analysis, regroups=True),
-    "team_comparison": Model("marts", "team_matches", team_marts.team_comparison, regroups=True),
+    "tactical_analysis": _team_mart(team_marts.tactical_analysis),
+    "team_comparison": _team_mart(team_marts.team_comparison),
     "head_to_head": Model("marts", "head_to_head_pairs", rivalries.head_to_head),
 }
 

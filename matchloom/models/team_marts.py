@@ -50,7 +50,7 @@ def standings_counts() -> Sequence[Column]:
 
 
 @reusable
-def _standings_measures() -> Sequence[Column]:
+def _team_measures() -> Sequence[Column]:
     xg_for, xg_against = F.sum("xg_for"), F.sum("xg_against")
     return [
         *standings_counts(),
@@ -58,15 +58,28 @@ def _standings_measures() -> Sequence[Column]:
         round_half_up(xg_for, 2).alias("total_xg_for"),
         round_half_up(xg_against, 2).alias("total_xg_against"),
         round_half_up(xg_for - xg_against, 2).alias("total_xg_difference"),
-        *_averages(3, "ppda"),
+        *_averages(3, "xg_for", "xg_against", "np_xg_for", "ppda", "opponent_ppda"),
+        round_half_up(F.min("ppda"), 3).alias("best_ppda"),
+        round_half_up(F.max("ppda"), 3).alias("worst_ppda"),
+        round_half_up(F.stddev_samp("ppda"), 3).alias("ppda_consistency"),
         *_averages(1, "deep_completions"),
+        F.sum("deep_completions").cast("double").alias("total_deep_completions"),
         _win_rate(),
     ]
 
 
-def league_standings(sides: DataFrame) -> DataFrame:
+def team_seasons(sides: DataFrame) -> DataFrame:
+    """Each team's season with every measure that the three team marts show. Spark skips those that nobody selects.
+
+    To build several of these marts from one pass over the sides, materialize this and give it to each as `teams`.
+    """
+    return sides.groupBy(*TEAM_SEASON).agg(*_team_measures())
+
+
+def league_standings(sides: DataFrame, teams: DataFrame | None = None) -> DataFrame:
     """The points table of every slice, with goals, xG, pressing and win rate."""
-    return sides.groupBy(*TEAM_SEASON).agg(*_standings_measures())
+    teams = team_seasons(sides) if teams is None else teams
+    return teams.selectExpr(*MODEL_SCHEMAS["league_standings"].names)
 
 
 def winning_profiles(sides: DataFrame) -> DataFrame:
@@ -83,31 +96,21 @@ def winning_profiles(sides: DataFrame) -> DataFrame:
     )
 
 
-def tactical_analysis(sides: DataFrame) -> DataFrame:
+def tactical_analysis(sides: DataFrame, teams: DataFrame | None = None) -> DataFrame:
     """Each team's season by how hard and how steadily it presses, and by the territory it gains."""
-    return sides.groupBy(*TEAM_SEASON).agg(
-        F.count("*").alias("matches_played"),
-        *_averages(3, "ppda"),
-        round_half_up(F.min("ppda"), 3).alias("best_ppda"),
-        round_half_up(F.max("ppda"), 3).alias("worst_ppda"),
-        round_half_up(F.stddev_samp("ppda"), 3).alias("ppda_consistency"),
-        *_averages(3, "opponent_ppda"),
-        *_averages(1, "deep_completions"),
-        F.sum("deep_completions").cast("double").alias("total_deep_completions"),
-        *_averages(3, "xg_for", "np_xg_for"),
-        _results("win").alias("wins"),
-        _win_rate(),
-    )
+    teams = team_seasons(sides) if teams is None else teams
+    return teams.selectExpr(*MODEL_SCHEMAS["tactical_analysis"].names)
 
 
-def team_comparison(sides: DataFrame) -> DataFrame:
+def team_comparison(sides: DataFrame, teams: DataFrame | None = None) -> DataFrame:
     """Each team against the rest of its slice, as z-scores of its rounded season averages.
 
     A slice can hold any number of clubs, so its mean and spread are aggregated and joined back; a window
     would pass the slice through one task. A slice without two different values has no z-scores.
     """
-    measures = [*_standings_measures(), *_averages(3, "xg_for", "xg_against")]
-    teams = materialize(sides.groupBy(*TEAM_SEASON).agg(*measures))
+    if teams is None:
+        shown = [name for name in MODEL_SCHEMAS["team_comparison"].names if name not in _Z_SCORES]
+        teams = materialize(team_seasons(sides).selectExpr(*shown))
     norms, scores = [], {}
     for name, (column, sign) in _Z_SCORES.items():
         norms.append(exact_mean(column).alias(f"{name}_mean"))

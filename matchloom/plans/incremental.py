@@ -10,6 +10,7 @@ update rebuilds all of that model.
 import hashlib
 import json
 import logging
+import threading
 from collections import Counter
 from collections.abc import Collection, Mapping
 from itertools import chain
@@ -17,12 +18,12 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchloom.models.lineage import MODELS
+from matchloom.models.lineage import MODELS, Model
 from matchloom.operators.reshape import union_all
 from matchloom.plans.warehouse import for_each_model, source_rows
 from matchloom.quality.assertions import run_checks
 from matchloom.scope import SLICE, Slice, describe_slices, in_partitions, partitions_in
-from matchloom.session import run_together, session_with, small_table
+from matchloom.session import materialize, run_together, session_with, small_table
 from matchloom.sources import filesystem
 from matchloom.sources.schemas import MODEL_SCHEMAS
 from matchloom.storage.lake import Lake
@@ -140,15 +141,32 @@ def stale_slices(lake: Lake) -> DataFrame:
     return small_table(lake.spark, rows, "model string, league string, season string, reason string")
 
 
-def _update_model(lake: Lake, name: str, due: Mapping[Slice, str]) -> set[Slice]:
+class _Summaries:
+    """The summaries of one update. Models that share one and are stale in the same slices have it computed once."""
+
+    def __init__(self) -> None:
+        self._computed, self._lock = {}, threading.Lock()
+
+    def of(self, model: Model, table: PartitionedTable, source: DataFrame, stale: Collection[Slice]) -> DataFrame:
+        """A model's summary of `source`, which holds its `stale` slices, already clustered for writing to `table`."""
+        key = (model.source, model.summary, frozenset(stale))
+        with self._lock:
+            if key not in self._computed:
+                self._computed[key] = materialize(table.clustered(model.summary(source)))
+            return self._computed[key]
+
+
+def _update_model(lake: Lake, name: str, due: Mapping[Slice, str], summaries: _Summaries) -> set[Slice]:
     """Rebuild a model's stale slices, and return them."""
     table, model = lake.model(name, by_slice=True), MODELS[name]
+    record = _read_record(table)
+    stale = set(_why_stale(table, record, due))
 
     def build(source: DataFrame) -> DataFrame:
+        if model.summary:
+            return model.build(source, summaries.of(model, table, source, stale))
         return table.clustered(model.build(source)) if model.regroups else model.build(source)
 
-    record = _read_record(table)
-    stale = set(_why_stale(table, record, due))
     if record is None:
         table.replace_all(build(source_rows(lake, name)))
     elif stale:
@@ -169,10 +187,10 @@ def update_models(lake: Lake) -> dict[str, set[Slice]]:
     The files of all other slices are not touched, and a slice that has no rows any more is taken out. Each model
     follows the one it reads. A run that stops anywhere is completed by the next, which skips the finished models.
     """
-    digests, rebuilt = _due_digests(lake), {}
+    digests, summaries, rebuilt = _due_digests(lake), _Summaries(), {}
 
     def update(name: str) -> None:
-        rebuilt[name] = _update_model(lake, name, digests[name])
+        rebuilt[name] = _update_model(lake, name, digests[name], summaries)
 
     for_each_model(lake.spark, update)
     return rebuilt

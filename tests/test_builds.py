@@ -13,7 +13,7 @@ from matchloom.models.lineage import MODELS, LiveModels
 from matchloom.plans import incremental, warehouse
 from matchloom.plans.incremental import slice_digests, stale_slices, update_and_report, update_models
 from matchloom.quality.assertions import WriteWatch, run_checks
-from matchloom.session import run_together, session_with
+from matchloom.session import materialize, run_together, session_with
 from matchloom.sources import filesystem
 from matchloom.sources.feeds import Landing
 from matchloom.storage.buckets import BucketedMarts, write_bucketed
@@ -158,6 +158,33 @@ def test_a_session_with_other_settings_inherits_the_rest_and_leaves_its_parent_a
     assert spark.conf.get(changed) == "false"
 
 
+def test_the_team_marts_share_one_pass_over_the_sides_also_with_null_and_repeated_rows(lake, monkeypatch):
+    marts, write = ("league_standings", "tactical_analysis", "team_comparison"), PartitionedTable._write
+    summarised, scanned = [], {}
+
+    def recording_write(self, rows, *destination):
+        scanned[Path(self.path).name] = rows.inputFiles()
+        write(self, rows, *destination)
+
+    def recording_materialize(rows):
+        summarised.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(PartitionedTable, "_write", recording_write)
+    monkeypatch.setattr(incremental, "materialize", recording_materialize, raising=False)
+    measured = played(NORTH, 2) | {"home_xg": 1.5, "away_xg": 0.25, "home_ppda": 8.0, "away_ppda": 12.5}
+    store(lake, "matches", measured, measured, played(NORTH) | {"home_team": None}, played(SOUTH), {"league": ""})
+    update_models(lake)
+    assert [scanned[name] for name in marts] == [[], [], []] and len(summarised) == 1
+
+    for name, key in zip(marts, (NORTH, SOUTH, SOUTH)):
+        lake.model(name, by_slice=True).retire_partitions([key])
+    update_models(lake)
+    assert len(summarised) == 3
+    for name in marts:
+        assert_same_rows(lake.read(name).collect(), rebuilt(lake, name).collect())
+
+
 def test_a_stopped_update_is_completed_even_if_the_old_rows_have_returned(loaded, monkeypatch):
     update_models(loaded)
     retire = PartitionedTable.retire_partitions
