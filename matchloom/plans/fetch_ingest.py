@@ -68,7 +68,10 @@ def _lost_content() -> Column:
 
 
 def _judged(found: DataFrame, history: DataFrame) -> DataFrame:
-    """Give each read file its `status`, and in `touched` the slices that hold its old or its new rows."""
+    """Give each read file its `status`, and in `touched` the slices that hold its old or its new rows.
+
+    A file `is_spoiled` if it gave rows although it is unreadable.
+    """
     stored = ("loaded_rows", "quarantined_rows", "slices", "ends_in_line")
     files = found.join(history.select("file", F.struct(*stored).alias("before")), "file", "left")
     files = files.withColumn("error", F.coalesce("error", _lost_content()))
@@ -85,10 +88,22 @@ def _judged(found: DataFrame, history: DataFrame) -> DataFrame:
             "slices": F.when(is_read, F.col("slices")).otherwise(slices_before),
             "ends_in_line": F.when(is_read, F.col("ends_in_line")).otherwise(F.col("before.ends_in_line")),
             "touched": F.array_union("slices", slices_before),
+            "is_spoiled": ~is_read & (F.col("loaded_rows") + F.col("quarantined_rows") > 0),
         }
     )
 
 
+def _without_spoiled(rows: DataFrame, judged: DataFrame, spare_path: str) -> DataFrame:
+    """The `rows` of all but the spoiled files, which are usually few or none.
+
+    Spark takes the outcome of joins such as `judged` for huge, and would shuffle all rows by their file to meet it.
+    Once written, the list has its true size, and is broadcast as long as it is small.
+    """
+    spoiled = judged.where("is_spoiled").select("file")
+    spoiled.write.parquet(spare_path)
+    return lookup_join(rows, rows.sparkSession.read.schema(spoiled.schema).parquet(spare_path), ["file"], "left_anti")
+
+
 def _replace_files(
     table: KeyedTable, rows: DataFrame, files: DataFrame, partitions: Collection[tuple], outdated: Column
 ) -> None:
@@ -122,7 +137,7 @@ def _quarantine(lake: Lake, table: str, rejected: DataFrame, files: DataFrame) -
 def _store(lake: Lake, table: str, rows: DataFrame, loaded: DataFrame, history: DataFrame, aliases: DataFrame) -> None:
     """Store the rows of the `loaded` files. Slices that a stopped run may have left half done are loaded again too."""
     files = loaded.select(F.col("file").alias("source_file"))
-    rows = lookup_join(rows.withColumnRenamed("file", "source_file"), files, ["source_file"], "left_semi")
+    rows = rows.withColumnRenamed("file", "source_file")
     sound = rows.where(F.isnull("reason")).select("values.*", "source_file")
     conformed = CONFORMERS[RAW_TABLE_FEEDS[table]](sound, aliases, keep=["source_file"])
 
@@ -183,7 +198,7 @@ def ingest_fetches(
         if not judged.isEmpty():
             loaded = judged.where("status = 'loaded'")
             _record(lake, table, loaded.withColumns({"status": F.lit("pending"), "slices": F.col("touched")}))
-            _store(lake, table, rows, loaded, history, aliases)
+            _store(lake, table, _without_spoiled(rows, judged, f"{work_folder}/spoiled"), loaded, history, aliases)
             _record(lake, table, judged)
     report = union_all([skipped, judged]).select(*FETCH_REPORT.names)
     _log_outcome(report)

@@ -17,6 +17,7 @@ from matchloom import cli
 from matchloom.plans import fetch_ingest
 from matchloom.plans.fetch_ingest import ingest_fetches
 from matchloom.storage.loading import bronze_inventory
+from matchloom.storage.tables import PartitionedTable
 from tests.support import rows_of, stored_files, table
 
 HEADER = "player,is_home,saves,league,season\n"
@@ -61,6 +62,20 @@ def ingest(lake, aliases, folder):
     return run
 
 
+@pytest.fixture
+def bronze_plans(monkeypatch) -> list[str]:
+    """Gains the physical plan of every write to bronze."""
+    plans, write = [], PartitionedTable.replace_partitions
+
+    def recording(self, rows):
+        if "/bronze/" in self.path:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(self, rows)
+
+    monkeypatch.setattr(PartitionedTable, "replace_partitions", recording)
+    return plans
+
+
 def players(lake) -> list[str]:
     stored = rows_of(lake.raw("lineups").read(), "player_name")
     assert stored == rows_of(lake.bronze("lineups").read(), "player_name")
@@ -137,6 +152,18 @@ def test_bad_rows_are_quarantined_with_what_landed_while_their_neighbours_load(i
     assert "c.parquet|bad_value" in capsys.readouterr().out
 
 
+def test_rows_of_a_half_read_file_are_left_out_without_shuffling_the_rest(ingest, lake, configure, bronze_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    records = ["Al,true,1,north,2023"] * 2 + [",,,north,2023", "Bo,true,1,,2023"]
+    report = ingest({"a.csv": HEADER + "\n".join(records), "torn.parquet": torn_in_its_second_half(), "empty.csv": ""})
+    assert [report[name].status for name in sorted(report)] == ["loaded", "unreadable", "unreadable"]
+    assert players(lake) == ["Al", "Al", None]
+    assert [row[:3] for row in quarantined(lake)] == [("a.csv", "bad_value", ["league"])]
+    (plan,) = bronze_plans
+    (shuffle,) = (line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+    assert "REBALANCE" in shuffle and "Sort" not in plan
+
+
 def test_a_league_or_season_that_cannot_name_a_folder_is_a_bad_value(ingest, lake):
     rows = [{"player": "Al"}, {"league": "%" * 300}, {"season": "2023\nBo,,,north,2023"}, {"league": "%" * 80}]
     ingest({"a.parquet": parquet(*rows)})
