Join fetched rows to a large alias table without sorting them

Symptom: Once team_aliases is too large to broadcast, ingest_with_quarantine sorts every full lineup row by team and spills, as does ingest_drifting_fetches.
Evidence: The alias lookup is then planned as a sort-merge join, although the aliases are narrow and have one row per name.
Fix: Aliases above the broadcast limit are hash-joined, so a task holds only its share of them and streams the rows past. Smaller ones are still broadcast.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1270 -> 1194 s, shuffle 3.48 -> 2.07 GB, spill 0.48 -> 0.00 GB, read 4.11 -> 4.08 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 974 -> 906 MB; at 6 GB of input CPU 5831 -> 5097 s, shuffle 21.15 -> 12.55 GB, spill 10.45 -> 4.32 GB, read 27.52 -> 27.49 GB, longest task 81 -> 75 s, peak JVM execution memory of a task 2550 -> 1812 MB; with hot keys, at 1 GB of input CPU 1277 -> 1146 s, shuffle 3.48 -> 2.07 GB, spill 0.60 -> 0.00 GB, read 4.11 -> 4.09 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 974 -> 906 MB.

@@ -26,6 +26,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_key_digest")
 
 
+def hashed_if_large(lookup: DataFrame) -> DataFrame:
+    """Mark a narrow table with one row per key so that the far larger table joined to it is never sorted.
+
+    Once a lookup is too large to broadcast, Spark sorts both sides of the join. With the hint a task holds only its
+    share of the lookup and streams the other rows past it. A small lookup gets none, as it would stop the broadcast.
+    """
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    broadcast_limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return lookup if size <= broadcast_limit else lookup.hint("shuffle_hash")
+
+
 def _crowded_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:
     """The keys with more than `rows_per_salt` rows, if there are any, and how many `_salts` each needs."""
     counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))

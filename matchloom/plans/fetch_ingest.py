@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchloom.models.conform import CONFORMERS, RAW_TABLE_FEEDS
-from matchloom.operators.joins import lookup_join
+from matchloom.operators.joins import hashed_if_large, lookup_join
 from matchloom.operators.reshape import union_all
 from matchloom.scope import Slice, in_partitions, partitions_in
 from matchloom.session import materialize, run_together, shared_folder, small_table
@@ -139,7 +139,7 @@ def _store(lake: Lake, table: str, rows: DataFrame, loaded: DataFrame, history:
     files = loaded.select(F.col("file").alias("source_file"))
     rows = rows.withColumnRenamed("file", "source_file")
     sound = rows.where(F.isnull("reason")).select("values.*", "source_file")
-    conformed = CONFORMERS[RAW_TABLE_FEEDS[table]](sound, aliases, keep=["source_file"])
+    conformed = CONFORMERS[RAW_TABLE_FEEDS[table]](sound, hashed_if_large(aliases), keep=["source_file"])
 
     filled, touched = (partitions_in(loaded.select(F.inline(slices))) for slices in ("slices", "touched"))
     half_done = partitions_in(history.where("status = 'pending'").select(F.inline("slices")))

@@ -164,6 +164,18 @@ def test_rows_of_a_half_read_file_are_left_out_without_shuffling_the_rest(ingest
     assert "REBALANCE" in shuffle and "Sort" not in plan
 
 
+@pytest.mark.parametrize(("limit", "join"), [("-1", "ShuffledHashJoin"), ("8k", "BroadcastHashJoin")])
+def test_rows_are_not_sorted_to_meet_aliases_of_any_size(ingest, lake, configure, bronze_plans, limit, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    teams = ["Ash United", "Ash United", "Old Ash", "Cedar", "", None]
+    ingest({"a.parquet": parquet(*({"team": team} for team in teams))})
+    stored = [team for (team,) in rows_of(lake.raw("lineups").read(), "team")]
+    assert stored == ["", "ash", "ash", "ash united", "cedar", None]
+    (plan,) = bronze_plans
+    (alias_join,) = (line for line in plan.splitlines() if "Join" in line and "alias_name" in line)
+    assert join in alias_join and "BuildRight" in alias_join
+
+
 def test_a_league_or_season_that_cannot_name_a_folder_is_a_bad_value(ingest, lake):
     rows = [{"player": "Al"}, {"league": "%" * 300}, {"season": "2023\nBo,,,north,2023"}, {"league": "%" * 80}]
     ingest({"a.parquet": parquet(*rows)})
