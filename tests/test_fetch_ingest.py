@@ -155,9 +155,14 @@ def test_bad_rows_are_quarantined_with_what_landed_while_their_neighbours_load(i
 def test_rows_of_a_half_read_file_are_left_out_without_shuffling_the_rest(ingest, lake, configure, bronze_plans):
     configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
     records = ["Al,true,1,north,2023"] * 2 + [",,,north,2023", "Bo,true,1,,2023"]
-    report = ingest({"a.csv": HEADER + "\n".join(records), "torn.parquet": torn_in_its_second_half(), "empty.csv": ""})
-    assert [report[name].status for name in sorted(report)] == ["loaded", "unreadable", "unreadable"]
-    assert players(lake) == ["Al", "Al", None]
+    # Spark's estimate for the report on the files grows with their number and their bytes.
+    long_names = sorted(f"Cy {os.urandom(20_000).hex()}" for _ in range(60))
+    sound = {f"{number}.csv": f"{HEADER}{name},,,north,2023\n" for number, name in enumerate(long_names)}
+    sound["a.csv"] = HEADER + "\n".join(records)
+    broken = {"torn.parquet": torn_in_its_second_half(), "empty.csv": ""}
+    statuses = {name: row.status for name, row in ingest(sound | broken).items()}
+    assert statuses == dict.fromkeys(sound, "loaded") | dict.fromkeys(broken, "unreadable")
+    assert players(lake) == ["Al", "Al", *long_names, None]
     assert [row[:3] for row in quarantined(lake)] == [("a.csv", "bad_value", ["league"])]
     (plan,) = bronze_plans
     (shuffle,) = (line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
